@@ -36,7 +36,7 @@ def matrix_blocks(cells: DataFrame, entries: DataFrame) -> DataFrame:
 
     def pack(members: pa.Table, stored: pa.Table) -> pa.Table:
         members = members.sort_by("cell_id")
-        row_no = np.searchsorted(members["cell_id"].to_numpy(), stored["cell_id"].to_numpy())
+        row_no = np.searchsorted(members["cell_id"].to_numpy(), stored["of_cell"].to_numpy())
         order = np.argsort(row_no << 32 | stored["gene_no"].to_numpy())
         columns = {name: members[name].combine_chunks() for name in names}
         columns["row_no"] = pa.array(row_no[order], pa.int32())
@@ -47,8 +47,9 @@ def matrix_blocks(cells: DataFrame, entries: DataFrame) -> DataFrame:
 
     sizes = cells.groupBy("scope").agg(F.ceil(F.count("*") / BLOCK_CELLS).alias("n_blocks"))
     placed = cells.join(sizes, "scope").withColumn("block", F.pmod(F.xxhash64("cell_id"), F.col("n_blocks")))
-    placed_entries = entries.select("cell_id", "gene_no", F.col("value").cast("double")).join(
-        placed.select("cell_id", F.col("scope").alias("of_scope"), F.col("block").alias("of_block")), "cell_id"
+    placed_entries = (
+        entries.select(F.col("cell_id").alias("of_cell"), "gene_no", F.col("value").cast("double"))
+        .join(placed.select("cell_id", "scope", "block").toDF("of_cell", "of_scope", "of_block"), "of_cell")
     )
     arrays = ", ".join(f"{field.name} array<{field.dataType.simpleString()}>" for field in per_cell)
     schema = f"scope string, block long, {arrays}, row_no array<int>, gene_no array<int>, value array<double>"

@@ -159,12 +159,12 @@ def find_markers(counts: DataFrame, averages: DataFrame, n_genes: int) -> DataFr
 
 
 def marker_heatmap(markers: DataFrame, averages: DataFrame, top: int) -> DataFrame:
-    """Heat in every group for the genes that are among the ``top`` markers of any group."""
+    """Average and heat in every group for the genes that are among the ``top`` markers of any group."""
     strongest = markers.where(F.col("marker_rank") <= top).select("gene", "group", "marker_rank")
     return (
         averages.join(strongest, "gene", "left_semi")
         .join(strongest, ["gene", "group"], "left")
-        .select("gene", "group", "marker_rank", heat(*MARKER_HEAT_RANGE).alias("heat"))
+        .select("gene", "group", "marker_rank", "mean_expr", heat(*MARKER_HEAT_RANGE).alias("heat"))
     )
 
 
@@ -288,4 +288,4 @@ def top_marker_heatmap(
         .withColumnRenamed("group", group_column)
         .write.parquet(f"{output_dir}/top_markers", mode="overwrite", partitionBy="top")
     )
-    return marker_heatmap(markers, averages, top=10).withColumnRenamed("group", group_column)
+    return marker_heatmap(markers, averages, top=10).drop("mean_expr").withColumnRenamed("group", group_column)
