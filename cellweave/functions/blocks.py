@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellweave.functions.counts import broadcast_if_small
 from cellweave.functions.storage import ensure_checkpoint_dir
 
 BLOCK_CELLS = 1024
@@ -47,15 +48,14 @@ def matrix_blocks(cells: DataFrame, entries: DataFrame) -> DataFrame:
 
     sizes = cells.groupBy("scope").agg(F.ceil(F.count("*") / BLOCK_CELLS).alias("n_blocks"))
     placed = cells.join(sizes, "scope").withColumn("block", F.pmod(F.xxhash64("cell_id"), F.col("n_blocks")))
-    placed_entries = (
-        entries.select(F.col("cell_id").alias("of_cell"), "gene_no", F.col("value").cast("double"))
-        .join(placed.select("cell_id", "scope", "block").toDF("of_cell", "of_scope", "of_block"), "of_cell")
-    )
+    placed = placed.checkpoint()
+    homes = broadcast_if_small(placed.select("cell_id", "scope", "block").toDF("of_cell", "of_scope", "of_block"))
+    entries = entries.select(F.col("cell_id").alias("of_cell"), "gene_no", F.col("value").cast("double"))
     arrays = ", ".join(f"{field.name} array<{field.dataType.simpleString()}>" for field in per_cell)
     schema = f"scope string, block long, {arrays}, row_no array<int>, gene_no array<int>, value array<double>"
     return (
         placed.groupBy("scope", "block")
-        .cogroup(placed_entries.groupBy("of_scope", "of_block"))
+        .cogroup(entries.join(homes, "of_cell").groupBy("of_scope", "of_block"))
         .applyInArrow(pack, schema)
         .checkpoint()
     )

@@ -14,6 +14,16 @@ IMMUNOGLOBULIN_PREFIX = "IG"
 # Genes and cell types are catalogues: biology bounds them, not the number of cells sequenced.
 MAX_GENES = 200_000
 MAX_GROUPS = 5_000
+MAX_BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a narrow table for broadcast if it has few enough rows; a larger one is joined by shuffle.
+
+    Left to its estimates, Spark takes any table made by a join for huge and a well-compressed matrix for
+    tiny, and then shuffles or even broadcasts the matrix.
+    """
+    return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ROWS else lookup
 
 
 def collect_bounded(catalogue: DataFrame, limit: int) -> list[Row]:
@@ -32,24 +42,13 @@ def count_matrix(umi_counts: DataFrame, cells: DataFrame, genes: DataFrame) -> D
     """
     return (
         umi_counts.where(F.col("umis") > 0)
-        .join(genes.select("gene"), "gene", "left_semi")
+        .join(broadcast_if_small(genes.select("gene")), "gene")
         .groupBy("cell_id", "gene")
         .agg(F.sum("umis").alias("umis"))
         .join(cells, "cell_id")
     )
 
 
-def cell_totals(umi_counts: DataFrame, cells: DataFrame, genes: DataFrame) -> DataFrame:
-    """The cells that have any count, with their total over the listed genes as ``n_count``."""
-    return (
-        umi_counts.where(F.col("umis") > 0)
-        .join(genes.select("gene"), "gene", "left_semi")
-        .groupBy("cell_id")
-        .agg(F.sum("umis").alias("n_count"))
-        .join(cells, "cell_id")
-    )
-
-
 def normalized_counts(
     umi_counts: DataFrame, cells: DataFrame, genes: DataFrame, wanted: DataFrame | None = None
 ) -> DataFrame:
@@ -58,8 +57,8 @@ def normalized_counts(
     ``wanted`` narrows the rows to some of the genes before the matrix is shuffled. Totals always
     cover all of ``genes``.
     """
-    totals = cell_totals(umi_counts, cells, genes)
-    counts = count_matrix(umi_counts, totals, genes if wanted is None else wanted)
+    totals = umi_counts.join(genes, "gene", "left_semi").groupBy("cell_id").agg(F.sum("umis").alias("n_count"))
+    counts = count_matrix(umi_counts, cells, genes if wanted is None else wanted).join(totals, "cell_id")
     # Dividing first gives equal ratios the very same double, which rank tests rely on.
     return counts.withColumn("logn", F.log1p(F.col("umis") / F.col("n_count") * COUNTS_PER_CELL))
 
@@ -97,8 +96,9 @@ def feature_genes(curated_lists: DataFrame, genes: DataFrame) -> DataFrame:
     Immunoglobulins are left out: they vary with a clone's antibody, not with the cell's state.
     """
     listed = curated_lists.where(F.col("list_name") == "features").select(F.col("entry").alias("gene"))
-    return (
+    return broadcast_if_small(
         genes.join(listed, "gene", "left_semi")
         .where(~F.col("gene").startswith(IMMUNOGLOBULIN_PREFIX))
         .select("gene", (F.row_number().over(Window.orderBy("gene")) - 1).alias("gene_no"))
+        .checkpoint()
     )

@@ -17,7 +17,7 @@ BUCKETS_PER_LOG_UNIT = 32
 def running_total(
     rows: DataFrame, keys: list[str], bucket: Column, order: list[Column | str], weight: str | None = None
 ) -> DataFrame:
-    """Add ``before``: the number (or summed ``weight``) of earlier rows with the same non-null keys.
+    """Add ``bucket`` and ``before``: the number (or summed ``weight``) of earlier rows with the same non-null keys.
 
     Rows go by ``bucket`` and then by ``order``, so ``bucket`` should be a coarse version of the order.
     """
@@ -33,7 +33,7 @@ def running_total(
     return (
         rows.join(offsets, [*keys, "bucket"])
         .withColumn("before", F.col("offset") + F.sum(amount).over(within) - amount)
-        .drop("bucket", "offset")
+        .drop("offset")
     )
 
 

@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellweave.functions.blocks import WHOLE_ATLAS
+from cellweave.functions.blocks import WHOLE_ATLAS, each_row, matrix_blocks
 from cellweave.functions.storage import ensure_checkpoint_dir
 
 EMBEDDING_SIZE = 30
@@ -86,14 +86,17 @@ def embedded_cells(cells: DataFrame) -> DataFrame:
 
 
 def gene_vectors(cells: DataFrame, entries: DataFrame) -> DataFrame:
-    """``cells`` as stored points in gene space, from ``entries`` (cell_id, gene_no, value)."""
-    stored = F.when(F.isnotnull("gene_no"), F.struct("gene_no", "value"))
-    return (
-        cells.join(entries.select("cell_id", "gene_no", "value").hint("merge"), "cell_id", "left")
-        .groupBy(*cells.columns)
-        .agg(F.sort_array(F.collect_list(stored)).alias("vector"))
-        .checkpoint()
-    )
+    """``cells`` (scope, cell_id) as stored points in gene space, from ``entries`` (cell_id, gene_no, value)."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in each_row(batches):
+            offsets = np.searchsorted(block.row_no, np.arange(len(block.cell_id) + 1)).astype(np.int32)
+            stored = pa.StructArray.from_arrays([block.gene_no, block.value], ["gene_no", "value"])
+            scopes, vectors = pa.repeat(block.scope, len(block.cell_id)), pa.ListArray.from_arrays(offsets, stored)
+            yield pa.record_batch({"scope": scopes, "cell_id": block.cell_id, "vector": vectors})
+
+    schema = "scope string, cell_id long, vector array<struct<gene_no int, value double>>"
+    return matrix_blocks(cells, entries).mapInArrow(unpack, schema).checkpoint()
 
 
 def unit_vectors(points: DataFrame) -> DataFrame:
@@ -251,32 +254,31 @@ def _search_regions(queries: DataFrame, targets: DataFrame, k: int, metric: Metr
         .join(targets.groupBy(*region).agg(F.ceil(F.count("*") / TILE_TARGETS).alias("tile_columns")), region)
         .checkpoint()
     )
+    # Tiles are small in bytes but heavy in arithmetic, so they are counted and dealt out to the tasks in turn.
     n_tiles = tiling.agg(F.sum(F.col("tile_rows") * F.col("tile_columns"))).first()[0] or 1
-    query_tiles = queries.join(tiling, region).select(
-        *region,
-        F.pmod(F.xxhash64("cell_id", "region"), F.col("tile_rows")).alias("tile_row"),
-        F.explode(F.sequence(F.lit(0), F.col("tile_columns") - 1)).alias("tile_column"),
-        "cell_id",
-        "vector",
-        "bound",
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(n_tiles, max(2 * cores, n_tiles // 16), 100 * cores)
+    tile = F.col("tile_row") * F.col("tile_columns") + F.col("tile_column")
+    tile_key = [F.pmod(F.hash(*region) + tile, F.lit(n_tasks)).cast("int"), *region, tile]
+
+    query_tiles = (
+        queries.join(tiling, region)
+        .withColumn("tile_row", F.pmod(F.xxhash64("cell_id", "region"), F.col("tile_rows")))
+        .withColumn("tile_column", F.explode(F.sequence(F.lit(0), F.col("tile_columns") - 1)))
+        .select(*tile_key, "cell_id", "vector", "bound")
+        .toDF("task", *region, "tile", "cell_id", "vector", "bound")
     )
-    target_tiles = targets.join(tiling, region).select(
-        F.col("scope").alias("target_scope"),
-        F.col("region").alias("target_region"),
-        F.explode(F.sequence(F.lit(0), F.col("tile_rows") - 1)).alias("tile_row"),
-        F.pmod(F.xxhash64("cell_id", "region"), F.col("tile_columns")).alias("tile_column"),
-        F.col("cell_id").alias("neighbor_id"),
-        F.col("vector").alias("vector"),
+    target_tiles = (
+        targets.join(tiling, region)
+        .withColumn("tile_column", F.pmod(F.xxhash64("cell_id", "region"), F.col("tile_columns")))
+        .withColumn("tile_row", F.explode(F.sequence(F.lit(0), F.col("tile_rows") - 1)))
+        .select(*tile_key, "cell_id", "vector")
+        .toDF("task", *region, "tile", "neighbor_id", "vector")
     )
-
-    # Tiles are small in bytes but heavy in arithmetic, so the tasks are counted from the tiles.
-    cores = queries.sparkSession.sparkContext.defaultParallelism
-    n_tasks = min(n_tiles, max(3 * cores, n_tiles // 16), 100 * cores)
-    query_key, target_key = query_tiles.columns[:4], target_tiles.columns[:4]
     return (
-        query_tiles.repartition(n_tasks, *query_key)
-        .groupBy(*query_key)
-        .cogroup(target_tiles.repartition(n_tasks, *target_key).groupBy(*target_key))
+        query_tiles.repartitionById(n_tasks, "task")
+        .groupBy("task", *region, "tile")
+        .cogroup(target_tiles.repartitionById(n_tasks, "task").groupBy("task", *region, "tile"))
         .applyInArrow(search_tile, "scope string, cell_id long, neighbor_id long, distance double")
     )
 
@@ -297,7 +299,7 @@ def nearest_cells(
     """
     ensure_checkpoint_dir(queries.sparkSession)
     # Among equal vectors only the smallest ids can be chosen, so a crowd of copies shrinks before any shuffle.
-    copies = Window.partitionBy("scope", "vector").orderBy("cell_id")
+    copies = Window.partitionBy(F.xxhash64("vector"), "scope", "vector").orderBy("cell_id")
     targets = (
         targets.select("scope", "cell_id", "vector", F.row_number().over(copies).alias("copy_no"))
         .where(F.col("copy_no") <= k + 1)

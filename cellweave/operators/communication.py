@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellweave.functions.blocks import WHOLE_ATLAS, dense, each_row, matrix_blocks
-from cellweave.functions.counts import MAX_GROUPS, collect_bounded, normalized_counts
+from cellweave.functions.counts import MAX_GROUPS, broadcast_if_small, collect_bounded, normalized_counts
 from cellweave.functions.ranks import exact_quantiles, running_total
 from cellweave.functions.storage import ensure_checkpoint_dir, job_folder
 from cellweave.operators.markers import fold_changes, group_averages, group_gene_grid, rank_sum_test
@@ -198,7 +198,8 @@ def shuffled_trimeans(counts: DataFrame, cells: DataFrame, genes: DataFrame, see
 
     peak = counts.agg(F.max("logn")).first()[0]
     value = F.col("value")
-    values = counts.join(genes, "gene", "left_semi").select("gene", "cell_id", (F.col("logn") / peak).alias("value"))
+    values = counts.select("gene", "cell_id", (F.col("logn") / peak).alias("value"))
+    values = values.join(broadcast_if_small(genes), "gene", "left_semi")
     ties = running_total(values.groupBy("gene", "value").count(), ["gene"], F.floor(-128 * value), [value.desc()], "count")
     # Equal values may fall into any of the chunks that their run of places covers.
     place = F.col("before") + F.pmod(F.xxhash64("cell_id"), F.col("count"))

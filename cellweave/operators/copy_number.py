@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellweave.functions.blocks import WHOLE_ATLAS, dense, each_row, matrix_blocks, row_lists, spread_models
-from cellweave.functions.counts import count_matrix
+from cellweave.functions.counts import broadcast_if_small, count_matrix
 from cellweave.functions.ranks import exact_quantiles
 from cellweave.functions.storage import job_folder, matching_paths
 from cellweave.sources.text_files import LINE_SCHEMA, delivered_lines, newest_lines, read_text_lines
@@ -37,12 +37,13 @@ def _pyramid_sums(values: np.ndarray) -> np.ndarray:
     return values[:, HALF_WINDOW:-HALF_WINDOW]
 
 
-def _reference_ranges(values: DataFrame, references: DataFrame, genes: DataFrame) -> DataFrame:
+def _reference_ranges(values: DataFrame, cells: DataFrame, genes: DataFrame) -> DataFrame:
     """``genes`` with the ``low`` and ``high`` end of the reference groups' mean ``value``, zeros included."""
-    sums = values.join(references, "cell_id").groupBy("scope", "group", "gene_no").agg(F.sum("value").alias("total"))
+    is_reference = F.col("is_reference")
+    sums = values.where(is_reference).groupBy("scope", "group", "gene_no").agg(F.sum("value").alias("total"))
     mean = F.coalesce("total", F.lit(0.0)) / F.col("count")
     return (
-        genes.join(references.groupBy("scope", "group").count(), "scope")
+        genes.join(cells.where(is_reference).groupBy("scope", "group").count(), "scope")
         .join(sums, ["scope", "group", "gene_no"], "left")
         .groupBy(*genes.columns)
         .agg(F.min(mean).alias("low"), F.max(mean).alias("high"))
@@ -55,25 +56,25 @@ def copy_number_ratios(counts: DataFrame, cells: DataFrame, genes: DataFrame) ->
     ``counts`` has cell_id, gene and umis above 0; ``cells`` has scope, cell_id, group and is_reference. Each
     scope is an experiment of its own, and one without reference cells gives no rows.
     """
-    cells = cells.join(counts.groupBy("cell_id").agg(F.sum("umis").alias("value")), "cell_id").checkpoint()
-    references = cells.where(F.col("is_reference")).select("scope", "cell_id", "group")
+    cells = cells.join(counts.groupBy("cell_id").agg(F.sum("umis").alias("n_count")), "cell_id").checkpoint()
     sizes = cells.groupBy("scope").agg(F.count("*").alias("n_cells"))
-    depths = exact_quantiles(cells, sizes, ["scope"], {"median_total": 0.5}).checkpoint()
-    scaled = counts.join(cells.withColumnRenamed("value", "n_count").join(depths, "scope"), "cell_id")
+    depths = exact_quantiles(cells.withColumnRenamed("n_count", "value"), sizes, ["scope"], {"median_total": 0.5})
+    counts = counts.join(broadcast_if_small(cells.join(depths, "scope").checkpoint()), "cell_id")
 
     along_genome = Window.partitionBy("scope").orderBy("chrom", "start_pos", "gene")
     kept = (
-        scaled.groupBy("scope", "gene", "n_cells")
+        counts.groupBy("scope", "gene", "n_cells")
         .agg(F.sum("umis").alias("total"))
         .where(F.col("total") / F.col("n_cells") >= MIN_MEAN_COUNT)
         .join(genes.select("gene", "chrom", "start_pos").dropna(), "gene")
         .select("scope", "gene", "chrom", "start_pos", (F.row_number().over(along_genome) - 1).alias("gene_no"))
         .checkpoint()
     )
-    value = F.log2(1 + F.col("umis") * F.col("median_total") / F.col("n_count"))
-    entries = scaled.join(kept, ["scope", "gene"]).select("cell_id", "gene_no", value.alias("value"))
+    entries = counts.join(broadcast_if_small(kept), ["scope", "gene"]).withColumn(
+        "value", F.log2(1 + F.col("umis") * F.col("median_total") / F.col("n_count"))
+    )
     baselines = (
-        _reference_ranges(entries, references, kept)
+        _reference_ranges(entries, cells, kept)
         .groupBy("scope")
         .agg(F.sort_array(F.collect_list(F.struct("gene_no", "chrom", "low", "high"))).alias("genes"))
         .select("scope", "genes.chrom", "genes.low", "genes.high")
@@ -88,20 +89,29 @@ def copy_number_ratios(counts: DataFrame, cells: DataFrame, genes: DataFrame) ->
             levels -= np.median(levels, axis=1, keepdims=True)
             yield pa.record_batch({"cell_id": block.cell_id, "levels": row_lists(levels)})
 
-    blocks = spread_models(matrix_blocks(cells.select("scope", "cell_id"), entries), baselines)
-    profiles = blocks.mapInArrow(smooth, "cell_id long, levels array<double>").join(cells.drop("value"), "cell_id")
-    smoothed = profiles.checkpoint().select("*", F.posexplode("levels").alias("gene_no", "value")).drop("levels")
-
-    level, is_reference = F.col("value"), F.col("is_reference")
-    ranges = _reference_ranges(smoothed.where(is_reference).drop("scope", "group"), references, kept).checkpoint()
+    smoothed = (
+        spread_models(matrix_blocks(cells.select("scope", "cell_id"), entries), baselines)
+        .mapInArrow(smooth, "cell_id long, levels array<double>")
+        .join(cells.drop("n_count").hint("shuffle_hash"), "cell_id")
+        .checkpoint()
+        .select("*", F.posexplode("levels").alias("gene_no", "value"))
+        .drop("levels")
+    )
+    level, ratio = F.col("value"), F.col("ratio")
+    ranges = broadcast_if_small(_reference_ranges(smoothed, cells, kept).checkpoint())
     ratios = smoothed.join(ranges, ["scope", "gene_no"]).withColumn(
         "ratio", F.pow(F.lit(2.0), level - F.greatest("low", F.least(level, "high")))
     )
-    noise = ratios.where(is_reference).groupBy("scope").agg(F.avg("ratio").alias("neutral"), F.stddev("ratio").alias("noise"))
-    is_noise = F.abs(F.col("ratio") - F.col("neutral")) <= NOISE_DEVIATIONS * F.col("noise")
+
+    noise = (
+        ratios.where(F.col("is_reference"))
+        .groupBy("scope")
+        .agg(F.avg(ratio).alias("neutral"), (NOISE_DEVIATIONS * F.stddev(ratio)).alias("noise"))
+    )
+    denoised = F.when(F.abs(ratio - F.col("neutral")) <= F.col("noise"), F.col("neutral")).otherwise(ratio)
     return (
-        ratios.join(noise.checkpoint(), "scope")
-        .withColumn("ratio", F.when(is_noise, F.col("neutral")).otherwise(F.col("ratio")))
+        ratios.join(broadcast_if_small(noise.checkpoint()), "scope")
+        .withColumn("ratio", denoised)
         .drop("gene_no", "value", "low", "high", "neutral", "noise", "is_reference")
     )
 

@@ -87,17 +87,17 @@ def directed_links(edges: DataFrame) -> DataFrame:
 def clustering_graph(points: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The shared-neighbor graph to cluster on: each cell's ``node``, and the edges between nodes.
 
-    Cells at one position, such as all empty cells, would be linked pair by pair. From the 20th copy on
+    Cells at one position, such as all empty cells, would be linked pair by pair. Past the 20th copy
     they are interchangeable, so these share one node that carries their summed weights. That leaves
     modularity unchanged and keeps the graph linear in the number of cells.
     """
-    copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("cell_id"))
+    copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("cell_id"))
     nodes = (
         points.select("scope", "cell_id", "vector", copy_no.alias("copy_no"))
-        .where(F.col("copy_no") <= N_NEIGHBORS)
+        .where(F.col("copy_no") <= N_NEIGHBORS + 1)
         .checkpoint()
     )
-    stand_ins = nodes.where(F.col("copy_no") == N_NEIGHBORS).select("vector", F.col("cell_id").alias("stand_in"))
+    stand_ins = nodes.where(F.col("copy_no") > N_NEIGHBORS).select("vector", F.col("cell_id").alias("stand_in"))
     members = (
         points.join(stand_ins, "vector", "left").select("cell_id", F.least("cell_id", "stand_in").alias("node")).checkpoint()
     )

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellweave.functions.counts import COUNTS_PER_CELL, MAX_GROUPS, collect_bounded, normalized_counts
+from cellweave.functions.counts import COUNTS_PER_CELL, MAX_GROUPS, broadcast_if_small, collect_bounded, normalized_counts
 from cellweave.functions.ranks import FIVE_NUMBERS, SUMMARY_COLUMNS, exact_quantiles, running_total
 from cellweave.functions.storage import job_folder
 
@@ -61,7 +61,7 @@ def heat(low: float, high: float) -> Column:
 
 def expression_distributions(counts: DataFrame, cells: DataFrame, genes: DataFrame) -> DataFrame:
     """Exact six-number summaries of ``logn`` per group and row of ``genes``, zeros included."""
-    values = counts.join(genes, "gene", "left_semi").withColumnRenamed("logn", "value")
+    values = counts.join(broadcast_if_small(genes), "gene", "left_semi").withColumnRenamed("logn", "value")
     return exact_quantiles(values, group_gene_grid(cells, genes), ["group", "gene"], FIVE_NUMBERS).select(
         "group", "gene", "n_cells", F.col("n_positive").alias("n_expressing"), *SUMMARY_COLUMNS
     )
@@ -102,17 +102,16 @@ def rank_sum_test(counts: DataFrame, comparisons: DataFrame) -> DataFrame:
     def two_sided_tail(z: pd.Series) -> pd.Series:
         return (z / math.sqrt(2)).map(math.erfc)
 
-    by_group = counts.join(comparisons, "gene", "left_semi").groupBy("gene", "logn", "group").count().checkpoint()
-    by_value = by_group.groupBy("gene", "logn").agg(
-        F.sum("count").alias("tied"), F.collect_list(F.struct("group", "count")).alias("groups")
-    )
-    tied, members = F.col("tied").cast("double"), F.col("count")
+    tested_genes = broadcast_if_small(comparisons.select("gene"))
+    by_group = counts.join(tested_genes, "gene", "left_semi").groupBy("gene", "logn", "group").count()
+    same_value, members = Window.partitionBy("gene", "bucket", "logn"), F.col("count")
+    tied = F.col("tied").cast("double")
     rank_sums = (
-        running_total(by_value, ["gene"], F.floor(F.col("logn") * 16), ["logn"], "tied")
-        .select("gene", "before", "tied", F.inline("groups"))
+        running_total(by_group, ["gene"], F.floor(F.col("logn") * 4), ["logn"], "count")
+        .withColumns({"smaller": F.min("before").over(same_value), "tied": F.sum(members).over(same_value)})
         .groupBy("gene", "group")
         .agg(
-            F.sum(members * (F.col("before") + (tied + 1) / 2)).alias("stored_ranks"),
+            F.sum(members * (F.col("smaller") + (tied + 1) / 2)).alias("stored_ranks"),
             F.sum(members * (tied * tied - 1)).alias("ties"),
         )
         .checkpoint()

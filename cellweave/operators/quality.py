@@ -10,6 +10,7 @@ from cellweave.functions.counts import (
     IMMUNOGLOBULIN_PREFIX,
     MAX_GROUPS,
     MITOCHONDRIAL_PREFIX,
+    broadcast_if_small,
     collect_bounded,
     count_matrix,
 )
@@ -150,7 +151,8 @@ def qc_filter_funnel(
     kept, funnel = apply_filters(quality_metrics(counts, cells), counts, limits, excluded_datasets, markers)
 
     kept.write.parquet(f"{output_dir}/cells", mode="overwrite")
-    counts.join(kept, "cell_id", "left_semi").write.parquet(f"{output_dir}/counts", mode="overwrite")
+    kept_counts = counts.join(broadcast_if_small(kept.select("cell_id")), "cell_id")
+    kept_counts.write.parquet(f"{output_dir}/counts", mode="overwrite")
     return funnel
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellweave.functions.blocks import WHOLE_ATLAS, dense, each_row, matrix_blocks, row_lists, spread_models
-from cellweave.functions.counts import count_matrix, feature_genes, gene_moments, normalized_counts
+from cellweave.functions.counts import broadcast_if_small, count_matrix, feature_genes, gene_moments, normalized_counts
 from cellweave.functions.storage import ensure_checkpoint_dir, job_folder
 
 N_VARIABLE_GENES = 2000
@@ -300,7 +300,7 @@ def pca_cell_scores(
     umi_counts = spark.read.parquet(f"{data_dir}/umi_counts.parquet")
     cells = spark.read.parquet(f"{data_dir}/cells.parquet").select("cell_id", F.lit(WHOLE_ATLAS).alias("scope"))
     genes = spark.read.parquet(f"{data_dir}/genes.parquet")
-    features = feature_genes(spark.read.parquet(f"{data_dir}/curated_lists.parquet"), genes).checkpoint()
+    features = feature_genes(spark.read.parquet(f"{data_dir}/curated_lists.parquet"), genes)
 
     width = features.count()
     entries = normalized_counts(umi_counts, cells, genes, features).join(features, "gene")
@@ -326,7 +326,7 @@ def pca_per_sample(spark: SparkSession, data_dir: str, n_components: int = N_COM
 
     counts = normalized_counts(umi_counts, cells, genes).checkpoint()
     chosen = rank_integration_genes(counts, cells, N_VARIABLE_GENES)
-    features = chosen.select("gene", (F.col("gene_rank") - 1).alias("gene_no")).checkpoint()
+    features = broadcast_if_small(chosen.select("gene", (F.col("gene_rank") - 1).alias("gene_no")).checkpoint())
     width = features.count()
     blocks = matrix_blocks(cells, counts.join(features, "gene").withColumnRenamed("logn", "value"))
     scaling = gene_scaling(blocks)

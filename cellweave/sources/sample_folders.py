@@ -89,11 +89,16 @@ def audit_deliveries(rows: DataFrame) -> Audit:
     status = (
         F.when((F.least("n_genes", "n_barcodes") == 0) | F.isnull("size_line"), "missing_file")
         .when(~declared.eqNullSafe(F.array("n_genes", "n_barcodes", "n_entries")), "size_mismatch")
-        .when(F.col("n_bad") > 0, "bad_line")
+        .when(F.col("n_flawed") > 0, "bad_line")
         .otherwise("ok")
     )
+    flaws = (
+        checked.where(F.col("is_bad"))
+        .groupBy(*DELIVERY)
+        .agg(F.count("*").alias("n_flawed"), F.count_if(F.col("role") == "entry").alias("n_bad"))
+    )
     deliveries = (
-        shapes.join(checked.where(F.col("is_bad")).groupBy(*DELIVERY).agg(F.count("*").alias("n_bad")), DELIVERY, "left")
+        shapes.join(flaws, DELIVERY, "left")
         .fillna(0, ["n_bad"])
         .withColumn("text", F.col("size_line.text"))
         .select(*DELIVERY, "n_genes", "n_barcodes", "n_entries", "n_bad", status.alias("status"))

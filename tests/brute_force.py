@@ -234,3 +234,8 @@ def delivered_files(tables: Tables) -> dict[tuple, list[str]]:
 
 def newest_files(tables: Tables) -> dict[str, list[str]]:
     return {path: lines for (path, _), lines in delivered_files(tables).items()}
+
+
+def written_csv(folder, **options) -> pd.DataFrame:
+    """All part files of a CSV output, in order."""
+    return pd.concat([pd.read_csv(part, **options) for part in sorted(folder.rglob("part-*"))], ignore_index=True)

@@ -91,7 +91,7 @@ def _expression(rng: np.random.Generator, types: list[str]) -> np.ndarray:
     means[:, :120] *= 0.3
     means[:, -len(MARKERS) - 1 :] = [*[0.03] * len(MARKERS), 0]
     means *= np.where([np.isin(GENES, PROGRAMS[name]) for name in types], 20, 1)
-    return rng.poisson(means * rng.lognormal(0.4, 0.4, (len(types), 1)) * rng.gamma(8, 1 / 8, means.shape))
+    return rng.poisson(means * rng.lognormal(0.9, 0.4, (len(types), 1)) * rng.gamma(8, 1 / 8, means.shape))
 
 
 def _atlas(rng: np.random.Generator) -> tuple[list, list]:
