@@ -30,8 +30,7 @@ def matrix_blocks(cells: DataFrame, entries: DataFrame) -> DataFrame:
     ``value`` hold the entries. Cells without entries are kept. Membership and order depend on the
     cell ids alone, so a block is the same to the last bit on every run.
     """
-    spark = cells.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(cells.sparkSession)
     per_cell = [field for field in cells.schema if field.name != "scope"]
     names = [field.name for field in per_cell]
 
@@ -46,6 +45,7 @@ def matrix_blocks(cells: DataFrame, entries: DataFrame) -> DataFrame:
         packed = {name: pa.ListArray.from_arrays([0, len(array)], array) for name, array in columns.items()}
         return pa.table({"scope": members["scope"][:1], "block": members["block"][:1], **packed})
 
+    cells = cells.checkpoint()
     sizes = cells.groupBy("scope").agg(F.ceil(F.count("*") / BLOCK_CELLS).alias("n_blocks"))
     placed = cells.join(sizes, "scope").withColumn("block", F.pmod(F.xxhash64("cell_id"), F.col("n_blocks")))
     placed = placed.checkpoint()

@@ -78,7 +78,7 @@ def gene_moments(values: DataFrame, sizes: DataFrame, gene: str = "gene") -> Dat
             F.sum("value").cast("double").alias("total"),
             F.when(F.min("value") < F.max("value"), F.var_pop("value")).otherwise(0.0).alias("spread"),
         )
-        .join(sizes, "scope")
+        .join(sizes.checkpoint(), "scope")
         .select(
             "scope",
             gene,

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellweave.functions.blocks import WHOLE_ATLAS, each_row, matrix_blocks
+from cellweave.functions.counts import broadcast_if_small
 from cellweave.functions.storage import ensure_checkpoint_dir
 
 EMBEDDING_SIZE = 30
@@ -66,6 +67,11 @@ class Metric:
             matrix /= np.where(lengths > 0, lengths, 1.0)
         return matrix
 
+    def radius(self, distances: np.ndarray) -> np.ndarray:
+        """The Euclidean radius around such coordinates that holds everything up to, or tied with, a distance."""
+        distances = distances + TIE_MARGIN
+        return distances if self.kind == "euclidean" else np.sqrt(2 * distances)
+
 
 EUCLIDEAN = Metric()
 COSINE = Metric("cosine")
@@ -115,15 +121,31 @@ def unit_vectors(points: DataFrame) -> DataFrame:
 
 def _squared_distances(points: np.ndarray, others: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
     """Squared distances from ``points`` to ``others``, in chunks of rows that fit the processor's cache."""
-    point_norms, other_norms = (points**2).sum(axis=1), (others**2).sum(axis=1)
-    left = np.column_stack([-2 * points, point_norms, np.ones(len(points))])
-    right = np.column_stack([others, np.ones(len(others)), other_norms])
+    left = np.column_stack([-2 * points, (points**2).sum(axis=1), np.ones_like(points[:, 0])])
+    right = np.column_stack([others, np.ones_like(others[:, 0]), (others**2).sum(axis=1)])
     step = max(points.shape[1] // 4, CHUNK_DISTANCES // len(others), 1)
     for start in range(0, len(points), step):
         rows = slice(start, start + step)
         yield rows, left[rows] @ right.T
 
 
+def _shortlist(points: np.ndarray, others: np.ndarray, k: int, radii: np.ndarray) -> Iterator[tuple]:
+    """Index pairs that surely include each point's ``k`` nearest ``others`` within its radius, ties and all.
+
+    A single-precision matrix product does the screening, so every limit leaves room for its rounding error.
+    """
+    center = others.mean(axis=0)
+    scale = max(np.abs(points - center).max(), np.abs(others - center).max()) or 1.0
+    points, others = (((side - center) / scale).astype(np.float32) for side in (points, others))
+    error, norms, last = 1e-6 * np.sqrt(points.shape[1]), (points**2).sum(axis=1), min(k, len(others)) - 1
+    for rows, squared in _squared_distances(points, others):
+        kth = np.sqrt(np.maximum(np.partition(squared, last, axis=1)[:, last], 0))
+        limit = (np.minimum(kth, radii[rows] / scale) + TIE_MARGIN / scale) ** 2
+        limit += error * (norms[rows] + limit) + 1e-30
+        row, column = np.divmod(np.flatnonzero(squared <= limit[:, None].astype(np.float32)), len(others))
+        yield row + rows.start, column
+
+
 def _region_centers(
     points: DataFrame, metric: Metric, region_cells: int, min_regions: int, seed: int = 0
 ) -> Broadcast | None:
@@ -209,30 +231,17 @@ def _search_regions(queries: DataFrame, targets: DataFrame, k: int, metric: Metr
         cell_ids, target_ids = asking["cell_id"].to_numpy(), offered["neighbor_id"].to_numpy()
         points = metric.coordinates(asking["vector"].combine_chunks())
         others = metric.coordinates(offered["vector"].combine_chunks())
-        bounds = asking["bound"].to_numpy()
         if metric.kind != "euclidean":
             # A zero vector gets an axis of its own, which puts it at a right angle to every other vector.
             points = np.column_stack([points, ~points.any(axis=1), np.zeros(len(points))])
             others = np.column_stack([others, np.zeros(len(others)), ~others.any(axis=1)])
-        point_norms = (points**2).sum(axis=1)
 
         found = []
-        for chunk, squared in _squared_distances(points, others):
-            # One more than k, since a cell may meet itself.
-            last = min(k, len(others) - 1)
-            limit = np.maximum(np.partition(squared, last, axis=1)[:, last], 0)
-            if metric.kind == "euclidean":
-                limit = (np.minimum(np.sqrt(limit), bounds[chunk]) + TIE_MARGIN) ** 2
-            else:
-                limit = np.minimum(limit, 2 * bounds[chunk]) + 2 * TIE_MARGIN
-            limit += 1e-13 * (point_norms[chunk] + limit)
-            hits = np.flatnonzero(squared <= limit[:, None])
-            row, column = hits // len(others) + chunk.start, hits % len(others)
-            if metric.kind == "euclidean":
-                # The matrix product only shortlists; differences are exact even for equal vectors.
-                distance = np.linalg.norm(points[row] - others[column], axis=1)
-            else:
-                distance = np.maximum(squared.ravel()[hits] / 2, 0)
+        # One more than k is screened, since a cell may meet itself.
+        for row, column in _shortlist(points, others, k + 1, metric.radius(asking["bound"].to_numpy())):
+            pieces = np.array_split(np.arange(len(row)), len(row) * points.shape[1] // CHUNK_DISTANCES + 1)
+            gaps = np.concatenate([np.linalg.norm(points[row[at]] - others[column[at]], axis=1) for at in pieces])
+            distance = gaps if metric.kind == "euclidean" else gaps**2 / 2
             order = np.lexsort((target_ids[column], distance.round(9), row))
             order = order[cell_ids[row[order]] != target_ids[column[order]]]
             order = order[np.arange(len(order)) - np.searchsorted(row[order], row[order]) < k]
@@ -248,7 +257,7 @@ def _search_regions(queries: DataFrame, targets: DataFrame, k: int, metric: Metr
         )
 
     region = ["scope", "region"]
-    tiling = (
+    tiling = broadcast_if_small(
         queries.groupBy(*region)
         .agg(F.ceil(F.count("*") / TILE_QUERIES).alias("tile_rows"))
         .join(targets.groupBy(*region).agg(F.ceil(F.count("*") / TILE_TARGETS).alias("tile_columns")), region)
@@ -308,7 +317,7 @@ def nearest_cells(
     )
     centers = _region_centers(targets, metric, region_cells or REGION_CELLS, MIN_SEARCH_REGIONS)
     targets = _with_region(targets, metric, centers)
-    queries = _with_region(queries.select("scope", "cell_id", "vector"), metric, centers)
+    queries = _with_region(queries.select("scope", "cell_id", "vector").checkpoint(), metric, centers)
 
     closest_first = Window.partitionBy("scope", "cell_id").orderBy(F.rint(F.col("distance") * 1e9), "neighbor_id")
     at_home = (
@@ -322,8 +331,7 @@ def nearest_cells(
 
     @F.arrow_udf("array<int>")
     def regions_in_reach(scopes: pa.Array, vectors: pa.Array, homes: pa.Array, bounds: pa.Array) -> pa.Array:
-        radii = bounds.to_numpy() + TIE_MARGIN
-        radii = reach * (radii if metric.kind == "euclidean" else np.sqrt(2 * radii))
+        radii = reach * metric.radius(bounds.to_numpy())
         reached = [np.empty(0, int)] * len(scopes)
         for scope, rows in _rows_by_scope(scopes):
             if scope not in centers.value:
@@ -343,7 +351,7 @@ def nearest_cells(
 
     bounds = at_home.where(F.col("neighbor_rank") == k).select("scope", "cell_id", F.col("distance").alias("bound"))
     visits = (
-        queries.join(bounds, ["scope", "cell_id"], "left")
+        queries.join(bounds.hint("shuffle_hash"), ["scope", "cell_id"], "left")
         .fillna(float("inf"), ["bound"])
         .withColumn("region", regions_in_reach("scope", "vector", "region", "bound"))
         .checkpoint()

@@ -130,7 +130,8 @@ def link_probabilities(counts: DataFrame, cells: DataFrame, members: DataFrame)
     """Every interaction from a type that has its ligand to a type that has its receptor, with ``prob``."""
     trimeans = type_trimeans(counts, cells, members.select("gene").distinct())
     senders, receivers = _senders_and_receivers(trimeans.withColumn("shuffle", F.lit(0)), members)
-    return senders.join(receivers, ["shuffle", "interaction"]).select(*LINK_KEY, "pathway", _probability().alias("prob"))
+    links = senders.join(receivers, ["shuffle", "interaction"])
+    return links.select(*LINK_KEY, "pathway", _probability().alias("prob"))
 
 
 def _draws(cell_ids: np.ndarray, seed: int) -> np.ndarray:
@@ -200,7 +201,8 @@ def shuffled_trimeans(counts: DataFrame, cells: DataFrame, genes: DataFrame, see
     value = F.col("value")
     values = counts.select("gene", "cell_id", (F.col("logn") / peak).alias("value"))
     values = values.join(broadcast_if_small(genes), "gene", "left_semi")
-    ties = running_total(values.groupBy("gene", "value").count(), ["gene"], F.floor(-128 * value), [value.desc()], "count")
+    ties = values.groupBy("gene", "value").count()
+    ties = running_total(ties, ["gene"], F.floor(-128 * value), [value.desc()], "count")
     # Equal values may fall into any of the chunks that their run of places covers.
     place = F.col("before") + F.pmod(F.xxhash64("cell_id"), F.col("count"))
     chunks = values.join(ties, ["gene", "value"]).select(*values.columns, F.floor(place / CHUNK_VALUES).alias("chunk"))
@@ -286,6 +288,17 @@ def smooth_over_network(counts: DataFrame, cells: DataFrame, genes: DataFrame, p
     return blocks.mapInArrow(smooth, "cell_id long, gene string, logn double, smoothed double")
 
 
+def contributions(links: DataFrame) -> DataFrame:
+    """Each interaction's share of its pathway's summed probability, with its rank there."""
+    pathway = Window.partitionBy("pathway")
+    return (
+        links.groupBy("interaction", "pathway")
+        .agg(F.count("*").alias("n_links"), F.sum("prob").alias("total_prob"))
+        .withColumn("contribution", F.col("total_prob") / F.sum("total_prob").over(pathway))
+        .withColumn("contribution_rank", F.rank().over(pathway.orderBy(F.round("contribution", 9).desc())))
+    )
+
+
 def pathway_networks(links: DataFrame, cells: DataFrame) -> DataFrame:
     """One row per pathway with all cell ``types`` and its weighted ``edges`` between them."""
     types = [row.group for row in collect_bounded(cells.select("group").distinct(), MAX_GROUPS)]
@@ -419,35 +432,28 @@ def mediators(networks: DataFrame) -> DataFrame:
                 }
             )
 
-    measures = ["betweenness", "flow_betweenness", "information"]
+    schema = "pathway string, cell_type string, betweenness double, flow_betweenness double, information double"
     return (
         networks.withColumn("source", F.explode(F.sequence(F.lit(0), F.size("types") - 1)))
         .repartition(networks.sparkSession.sparkContext.defaultParallelism, "pathway", "source")
-        .mapInPandas(from_source, ", ".join(["pathway string, cell_type string", *(f"{name} double" for name in measures)]))
+        .mapInPandas(from_source, schema)
         .groupBy("pathway", "cell_type")
-        .agg(*[F.sum(name).alias(name) for name in measures])
+        .agg(*[F.sum(name).alias(name) for name in ("betweenness", "flow_betweenness", "information")])
     )
 
 
-def _signaling_inputs(
-    spark: SparkSession, data_dir: str, cells: DataFrame
-) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """What every job here starts from: typed cells, their signaling counts, those genes, the interactions."""
+def overexpressed_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The interactions whose ligand and receptor are each over-expressed in some cell type."""
     ensure_checkpoint_dir(spark)
     umi_counts = spark.read.parquet(f"{data_dir}/umi_counts.parquet")
+    cells = spark.read.parquet(f"{data_dir}/cells.parquet")
     genes = spark.read.parquet(f"{data_dir}/genes.parquet")
     lr_pairs = spark.read.parquet(f"{data_dir}/lr_pairs.parquet")
 
-    typed = cells.where(F.isnotnull("cell_type")).select("cell_id", "tissue", F.col("cell_type").alias("group"))
-    signaling = signaling_genes(lr_pairs, genes)
-    counts = normalized_counts(umi_counts, typed, genes, signaling).checkpoint()
-    return typed, counts, signaling, interaction_members(lr_pairs, genes)
-
-
-def overexpressed_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The interactions whose ligand and receptor are each over-expressed in some cell type."""
-    cells, counts, _, members = _signaling_inputs(spark, data_dir, spark.read.parquet(f"{data_dir}/cells.parquet"))
-    return overexpressed(counts, cells, members)
+    typed = cells.select("cell_id", F.col("cell_type").alias("group")).dropna()
+    counts = normalized_counts(umi_counts, typed, genes, signaling_genes(lr_pairs, genes)).checkpoint()
+    members = interaction_members(lr_pairs, genes)
+    return overexpressed(counts, typed, members)
 
 
 def network_smoothed_expression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -465,29 +471,60 @@ def network_smoothed_expression(spark: SparkSession, data_dir: str) -> DataFrame
 
 def signaling_trimeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """A robust average of every signaling gene per cell type; 0 unless about a quarter of the type has it."""
-    cells, counts, genes, _ = _signaling_inputs(spark, data_dir, spark.read.parquet(f"{data_dir}/cells.parquet"))
-    return type_trimeans(counts, cells, genes).withColumnRenamed("group", "cell_type")
+    ensure_checkpoint_dir(spark)
+    umi_counts = spark.read.parquet(f"{data_dir}/umi_counts.parquet")
+    cells = spark.read.parquet(f"{data_dir}/cells.parquet")
+    genes = spark.read.parquet(f"{data_dir}/genes.parquet")
+    lr_pairs = spark.read.parquet(f"{data_dir}/lr_pairs.parquet")
+
+    typed = cells.select("cell_id", F.col("cell_type").alias("group")).dropna()
+    signaling = signaling_genes(lr_pairs, genes)
+    counts = normalized_counts(umi_counts, typed, genes, signaling).checkpoint()
+    return type_trimeans(counts, typed, signaling).withColumnRenamed("group", "cell_type")
 
 
 def communication_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strength of every interaction between every two cell types, with complexes and cofactors."""
-    cells, counts, _, members = _signaling_inputs(spark, data_dir, spark.read.parquet(f"{data_dir}/cells.parquet"))
-    return link_probabilities(counts, cells, members)
+    ensure_checkpoint_dir(spark)
+    umi_counts = spark.read.parquet(f"{data_dir}/umi_counts.parquet")
+    cells = spark.read.parquet(f"{data_dir}/cells.parquet")
+    genes = spark.read.parquet(f"{data_dir}/genes.parquet")
+    lr_pairs = spark.read.parquet(f"{data_dir}/lr_pairs.parquet")
+
+    typed = cells.select("cell_id", F.col("cell_type").alias("group")).dropna()
+    counts = normalized_counts(umi_counts, typed, genes, signaling_genes(lr_pairs, genes)).checkpoint()
+    members = interaction_members(lr_pairs, genes)
+    return link_probabilities(counts, typed, members)
 
 
 def communication_permutation_test(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Every link tested against 100 shuffles of the cell type labels."""
-    cells, counts, _, members = _signaling_inputs(spark, data_dir, spark.read.parquet(f"{data_dir}/cells.parquet"))
-    return tested_links(counts, cells, members, seed).drop("pathway")
+    ensure_checkpoint_dir(spark)
+    umi_counts = spark.read.parquet(f"{data_dir}/umi_counts.parquet")
+    cells = spark.read.parquet(f"{data_dir}/cells.parquet")
+    genes = spark.read.parquet(f"{data_dir}/genes.parquet")
+    lr_pairs = spark.read.parquet(f"{data_dir}/lr_pairs.parquet")
+
+    typed = cells.select("cell_id", F.col("cell_type").alias("group")).dropna()
+    counts = normalized_counts(umi_counts, typed, genes, signaling_genes(lr_pairs, genes)).checkpoint()
+    members = interaction_members(lr_pairs, genes)
+    return tested_links(counts, typed, members, seed).drop("pathway")
 
 
 def pathway_communication(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """One network of cell types per pathway, summing all of its links and its significant ones."""
-    cells, counts, _, members = _signaling_inputs(spark, data_dir, spark.read.parquet(f"{data_dir}/cells.parquet"))
+    ensure_checkpoint_dir(spark)
+    umi_counts = spark.read.parquet(f"{data_dir}/umi_counts.parquet")
+    cells = spark.read.parquet(f"{data_dir}/cells.parquet")
+    genes = spark.read.parquet(f"{data_dir}/genes.parquet")
+    lr_pairs = spark.read.parquet(f"{data_dir}/lr_pairs.parquet")
 
-    sizes = cells.groupBy("group").count()
+    typed = cells.select("cell_id", F.col("cell_type").alias("group")).dropna()
+    counts = normalized_counts(umi_counts, typed, genes, signaling_genes(lr_pairs, genes)).checkpoint()
+    members = interaction_members(lr_pairs, genes)
+    sizes = typed.groupBy("group").count()
     return (
-        tested_links(counts, cells, members, seed)
+        tested_links(counts, typed, members, seed)
         .join(sizes.toDF("source_type", "source_cells"), "source_type")
         .join(sizes.toDF("target_type", "target_cells"), "target_type")
         .groupBy("pathway", "source_type", "target_type", "source_cells", "target_cells")
@@ -501,11 +538,18 @@ def pathway_communication(spark: SparkSession, data_dir: str, seed: int = 0) ->
 
 def communication_by_tissue(spark: SparkSession, data_dir: str, normal_tissue: str = "Normal") -> DataFrame:
     """Pathway networks of normal tissue beside those of all other tissue, each computed on its own cells."""
-    cells, counts, _, members = _signaling_inputs(spark, data_dir, spark.read.parquet(f"{data_dir}/cells.parquet"))
+    ensure_checkpoint_dir(spark)
+    umi_counts = spark.read.parquet(f"{data_dir}/umi_counts.parquet")
+    cells = spark.read.parquet(f"{data_dir}/cells.parquet")
+    genes = spark.read.parquet(f"{data_dir}/genes.parquet")
+    lr_pairs = spark.read.parquet(f"{data_dir}/lr_pairs.parquet")
 
+    typed = cells.select("cell_id", "tissue", F.col("cell_type").alias("group")).dropna()
+    counts = normalized_counts(umi_counts, typed, genes, signaling_genes(lr_pairs, genes)).checkpoint()
+    members = interaction_members(lr_pairs, genes)
     is_normal = F.col("tissue") == normal_tissue
-    normal = link_probabilities(counts.where(is_normal), cells.where(is_normal), members)
-    other = link_probabilities(counts.where(~is_normal), cells.where(~is_normal), members)
+    normal = link_probabilities(counts.where(is_normal), typed.where(is_normal), members)
+    other = link_probabilities(counts.where(~is_normal), typed.where(~is_normal), members)
     return (
         normal.withColumnRenamed("prob", "normal")
         .unionByName(other.withColumnRenamed("prob", "other"), allowMissingColumns=True)
@@ -520,33 +564,46 @@ def communication_by_tissue(spark: SparkSession, data_dir: str, normal_tissue: s
     )
 
 
-def contributions(links: DataFrame) -> DataFrame:
-    """Each interaction's share of its pathway's summed probability, with its rank there."""
-    pathway = Window.partitionBy("pathway")
-    return (
-        links.groupBy("interaction", "pathway")
-        .agg(F.count("*").alias("n_links"), F.sum("prob").alias("total_prob"))
-        .withColumn("contribution", F.col("total_prob") / F.sum("total_prob").over(pathway))
-        .withColumn("contribution_rank", F.rank().over(pathway.orderBy(F.round("contribution", 9).desc())))
-    )
-
-
 def interaction_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each ligand-receptor pair contributes to its pathway."""
-    cells, counts, _, members = _signaling_inputs(spark, data_dir, spark.read.parquet(f"{data_dir}/cells.parquet"))
-    return contributions(link_probabilities(counts, cells, members))
+    ensure_checkpoint_dir(spark)
+    umi_counts = spark.read.parquet(f"{data_dir}/umi_counts.parquet")
+    cells = spark.read.parquet(f"{data_dir}/cells.parquet")
+    genes = spark.read.parquet(f"{data_dir}/genes.parquet")
+    lr_pairs = spark.read.parquet(f"{data_dir}/lr_pairs.parquet")
+
+    typed = cells.select("cell_id", F.col("cell_type").alias("group")).dropna()
+    counts = normalized_counts(umi_counts, typed, genes, signaling_genes(lr_pairs, genes)).checkpoint()
+    members = interaction_members(lr_pairs, genes)
+    return contributions(link_probabilities(counts, typed, members))
 
 
 def pathway_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main senders, receivers and hubs among the cell types of each pathway."""
-    cells, counts, _, members = _signaling_inputs(spark, data_dir, spark.read.parquet(f"{data_dir}/cells.parquet"))
-    return centralities(pathway_networks(link_probabilities(counts, cells, members), cells))
+    ensure_checkpoint_dir(spark)
+    umi_counts = spark.read.parquet(f"{data_dir}/umi_counts.parquet")
+    cells = spark.read.parquet(f"{data_dir}/cells.parquet")
+    genes = spark.read.parquet(f"{data_dir}/genes.parquet")
+    lr_pairs = spark.read.parquet(f"{data_dir}/lr_pairs.parquet")
+
+    typed = cells.select("cell_id", F.col("cell_type").alias("group")).dropna()
+    counts = normalized_counts(umi_counts, typed, genes, signaling_genes(lr_pairs, genes)).checkpoint()
+    members = interaction_members(lr_pairs, genes)
+    return centralities(pathway_networks(link_probabilities(counts, typed, members), typed))
 
 
 def pathway_mediators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cell types that relay or influence the signaling of each pathway."""
-    cells, counts, _, members = _signaling_inputs(spark, data_dir, spark.read.parquet(f"{data_dir}/cells.parquet"))
-    return mediators(pathway_networks(link_probabilities(counts, cells, members), cells))
+    ensure_checkpoint_dir(spark)
+    umi_counts = spark.read.parquet(f"{data_dir}/umi_counts.parquet")
+    cells = spark.read.parquet(f"{data_dir}/cells.parquet")
+    genes = spark.read.parquet(f"{data_dir}/genes.parquet")
+    lr_pairs = spark.read.parquet(f"{data_dir}/lr_pairs.parquet")
+
+    typed = cells.select("cell_id", F.col("cell_type").alias("group")).dropna()
+    counts = normalized_counts(umi_counts, typed, genes, signaling_genes(lr_pairs, genes)).checkpoint()
+    members = interaction_members(lr_pairs, genes)
+    return mediators(pathway_networks(link_probabilities(counts, typed, members), typed))
 
 
 def communication_network(
@@ -559,12 +616,16 @@ def communication_network(
 ) -> DataFrame:
     """The number and strength of significant links between every two declared cell types.
 
-    Writes ``cell_report.csv``, ``smoothed_expression``, ``links``, ``pathway_networks`` and ``centralities``.
+    Writes ``cell_report.csv``, ``smoothed_expression``, ``links``, ``pathway_networks``, ``centralities`` and
+    ``outgoing.csv``, which puts every sender's edges on one common scale.
     For one ``pathway`` it adds ``focus_edges.csv``, which marks the edges into the first ``n_receivers``
     declared types, and ``focus_shares.csv``.
     """
     output_dir = job_folder(spark, output_dir, "communication_network")
-    all_cells = spark.read.parquet(f"{data_dir}/cells.parquet")
+    umi_counts = spark.read.parquet(f"{data_dir}/umi_counts.parquet")
+    cells = spark.read.parquet(f"{data_dir}/cells.parquet")
+    genes = spark.read.parquet(f"{data_dir}/genes.parquet")
+    lr_pairs = spark.read.parquet(f"{data_dir}/lr_pairs.parquet")
     curated_lists = spark.read.parquet(f"{data_dir}/curated_lists.parquet")
     protein_links = spark.read.parquet(f"{data_dir}/protein_links.parquet")
 
@@ -574,28 +635,31 @@ def communication_network(
         .agg(F.min("entry_no").alias("level_no"))
     )
     (
-        all_cells.join(levels, "cell_type", "left")
+        cells.join(levels, "cell_type", "left")
         .agg(F.count("*").alias("n_cells"), F.count_if(F.isnull("level_no")).alias("n_without_listed_type"))
         .write.csv(f"{output_dir}/cell_report.csv", mode="overwrite", header=True)
     )
 
-    cells, counts, genes, members = _signaling_inputs(spark, data_dir, all_cells.join(levels, "cell_type", "left_semi"))
-    smoothed = smooth_over_network(counts, cells, genes, protein_links)
+    typed = cells.join(levels, "cell_type", "left_semi").select("cell_id", F.col("cell_type").alias("group"))
+    signaling = signaling_genes(lr_pairs, genes).checkpoint()
+    counts = normalized_counts(umi_counts, typed, genes, signaling).checkpoint()
+    smoothed = smooth_over_network(counts, typed, signaling, protein_links)
     smoothed.write.parquet(f"{output_dir}/smoothed_expression", mode="overwrite")
 
-    members = members.join(overexpressed(counts, cells, members), "interaction", "left_semi").checkpoint()
-    tested_links(counts, cells, members, seed).write.parquet(f"{output_dir}/links", mode="overwrite")
+    members = interaction_members(lr_pairs, genes)
+    members = members.join(overexpressed(counts, typed, members), "interaction", "left_semi").checkpoint()
+    tested_links(counts, typed, members, seed).write.parquet(f"{output_dir}/links", mode="overwrite")
     significant = spark.read.parquet(f"{output_dir}/links").where(F.col("is_significant"))
 
     edges = significant.groupBy("pathway", "source_type", "target_type").agg(
         F.count("*").alias("n_links"), F.sum("prob").alias("weight")
     )
     edges.write.parquet(f"{output_dir}/pathway_networks", mode="overwrite")
-    networks = pathway_networks(significant, cells)
+    networks = pathway_networks(significant, typed)
     roles = centralities(networks).join(mediators(networks), ["pathway", "cell_type"])
     roles.write.parquet(f"{output_dir}/centralities", mode="overwrite")
 
-    declared = cells.groupBy(F.col("group").alias("cell_type")).count().join(levels, "cell_type")
+    declared = typed.groupBy(F.col("group").alias("cell_type")).count().join(levels, "cell_type")
     sizes = declared.select("cell_type", "count")
     types = [row.cell_type for row in collect_bounded(declared.select("level_no", "cell_type"), MAX_GROUPS)]
     type_pairs = (
@@ -610,7 +674,14 @@ def communication_network(
         .withColumn("to_receiver", F.col("target_type").isin(types[:n_receivers]))
         .write.csv(f"{output_dir}/focus_edges.csv", mode="overwrite", header=True)
     )
-    contributions(significant.where(in_focus)).write.csv(f"{output_dir}/focus_shares.csv", mode="overwrite", header=True)
+    shares = contributions(significant.where(in_focus))
+    shares.write.csv(f"{output_dir}/focus_shares.csv", mode="overwrite", header=True)
 
     totals = significant.groupBy(*pair).agg(F.count("*").alias("n_links"), F.sum("prob").alias("weight"))
-    return type_pairs.join(totals, pair, "left").fillna(0, ["n_links", "weight"])
+    network = type_pairs.join(totals, pair, "left").fillna(0, ["n_links", "weight"]).checkpoint()
+    (
+        network.withColumn("relative_weight", F.try_divide("weight", network.select(F.max("weight")).scalar()))
+        .orderBy(*pair)
+        .write.csv(f"{output_dir}/outgoing.csv", mode="overwrite", header=True)
+    )
+    return network

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cellweave.functions.blocks import WHOLE_ATLAS, dense, each_row, matrix_blocks, row_lists, spread_models
 from cellweave.functions.counts import broadcast_if_small, count_matrix
 from cellweave.functions.ranks import exact_quantiles
-from cellweave.functions.storage import job_folder, matching_paths
+from cellweave.functions.storage import ensure_checkpoint_dir, job_folder, matching_paths
 from cellweave.sources.text_files import LINE_SCHEMA, delivered_lines, newest_lines, read_text_lines
 
 REFERENCE_GROUPS = ("Guard_cell", "Wall_cell")
@@ -127,7 +127,10 @@ def chromosome_summary(ratios: DataFrame, cell: list[str], group: str) -> DataFr
 
 
 def copy_number_profile(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, reference_groups: Sequence[str] = REFERENCE_GROUPS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    reference_groups: Sequence[str] = REFERENCE_GROUPS,
 ) -> DataFrame:
     """Each typed cell's copy-number ratios per chromosome. Writes the ``ratios`` of every cell and gene."""
     output_dir = job_folder(spark, output_dir, "copy_number_profile")
@@ -148,12 +151,35 @@ def copy_number_profile(
     return chromosome_summary(spark.read.parquet(f"{output_dir}/ratios"), ["cell_id"], "cell_type")
 
 
+def copy_number_by_type(
+    spark: SparkSession, data_dir: str, reference_groups: Sequence[str] = REFERENCE_GROUPS
+) -> DataFrame:
+    """Each cell type's mean ratio at every gene along the genome: the heatmap, at a size that can be drawn."""
+    ensure_checkpoint_dir(spark)
+    umi_counts = spark.read.parquet(f"{data_dir}/umi_counts.parquet")
+    cells = spark.read.parquet(f"{data_dir}/cells.parquet").where(F.isnotnull("cell_type"))
+    genes = spark.read.parquet(f"{data_dir}/genes.parquet")
+
+    counts = count_matrix(umi_counts, cells.select("cell_id"), genes).checkpoint()
+    grouped = cells.select(
+        F.lit(WHOLE_ATLAS).alias("scope"),
+        "cell_id",
+        F.col("cell_type").alias("group"),
+        F.col("cell_type").isin(list(reference_groups)).alias("is_reference"),
+    )
+    return (
+        copy_number_ratios(counts, grouped, genes)
+        .groupBy(F.col("group").alias("cell_type"), "gene", "chrom", "start_pos")
+        .agg(F.count("*").alias("n_cells"), F.avg("ratio").alias("mean_ratio"))
+    )
+
+
 def _profile_experiments(lines: DataFrame, genes: DataFrame, output_dir: str) -> DataFrame:
     """Parse, check and profile the experiments whose three files ``lines`` holds under cnv/<experiment>/."""
     spark = lines.sparkSession
-    file, fields = F.col("file"), F.col("fields")
+    path, file, fields = F.split("file_path", "/"), F.col("file"), F.col("fields")
     lines = newest_lines(lines).withColumns(
-        {"experiment": F.get(F.split("file_path", "/"), 1), "file": F.get(F.split("file_path", "/"), 2), "fields": F.split("text", "\t")}
+        {"experiment": F.get(path, 1), "file": F.get(path, 2), "fields": F.split("text", "\t")}
     )
 
     names = lines.where((file == "counts.mat") & F.col("is_first"))
@@ -189,7 +215,11 @@ def _profile_experiments(lines: DataFrame, genes: DataFrame, output_dir: str) ->
         .groupBy("experiment", F.translate(fields[0], "-", ".").alias("cell_name"))
         .agg(F.min_by(F.get(fields, 1), "line_no").alias("group"))
     )
-    references = lines.where(file == "ref.txt").select("experiment", F.explode(F.split("text", ",")).alias("group")).distinct()
+    references = (
+        lines.where(file == "ref.txt")
+        .select("experiment", F.explode(F.split("text", ",")).alias("group"))
+        .distinct()
+    )
     matched = (
         names.join(labels, ["experiment", "cell_name"], "full")
         .join(valid, "experiment", "left_semi")

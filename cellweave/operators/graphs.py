@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cellweave.functions.counts import broadcast_if_small
 from cellweave.functions.search import APPROXIMATE_REACH, embedded_cells, nearby_blocks, nearest_cells
 from cellweave.functions.storage import ensure_checkpoint_dir, job_folder
 
@@ -20,7 +21,9 @@ RESOLUTIONS = (0.3, 1.0)
 APPROXIMATE_REGION_CELLS = 1024
 HOLDERS_PER_SALT = 1024
 BLOCK_NODES = 2048
+OPEN_BLOCK_PASSES = 2
 MAX_LEVELS = 30
+REFINEMENTS = 2
 
 
 def neighbor_sets(points: DataFrame, reach: float = 1.0, region_cells: int | None = None) -> DataFrame:
@@ -99,10 +102,13 @@ def clustering_graph(points: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     stand_ins = nodes.where(F.col("copy_no") > N_NEIGHBORS).select("vector", F.col("cell_id").alias("stand_in"))
     members = (
-        points.join(stand_ins, "vector", "left").select("cell_id", F.least("cell_id", "stand_in").alias("node")).checkpoint()
+        points.join(stand_ins, "vector", "left")
+        .select("cell_id", F.least("cell_id", "stand_in").alias("node"))
+        .checkpoint()
     )
 
     crowds = members.groupBy("node").agg(F.count("*").cast("double").alias("size")).where(F.col("size") > 1)
+    crowds = broadcast_if_small(crowds.checkpoint())
     copy_overlap = (N_NEIGHBORS - 1) / (N_NEIGHBORS + 1)
     within_crowds = crowds.select(
         F.col("node").alias("cell_a"),
@@ -120,9 +126,9 @@ def clustering_graph(points: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _move_nodes(
-    source: np.ndarray, target: np.ndarray, weight: np.ndarray, degrees: np.ndarray, penalty: float
+    source: np.ndarray, target: np.ndarray, weight: np.ndarray, degrees: np.ndarray, penalty: float, max_visits: float
 ) -> np.ndarray:
-    """Move nodes to the neighboring community that gains the most modularity, until none gains."""
+    """Move nodes to the neighboring community that gains the most modularity, until none gains or visits run out."""
     neighbors = [[] for _ in degrees]
     for node, other, strength in zip(source.tolist(), target.tolist(), weight.tolist()):
         if node != other:
@@ -130,7 +136,8 @@ def _move_nodes(
     degree, volume, community = degrees.tolist(), degrees.tolist(), list(range(len(degrees)))
     queue = deque(np.random.default_rng(0).permutation(len(degrees)).tolist())
     queued = set(queue)
-    while queue:
+    while queue and max_visits > 0:
+        max_visits -= 1
         node = queue.popleft()
         queued.remove(node)
         home = community[node]
@@ -148,13 +155,43 @@ def _move_nodes(
     return np.unique(community, return_inverse=True)[1]
 
 
+def _refine(links: DataFrame, labels: DataFrame, total_weight: float) -> DataFrame:
+    """Let every node switch at once to the neighboring ``community`` where it adds the most modularity."""
+    degrees = links.groupBy("source").agg(F.sum("weight").alias("degree")).checkpoint()
+    staying = degrees.select("source", F.col("source").alias("target"), F.lit(0.0).alias("weight"))
+    options = links.where(F.col("source") != F.col("target")).unionByName(staying)
+
+    degree, is_home = F.col("degree"), F.col("candidate") == F.col("community")
+    others = F.col("volume") - F.when(is_home, degree).otherwise(0.0)
+    gain = F.col("pull") - F.col("scope").cast("double") * degree * others / total_weight
+    for _ in range(REFINEMENTS):
+        nodes = labels.withColumnRenamed("node", "source").join(degrees, "source")
+        volumes = nodes.groupBy("scope", F.col("community").alias("candidate")).agg(F.sum(degree).alias("volume"))
+        choices = (
+            options.join(broadcast_if_small(labels.toDF("scope", "target", "candidate")), "target")
+            .groupBy("scope", "source", "candidate")
+            .agg(F.sum("weight").alias("pull"))
+            .join(nodes, ["scope", "source"])
+            .join(volumes, ["scope", "candidate"])
+            .groupBy("scope", F.col("source").alias("node"))
+            .agg(F.max_by("candidate", F.struct(gain, is_home, "candidate")).alias("choice"))
+        )
+        labels = (
+            labels.join(choices, ["scope", "node"], "left")
+            .select("scope", "node", F.coalesce("choice", "community").alias("community"))
+            .checkpoint()
+        )
+    return labels
+
+
 def louvain(points: DataFrame, members: DataFrame, edges: DataFrame, resolutions: Sequence[float]) -> DataFrame:
     """Cluster the cells of ``members`` on ``edges`` at each resolution; clusters are numbered by falling size.
 
     Each level cuts the graph into blocks of nearby nodes, lets nodes join communities inside their block,
     and contracts the communities into the nodes of the next level. Gains use whole-graph degrees and no
     community spans two blocks, so blocks cannot undo each other and modularity only rises. The blocks are
-    drawn anew on every level, which lets communities merge across the earlier cuts.
+    drawn anew on every level, which lets communities merge across the earlier cuts. At the end the nodes that
+    a cut had parted from their own kind may switch clusters.
     """
     # Whole-number weights add up exactly in any order, so reruns make the same moves.
     links = directed_links(edges).withColumn("weight", F.rint(F.col("weight") * 2**16))
@@ -169,9 +206,11 @@ def louvain(points: DataFrame, members: DataFrame, edges: DataFrame, resolutions
         source, target, weight = source[inside], np.searchsorted(nodes, block["target"])[inside], weight[inside]
 
         # A block without links to the outside sees everything that matters and runs all its levels at once.
+        # Any other only forms small communities, since it cannot see where its nodes really belong.
+        max_visits = math.inf if inside.all() else OPEN_BLOCK_PASSES * len(nodes)
         community = np.arange(len(nodes))
         while True:
-            moved = _move_nodes(source, target, weight, np.bincount(community, degrees), penalty)
+            moved = _move_nodes(source, target, weight, np.bincount(community, degrees), penalty, max_visits)
             community, n_left = moved[community], moved.max() + 1
             if n_left == len(moved) or not inside.all():
                 break
@@ -182,48 +221,51 @@ def louvain(points: DataFrame, members: DataFrame, edges: DataFrame, resolutions
         return pa.table(
             {
                 "scope": pa.repeat(block["scope"][0], len(nodes)),
-                "node": nodes,
+                "community": nodes,
                 "leader": leaders[community],
                 "is_final": np.full(len(nodes), inside.all()),
             }
         )
 
-    every_resolution = F.explode(F.lit([str(float(resolution)) for resolution in resolutions]))
-    links, members = links.withColumn("scope", every_resolution), members.withColumn("scope", every_resolution)
+    every_resolution = F.explode(F.lit([str(float(resolution)) for resolution in resolutions])).alias("scope")
+    labels = members.select("node").distinct().select(every_resolution, "node", F.col("node").alias("community"))
+    graph = links.select(every_resolution, "*")
     for level in range(MAX_LEVELS):
-        nodes = (
-            members.select("scope", F.col("node").alias("cell_id"))
-            .distinct()
-            .join(points.select("cell_id", "vector"), "cell_id")
-            .checkpoint()
-        )
-        blocks = nearby_blocks(nodes, BLOCK_NODES, seed=level).withColumnRenamed("cell_id", "source")
+        nodes = labels.select("scope", F.col("community").alias("cell_id")).distinct().hint("shuffle_hash")
+        nodes = nodes.join(points.select("cell_id", "vector"), "cell_id").checkpoint()
+        blocks = nearby_blocks(nodes, BLOCK_NODES, seed=level)
         moves = (
-            links.join(blocks, ["scope", "source"])
+            graph.join(broadcast_if_small(blocks.withColumnRenamed("cell_id", "source")), ["scope", "source"])
             .groupBy("scope", "block")
-            .applyInArrow(merge_block, "scope string, node long, leader long, is_final boolean")
+            .applyInArrow(merge_block, "scope string, community long, leader long, is_final boolean")
+            .checkpoint()
+        )
+        leaders = broadcast_if_small(moves.drop("is_final"))
+        labels = (
+            labels.join(leaders, ["scope", "community"], "left")
+            .select("scope", "node", F.coalesce("leader", "community").alias("community"))
             .checkpoint()
         )
-        members = members.join(moves, ["scope", "node"], "left")
-        members = members.select("scope", "cell_id", F.coalesce("leader", "node").alias("node")).checkpoint()
-        if moves.where(~F.col("is_final") & (F.col("node") != F.col("leader"))).isEmpty():
+        if moves.where(~F.col("is_final") & (F.col("community") != F.col("leader"))).isEmpty():
             break
-        leaders = moves.drop("is_final")
-        links = (
-            links.join(leaders.toDF("scope", "source", "new_source"), ["scope", "source"])
+        graph = (
+            graph.join(leaders.toDF("scope", "source", "new_source"), ["scope", "source"])
             .join(leaders.toDF("scope", "target", "new_target"), ["scope", "target"])
             .groupBy("scope", F.col("new_source").alias("source"), F.col("new_target").alias("target"))
             .agg(F.sum("weight").alias("weight"))
             .checkpoint()
         )
+    if level > 0:
+        labels = _refine(links, labels, total_weight)
 
+    members = members.join(labels, "node")
     largest_first = Window.partitionBy("scope").orderBy(F.col("cluster_size").desc(), "first_cell")
     clusters = (
-        members.groupBy("scope", "node")
+        members.groupBy("scope", "community")
         .agg(F.count("*").alias("cluster_size"), F.min("cell_id").alias("first_cell"))
         .withColumn("cluster_id", F.row_number().over(largest_first) - 1)
     )
-    return members.join(clusters, ["scope", "node"]).select(
+    return members.join(clusters, ["scope", "community"]).select(
         F.col("scope").cast("double").alias("resolution"), "cell_id", "cluster_id", "cluster_size"
     )
 
@@ -289,7 +331,8 @@ def graph_communities(
         clusters.groupBy("resolution")
         .agg((F.max("cluster_id") + 1).alias("n_clusters"))
         .join(modularity_terms(edges, labels).withColumnRenamed("partition", "resolution"), "resolution", "left")
-        .select("resolution", "n_clusters", (F.col("inside") - F.col("resolution") * F.col("expected")).alias("modularity"))
+        .withColumn("modularity", F.col("inside") - F.col("resolution") * F.col("expected"))
+        .select("resolution", "n_clusters", "modularity")
         .write.csv(f"{output_dir}/modularity.csv", mode="overwrite", header=True)
     )
     return clusters

@@ -9,7 +9,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellweave.functions.counts import COUNTS_PER_CELL, MAX_GROUPS, broadcast_if_small, collect_bounded, normalized_counts
+from cellweave.functions.counts import (
+    COUNTS_PER_CELL,
+    MAX_GROUPS,
+    broadcast_if_small,
+    collect_bounded,
+    normalized_counts,
+)
 from cellweave.functions.ranks import FIVE_NUMBERS, SUMMARY_COLUMNS, exact_quantiles, running_total
 from cellweave.functions.storage import job_folder
 

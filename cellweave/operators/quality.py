@@ -123,6 +123,27 @@ def composition(cells: DataFrame, origin: str, group: str) -> DataFrame:
     )
 
 
+def atlas_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many genes, cells and stored counts an atlas has, and how many values each cell annotation takes."""
+    umi_counts = spark.read.parquet(f"{data_dir}/umi_counts.parquet")
+    cells = spark.read.parquet(f"{data_dir}/cells.parquet")
+    genes = spark.read.parquet(f"{data_dir}/genes.parquet")
+
+    per_gene = count_matrix(umi_counts, cells.select("cell_id"), genes).groupBy("gene").count()
+    of_genes = genes.join(per_gene, "gene", "left").agg(
+        F.count("*").alias("genes"),
+        F.count("count").alias("expressed_genes"),
+        F.sum("count").alias("entries"),
+    )
+    annotations = [name for name, kind in cells.dtypes if kind == "string" and name != "barcode"]
+    of_cells = cells.agg(
+        F.count("*").alias("cells"),
+        F.max(F.array_size("embedding")).alias("embedding_dimensions"),
+        *[F.count_distinct(name).alias(f"distinct_{name}") for name in annotations],
+    )
+    return of_genes.unpivot([], None, "measure", "n").union(of_cells.unpivot([], None, "measure", "n")).fillna(0)
+
+
 def cell_qc_metrics(spark: SparkSession, data_dir: str, limits: QualityLimits = QualityLimits()) -> DataFrame:
     """Each cell's four quality metrics, and whether it passes quality control."""
     umi_counts = spark.read.parquet(f"{data_dir}/umi_counts.parquet")

@@ -218,7 +218,9 @@ def loading_table(models: DataFrame, features: DataFrame, width: int) -> DataFra
         models.select("loadings", "sdev", F.inline(F.arrays_zip("varying", "means", "deviations")))
         .toDF("loadings", "sdevs", "gene_no", "mean", "deviation")
         .select("*", F.posexplode("sdevs").alias("place", "sdev"))
-        .select("gene_no", "mean", "deviation", (F.col("place") + 1).alias("component"), "sdev", loading.alias("loading"))
+        .select(
+            "gene_no", "mean", "deviation", (F.col("place") + 1).alias("component"), "sdev", loading.alias("loading")
+        )
         .join(features.select("gene", "gene_no"), "gene_no")
         .drop("gene_no")
     )

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cellweave.functions.blocks import WHOLE_ATLAS
 from cellweave.functions.ranks import exact_quantiles
 from cellweave.functions.search import embedded_cells, nearby_blocks
 from cellweave.functions.storage import ensure_checkpoint_dir, job_folder
@@ -95,14 +96,16 @@ def pooled_rates(layers: DataFrame, neighbors: DataFrame) -> tuple[DataFrame, Da
     )
     values = pooled.withColumn("value", spliced + unspliced)
     n_cells = neighbors.where(F.col("neighbor_rank") == 1).count()
-    limits = exact_quantiles(values, pooled.select("gene", F.lit(n_cells).alias("n_cells")).distinct(), ["gene"], EXTREMES)
+    sizes = pooled.select("gene", F.lit(n_cells).alias("n_cells")).distinct()
+    limits = exact_quantiles(values, sizes, ["gene"], EXTREMES)
 
     is_extreme = (value <= F.round("low", 9)) | (value >= F.round("high", 9))
+    slope = F.try_divide(F.sum(spliced * unspliced), F.sum(spliced * spliced))
     rates = (
         values.join(limits, "gene")
         .where(is_extreme)
         .groupBy("gene", "n_positive")
-        .agg(F.count("*").alias("n_stored"), F.try_divide(F.sum(spliced * unspliced), F.sum(spliced * spliced)).alias("gamma"))
+        .agg(F.count("*").alias("n_stored"), slope.alias("gamma"))
         .where(F.isnotnull("gamma"))
         # Cells without any molecule of the gene are always at the low end.
         .select("gene", (F.col("n_stored") + n_cells - F.col("n_positive")).alias("n_extreme"), "gamma")
@@ -128,17 +131,21 @@ def velocity_arrows(cells: DataFrame, neighbors: DataFrame, velocities: DataFram
             correlation[rows[varies]] = sides.prod(axis=0).sum(axis=1) / np.linalg.norm(sides, axis=2).prod(axis=0)
         return pairs.select(["cell_id", "neighbor_id"]).append_column("correlation", pa.array(correlation))
 
-    numbered = velocities.select("gene").distinct().withColumn("gene_no", F.row_number().over(Window.orderBy("gene")) - 1)
+    numbered = (
+        velocities.select("gene")
+        .distinct()
+        .withColumn("gene_no", F.row_number().over(Window.orderBy("gene")) - 1)
+    )
     n_genes = numbered.count()
     # Nearby cells share most neighbors, so a block of them fetches each neighbor's expression once.
     blocks = nearby_blocks(cells.select("scope", "cell_id", "vector"), ARROW_BLOCK_CELLS)
     members = neighbors.join(blocks, "cell_id").checkpoint()
     needed = members.select(F.col("block").alias("reader"), F.col("neighbor_id").alias("cell_id")).distinct()
     correlations = (
-        members.where(F.col("neighbor_rank") > 1)
-        .groupBy("block")
+        members.groupBy("block")
         .cogroup(velocities.join(numbered, "gene").drop("gene").join(needed, "cell_id").groupBy("reader"))
         .applyInArrow(correlate, "cell_id long, neighbor_id long, correlation double")
+        .where(F.col("cell_id") != F.col("neighbor_id"))
     )
 
     cell, odds = Window.partitionBy("cell_id"), F.exp(SHARPNESS * F.col("correlation"))
@@ -155,6 +162,23 @@ def velocity_arrows(cells: DataFrame, neighbors: DataFrame, velocities: DataFram
     return cells.join(arrows, "cell_id", "left").fillna(0.0, ["arrow_x", "arrow_y"])
 
 
+def exported_cells(spark: SparkSession, folder: str, annotation: str) -> DataFrame:
+    """Cells as points on a map that another tool exported as three CSV files with headers.
+
+    cell_ids.csv holds cell_id, sample_id and barcode; map.csv holds cell_id, map_x and map_y; clusters.csv
+    holds cell_id and any annotation columns. Neighbors are then found on the map itself.
+    """
+    strict = {"header": True, "enforceSchema": False, "mode": "FAILFAST"}
+    ids = spark.read.csv(f"{folder}/cell_ids.csv", "cell_id long, sample_id string, barcode string", **strict)
+    positions = spark.read.csv(f"{folder}/map.csv", "cell_id long, map_x double, map_y double", **strict)
+    clusters = spark.read.csv(f"{folder}/clusters.csv", header=True)
+    return (
+        ids.join(positions.dropna(), "cell_id")
+        .join(clusters.select(F.col("cell_id").cast("long"), annotation), "cell_id", "left")
+        .withColumns({"scope": F.lit(WHOLE_ATLAS), "vector": F.array("map_x", "map_y")})
+    )
+
+
 def approximate_molecule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sample's barcodes, molecules and sequencing saturation, estimated in one pass within about 1%.
 
@@ -200,7 +224,11 @@ def splice_counts(
 
     assigned = assign_reads(reads, genes).checkpoint()
     counts = count_molecules(molecule_kinds(assigned))
-    dropped = assigned.where(F.isnotnull("drop_reason")).groupBy("sample_id", "drop_reason").agg(F.count("*").alias("n_reads"))
+    dropped = (
+        assigned.where(F.isnotnull("drop_reason"))
+        .groupBy("sample_id", "drop_reason")
+        .agg(F.count("*").alias("n_reads"))
+    )
 
     for name, table in (("counts", counts), ("dropped_reads", dropped)):
         writer = table.hint("rebalance", "sample_id").write.option("partitionOverwriteMode", "dynamic")
@@ -254,14 +282,18 @@ def rna_velocity(
     annotation: str = "cell_type",
     gene_models: str | None = None,
     repeat_mask: str | None = None,
+    export_dir: str | None = None,
 ) -> DataFrame:
-    """Each sequenced cell's velocity arrow on the map.
+    """Each sequenced cell's velocity arrow on the atlas's map, or on the one in ``export_dir``.
 
     Writes ``samples`` (as ``splice_counts`` does), ``merged``, ``velocities`` per cell and gene, ``arrows``
     (the result), and ``mean_arrows.csv`` per value of the ``annotation`` column.
     """
     output_dir = job_folder(spark, output_dir, "rna_velocity")
-    cells = embedded_cells(spark.read.parquet(f"{data_dir}/cells.parquet"))
+    if export_dir is None:
+        cells = embedded_cells(spark.read.parquet(f"{data_dir}/cells.parquet"))
+    else:
+        cells = exported_cells(spark, export_dir, annotation)
     counts = splice_counts(spark, data_dir, f"{output_dir}/samples", samples, gene_models, repeat_mask)
 
     described = ["cell_id", annotation, "map_x", "map_y"]
@@ -281,7 +313,10 @@ def rna_velocity(
     arrows = spark.read.parquet(f"{output_dir}/arrows")
     (
         arrows.groupBy(annotation)
-        .agg(F.count("*").alias("n_cells"), *[F.avg(name).alias(name) for name in ("map_x", "map_y", "arrow_x", "arrow_y")])
+        .agg(
+            F.count("*").alias("n_cells"),
+            *[F.avg(name).alias(name) for name in ("map_x", "map_y", "arrow_x", "arrow_y")],
+        )
         .write.csv(f"{output_dir}/mean_arrows.csv", mode="overwrite", header=True)
     )
     return arrows

@@ -108,7 +108,8 @@ def audit_deliveries(rows: DataFrame) -> Audit:
 
 def newest_valid(deliveries: DataFrame) -> DataFrame:
     """Each sample's newest delivery that passed the audit."""
-    return deliveries.where(F.col("status") == "ok").groupBy("sample_id").agg(F.max("delivered_at").alias("delivered_at"))
+    valid = deliveries.where(F.col("status") == "ok")
+    return valid.groupBy("sample_id").agg(F.max("delivered_at").alias("delivered_at"))
 
 
 def _unique_gene_names(symbols: DataFrame) -> DataFrame:
@@ -116,15 +117,14 @@ def _unique_gene_names(symbols: DataFrame) -> DataFrame:
     suffixed = r"(?s)^(.*)\.([1-9][0-9]{0,8})\z"
     taken = (
         symbols.where(F.col("symbol").rlike(suffixed))
-        .select(*DELIVERY, F.regexp_extract("symbol", suffixed, 1), F.regexp_extract("symbol", suffixed, 2).try_cast("int"))
-        .toDF(*DELIVERY, "symbol", "suffix")
-        .groupBy(*DELIVERY, "symbol")
+        .withColumn("suffix", F.regexp_extract("symbol", suffixed, 2).try_cast("int"))
+        .groupBy(*DELIVERY, F.regexp_extract("symbol", suffixed, 1).alias("symbol"))
         .agg(F.sort_array(F.collect_set("suffix")).alias("taken"))
     )
-    repeat = F.col("repeat")
+    repeat, in_file_order = F.col("repeat"), Window.partitionBy(*DELIVERY, "symbol").orderBy("gene_no")
     free_suffix = F.coalesce(F.aggregate("taken", repeat, lambda free, used: free + (used <= free).cast("int")), repeat)
     return (
-        symbols.withColumn("repeat", F.row_number().over(Window.partitionBy(*DELIVERY, "symbol").orderBy("gene_no")) - 1)
+        symbols.withColumn("repeat", F.row_number().over(in_file_order) - 1)
         .join(taken, [*DELIVERY, "symbol"], "left")
         .select(*DELIVERY, F.concat_ws(".", "symbol", F.when(repeat > 0, free_suffix)).alias("gene"), "gene_no")
     )
@@ -135,14 +135,19 @@ def parse_deliveries(audit: Audit, wanted: DataFrame) -> Samples:
     lines = audit.lines.join(wanted, DELIVERY, "left_semi")
     role, number = F.col("role"), F.col("before") + 1
     names = lines.where(role != "entry").select(*DELIVERY, "role", "line_no", "text")
-    names = running_total(names, [*DELIVERY, "role"], F.floor(F.col("line_no") / LINES_PER_SORT), ["line_no"]).checkpoint()
+    stretch = F.floor(F.col("line_no") / LINES_PER_SORT)
+    names = running_total(names, [*DELIVERY, "role"], stretch, ["line_no"]).checkpoint()
 
-    symbols = names.where(role == "gene").select(*DELIVERY, number.alias("gene_no"), F.get(F.split("text", "\t"), 1).alias("symbol"))
+    symbols = names.where(role == "gene").select(
+        *DELIVERY, number.alias("gene_no"), F.get(F.split("text", "\t"), 1).alias("symbol")
+    )
     genes = _unique_gene_names(symbols).checkpoint()
-    barcodes = names.where(role == "barcode").select(*DELIVERY, number.alias("barcode_no"), F.col("text").alias("barcode"))
+    barcodes = names.where(role == "barcode").select(
+        *DELIVERY, number.alias("barcode_no"), F.col("text").alias("barcode")
+    )
     counts = (
         lines.where(role == "entry")
-        .select(*DELIVERY, *[F.col("entry")[place].alias(name) for place, name in enumerate(["gene_no", "barcode_no", "umis"])])
+        .withColumns({"gene_no": F.get("entry", 0), "barcode_no": F.get("entry", 1), "umis": F.get("entry", 2)})
         .where(F.col("umis") > 0)
         .join(genes, [*DELIVERY, "gene_no"])
         .join(barcodes, [*DELIVERY, "barcode_no"])
@@ -278,7 +283,7 @@ def upsert_sample_deliveries(spark: SparkSession, data_dir: str, output_dir: str
     )
 
     versions = spark.read.schema(f"{COUNT_SCHEMA}, version string").parquet(f"{store}/counts")
-    old = versions.join(pending.where(F.col("version") > ""), ["sample_id", "version"]).withColumnRenamed("umis", "old_umis")
+    old = versions.join(pending, ["sample_id", "version"]).withColumnRenamed("umis", "old_umis")
     changes = (
         new.join(old, [*DELIVERY, "barcode", "gene"], "full")
         .groupBy(*DELIVERY)

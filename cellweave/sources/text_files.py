@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cellweave.functions.counts import broadcast_if_small
 from cellweave.functions.storage import ensure_checkpoint_dir, job_folder, matching_paths
 
 LINE_SCHEMA = "file_path string, delivered_at timestamp_ntz, line_no long, line_text string"
@@ -74,15 +75,11 @@ def newest_lines(lines: DataFrame) -> DataFrame:
         .select("file_path", "line_no", F.btrim("line_text", F.lit(WHITE_SPACE)).alias("text"))
         .where(F.col("text") != "")
         .distinct()
-    )
-    firsts = current.groupBy("file_path").agg(F.min("line_no").alias("first_line"))
-    return (
-        current.join(firsts, "file_path")
-        .select(*current.columns, (F.col("line_no") == F.col("first_line")).alias("is_first"))
-        # Lines are few but very wide, so they are spread out before they are split into values.
-        .repartition(lines.sparkSession.sparkContext.defaultParallelism, "file_path", "line_no")
         .checkpoint()
     )
+    firsts = broadcast_if_small(current.groupBy("file_path").agg(F.min("line_no").alias("first_line")).checkpoint())
+    is_first = F.col("line_no") == F.col("first_line")
+    return current.join(firsts, "file_path").select(*current.columns, is_first.alias("is_first"))
 
 
 class DenseMatrices(NamedTuple):
@@ -124,12 +121,13 @@ def parse_dense_csv(lines: DataFrame, genes_in_rows: bool = True) -> DenseMatric
     accepted = body.where(fits_header).withColumn(row_name, _unquoted(F.col("fields")[0]))
 
     number = F.when(F.col("text").rlike(DECIMAL_NUMBER), F.col("text").try_cast("double"))
+    is_count = F.col("number").between(0, MAX_DENSE_COUNT) & (F.col("number") % 1 == 0)
     values = (
         accepted.select("subset", "line_no", row_name, F.posexplode("fields").alias("field_no", "field"))
         .where((F.col("field_no") > 0) & (F.col("field") != "0"))
         .withColumn("text", _unquoted(F.col("field")))
         .withColumn("number", number)
-        .withColumn("umis", F.when(F.col("number").between(0, MAX_DENSE_COUNT) & (F.col("number") % 1 == 0), F.col("number").cast("long")))
+        .withColumn("umis", F.when(is_count, F.col("number").cast("long")))
     )
     counts = (
         values.join(columns, ["subset", "field_no"])
@@ -137,7 +135,9 @@ def parse_dense_csv(lines: DataFrame, genes_in_rows: bool = True) -> DenseMatric
         .agg(F.sum("umis").alias("umis"))
         .where(F.col("umis") > 0)
     )
-    unreadable = values.where(F.isnull("umis")).select("subset", "line_no", "field_no", F.lit("unreadable_value").alias("reason"), "text")
+    unreadable = values.where(F.isnull("umis")).select(
+        "subset", "line_no", "field_no", F.lit("unreadable_value").alias("reason"), "text"
+    )
     misshapen = body.where(~fits_header).select("subset", "line_no", F.lit("wrong_length").alias("reason"), "text")
 
     names = {row_name: accepted.select("subset", row_name), column_name: columns.select("subset", column_name)}

@@ -67,7 +67,9 @@ def assert_same(actual: DataFrame | pd.DataFrame, expected, key: list[str], tole
         frame[actual.columns].sort_values(key, ignore_index=True).pipe(lambda rows: rows.where(rows.notna(), np.nan))
         for frame in (actual, expected)
     )
-    pd.testing.assert_frame_equal(actual, expected, check_dtype=False, check_names=False, rtol=tolerance, atol=tolerance)
+    pd.testing.assert_frame_equal(
+        actual, expected, check_dtype=False, check_names=False, rtol=tolerance, atol=tolerance
+    )
 
 
 def long_form(**matrices: pd.DataFrame) -> pd.DataFrame:
@@ -185,7 +187,9 @@ def variable_gene_table(counts: pd.DataFrame, limit: int = 2000) -> pd.DataFrame
         fits[at] = np.linalg.lstsq(np.vander(x - at, 3) * roots[:, None], y * roots)[0][2]
     expected = 10 ** pd.Series([fits[at] for at in x], mean.index, float)
     spread = (((counts - mean) / expected**0.5).clip(upper=len(counts) ** 0.5) ** 2).sum() / (len(counts) - 1)
-    table = pd.DataFrame({"mean_count": mean, "count_variance": variance, "expected_variance": expected, "std_variance": spread})
+    table = pd.DataFrame(
+        {"mean_count": mean, "count_variance": variance, "expected_variance": expected, "std_variance": spread}
+    )
     table = table.loc[sorted(table.index, key=lambda gene: (-round(spread[gene], 6), gene))[:limit]]
     return table.assign(gene_rank=range(1, len(table) + 1)).reset_index()
 
@@ -220,7 +224,9 @@ def group_comparisons(logn: pd.DataFrame, groups: pd.Series) -> pd.DataFrame:
 
 def marker_table(logn: pd.DataFrame, groups: pd.Series) -> pd.DataFrame:
     table = group_comparisons(logn, groups)
-    table = table[(table[["pct_1", "pct_2"]].max(axis=1) >= 0.25) & (table["avg_log2fc"] >= 0.25) & (table["p_val"] < 0.01)]
+    table = table[
+        (table[["pct_1", "pct_2"]].max(axis=1) >= 0.25) & (table["avg_log2fc"] >= 0.25) & (table["p_val"] < 0.01)
+    ]
     return table.assign(p_val_adj=(table["p_val"] * logn.shape[1]).clip(upper=1))
 
 

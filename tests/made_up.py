@@ -101,7 +101,9 @@ def _atlas(rng: np.random.Generator) -> tuple[list, list]:
     counts = _expression(rng, types)
     cells = []
     for number, ((sample, dataset), name) in enumerate(zip(origins, types)):
-        tissue = "Normal" if name in ("VS0:Origin", "Wall_cell") else ["Tumor", "Tumor", "Margin", "Tumor", None][number % 5]
+        tissue = (
+            "Normal" if name in ("VS0:Origin", "Wall_cell") else ["Tumor", "Tumor", "Margin", "Tumor", None][number % 5]
+        )
         embedding = (np.pad(TYPE_CENTERS[name], (0, 28)) + rng.normal(0, 0.8, 30)).tolist()
         label = None if dataset == "DS08" else name
         cells.append([3 * number - 10, sample, f"BC{number % 50}-1", dataset, tissue, label, embedding])
@@ -143,7 +145,9 @@ def _reads(rng: np.random.Generator) -> list:
         molecule = str(rng.choice(["A_N", "007"])), f"BC{rng.integers(48)}-1", f"U{rng.integers(5)}", "chr1"
         strand = "+-"[(gene + (rng.random() < 0.05)) % 2]
         reads.append((*molecule, strand, 15_950 + 3_000 * gene + 50 * int(rng.integers(42)), 100))
-    incomplete = [tuple(None if place == column else value for place, value in enumerate(reads[0])) for column in range(1, 6)]
+    incomplete = [
+        tuple(None if place == column else value for place, value in enumerate(reads[0])) for column in range(1, 6)
+    ]
     return [*reads, *reads[:200], *incomplete, ("A_N", "BC1-1", "U1", "chr1", "+", 2**31 - 5, 100)]
 
 
@@ -231,13 +235,24 @@ def _resources(rng: np.random.Generator) -> dict[str, list]:
         rankings[f"M{motif}"] = [*best, *rng.permutation([gene for gene in PLAIN[2:] if gene not in best]).tolist()]
     return {
         "curated_lists": [(name, place, entry) for name in lists for place, entry in enumerate(lists[name], 1)],
-        "ref_labels": [(99, "No profile", None), *((place, name[:2], name + ", γ" if place else None) for place, name in profiles)],
+        "ref_labels": [
+            (99, "No profile", None),
+            *((place, name[:2], name + ", γ" if place else None) for place, name in profiles),
+        ],
         "ref_profiles": [
             (98, "G001", 1.0),
-            *((place, gene, levels[place, column]) for place, _ in profiles for column, gene in enumerate(PLAIN) if column != 9 * place),
+            *(
+                (place, gene, levels[place, column])
+                for place, _ in profiles
+                for column, gene in enumerate(PLAIN)
+                if column != 9 * place
+            ),
         ],
         "lr_pairs": [
-            *((f"I{number}", ["VEGF", "WNT", "TNF"][number % 3], *map(some, rng.integers([1, 1, 0, 0, 0, 0], 3))) for number in range(24)),
+            *(
+                (f"I{number}", ["VEGF", "WNT", "TNF"][number % 3], *map(some, rng.integers([1, 1, 0, 0, 0, 0], 3)))
+                for number in range(24)
+            ),
             ("REPEATS", "SOLO", ["G000", "G000", None], ["G020"], ["UNKNOWN", "G200"], [], [None], None),
             ("NO_SUBUNIT", "VEGF", ["G000", "UNKNOWN"], ["G020"], ["MT-A"], None, None, None),
             ("NO_LIGAND", "VEGF", [None], ["G020"], None, None, None, None),
@@ -250,7 +265,10 @@ def _resources(rng: np.random.Generator) -> dict[str, list]:
             for species, order in (("hs", ranking), ("mm", ranking[:200]))
             for rank, gene in enumerate(order, 1)
         ],
-        "motif_tfs": [*((f"M{motif}", "hs", factors[motif % 6]) for motif in (0, 0, 1, 2, 3, 6, 20)), ("M1", "mm", factors[1])],
+        "motif_tfs": [
+            *((f"M{motif}", "hs", factors[motif % 6]) for motif in (0, 0, 1, 2, 3, 6, 20)),
+            ("M1", "mm", factors[1]),
+        ],
     }
 
 

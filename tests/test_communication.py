@@ -39,7 +39,9 @@ def links(logn, types, interactions):
         t = {role: np.array([trimean[gene] for gene in row[role]]) for role in ROLES}
         ligand, receptor = (t[role].prod(axis=0) ** (1 / len(t[role])) for role in ROLES[:2])
         receptor = receptor * (1 + t["co_stim"]).prod(axis=0) / (1 + t["co_inhib"]).prod(axis=0)
-        factor = (1 + t["agonists"] / (0.5 + t["agonists"])).prod(axis=0) * (0.5 / (0.5 + t["antagonists"])).prod(axis=0)
+        factor = (
+            1 + t["agonists"] / (0.5 + t["agonists"])
+        ).prod(axis=0) * (0.5 / (0.5 + t["antagonists"])).prod(axis=0)
         prob = np.outer(ligand, receptor) / (0.5 + np.outer(ligand, receptor)) * np.outer(factor, factor)
         rows += [(names[a], names[b], row["interaction"], row["pathway"], prob[a, b]) for a, b in np.argwhere(prob)]
     return pd.DataFrame(rows, columns=[*LINK, "pathway", "prob"])
@@ -56,7 +58,9 @@ def shuffle_tested_links(logn, types, interactions):
 
 def raised_subunits(tables, types):
     raised = set(brute.group_comparisons(signaling(tables), types).query("p_val < 0.05 and avg_log2fc > 0")["gene"])
-    counted = [(row, *(len(raised.intersection(row[role])) for role in ROLES[:2])) for row in usable_interactions(tables)]
+    counted = [
+        (row, *(len(raised.intersection(row[role])) for role in ROLES[:2])) for row in usable_interactions(tables)
+    ]
     return [(row, ligands, receptors) for row, ligands, receptors in counted if ligands and receptors]
 
 
@@ -103,11 +107,15 @@ def test_network_smoothing(spark, tables, small_blocks):
 
 
 def test_probabilities(spark, tables, all_links):
-    assert_same(communication.communication_probability(spark, tables.folder), all_links[[*LINK, "pathway", "prob"]], LINK)
+    assert_same(
+        communication.communication_probability(spark, tables.folder), all_links[[*LINK, "pathway", "prob"]], LINK
+    )
 
 
 def test_chunked_permutation_test_equals_full_recomputation(spark, tables, all_links, small_blocks):
-    assert_same(communication.communication_permutation_test(spark, tables.folder), all_links.drop(columns="pathway"), LINK)
+    assert_same(
+        communication.communication_permutation_test(spark, tables.folder), all_links.drop(columns="pathway"), LINK
+    )
 
 
 def test_pathway_networks(spark, tables, all_links):
@@ -126,7 +134,11 @@ def test_communication_by_tissue(spark, tables):
         found = links(signaling(tables), own["cell_type"], usable_interactions(tables))
         sides.append(found.groupby(EDGE)["prob"].agg(links="size", prob="sum").add_prefix(f"{side}_"))
 
-    assert_same(communication.communication_by_tissue(spark, tables.folder), pd.concat(sides, axis=1).fillna(0).reset_index(), EDGE)
+    assert_same(
+        communication.communication_by_tissue(spark, tables.folder),
+        pd.concat(sides, axis=1).fillna(0).reset_index(),
+        EDGE,
+    )
 
 
 def test_contributions(spark, tables, all_links):
@@ -164,7 +176,9 @@ def mediator_rows(pathway, names, weights):
         shortest = np.minimum(shortest, shortest[:, [via]] + shortest[via])
 
     def paths(start, end):
-        steps = np.flatnonzero(np.isfinite(lengths[start]) & np.isclose(lengths[start] + shortest[:, end], shortest[start, end], 1e-9, 0))
+        steps = np.flatnonzero(
+            np.isfinite(lengths[start]) & np.isclose(lengths[start] + shortest[:, end], shortest[start, end], 1e-9, 0)
+        )
         return [[end]] if start == end else [[start, *rest] for step in steps for rest in paths(step, end)]
 
     cuts = np.array(list(product([0.0, 1.0], repeat=n)))
@@ -193,7 +207,8 @@ def test_mediators(spark, tables, all_links):
 
 def test_equally_short_paths_share_betweenness(spark):
     edges = [("a", "b", 0.1), ("b", "d", 0.3), ("a", "c", 0.3), ("c", "d", 0.1), ("a", "d", 0.075), ("d", "e", 1.0)]
-    schema = "pathway string, types array<string>, edges array<struct<source_type string, target_type string, weight double>>"
+    edge = "struct<source_type string, target_type string, weight double>"
+    schema = f"pathway string, types array<string>, edges array<{edge}>"
 
     result = communication.mediators(spark.createDataFrame([("P", list("abcdef"), edges)], schema))
 

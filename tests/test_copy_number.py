@@ -37,11 +37,24 @@ def test_profiles_of_the_atlas(spark, tables, small_blocks):
     assert_same(copy_number.copy_number_profile(spark, tables.folder), expected, ["cell_id", "chrom"])
 
 
+def test_type_profiles_average_the_cells(spark, tables):
+    rows = profile_rows(tables, tables.counts, tables.types, ["Guard_cell", "Wall_cell"])
+    cells = pd.DataFrame([row[1:5] for row in rows], columns=["chrom", "cell_type", "n_genes", "mean_ratio"])
+    key = ["chrom", "cell_type"]
+
+    result = copy_number.copy_number_by_type(spark, tables.folder).toPandas()
+
+    by_chromosome = result.groupby(key)["mean_ratio"].agg(n_genes="size", mean_ratio="mean")
+    assert_same(by_chromosome.reset_index(), cells.groupby(key).mean().reset_index(), key)
+
+
 def test_profiles_from_delivered_files(spark, tables, odd, tmp_path):
     files, expected = brute.newest_files(tables), []
     for experiment in {path.split("/")[1] for path in files if path.endswith("/counts.mat")}:
         header, *lines = (line.split("\t") for line in files[f"cnv/{experiment}/counts.mat"])
-        matrix = {gene: values for gene, *values in lines if len(values) == len(header) and all(map(str.isdigit, values))}
+        matrix = {
+            gene: values for gene, *values in lines if len(values) == len(header) and all(map(str.isdigit, values))
+        }
         if len(matrix) == len(lines):
             counts = pd.DataFrame(matrix, header).astype(int).filter(tables.counts.columns)
             labels = [line.split("\t") for line in files[f"cnv/{experiment}/label.txt"] if line.count("\t") == 1]
@@ -68,7 +81,9 @@ def test_a_planted_gain_shows_in_real_files_and_labels_are_not_rewritten(spark,
     means[:60, 20:] *= 1.5
     matrix = pd.DataFrame(np.random.default_rng(0).poisson(means)).add_prefix("C.").add_prefix("G", axis=0)
     matrix.to_csv(tmp_path / "matrix.txt", sep="\t", index_label=False)
-    (tmp_path / "groups.txt").write_text("".join(f"C-{cell}\t{'tumor' if cell >= 20 else 'normal'}\n" for cell in range(40)))
+    (tmp_path / "groups.txt").write_text(
+        "".join(f"C-{cell}\t{'tumor' if cell >= 20 else 'normal'}\n" for cell in range(40))
+    )
     (tmp_path / "order.txt").write_text("".join(f"G{gene}\tchr{gene // 60}\t{gene}\t{gene}\n" for gene in range(300)))
     earlier_labels = tmp_path / "out/labels.tsv/experiment=experiment"
     earlier_labels.mkdir(parents=True)

@@ -20,7 +20,11 @@ def type_heat(tables, low, high):
 def component_rows(scaled):
     loadings, sdev = brute.components(scaled, 50)
     scores = scaled.to_numpy() @ loadings
-    return [(cell, place + 1, row[place], sdev[place]) for cell, row in zip(scaled.index, scores) for place in range(len(sdev))]
+    return [
+        (cell, place + 1, row[place], sdev[place])
+        for cell, row in zip(scaled.index, scores)
+        for place in range(len(sdev))
+    ]
 
 
 @pytest.mark.parametrize("job", [quality.qc_filter_funnel, quality.marker_gene_counts])
@@ -34,7 +38,11 @@ def test_the_funnel_writes_the_remaining_cells_and_their_counts(spark, tables, t
 
     kept = pd.read_parquet(tmp_path / "cells")["cell_id"]
     assert len(kept) == funnel["after_markers"].sum()
-    assert_same(pd.read_parquet(tmp_path / "counts"), long_form(umis=tables.counts.loc[kept]).query("umis > 0"), ["cell_id", "gene"])
+    assert_same(
+        pd.read_parquet(tmp_path / "counts"),
+        long_form(umis=tables.counts.loc[kept]).query("umis > 0"),
+        ["cell_id", "gene"],
+    )
 
 
 def test_quality_bounds_are_strict(spark, tmp_path):

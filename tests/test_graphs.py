@@ -53,7 +53,9 @@ def test_shared_neighbor_graph(spark, request, source, monkeypatch):
     monkeypatch.setattr(graphs, "HOLDERS_PER_SALT", 16)
     tables = request.getfixturevalue(source)
     weights = brute.shared_neighbor_weights(tables.embedding).stack()
-    expected = [(a, b, round(40 * weight / (1 + weight)), weight) for (a, b), weight in weights[weights > 0].items() if a < b]
+    expected = [
+        (a, b, round(40 * weight / (1 + weight)), weight) for (a, b), weight in weights[weights > 0].items() if a < b
+    ]
 
     assert_same(graphs.shared_neighbor_graph(spark, tables.folder), expected, ["cell_a", "cell_b"])
 
@@ -71,14 +73,21 @@ def test_clusters_from_blocks_match_a_sequential_run(spark, request, source, mon
         own = result[result["resolution"] == resolution].set_index("cell_id")
         brute.assert_good_clusters(tables.embedding, own["cluster_id"], resolution)
         assert own["cluster_size"].equals(own.groupby("cluster_id").transform("size"))
-        assert report.at[resolution, "modularity"] == pytest.approx(brute.modularity(weights, own["cluster_id"], resolution))
+        assert report.at[resolution, "modularity"] == pytest.approx(
+            brute.modularity(weights, own["cluster_id"], resolution)
+        )
 
 
 def test_partition_modularity(spark, tables):
     weights = brute.shared_neighbor_weights(tables.embedding)
     linked = tables.cells.loc[weights.index[weights.any()]]
     expected = [
-        (kind, resolution, linked[kind].nunique(dropna=False), brute.modularity(weights, tables.cells[kind], resolution))
+        (
+            kind,
+            resolution,
+            linked[kind].nunique(dropna=False),
+            brute.modularity(weights, tables.cells[kind], resolution),
+        )
         for kind in ("cell_type", "dataset", "sample_id")
         for resolution in (0.3, 1.0)
     ]
@@ -139,7 +148,9 @@ def test_neighborhood_layout_keeps_neighbors_together(spark, thousand_cells, mon
 
     positions = layouts.neighborhood_layout(spark, thousand_cells.folder).toPandas().set_index("cell_id")
 
-    assert brute.trustworthiness(distance, positions) > max(0.95, brute.trustworthiness(distance, thousand_cells.embedding[[0, 1]]))
+    assert brute.trustworthiness(distance, positions) > max(
+        0.95, brute.trustworthiness(distance, thousand_cells.embedding[[0, 1]])
+    )
 
 
 def test_a_layout_does_not_depend_on_partitioning(spark, crowded, monkeypatch):

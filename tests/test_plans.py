@@ -30,7 +30,9 @@ def test_cluster_atlas(spark, thousand_cells, tmp_path):
     brute.assert_good_clusters(scores.iloc[:, :20], cells["cluster_id"], 1.0)
     assert brute.trustworthiness(brute.cosine_distances(scores), cells[["map_x", "map_y"]]) >= 0.9
     crossed = brute.long_form(n_cells=pd.crosstab(cells["sample_id"], cells["cluster_id"]))
-    assert_same(written_csv(tmp_path / "sample_clusters.csv").drop(columns="percentage"), crossed, ["sample_id", "cluster_id"])
+    assert_same(
+        written_csv(tmp_path / "sample_clusters.csv").drop(columns="percentage"), crossed, ["sample_id", "cluster_id"]
+    )
     assert {"components", "cluster_id", "map_x"} <= set(load_atlas(spark, f"{tmp_path}/atlas").cells.columns)
 
 
@@ -58,7 +60,9 @@ def test_refine_atlas(spark, tables, tmp_path):
 
 def test_prediction_recovers_a_hidden_dataset(spark, thousand_cells, tmp_path):
     cells = spark.read.parquet(f"{thousand_cells.folder}/cells.parquet").collect()
-    made_up.write_tables(tmp_path, cells=[(*cell[:5], None if cell.dataset == "DS03" else cell.cell_type) for cell in cells])
+    made_up.write_tables(
+        tmp_path, cells=[(*cell[:5], None if cell.dataset == "DS03" else cell.cell_type) for cell in cells]
+    )
     for table in ("umi_counts", "genes", "curated_lists"):
         (tmp_path / f"{table}.parquet").symlink_to(f"{thousand_cells.folder}/{table}.parquet")
 
@@ -68,13 +72,17 @@ def test_prediction_recovers_a_hidden_dataset(spark, thousand_cells, tmp_path):
     assert len(result) == len(cells) - len(thousand_cells.types) + len(hidden)
     assert (result["predicted_type"][hidden.index] == hidden).mean() >= 0.85
     assert result["score"].between(0, 1).all()
-    assert result["level_no"].fillna(0).tolist() == result["predicted_type"].map(thousand_cells.listed("type_levels")).fillna(0).tolist()
+    assert result["level_no"].fillna(0).tolist() == result["predicted_type"].map(
+        thousand_cells.listed("type_levels")
+    ).fillna(0).tolist()
 
 
 def test_prediction_for_a_separate_query_whose_ids_overlap_the_atlas(spark, odd, tmp_path):
     (tmp_path / "genes.csv").write_text("\n".join(["x", *made_up.PLAIN[:120], "IGA"]))
 
-    result = atlas.predict_cell_types(spark, odd.folder, f"{tmp_path}/out", odd.folder, f"{tmp_path}/genes.csv").toPandas()
+    result = atlas.predict_cell_types(
+        spark, odd.folder, f"{tmp_path}/out", odd.folder, f"{tmp_path}/genes.csv"
+    ).toPandas()
 
     predicted = result.set_index("cell_id")["predicted_type"]
     assert sorted(predicted.index) == odd.cells.index.tolist()
@@ -90,7 +98,12 @@ def test_build_atlas_resumes_after_a_stop(spark, tables, tmp_path, monkeypatch):
     monkeypatch.setattr(atlas, "ingest_sample_folders", stop)
     monkeypatch.setattr(atlas, "integrate", stop)
 
-    cells = atlas.build_atlas(spark, tables.folder, str(tmp_path)).toPandas().set_index(["sample_id", "barcode"]).sort_index()
+    cells = (
+        atlas.build_atlas(spark, tables.folder, str(tmp_path))
+        .toPandas()
+        .set_index(["sample_id", "barcode"])
+        .sort_index()
+    )
 
     assert_same(pd.read_parquet(tmp_path / "clustered/graph"), half_written_graph, ["cell_a", "cell_b"], 0)
     rows = {
@@ -103,7 +116,9 @@ def test_build_atlas_resumes_after_a_stop(spark, tables, tmp_path, monkeypatch):
     assert cells["n_count"].tolist() == counts.sum(axis=1).tolist()
     profiles = brute.log_normalized(counts).groupby(cells["cluster_id"].to_numpy()).mean().round(9)
     for level in ("main", "fine"):
-        assert cells[f"label_{level}"].tolist() == cells["cluster_id"].map(tuned_labels(tables, profiles, level)).tolist()
+        assert cells[f"label_{level}"].tolist() == cells["cluster_id"].map(
+            tuned_labels(tables, profiles, level)
+        ).tolist()
 
 
 def test_a_failed_trajectory_job_leaves_the_others_finished(spark, tables, tmp_path, monkeypatch):
@@ -113,7 +128,12 @@ def test_a_failed_trajectory_job_leaves_the_others_finished(spark, tables, tmp_p
     monkeypatch.setattr(trajectories, "differentiation_score", stop)
     monkeypatch.setattr(trajectories, "tree_trajectory", stop)
 
-    cells = trajectories.run_trajectories(spark, tables.folder, str(tmp_path)).toPandas().set_index("cell_id").sort_index()
+    cells = (
+        trajectories.run_trajectories(spark, tables.folder, str(tmp_path))
+        .toPandas()
+        .set_index("cell_id")
+        .sort_index()
+    )
 
     assert cells["has_score"].equals(tables.counts.any(axis=1))
     assert cells["has_tree"].equals(cells["has_score"] & tables.cells["tissue"].notna())
@@ -135,7 +155,18 @@ def test_a_result_is_stale_once_an_input_changes(spark, tmp_path):
 
 
 def test_the_command_line_passes_options_to_the_job(spark, odd, tmp_path):
-    main(["qc_filter_funnel", odd.folder, "--excluded-datasets", "DS01", "--min-features", "0", "--result", f"{tmp_path}/funnel"])
+    main(
+        [
+            "qc_filter_funnel",
+            odd.folder,
+            "--excluded-datasets",
+            "DS01",
+            "--min-features",
+            "0",
+            "--result",
+            f"{tmp_path}/funnel",
+        ]
+    )
 
     funnel = pd.read_parquet(tmp_path / "funnel").set_index("dataset")
     assert funnel.at["DS01", "after_datasets"] == 0 < funnel.at["DS05", "after_datasets"]

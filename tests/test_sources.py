@@ -29,7 +29,9 @@ def parsed_deliveries(tables):
     for delivery, files in sorted(folders.items()):
         gene_lines, barcodes = files["features.tsv"] or files["genes.tsv"], files["barcodes.tsv"]
         matrix = [line.split() for line in files["matrix.mtx"] if not line.startswith("%")]
-        numeric = [list(map(int, parts)) for parts in matrix[1:] if re.fullmatch("([0-9]{1,9} ){3}", " ".join(parts) + " ")]
+        numeric = [
+            list(map(int, parts)) for parts in matrix[1:] if re.fullmatch("([0-9]{1,9} ){3}", " ".join(parts) + " ")
+        ]
         entries = [(g, b, umis) for g, b, umis in numeric if 1 <= g <= len(gene_lines) and 1 <= b <= len(barcodes)]
         sizes = len(gene_lines), len(barcodes), len(matrix[1:])
         failures = {
@@ -50,7 +52,9 @@ def parsed_deliveries(tables):
 
 
 def newest_samples(tables):
-    return {sample: (time, *content) for (sample, time), audit, *content in parsed_deliveries(tables) if audit[-1] == "ok"}
+    return {
+        sample: (time, *content) for (sample, time), audit, *content in parsed_deliveries(tables) if audit[-1] == "ok"
+    }
 
 
 def dense_matrices(tables):
@@ -65,7 +69,10 @@ def dense_matrices(tables):
             header, *rows = csv.reader(lines)
             rows = [row for row in rows if len(row) == len(header)]
             matrix = pd.DataFrame([map(number, row[1:]) for row in rows], [row[0] for row in rows], header[1:])
-            yield match[1], matrix.groupby(level=0).sum().T.groupby(level=0).sum().rename_axis(index="cell_name", columns="gene")
+            yield (
+                match[1],
+                matrix.groupby(level=0).sum().T.groupby(level=0).sum().rename_axis(index="cell_name", columns="gene"),
+            )
 
 
 def write_files(folder, rows):
@@ -78,7 +85,9 @@ def write_files(folder, rows):
 def test_audit(spark, tables, tmp_path):
     expected = [(*delivery, *audit) for delivery, audit, *_ in parsed_deliveries(tables)]
 
-    assert_same(sample_folders.sample_folder_audit(spark, tables.folder, str(tmp_path)), expected, ["sample_id", "delivered_at"])
+    assert_same(
+        sample_folders.sample_folder_audit(spark, tables.folder, str(tmp_path)), expected, ["sample_id", "delivered_at"]
+    )
     bad_lines = pd.read_parquet(tmp_path / "bad_lines")
     assert bad_lines["file_path"].str.endswith("matrix.mtx").sum() == sum(row[5] for row in expected)
 
@@ -104,8 +113,14 @@ def test_ingest_and_merge(spark, tables, small_blocks, tmp_path):
 
 def test_real_folders_are_discovered_and_a_rerun_replaces_only_its_samples(spark, tmp_path):
     zipped = [(f"{path}.gz", *rest) for path, *rest in sample_rows("a+b c", 1, ["X", "Y"], ["B1"], ["2 1 4"])]
-    write_files(tmp_path / "first", [*zipped, *sample_rows("S2", 1, ["X"], ["B1"], ["1 1 9"]), *sample_rows("S3", 1, ["X"], ["B1"], ["1 1 1"])])
-    write_files(tmp_path / "second", [*sample_rows("S2", 1, ["Z"], ["B1", "B2"], ["1 2 5"]), *sample_rows("S3", 1, ["X"], ["B1"], [])])
+    write_files(
+        tmp_path / "first",
+        [*zipped, *sample_rows("S2", 1, ["X"], ["B1"], ["1 1 9"]), *sample_rows("S3", 1, ["X"], ["B1"], ["1 1 1"])],
+    )
+    write_files(
+        tmp_path / "second",
+        [*sample_rows("S2", 1, ["Z"], ["B1", "B2"], ["1 2 5"]), *sample_rows("S3", 1, ["X"], ["B1"], [])],
+    )
 
     sample_folders.ingest_sample_folders(spark, f"{tmp_path}/first/data", f"{tmp_path}/out")
     stored = sample_folders.ingest_sample_folders(spark, f"{tmp_path}/second/data", f"{tmp_path}/out")
@@ -163,7 +178,11 @@ def test_upsert_survives_a_stop_and_ignores_old_deliveries(spark, tmp_path, monk
 def test_dense_files(spark, tables):
     expected = pd.concat([long_form(umis=matrix).assign(subset=subset) for subset, matrix in dense_matrices(tables)])
 
-    assert_same(text_files.dense_csv_to_sparse(spark, tables.folder), expected.query("umis > 0"), ["subset", "cell_name", "gene"])
+    assert_same(
+        text_files.dense_csv_to_sparse(spark, tables.folder),
+        expected.query("umis > 0"),
+        ["subset", "cell_name", "gene"],
+    )
 
 
 def test_a_real_dense_file_with_cells_in_rows(spark, tmp_path):

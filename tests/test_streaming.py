@@ -56,7 +56,11 @@ def test_a_sample_is_published_only_while_a_delivery_is_whole(spark, tmp_path):
     old, new = (made_up.sample_rows("S1", day, ["X"], ["B"], [f"1 1 {day}"]) for day in (2, 7))
     other = made_up.sample_rows("S2", 2, ["X"], ["B"], ["1 1 5"])
     surplus = [(*delivery[-1][:2], 99, "1 1 1") for delivery in (new, other)]
-    steps = [(old + new[:-1] + other[:-1], {"S1": 2}), (new[-2:] + other[-1:], {"S1": 7, "S2": 5}), (surplus, {"S1": 2})]
+    steps = [
+        (old + new[:-1] + other[:-1], {"S1": 2}),
+        (new[-2:] + other[-1:], {"S1": 7, "S2": 5}),
+        (surplus, {"S1": 2}),
+    ]
 
     for number, (lines, published) in enumerate(steps):
         made_up.write_rows(tmp_path / f"sample_files.parquet/{number}.parquet", "sample_files", lines)

@@ -16,10 +16,14 @@ def pooled(spark, tables):
     """Neighbors, pooled layers and rates, worked out densely from the molecule counts."""
     cells = tables.cells.loc[tables.embedding.index].reset_index()
     matched = velocity.splice_counts(spark, tables.folder).toPandas().merge(cells)
-    layers = [matched.pivot(index="cell_id", columns="gene", values=kind).fillna(0) for kind in ("spliced", "unspliced")]
+    layers = [
+        matched.pivot(index="cell_id", columns="gene", values=kind).fillna(0) for kind in ("spliced", "unspliced")
+    ]
     points = tables.embedding.loc[layers[0].index]
     neighbors = brute.nearest(brute.distances(points, points), 20)
-    spliced, unspliced = (pd.DataFrame({cell: layer.loc[found].sum() for cell, found in neighbors.items()}).T for layer in layers)
+    spliced, unspliced = (
+        pd.DataFrame({cell: layer.loc[found].sum() for cell, found in neighbors.items()}).T for layer in layers
+    )
     total = spliced + unspliced
     extreme = (total <= total.quantile(0.05).round(9)) | (total >= total.quantile(0.95).round(9))
     gamma = (spliced * unspliced * extreme).sum() / (spliced**2 * extreme).sum()
@@ -30,11 +34,22 @@ def test_dropped_reads_are_logged_and_samples_are_counted_separately(spark, tmp_
     def span(start, end):
         return [{"from_pos": start, "to_pos": end}]
 
-    starts = {"exon_edge": 16_301, "past_exon": 16_302, "masked": 16_500, "shared": 16_901, "outside": 15_999, None: 16_301}
+    starts = {
+        "exon_edge": 16_301,
+        "past_exon": 16_302,
+        "masked": 16_500,
+        "shared": 16_901,
+        "outside": 15_999,
+        None: 16_301,
+    }
     folder = write_tables(
         tmp_path / "in",
-        genes=[("A", "c", "+", 16_000, 17_000, span(16_000, 16_400), span(16_500, 16_599)), ("B", "c", "+", 16_900, 40_000)],
-        aligned_reads=[(sample, "BC", umi, "c", "+", start, 100) for sample in ("S1", "S2") for umi, start in starts.items()],
+        genes=[
+            ("A", "c", "+", 16_000, 17_000, span(16_000, 16_400), span(16_500, 16_599)), ("B", "c", "+", 16_900, 40_000)
+        ],
+        aligned_reads=[
+            (sample, "BC", umi, "c", "+", start, 100) for sample in ("S1", "S2") for umi, start in starts.items()
+        ],
     )
     no_mask = write_tables(tmp_path / "mask", genes=[])
 
@@ -64,6 +79,19 @@ def test_velocity_arrows(spark, tables, pooled, monkeypatch, tmp_path):
     assert written_csv(tmp_path / "mean_arrows.csv")["n_cells"].sum() == len(expected)
 
 
+def test_velocity_of_cells_exported_as_csv(spark, odd, tmp_path):
+    cells = odd.cells.loc[odd.embedding.index].query("sample_id == '007'")
+    cells[["sample_id", "barcode"]].to_csv(tmp_path / "cell_ids.csv")
+    odd.embedding[[1, 0]].set_axis(["map_x", "map_y"], axis=1).to_csv(tmp_path / "map.csv")
+    cells[["tissue", "cell_type"]].to_csv(tmp_path / "clusters.csv")
+
+    arrows = velocity.rna_velocity(spark, odd.folder, annotation="tissue", export_dir=str(tmp_path)).toPandas()
+
+    expected = [(cell, cells.at[cell, "tissue"], *odd.embedding.loc[cell, [1, 0]]) for cell in arrows["cell_id"]]
+    assert_same(arrows.drop(columns=["arrow_x", "arrow_y"]), expected, ["cell_id"])
+    assert arrows["arrow_x"].abs().sum() > 0
+
+
 def test_molecule_estimates_are_close_and_ignore_row_order(spark, tmp_path):
     number = F.col("id")
     reads = spark.range(300_000).select(
