@@ -13,7 +13,7 @@ IMMUNOGLOBULIN_PREFIX = "IG"
 
 # Genes and cell types are catalogues: biology bounds them, not the number of cells sequenced.
 MAX_GENES = 200_000
-MAX_GROUPS = 5_000
+MAX_GROUPS = 30_000
 MAX_BROADCAST_ROWS = 500_000
 
 

@@ -7,11 +7,18 @@ of its sort key, each range is sorted on its own, and only the ranges' totals me
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellweave.functions.storage import ensure_checkpoint_dir
+
 FIVE_NUMBERS = {"min_value": 0.0, "q1": 0.25, "median_value": 0.5, "q3": 0.75, "max_value": 1.0}
 SUMMARY_COLUMNS = ["min_value", "q1", "median_value", "mean_value", "q3", "max_value"]
 
-# Values within about 3% of each other are sorted together.
-BUCKETS_PER_LOG_UNIT = 32
+
+def value_bucket(value: Column, n_rows: Column) -> Column:
+    """A coarse version of a non-negative ``value``, for a group of ``n_rows``.
+
+    Buckets get narrower with the root of the group's size, so they and their number both stay small.
+    """
+    return F.floor(F.log(value + 1e-9) * F.sqrt(n_rows) / 16)
 
 
 def running_total(
@@ -21,8 +28,9 @@ def running_total(
 
     Rows go by ``bucket`` and then by ``order``, so ``bucket`` should be a coarse version of the order.
     """
+    ensure_checkpoint_dir(rows.sparkSession)
     amount = F.col(weight) if weight else F.lit(1)
-    rows = rows.withColumn("bucket", bucket)
+    rows = rows.withColumn("bucket", bucket).checkpoint()
     across = Window.partitionBy(*keys).orderBy("bucket")
     offsets = (
         rows.groupBy(*keys, "bucket")
@@ -31,7 +39,7 @@ def running_total(
     )
     within = Window.partitionBy(*keys, "bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        rows.join(offsets, [*keys, "bucket"])
+        rows.join(offsets.hint("shuffle_hash"), [*keys, "bucket"])
         .withColumn("before", F.col("offset") + F.sum(amount).over(within) - amount)
         .drop("offset")
     )
@@ -47,10 +55,14 @@ def exact_quantiles(
     ``quantiles`` the result holds ``mean_value`` and ``n_positive``.
     """
     value, copies, n_cells = F.col("value"), F.col("copies"), F.col("n_cells")
-    distinct = values.where(value > 0).groupBy(*keys, "value").agg(F.count("*").alias("copies"))
-    placed = (
-        running_total(distinct, keys, -F.floor(F.log(value) * BUCKETS_PER_LOG_UNIT), [value.desc()], "copies")
+    distinct = (
+        values.where(value > 0)
+        .groupBy(*keys, "value")
+        .agg(F.count("*").alias("copies"))
         .join(sizes.select(*keys, "n_cells"), keys)
+    )
+    placed = (
+        running_total(distinct, keys, -value_bucket(value, n_cells), [value.desc()], "copies")
         .withColumn("last", n_cells - 1 - F.col("before"))
         .withColumn("first", F.col("last") - copies + 1)
     )

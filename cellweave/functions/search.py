@@ -3,9 +3,9 @@
 Points are rows of ``scope``, ``cell_id`` and ``vector``; cells only meet cells of the same scope. A
 vector is an array of numbers or, in gene space, an array of (gene_no, value) structs.
 
-A large scope is divided into regions around k-means centers. A cell first searches its own region,
-which bounds how far its neighbors can be, and then only the regions whose border lies within that
-bound. Regions are cut into tiles of bounded size, so a crowded region spreads over many tasks.
+A large scope is divided into regions by a tree of k-means centers, which is itself a table. A cell first
+searches its own region, which bounds how far its neighbors can be, and then only the regions whose border
+lies within that bound. Regions are cut into tiles of bounded size, so a crowded one spreads over many tasks.
 """
 
 from collections.abc import Iterator
@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +22,7 @@ from cellweave.functions.storage import ensure_checkpoint_dir
 
 EMBEDDING_SIZE = 30
 
+REGION = ["scope", "region"]
 REGION_CELLS = 4096
 TILE_QUERIES = 2048
 TILE_TARGETS = 12288
@@ -30,9 +30,8 @@ TILE_TARGETS = 12288
 MIN_SEARCH_REGIONS = 4
 APPROXIMATE_REACH = 0.3
 
-# Centers are fitted on a sample and broadcast; these two bound both, whatever the number of cells.
+MAX_CHILDREN = 256
 SAMPLE_PER_CENTER = 32
-MAX_SAMPLE_VALUES = 2**25
 KMEANS_STEPS = 8
 
 CHUNK_DISTANCES = 2**19
@@ -119,109 +118,123 @@ def unit_vectors(points: DataFrame) -> DataFrame:
     return points.withColumn("vector", to_unit_length("vector"))
 
 
-def _squared_distances(points: np.ndarray, others: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    """Squared distances from ``points`` to ``others``, in chunks of rows that fit the processor's cache."""
-    left = np.column_stack([-2 * points, (points**2).sum(axis=1), np.ones_like(points[:, 0])])
-    right = np.column_stack([others, np.ones_like(others[:, 0]), (others**2).sum(axis=1)])
-    step = max(points.shape[1] // 4, CHUNK_DISTANCES // len(others), 1)
-    for start in range(0, len(points), step):
-        rows = slice(start, start + step)
-        yield rows, left[rows] @ right.T
+def _squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    points, centers = points - centers[0], centers - centers[0]
+    return np.maximum((points**2).sum(axis=1)[:, None] - 2 * points @ centers.T + (centers**2).sum(axis=1), 0)
 
 
-def _shortlist(points: np.ndarray, others: np.ndarray, k: int, radii: np.ndarray) -> Iterator[tuple]:
-    """Index pairs that surely include each point's ``k`` nearest ``others`` within its radius, ties and all.
-
-    A single-precision matrix product does the screening, so every limit leaves room for its rounding error.
-    """
-    center = others.mean(axis=0)
-    scale = max(np.abs(points - center).max(), np.abs(others - center).max()) or 1.0
-    points, others = (((side - center) / scale).astype(np.float32) for side in (points, others))
-    error, norms, last = 1e-6 * np.sqrt(points.shape[1]), (points**2).sum(axis=1), min(k, len(others)) - 1
-    for rows, squared in _squared_distances(points, others):
-        kth = np.sqrt(np.maximum(np.partition(squared, last, axis=1)[:, last], 0))
-        limit = (np.minimum(kth, radii[rows] / scale) + TIE_MARGIN / scale) ** 2
-        limit += error * (norms[rows] + limit) + 1e-30
-        row, column = np.divmod(np.flatnonzero(squared <= limit[:, None].astype(np.float32)), len(others))
-        yield row + rows.start, column
-
-
-def _region_centers(
-    points: DataFrame, metric: Metric, region_cells: int, min_regions: int, seed: int = 0
-) -> Broadcast | None:
-    """K-means centers by scope, for the scopes that fill ``min_regions`` regions; None if none does.
+def _fit_centers(points: DataFrame, metric: Metric, region_cells: int, seed: int) -> DataFrame:
+    """For each region that is too large, the k-means ``centers`` of its children, fitted on a bounded sample.
 
     The centers only decide where work is done. Every cell is assigned to one of them afterwards.
     """
-    sizes = points.groupBy("scope").agg(F.count("*").alias("n"), F.max(F.size("vector")).alias("width"))
-    large = sizes.where(F.col("n") >= min_regions * region_cells)
-    n_cells, width = large.agg(F.sum("n"), F.max("width")).first()
-    if not n_cells:
-        return None
-    share = min(SAMPLE_PER_CENTER / region_cells, MAX_SAMPLE_VALUES / (metric.width or width or 1) / n_cells, 1)
-    sample = (
-        points.withColumn("draw", F.pmod(F.xxhash64("cell_id", F.lit(seed)), F.lit(2**53)) / 2**53)
-        .where(F.col("draw") < share)
-        .join(large, "scope", "left_semi")
-        .select("scope", "draw", "vector")
-        .toArrow()
-        .sort_by("draw")
-    )
 
-    centers = {}
-    for scope, rows in _rows_by_scope(sample["scope"].combine_chunks()):
-        drawn = metric.coordinates(sample["vector"].take(rows).combine_chunks())
-        fitted = drawn[: max(min_regions, round(len(drawn) / SAMPLE_PER_CENTER))]
+    def k_means(sample: pa.Table) -> pa.Table:
+        drawn = metric.coordinates(sample.sort_by("draw")["vector"].combine_chunks())
+        centers = drawn[: sample["n_children"][0].as_py()]
         for _ in range(KMEANS_STEPS):
-            nearest = np.concatenate([gaps.argmin(axis=1) for _, gaps in _squared_distances(drawn, fitted)])
-            sums = np.zeros_like(fitted)
-            np.add.at(sums, nearest, drawn)
-            members = np.bincount(nearest, minlength=len(fitted))
-            fitted = sums[members > 0] / members[members > 0, None]
-        centers[scope] = fitted
-    return points.sparkSession.sparkContext.broadcast(centers)
-
+            nearest = _squared_distances(drawn, centers).argmin(axis=1)
+            centers = np.array([drawn[nearest == center].mean(axis=0) for center in np.unique(nearest)])
+        return sample.select(REGION).slice(0, 1).append_column("centers", [[centers.ravel()]])
 
-def _rows_by_scope(scopes: pa.Array) -> Iterator[tuple[str, np.ndarray]]:
-    names = scopes.to_pandas()
-    yield from names.groupby(names).indices.items()
+    n_children = F.least(F.round(F.col("count") / region_cells), F.lit(MAX_CHILDREN)).cast("int")
+    crowded = points.groupBy(*REGION).count().withColumn("n_children", n_children).where(F.col("n_children") > 1)
+    return (
+        points.join(broadcast_if_small(crowded.checkpoint()), REGION)
+        .withColumn("draw", F.pmod(F.xxhash64("cell_id", "region", F.lit(seed)), F.lit(2**53)) / 2**53)
+        .where(F.col("draw") * F.col("count") < F.col("n_children") * SAMPLE_PER_CENTER)
+        .groupBy(*REGION)
+        .applyInArrow(k_means, "scope string, region long, centers array<double>")
+        .checkpoint()
+    )
 
 
-def _with_region(points: DataFrame, metric: Metric, centers: Broadcast | None) -> DataFrame:
-    """Add ``region``, the number of the nearest center; an undivided scope is region 0."""
-    if centers is None:
-        return points.withColumn("region", F.lit(0))
+def _descend(points: DataFrame, centers: DataFrame, metric: Metric, reach: float | None = None) -> DataFrame:
+    """Move each point down to its region's nearest child or, with ``reach``, to all children within its ``bound``."""
+
+    def route(members: pa.Table, parent: pa.Table) -> pa.Table:
+        row, child = np.arange(len(members)), 0
+        if len(parent):
+            positions = metric.coordinates(members["vector"].combine_chunks())
+            children = parent["centers"][0].values.to_numpy().reshape(-1, positions.shape[1])
+            squared = _squared_distances(positions, children)
+            child = squared.argmin(axis=1)
+            if reach is not None:
+                # Another child's cells all lie beyond the plane halfway between its center and the nearest.
+                spans = np.sqrt(_squared_distances(children, children)[child]) + 1e-100
+                lead = squared - squared.min(axis=1, keepdims=True) - 1e-12 * squared.max()
+                radii = reach * metric.radius(members["bound"].to_numpy())
+                row, child = np.nonzero(lead <= 2 * spans * radii[:, None])
+        routed = members.take(row)
+        region = pa.array(routed["region"].to_numpy() * MAX_CHILDREN + child)
+        return routed.drop_columns(["region", "part"]).append_column("region", region)
+
+    sizes = points.groupBy(*REGION).agg(F.ceil(F.count("*") / TILE_QUERIES).alias("n_parts")).checkpoint()
+    parts = (
+        points.join(broadcast_if_small(sizes), REGION)
+        .withColumn("part", F.pmod(F.xxhash64("cell_id"), F.col("n_parts")))
+        .drop("n_parts")
+    )
+    copies = (
+        centers.join(sizes, REGION)
+        .select(*REGION, F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)), "centers")
+        .toDF("of_scope", "of_region", "of_part", "centers")
+    )
+    return (
+        parts.groupBy(*REGION, "part")
+        .cogroup(copies.groupBy("of_scope", "of_region", "of_part"))
+        .applyInArrow(route, points.schema.toNullable())
+        .checkpoint()
+    )
 
-    @F.arrow_udf("int")
-    def nearest_center(scopes: pa.Array, vectors: pa.Array) -> pa.Array:
-        regions = np.zeros(len(scopes), np.int32)
-        for scope, rows in _rows_by_scope(scopes):
-            if scope in centers.value:
-                positions = metric.coordinates(vectors.take(rows))
-                for chunk, gaps in _squared_distances(positions, centers.value[scope]):
-                    regions[rows[chunk]] = gaps.argmin(axis=1)
-        return pa.array(regions)
 
-    return points.withColumn("region", nearest_center("scope", "vector")).checkpoint()
+def _divide(
+    points: DataFrame, metric: Metric, region_cells: int, min_regions: int, seed: int = 0
+) -> tuple[DataFrame, list[DataFrame]]:
+    """The points with their ``region``, and the centers of each level of the tree; small scopes need none."""
+    points = points.select("scope", F.lit(0).cast("long").alias("region"), "cell_id", "vector").checkpoint()
+    largest = points.groupBy("scope").count().agg(F.max("count")).first()[0] or 0
+    levels = []
+    while largest >= min_regions * region_cells * MAX_CHILDREN ** len(levels):
+        levels.append(_fit_centers(points, metric, region_cells, seed))
+        points = _descend(points, levels[-1], metric)
+    return points, levels
 
 
 def nearby_blocks(points: DataFrame, block_cells: int, metric: Metric = EUCLIDEAN, seed: int = 0) -> DataFrame:
-    """Replace ``vector`` by ``block``, a number shared by about ``block_cells`` nearby cells of a scope.
+    """Each cell's ``block``, a number shared by about ``block_cells`` nearby cells of its scope.
 
     Most edges of a neighbor graph stay inside such a block, so iterative graph algorithms can take
     many steps per shuffle. A region of more than twice that size is split by a hash of the cell id.
     """
-    centers = _region_centers(points, metric, block_cells, 2, seed)
-    if centers is None:
-        return points.withColumn("block", F.lit(0).cast("long")).drop("vector")
-    placed = _with_region(points, metric, centers).drop("vector")
-    parts = placed.groupBy("scope", "region").agg(F.ceil(F.count("*") / (2 * block_cells)).alias("parts"))
-    part = F.pmod(F.xxhash64(F.lit(seed), "cell_id"), F.col("parts"))
-    return (
-        placed.join(parts, ["scope", "region"])
-        .withColumn("block", F.shiftleft(part, 32) + F.col("region"))
-        .drop("region", "parts")
-    )
+    placed, _ = _divide(points, metric, block_cells, 2, seed)
+    sizes = placed.groupBy(*REGION).agg(F.ceil(F.count("*") / (2 * block_cells)).alias("n_parts"))
+    block = F.xxhash64("region", F.pmod(F.xxhash64(F.lit(seed), "cell_id"), F.col("n_parts")))
+    return placed.join(sizes, REGION).select("scope", "cell_id", block.alias("block")).checkpoint()
+
+
+def _shortlist(points: np.ndarray, others: np.ndarray, k: int, radii: np.ndarray) -> Iterator[tuple]:
+    """Index pairs that surely include each point's ``k`` nearest ``others`` within its radius, ties and all.
+
+    A single-precision matrix product does the screening, so every limit leaves room for its rounding error.
+    """
+    center = others.mean(axis=0)
+    scale = max(np.abs(points - center).max(), np.abs(others - center).max(), TIE_MARGIN)
+    points, others = (points - center) / scale, (others - center) / scale
+    norms = (points**2).sum(axis=1)
+    left = np.column_stack([-2 * points, norms, np.ones(len(points))]).astype(np.float32)
+    right = np.column_stack([others, np.ones(len(others)), (others**2).sum(axis=1)]).astype(np.float32)
+
+    error, last = 1e-6 * np.sqrt(points.shape[1]), min(k, len(others)) - 1
+    step = max(points.shape[1] // 4, CHUNK_DISTANCES // len(others), 1)
+    for start in range(0, len(points), step):
+        rows = slice(start, start + step)
+        squared = left[rows] @ right.T
+        kth = np.sqrt(np.maximum(np.partition(squared, last, axis=1)[:, last], 0))
+        limit = (np.minimum(kth, radii[rows] / scale) + TIE_MARGIN / scale) ** 2
+        limit += error * (norms[rows] + limit) + 1e-30
+        row, column = np.divmod(np.flatnonzero(squared <= limit[:, None].astype(np.float32)), len(others))
+        yield row + start, column
 
 
 def _search_regions(queries: DataFrame, targets: DataFrame, k: int, metric: Metric) -> DataFrame:
@@ -256,11 +269,10 @@ def _search_regions(queries: DataFrame, targets: DataFrame, k: int, metric: Metr
             }
         )
 
-    region = ["scope", "region"]
     tiling = broadcast_if_small(
-        queries.groupBy(*region)
+        queries.groupBy(*REGION)
         .agg(F.ceil(F.count("*") / TILE_QUERIES).alias("tile_rows"))
-        .join(targets.groupBy(*region).agg(F.ceil(F.count("*") / TILE_TARGETS).alias("tile_columns")), region)
+        .join(targets.groupBy(*REGION).agg(F.ceil(F.count("*") / TILE_TARGETS).alias("tile_columns")), REGION)
         .checkpoint()
     )
     # Tiles are small in bytes but heavy in arithmetic, so they are counted and dealt out to the tasks in turn.
@@ -268,26 +280,26 @@ def _search_regions(queries: DataFrame, targets: DataFrame, k: int, metric: Metr
     cores = queries.sparkSession.sparkContext.defaultParallelism
     n_tasks = min(n_tiles, max(2 * cores, n_tiles // 16), 100 * cores)
     tile = F.col("tile_row") * F.col("tile_columns") + F.col("tile_column")
-    tile_key = [F.pmod(F.hash(*region) + tile, F.lit(n_tasks)).cast("int"), *region, tile]
+    tile_key = [F.pmod(F.hash(*REGION) + tile, F.lit(n_tasks)).cast("int"), *REGION, tile]
 
     query_tiles = (
-        queries.join(tiling, region)
+        queries.join(tiling, REGION)
         .withColumn("tile_row", F.pmod(F.xxhash64("cell_id", "region"), F.col("tile_rows")))
         .withColumn("tile_column", F.explode(F.sequence(F.lit(0), F.col("tile_columns") - 1)))
         .select(*tile_key, "cell_id", "vector", "bound")
-        .toDF("task", *region, "tile", "cell_id", "vector", "bound")
+        .toDF("task", *REGION, "tile", "cell_id", "vector", "bound")
     )
     target_tiles = (
-        targets.join(tiling, region)
+        targets.join(tiling, REGION)
         .withColumn("tile_column", F.pmod(F.xxhash64("cell_id", "region"), F.col("tile_columns")))
         .withColumn("tile_row", F.explode(F.sequence(F.lit(0), F.col("tile_rows") - 1)))
         .select(*tile_key, "cell_id", "vector")
-        .toDF("task", *region, "tile", "neighbor_id", "vector")
+        .toDF("task", *REGION, "tile", "neighbor_id", "vector")
     )
     return (
         query_tiles.repartitionById(n_tasks, "task")
-        .groupBy("task", *region, "tile")
-        .cogroup(target_tiles.repartitionById(n_tasks, "task").groupBy("task", *region, "tile"))
+        .groupBy("task", *REGION, "tile")
+        .cogroup(target_tiles.repartitionById(n_tasks, "task").groupBy("task", *REGION, "tile"))
         .applyInArrow(search_tile, "scope string, cell_id long, neighbor_id long, distance double")
     )
 
@@ -312,12 +324,11 @@ def nearest_cells(
     targets = (
         targets.select("scope", "cell_id", "vector", F.row_number().over(copies).alias("copy_no"))
         .where(F.col("copy_no") <= k + 1)
-        .drop("copy_no")
-        .checkpoint()
     )
-    centers = _region_centers(targets, metric, region_cells or REGION_CELLS, MIN_SEARCH_REGIONS)
-    targets = _with_region(targets, metric, centers)
-    queries = _with_region(queries.select("scope", "cell_id", "vector").checkpoint(), metric, centers)
+    targets, levels = _divide(targets, metric, region_cells or REGION_CELLS, MIN_SEARCH_REGIONS)
+    queries = queries.select("scope", F.lit(0).cast("long").alias("region"), "cell_id", "vector").checkpoint()
+    for centers in levels:
+        queries = _descend(queries, centers, metric)
 
     closest_first = Window.partitionBy("scope", "cell_id").orderBy(F.rint(F.col("distance") * 1e9), "neighbor_id")
     at_home = (
@@ -326,37 +337,20 @@ def nearest_cells(
         .where(F.col("neighbor_rank") <= k)
         .checkpoint()
     )
-    if centers is None:
+    if not levels:
         return at_home
 
-    @F.arrow_udf("array<int>")
-    def regions_in_reach(scopes: pa.Array, vectors: pa.Array, homes: pa.Array, bounds: pa.Array) -> pa.Array:
-        radii = reach * metric.radius(bounds.to_numpy())
-        reached = [np.empty(0, int)] * len(scopes)
-        for scope, rows in _rows_by_scope(scopes):
-            if scope not in centers.value:
-                continue
-            own = centers.value[scope]
-            for chunk, squared in _squared_distances(metric.coordinates(vectors.take(rows)), own):
-                home = homes.to_numpy()[rows[chunk]]
-                here = np.arange(len(home)), home
-                spans = np.vstack([gaps for _, gaps in _squared_distances(own[home], own)])
-                # Distance to the plane halfway between the home center and each other center.
-                border = (squared - squared[here][:, None]) / (2 * np.sqrt(np.maximum(spans, 1e-12)))
-                inside = border <= radii[rows[chunk], None]
-                inside[here] = False
-                for row, flags in zip(rows[chunk], inside):
-                    reached[row] = np.flatnonzero(flags)
-        return pa.array(reached, pa.list_(pa.int32()))
-
-    bounds = at_home.where(F.col("neighbor_rank") == k).select("scope", "cell_id", F.col("distance").alias("bound"))
+    cell = ["scope", "cell_id"]
+    bounds = at_home.where(F.col("neighbor_rank") == k).select(*cell, F.col("distance").alias("bound"))
     visits = (
-        queries.join(bounds.hint("shuffle_hash"), ["scope", "cell_id"], "left")
+        queries.join(bounds.hint("shuffle_hash"), cell, "left")
         .fillna(float("inf"), ["bound"])
-        .withColumn("region", regions_in_reach("scope", "vector", "region", "bound"))
+        .withColumns({"home": F.col("region"), "region": F.lit(0).cast("long")})
         .checkpoint()
-        .withColumn("region", F.explode("region"))
     )
+    for centers in levels:
+        visits = _descend(visits, centers, metric, reach)
+    visits = visits.where(F.col("region") != F.col("home"))
     return (
         _search_regions(visits, targets, k, metric)
         .unionByName(at_home.drop("neighbor_rank"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cellweave.functions.blocks import WHOLE_ATLAS, dense, each_row, matrix_blocks
 from cellweave.functions.counts import MAX_GROUPS, broadcast_if_small, collect_bounded, normalized_counts
-from cellweave.functions.ranks import exact_quantiles, running_total
+from cellweave.functions.ranks import exact_quantiles, running_total, value_bucket
 from cellweave.functions.storage import ensure_checkpoint_dir, job_folder
 from cellweave.operators.markers import fold_changes, group_averages, group_gene_grid, rank_sum_test
 
@@ -163,7 +163,7 @@ def shuffled_trimeans(counts: DataFrame, cells: DataFrame, genes: DataFrame, see
             yield pa.record_batch({"shuffle": np.repeat(np.arange(N_SHUFFLES), len(batch)), "draw": draws.ravel()})
 
     bucket = F.shiftright("draw", 63 - (starts[-1] // SHUFFLE_BUCKET_CELLS).bit_length())
-    drawn = cells.select("cell_id").mapInArrow(draw, "shuffle long, draw long").checkpoint()
+    drawn = cells.select("cell_id").mapInArrow(draw, "shuffle long, draw long")
     at_cuts = running_total(drawn, ["shuffle"], bucket, ["draw"]).where(F.col("before").isin(starts[:-1])).toArrow()
     cuts = at_cuts.sort_by([("shuffle", "ascending"), ("draw", "ascending")])["draw"].to_numpy()
     cuts = cuts.reshape(N_SHUFFLES, len(sizes) - 1)
@@ -202,7 +202,7 @@ def shuffled_trimeans(counts: DataFrame, cells: DataFrame, genes: DataFrame, see
     values = counts.select("gene", "cell_id", (F.col("logn") / peak).alias("value"))
     values = values.join(broadcast_if_small(genes), "gene", "left_semi")
     ties = values.groupBy("gene", "value").count()
-    ties = running_total(ties, ["gene"], F.floor(-128 * value), [value.desc()], "count")
+    ties = running_total(ties, ["gene"], -value_bucket(value, F.lit(starts[-1])), [value.desc()], "count")
     # Equal values may fall into any of the chunks that their run of places covers.
     place = F.col("before") + F.pmod(F.xxhash64("cell_id"), F.col("count"))
     chunks = values.join(ties, ["gene", "value"]).select(*values.columns, F.floor(place / CHUNK_VALUES).alias("chunk"))

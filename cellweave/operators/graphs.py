@@ -87,12 +87,12 @@ def directed_links(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(forth, back)), "weight")
 
 
-def clustering_graph(points: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The shared-neighbor graph to cluster on: each cell's ``node``, and the edges between nodes.
+def folded_graph(points: DataFrame, reach: float = APPROXIMATE_REACH) -> tuple[DataFrame, DataFrame]:
+    """The shared-neighbor graph with copies folded: each cell's ``node``, and the edges between nodes.
 
     Cells at one position, such as all empty cells, would be linked pair by pair. Past the 20th copy
     they are interchangeable, so these share one node that carries their summed weights. That leaves
-    modularity unchanged and keeps the graph linear in the number of cells.
+    modularity and the leading eigenvectors unchanged and keeps the graph linear in the number of cells.
     """
     copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("cell_id"))
     nodes = (
@@ -116,7 +116,7 @@ def clustering_graph(points: DataFrame) -> tuple[DataFrame, DataFrame]:
         (F.col("size") * (F.col("size") - 1) / 2 * copy_overlap).alias("weight"),
     )
     edges = (
-        shared_neighbor_edges(neighbor_sets(nodes, APPROXIMATE_REACH))
+        shared_neighbor_edges(neighbor_sets(nodes, reach))
         .join(crowds.toDF("cell_a", "size_a"), "cell_a", "left")
         .join(crowds.toDF("cell_b", "size_b"), "cell_b", "left")
         .fillna(1.0, ["size_a", "size_b"])
@@ -270,28 +270,36 @@ def louvain(points: DataFrame, members: DataFrame, edges: DataFrame, resolutions
     )
 
 
-def modularity_terms(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """For several partitions at once, the two terms of modularity = inside - resolution * expected.
+def modularity_terms(members: DataFrame, edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """For several partitions of a folded graph, the two terms of modularity = inside - resolution * expected.
 
-    ``labels`` gives each cell a map ``groups`` from a partition's name to its group there.
+    ``labels`` has a row per cell and ``partition`` with its non-null ``group``. The cells of one node may lie
+    in different groups, so an edge counts as inside by the share of its cell pairs that do.
     """
-    ends = (
-        directed_links(edges)
-        .join(labels.select(F.col("cell_id").alias("source"), F.col("groups").alias("own")), "source")
-        .join(labels.select(F.col("cell_id").alias("target"), F.col("groups").alias("other")), "target")
-        .select("weight", "other", F.explode("own").alias("partition", "group"))
+    tallies = members.join(labels, "cell_id").groupBy("node", "partition", "group").count()
+    tallies = broadcast_if_small(
+        tallies.join(members.groupBy("node").agg(F.count("*").alias("size")), "node").checkpoint()
     )
-    is_inside = F.col("group").eqNullSafe(F.col("other")[F.col("partition")])
-    degree = F.col("degree")
+    is_loop = (F.col("cell_a") == F.col("cell_b")).cast("int")
+    pair_share = F.col("in_a") / F.col("size_a") * (F.col("in_b") - is_loop) / (F.col("size_b") - is_loop)
+    inner = (
+        edges.join(tallies.toDF("cell_a", "partition", "group", "in_a", "size_a"), "cell_a")
+        .join(tallies.toDF("cell_b", "partition", "group", "in_b", "size_b"), ["cell_b", "partition", "group"])
+        .groupBy("partition")
+        .agg(F.sum(2 * F.col("weight") * pair_share).alias("inner"))
+    )
+
+    degrees = directed_links(edges).groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
+    volume, total = F.col("volume"), F.col("total")
     return (
-        ends.groupBy("partition", "group")
-        .agg(F.sum("weight").alias("degree"), F.sum(F.when(is_inside, F.col("weight")).otherwise(0.0)).alias("inner"))
+        degrees.join(tallies, "node")
+        .groupBy("partition", "group")
+        .agg(F.sum(F.col("degree") * F.col("count") / F.col("size")).alias("volume"))
         .groupBy("partition")
-        .agg(
-            F.count("*").alias("n_groups"),
-            (F.sum("inner") / F.sum(degree)).alias("inside"),
-            (F.sum(degree * degree) / F.sum(degree) ** 2).alias("expected"),
-        )
+        .agg(F.count("*").alias("n_groups"), F.sum(volume).alias("total"), F.sum(volume * volume).alias("squares"))
+        .join(inner, "partition", "left")
+        .fillna(0.0, ["inner"])
+        .withColumns({"inside": F.col("inner") / total, "expected": F.col("squares") / (total * total)})
     )
 
 
@@ -321,16 +329,16 @@ def graph_communities(
     output_dir = job_folder(spark, output_dir, "graph_communities")
     points = embedded_cells(spark.read.parquet(f"{data_dir}/cells.parquet"))
 
-    members, edges = clustering_graph(points)
+    members, edges = folded_graph(points)
     clusters = louvain(points, members, edges, resolutions).checkpoint()
 
-    labels = clusters.groupBy("cell_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("resolution", "cluster_id"))).alias("groups")
-    )
+    labels = clusters.select("cell_id", F.col("resolution").alias("partition"), F.col("cluster_id").alias("group"))
     (
         clusters.groupBy("resolution")
         .agg((F.max("cluster_id") + 1).alias("n_clusters"))
-        .join(modularity_terms(edges, labels).withColumnRenamed("partition", "resolution"), "resolution", "left")
+        .join(
+            modularity_terms(members, edges, labels).withColumnRenamed("partition", "resolution"), "resolution", "left"
+        )
         .withColumn("modularity", F.col("inside") - F.col("resolution") * F.col("expected"))
         .select("resolution", "n_clusters", "modularity")
         .write.csv(f"{output_dir}/modularity.csv", mode="overwrite", header=True)
@@ -343,10 +351,11 @@ def partition_modularity(spark: SparkSession, data_dir: str, resolutions: Sequen
     ensure_checkpoint_dir(spark)
     points = embedded_cells(spark.read.parquet(f"{data_dir}/cells.parquet"))
 
-    kinds = ["cell_type", "dataset", "sample_id"]
-    labels = points.select("cell_id", F.map_from_arrays(F.lit(kinds), F.array(*kinds)).alias("groups"))
+    labels = points.unpivot("cell_id", ["cell_type", "dataset", "sample_id"], "partition", "group")
+    # Cells without a value form a group too; the prefix keeps it apart from every named one.
+    labels = labels.withColumn("group", F.concat_ws(":", F.lit("group"), "group"))
     return (
-        modularity_terms(shared_neighbor_edges(neighbor_sets(points)), labels)
+        modularity_terms(*folded_graph(points, reach=1.0), labels)
         .withColumn("resolution", F.explode(F.lit([float(resolution) for resolution in resolutions])))
         .select(
             F.col("partition").alias("group_kind"),

@@ -16,7 +16,7 @@ from cellweave.functions.counts import (
     collect_bounded,
     normalized_counts,
 )
-from cellweave.functions.ranks import FIVE_NUMBERS, SUMMARY_COLUMNS, exact_quantiles, running_total
+from cellweave.functions.ranks import FIVE_NUMBERS, SUMMARY_COLUMNS, exact_quantiles, running_total, value_bucket
 from cellweave.functions.storage import job_folder
 
 MIN_GROUP_CELLS = 3
@@ -110,10 +110,11 @@ def rank_sum_test(counts: DataFrame, comparisons: DataFrame) -> DataFrame:
 
     tested_genes = broadcast_if_small(comparisons.select("gene"))
     by_group = counts.join(tested_genes, "gene", "left_semi").groupBy("gene", "logn", "group").count()
+    n_compared = comparisons.agg(F.max(F.col("n_cells") + F.col("n_others"))).first()[0]
     same_value, members = Window.partitionBy("gene", "bucket", "logn"), F.col("count")
     tied = F.col("tied").cast("double")
     rank_sums = (
-        running_total(by_group, ["gene"], F.floor(F.col("logn") * 4), ["logn"], "count")
+        running_total(by_group, ["gene"], value_bucket(F.col("logn"), F.lit(n_compared)), ["logn"], "count")
         .withColumns({"smaller": F.min("before").over(same_value), "tied": F.sum(members).over(same_value)})
         .groupBy("gene", "group")
         .agg(

@@ -22,7 +22,8 @@ def crowded(tmp_path) -> Tables:
 
 
 @pytest.mark.parametrize("source", ["tables", "crowded"])
-def test_search_over_regions_and_tiles_is_exact(spark, request, source, small_blocks):
+def test_search_over_a_tree_of_regions_is_exact(spark, request, source, small_blocks, monkeypatch):
+    monkeypatch.setattr(search, "REGION_CELLS", 10)
     tables = request.getfixturevalue(source)
     distance = brute.distances(tables.embedding, tables.embedding)
     expected = [
