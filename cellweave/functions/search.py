@@ -23,12 +23,12 @@ from cellweave.functions.storage import ensure_checkpoint_dir
 EMBEDDING_SIZE = 30
 
 REGION = ["scope", "region"]
-REGION_CELLS = 4096
+REGION_CELLS = 2048
 TILE_QUERIES = 2048
 TILE_TARGETS = 12288
 # With fewer regions than this, a second pass costs more than the comparisons that it saves.
-MIN_SEARCH_REGIONS = 4
-APPROXIMATE_REACH = 0.3
+MIN_SEARCH_REGIONS = 8
+APPROXIMATE_REACH = 0.35
 
 MAX_CHILDREN = 256
 SAMPLE_PER_CENTER = 32
@@ -207,7 +207,9 @@ def nearby_blocks(points: DataFrame, block_cells: int, metric: Metric = EUCLIDEA
     Most edges of a neighbor graph stay inside such a block, so iterative graph algorithms can take
     many steps per shuffle. A region of more than twice that size is split by a hash of the cell id.
     """
-    placed, _ = _divide(points, metric, block_cells, 2, seed)
+    placed, levels = _divide(points, metric, block_cells, 2, seed)
+    if not levels:
+        return placed.select("scope", "cell_id", F.col("region").alias("block"))
     sizes = placed.groupBy(*REGION).agg(F.ceil(F.count("*") / (2 * block_cells)).alias("n_parts"))
     block = F.xxhash64("region", F.pmod(F.xxhash64(F.lit(seed), "cell_id"), F.col("n_parts")))
     return placed.join(sizes, REGION).select("scope", "cell_id", block.alias("block")).checkpoint()
@@ -270,9 +272,14 @@ def _search_regions(queries: DataFrame, targets: DataFrame, k: int, metric: Metr
         )
 
     tiling = broadcast_if_small(
-        queries.groupBy(*REGION)
-        .agg(F.ceil(F.count("*") / TILE_QUERIES).alias("tile_rows"))
-        .join(targets.groupBy(*REGION).agg(F.ceil(F.count("*") / TILE_TARGETS).alias("tile_columns")), REGION)
+        queries.select(*REGION, F.lit(True).alias("is_query"))
+        .union(targets.select(*REGION, F.lit(False)))
+        .groupBy(*REGION)
+        .agg(
+            F.ceil(F.count_if("is_query") / TILE_QUERIES).alias("tile_rows"),
+            F.ceil(F.count_if(~F.col("is_query")) / TILE_TARGETS).alias("tile_columns"),
+        )
+        .where(F.least("tile_rows", "tile_columns") > 0)
         .checkpoint()
     )
     # Tiles are small in bytes but heavy in arithmetic, so they are counted and dealt out to the tasks in turn.
@@ -305,12 +312,7 @@ def _search_regions(queries: DataFrame, targets: DataFrame, k: int, metric: Metr
 
 
 def nearest_cells(
-    queries: DataFrame,
-    targets: DataFrame,
-    k: int,
-    metric: Metric = EUCLIDEAN,
-    reach: float = 1.0,
-    region_cells: int | None = None,
+    queries: DataFrame, targets: DataFrame, k: int, metric: Metric = EUCLIDEAN, reach: float = 1.0
 ) -> DataFrame:
     """Each query's ``k`` nearest targets other than itself, by distance at 9 decimals and then cell id.
 
@@ -325,7 +327,7 @@ def nearest_cells(
         targets.select("scope", "cell_id", "vector", F.row_number().over(copies).alias("copy_no"))
         .where(F.col("copy_no") <= k + 1)
     )
-    targets, levels = _divide(targets, metric, region_cells or REGION_CELLS, MIN_SEARCH_REGIONS)
+    targets, levels = _divide(targets, metric, REGION_CELLS, MIN_SEARCH_REGIONS)
     queries = queries.select("scope", F.lit(0).cast("long").alias("region"), "cell_id", "vector").checkpoint()
     for centers in levels:
         queries = _descend(queries, centers, metric)

@@ -18,7 +18,6 @@ N_NEIGHBORS = 20
 PRUNE_ONE_IN = 15
 RESOLUTIONS = (0.3, 1.0)
 
-APPROXIMATE_REGION_CELLS = 1024
 HOLDERS_PER_SALT = 1024
 BLOCK_NODES = 2048
 OPEN_BLOCK_PASSES = 2
@@ -26,9 +25,9 @@ MAX_LEVELS = 30
 REFINEMENTS = 2
 
 
-def neighbor_sets(points: DataFrame, reach: float = 1.0, region_cells: int | None = None) -> DataFrame:
+def neighbor_sets(points: DataFrame, reach: float = 1.0) -> DataFrame:
     """Each cell's 20 nearest cells, of which it is itself the first."""
-    others = nearest_cells(points, points, N_NEIGHBORS - 1, reach=reach, region_cells=region_cells)
+    others = nearest_cells(points, points, N_NEIGHBORS - 1, reach=reach)
     itself = points.select(
         "cell_id", F.col("cell_id").alias("neighbor_id"), F.lit(1).alias("neighbor_rank"), F.lit(0.0).alias("distance")
     )
@@ -228,11 +227,12 @@ def louvain(points: DataFrame, members: DataFrame, edges: DataFrame, resolutions
         )
 
     every_resolution = F.explode(F.lit([str(float(resolution)) for resolution in resolutions])).alias("scope")
-    labels = members.select("node").distinct().select(every_resolution, "node", F.col("node").alias("community"))
+    leading = members.where(F.col("cell_id") == F.col("node"))
+    labels = leading.select(every_resolution, "node", F.col("node").alias("community"))
     graph = links.select(every_resolution, "*")
     for level in range(MAX_LEVELS):
         nodes = labels.select("scope", F.col("community").alias("cell_id")).distinct().hint("shuffle_hash")
-        nodes = nodes.join(points.select("cell_id", "vector"), "cell_id").checkpoint()
+        nodes = nodes.join(points.select("cell_id", "vector"), "cell_id")
         blocks = nearby_blocks(nodes, BLOCK_NODES, seed=level)
         moves = (
             graph.join(broadcast_if_small(blocks.withColumnRenamed("cell_id", "source")), ["scope", "source"])
@@ -311,9 +311,7 @@ def nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 def approximate_neighbors(spark: SparkSession, data_dir: str, reach: float = APPROXIMATE_REACH) -> DataFrame:
     """20 near neighbors per cell from only the closest regions of the embedding, for very large atlases."""
     points = embedded_cells(spark.read.parquet(f"{data_dir}/cells.parquet"))
-    return neighbor_sets(points, reach, APPROXIMATE_REGION_CELLS).select(
-        "cell_id", "neighbor_rank", "neighbor_id", "distance"
-    )
+    return neighbor_sets(points, reach).select("cell_id", "neighbor_rank", "neighbor_id", "distance")
 
 
 def shared_neighbor_graph(spark: SparkSession, data_dir: str) -> DataFrame:

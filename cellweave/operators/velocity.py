@@ -233,7 +233,9 @@ def splice_counts(
     for name, table in (("counts", counts), ("dropped_reads", dropped)):
         writer = table.hint("rebalance", "sample_id").write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(f"{output_dir}/{name}", mode="overwrite", partitionBy="sample_id")
-    return spark.read.schema(counts.schema).parquet(f"{output_dir}/counts").select(*counts.columns)
+    # A sample with an empty name comes back from its partition as null.
+    stored = spark.read.schema(counts.schema).parquet(f"{output_dir}/counts").fillna("", ["sample_id"])
+    return stored.select(*counts.columns)
 
 
 def merge_splice_layers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

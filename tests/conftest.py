@@ -61,6 +61,7 @@ def small_blocks(monkeypatch):
     sizes = [
         (blocks, "BLOCK_CELLS", 30),
         (search, "REGION_CELLS", 24),
+        (search, "MIN_SEARCH_REGIONS", 4),
         (search, "MAX_CHILDREN", 4),
         (search, "TILE_QUERIES", 64),
         (search, "TILE_TARGETS", 32),

@@ -36,7 +36,7 @@ def test_search_over_a_tree_of_regions_is_exact(spark, request, source, small_bl
 
 
 def test_approximate_neighbors_find_nine_in_ten(spark, thousand_cells, monkeypatch):
-    monkeypatch.setattr(graphs, "APPROXIMATE_REGION_CELLS", 16)
+    monkeypatch.setattr(search, "REGION_CELLS", 16)
     distance = brute.distances(thousand_cells.embedding, thousand_cells.embedding)
     radius = pd.Series(np.sort(distance, axis=1)[:, 19], distance.index)
 
