@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cellweave.functions.counts import broadcast_if_small
 from cellweave.functions.ranks import running_total
 from cellweave.functions.storage import job_folder, matching_paths
 from cellweave.sources.text_files import delivered_lines
@@ -78,7 +79,7 @@ def audit_deliveries(rows: DataFrame) -> Audit:
         (F.col("role") == "gene") & ~text.contains("\t")
     )
     checked = (
-        lines.join(shapes, DELIVERY)
+        lines.join(broadcast_if_small(shapes), DELIVERY)
         .withColumns({"role": role, "entry": F.when(text.rlike(ENTRY_LINE), numbers)})
         .where(F.isnotnull("role"))
         .select(*DELIVERY, "file_path", "line_no", "text", "role", "entry", is_bad.alias("is_bad"))
@@ -132,7 +133,7 @@ def _unique_gene_names(symbols: DataFrame) -> DataFrame:
 
 def parse_deliveries(audit: Audit, wanted: DataFrame) -> Samples:
     """Resolve the matrix entries of the ``wanted`` valid deliveries to barcodes and genes."""
-    lines = audit.lines.join(wanted, DELIVERY, "left_semi")
+    lines = audit.lines.join(broadcast_if_small(wanted), DELIVERY, "left_semi")
     role, number = F.col("role"), F.col("before") + 1
     names = lines.where(role != "entry").select(*DELIVERY, "role", "line_no", "text")
     stretch = F.floor(F.col("line_no") / LINES_PER_SORT)
@@ -208,7 +209,7 @@ def ingest_sample_folders(spark: SparkSession, data_dir: str, output_dir: str |
         )
 
     stored = stored_samples(spark, output_dir)
-    return stored.counts.join(stored.cells.drop("barcode_no"), ["sample_id", "barcode"])
+    return stored.counts.join(broadcast_if_small(stored.cells.drop("barcode_no")), ["sample_id", "barcode"])
 
 
 def merge_sample_matrices(
