@@ -54,7 +54,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir")
         command.add_argument("--result", help="write the job's result here as Parquet instead of showing its head")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            option, default = "--" + parameter.name.replace("_", "-"), parameter.default
+            option = "--" + parameter.name.replace("_", "-")
+            default = parameter.default
             if isinstance(default, quality.QualityLimits):
                 for limit, value in dataclasses.asdict(default).items():
                     command.add_argument("--" + limit.replace("_", "-"), type=type(value), default=value)

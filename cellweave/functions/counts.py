@@ -17,13 +17,13 @@ MAX_GROUPS = 30_000
 MAX_BROADCAST_ROWS = 500_000
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark a narrow table for broadcast if it has few enough rows; a larger one is joined by shuffle.
 
     Left to its estimates, Spark takes any table made by a join for huge and a well-compressed matrix for
     tiny, and then shuffles or even broadcasts the matrix.
     """
-    return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ROWS else lookup
+    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
 
 
 def collect_bounded(catalogue: DataFrame, limit: int) -> list[Row]:

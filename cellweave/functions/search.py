@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cellweave.functions.blocks import WHOLE_ATLAS, each_row, matrix_blocks
 from cellweave.functions.counts import broadcast_if_small
-from cellweave.functions.storage import ensure_checkpoint_dir
+from cellweave.functions.storage import ensure_checkpoint_dir, job_folder
 
 EMBEDDING_SIZE = 30
 
@@ -97,7 +97,8 @@ def gene_vectors(cells: DataFrame, entries: DataFrame) -> DataFrame:
         for block in each_row(batches):
             offsets = np.searchsorted(block.row_no, np.arange(len(block.cell_id) + 1)).astype(np.int32)
             stored = pa.StructArray.from_arrays([block.gene_no, block.value], ["gene_no", "value"])
-            scopes, vectors = pa.repeat(block.scope, len(block.cell_id)), pa.ListArray.from_arrays(offsets, stored)
+            scopes = pa.repeat(block.scope, len(block.cell_id))
+            vectors = pa.ListArray.from_arrays(offsets, stored)
             yield pa.record_batch({"scope": scopes, "cell_id": block.cell_id, "vector": vectors})
 
     schema = "scope string, cell_id long, vector array<struct<gene_no int, value double>>"
@@ -109,7 +110,8 @@ def unit_vectors(points: DataFrame) -> DataFrame:
 
     @F.arrow_udf("array<double>")
     def to_unit_length(vectors: pa.Array) -> pa.Array:
-        values, sizes = vectors.flatten().to_numpy(), vectors.value_lengths().to_numpy()
+        values = vectors.flatten().to_numpy()
+        sizes = vectors.value_lengths().to_numpy()
         owner = np.repeat(np.arange(len(sizes)), sizes)
         lengths = np.sqrt(np.bincount(owner, values**2))
         offsets = np.concatenate([[0], sizes.cumsum()]).astype(np.int32)
@@ -119,6 +121,7 @@ def unit_vectors(points: DataFrame) -> DataFrame:
 
 
 def _squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """All squared distances by one matrix product, taken around a center so that close points stay distinct."""
     points, centers = points - centers[0], centers - centers[0]
     return np.maximum((points**2).sum(axis=1)[:, None] - 2 * points @ centers.T + (centers**2).sum(axis=1), 0)
 
@@ -180,12 +183,15 @@ def _descend(points: DataFrame, centers: DataFrame, metric: Metric, reach: float
         .select(*REGION, F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)), "centers")
         .toDF("of_scope", "of_region", "of_part", "centers")
     )
-    return (
+    # A written table has a true size. A checkpoint keeps an estimate that every further level would multiply.
+    folder = job_folder(points.sparkSession, None, "regions")
+    (
         parts.groupBy(*REGION, "part")
         .cogroup(copies.groupBy("of_scope", "of_region", "of_part"))
         .applyInArrow(route, points.schema.toNullable())
-        .checkpoint()
+        .write.parquet(folder)
     )
+    return points.sparkSession.read.schema(points.schema).parquet(folder)
 
 
 def _divide(
@@ -222,12 +228,14 @@ def _shortlist(points: np.ndarray, others: np.ndarray, k: int, radii: np.ndarray
     """
     center = others.mean(axis=0)
     scale = max(np.abs(points - center).max(), np.abs(others - center).max(), TIE_MARGIN)
-    points, others = (points - center) / scale, (others - center) / scale
+    points = (points - center) / scale
+    others = (others - center) / scale
     norms = (points**2).sum(axis=1)
     left = np.column_stack([-2 * points, norms, np.ones(len(points))]).astype(np.float32)
     right = np.column_stack([others, np.ones(len(others)), (others**2).sum(axis=1)]).astype(np.float32)
 
-    error, last = 1e-6 * np.sqrt(points.shape[1]), min(k, len(others)) - 1
+    error = 1e-6 * np.sqrt(points.shape[1])
+    last = min(k, len(others)) - 1
     step = max(points.shape[1] // 4, CHUNK_DISTANCES // len(others), 1)
     for start in range(0, len(points), step):
         rows = slice(start, start + step)
@@ -243,7 +251,8 @@ def _search_regions(queries: DataFrame, targets: DataFrame, k: int, metric: Metr
     """Candidates for each query row: the ``k`` nearest within ``bound`` from every tile of its region."""
 
     def search_tile(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        cell_ids, target_ids = asking["cell_id"].to_numpy(), offered["neighbor_id"].to_numpy()
+        cell_ids = asking["cell_id"].to_numpy()
+        target_ids = offered["neighbor_id"].to_numpy()
         points = metric.coordinates(asking["vector"].combine_chunks())
         others = metric.coordinates(offered["vector"].combine_chunks())
         if metric.kind != "euclidean":

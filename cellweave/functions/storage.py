@@ -38,6 +38,7 @@ def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
 
 
 def _locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 

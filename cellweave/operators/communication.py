@@ -6,11 +6,12 @@ shuffled type labels. Everything after them works on types and interactions.
 
 from collections import deque
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellweave.functions.blocks import WHOLE_ATLAS, dense, each_row, matrix_blocks
@@ -44,7 +45,8 @@ def signaling_genes(lr_pairs: DataFrame, genes: DataFrame) -> DataFrame:
 
 def interaction_members(lr_pairs: DataFrame, genes: DataFrame) -> DataFrame:
     """One row per interaction, role and known gene, for interactions whose subunits are all known."""
-    role, interaction = F.col("role"), Window.partitionBy("interaction")
+    role = F.col("role")
+    interaction = Window.partitionBy("interaction")
     is_missing_subunit = role.isin("ligands", "receptors") & F.isnull("is_known")
     return (
         lr_pairs.unpivot(["interaction", "pathway"], list(ROLES), "role", "members")
@@ -90,6 +92,7 @@ def type_trimeans(counts: DataFrame, cells: DataFrame, genes: DataFrame) -> Data
 
 
 def _hill(value: Column) -> Column:
+    """A response that rises from 0 toward 1 and is half way at ``HALF_SATURATION``."""
     return value / (HALF_SATURATION + value)
 
 
@@ -123,6 +126,7 @@ def _senders_and_receivers(trimeans: DataFrame, members: DataFrame) -> tuple[Dat
 
 
 def _probability() -> Column:
+    """The strength of a link, on a row that joins a sender with a receiver."""
     return _hill(F.col("ligand") * F.col("receptor")) * F.col("source_factor") * F.col("target_factor")
 
 
@@ -145,6 +149,45 @@ def _draws(cell_ids: np.ndarray, seed: int) -> np.ndarray:
     return state.view(np.int64)
 
 
+def _cut_points(cells: DataFrame, sizes: list[Row], seed: int) -> np.ndarray:
+    """Per shuffle, the draws at which the next type begins when types are dealt out in order of the draws."""
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            draws = _draws(batch["cell_id"].to_numpy(), seed)
+            yield pa.record_batch({"shuffle": np.repeat(np.arange(N_SHUFFLES), len(batch)), "draw": draws.ravel()})
+
+    *first_places, n_cells = accumulate(row.n_cells for row in sizes)
+    leading_bits = F.shiftright("draw", 63 - (n_cells // SHUFFLE_BUCKET_CELLS).bit_length())
+    drawn = cells.select("cell_id").mapInArrow(draw, "shuffle long, draw long")
+    cuts = running_total(drawn, ["shuffle"], leading_bits, ["draw"]).where(F.col("before").isin(first_places))
+    in_order = cuts.toArrow().sort_by([("shuffle", "ascending"), ("draw", "ascending")])
+    return in_order["draw"].to_numpy().reshape(N_SHUFFLES, len(first_places))
+
+
+def _trimean_terms(sizes: list[Row]) -> pa.Table:
+    """Each type's trimean as a weighted sum of order statistics, whose places count down from the largest."""
+    terms = []
+    for type_no, (group, n_cells) in enumerate(sizes):
+        for name, probability in QUARTILES.items():
+            below, fraction = divmod((n_cells - 1) * probability, 1)
+            for rank, share in ((int(below), 1 - fraction), (int(below) + 1, fraction)):
+                weight = share * TRIMEAN_WEIGHTS[name]
+                if weight:
+                    terms.append({"type_no": type_no, "group": group, "place": n_cells - 1 - rank, "weight": weight})
+    return pa.Table.from_pylist(terms)
+
+
+def _sorted_chunks(values: DataFrame, n_cells: int) -> DataFrame:
+    """Add ``chunk``, which cuts each gene's values, from the largest down, into pieces of bounded size."""
+    value = F.col("value")
+    ties = values.groupBy("gene", "value").count()
+    ties = running_total(ties, ["gene"], -value_bucket(value, F.lit(n_cells)), [value.desc()], "count")
+    # Equal values may fall into any of the chunks that their run of places covers.
+    place = F.col("before") + F.pmod(F.xxhash64("cell_id"), F.col("count"))
+    return values.join(ties, ["gene", "value"]).select(*values.columns, F.floor(place / CHUNK_VALUES).alias("chunk"))
+
+
 def shuffled_trimeans(counts: DataFrame, cells: DataFrame, genes: DataFrame, seed: int) -> DataFrame:
     """The trimeans of ``genes`` under each of 100 shuffles of the types, without copying the matrix.
 
@@ -153,20 +196,9 @@ def shuffled_trimeans(counts: DataFrame, cells: DataFrame, genes: DataFrame, see
     pass counts the cells per shuffle and type in every chunk, running totals tell which chunk holds each
     quartile, and a second pass reads those values.
     """
-    spark = cells.sparkSession
     sizes = collect_bounded(cells.groupBy("group").agg(F.count("*").alias("n_cells")), MAX_GROUPS)
-    starts = np.cumsum([row.n_cells for row in sizes]).tolist()
-
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            draws = _draws(batch["cell_id"].to_numpy(), seed)
-            yield pa.record_batch({"shuffle": np.repeat(np.arange(N_SHUFFLES), len(batch)), "draw": draws.ravel()})
-
-    bucket = F.shiftright("draw", 63 - (starts[-1] // SHUFFLE_BUCKET_CELLS).bit_length())
-    drawn = cells.select("cell_id").mapInArrow(draw, "shuffle long, draw long")
-    at_cuts = running_total(drawn, ["shuffle"], bucket, ["draw"]).where(F.col("before").isin(starts[:-1])).toArrow()
-    cuts = at_cuts.sort_by([("shuffle", "ascending"), ("draw", "ascending")])["draw"].to_numpy()
-    cuts = cuts.reshape(N_SHUFFLES, len(sizes) - 1)
+    cuts = _cut_points(cells, sizes, seed)
+    terms = cells.sparkSession.createDataFrame(_trimean_terms(sizes))
 
     def deal(chunk: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         draws = _draws(chunk["cell_id"].to_numpy(), seed)
@@ -174,52 +206,38 @@ def shuffled_trimeans(counts: DataFrame, cells: DataFrame, genes: DataFrame, see
         return types, np.array([np.bincount(row, minlength=len(sizes)) for row in types])
 
     def count_types(chunk: pa.Table) -> pa.Table:
-        dealt = deal(chunk)[1]
-        shuffle, type_no = np.nonzero(dealt)
+        _, n_dealt = deal(chunk)
+        shuffle, type_no = np.nonzero(n_dealt)
         keys = {name: pa.repeat(chunk[name][0], len(shuffle)) for name in ("gene", "chunk")}
-        return pa.table({**keys, "shuffle": shuffle, "type_no": type_no, "n": dealt[shuffle, type_no]})
+        return pa.table({**keys, "shuffle": shuffle, "type_no": type_no, "n": n_dealt[shuffle, type_no]})
 
     def read_values(asked: pa.Table, chunk: pa.Table) -> pa.Table:
         chunk = chunk.sort_by([("value", "descending")])
-        types, dealt = deal(chunk)
-        shuffle, type_no = asked["shuffle"].to_numpy(), asked["type_no"].to_numpy()
-        place = (dealt.cumsum(axis=1) - dealt)[shuffle, type_no] + asked["offset"].to_numpy()
-        values = chunk["value"].to_numpy()[np.argsort(types, axis=1, kind="stable")[shuffle, place]]
-        return asked.select(["gene", "shuffle", "group", "weight"]).append_column("value", pa.array(values))
-
-    # A trimean is a weighted sum of six order statistics. Places count down from a type's largest value.
-    statistics = []
-    for type_no, (group, n_cells) in enumerate(sizes):
-        for name, probability in QUARTILES.items():
-            below, fraction = divmod((n_cells - 1) * probability, 1)
-            for step, share in ((0, 1 - fraction), (1, fraction)):
-                if share:
-                    statistics.append((type_no, group, n_cells - 1 - int(below) - step, share * TRIMEAN_WEIGHTS[name]))
-    wanted = spark.createDataFrame(pa.table(list(zip(*statistics)), names=["type_no", "group", "place", "weight"]))
+        types, n_dealt = deal(chunk)
+        by_type = np.argsort(types, axis=1, kind="stable")
+        type_starts = n_dealt.cumsum(axis=1) - n_dealt
+        shuffle = asked["shuffle"].to_numpy()
+        type_no = asked["type_no"].to_numpy()
+        rows = by_type[shuffle, type_starts[shuffle, type_no] + asked["offset"].to_numpy()]
+        return asked.select(["gene", "shuffle", "group", "weight"]).append_column("value", chunk["value"].take(rows))
 
     peak = counts.agg(F.max("logn")).first()[0]
-    value = F.col("value")
     values = counts.select("gene", "cell_id", (F.col("logn") / peak).alias("value"))
     values = values.join(broadcast_if_small(genes), "gene", "left_semi")
-    ties = values.groupBy("gene", "value").count()
-    ties = running_total(ties, ["gene"], -value_bucket(value, F.lit(starts[-1])), [value.desc()], "count")
-    # Equal values may fall into any of the chunks that their run of places covers.
-    place = F.col("before") + F.pmod(F.xxhash64("cell_id"), F.col("count"))
-    chunks = values.join(ties, ["gene", "value"]).select(*values.columns, F.floor(place / CHUNK_VALUES).alias("chunk"))
-    chunks = chunks.checkpoint().groupBy("gene", "chunk")
+    chunks = _sorted_chunks(values, sum(row.n_cells for row in sizes)).checkpoint().groupBy("gene", "chunk")
 
     earlier = F.sum("n").over(Window.partitionBy("gene", "shuffle", "type_no").orderBy("chunk")) - F.col("n")
     return (
         chunks.applyInArrow(count_types, "gene string, chunk long, shuffle long, type_no long, n long")
         .withColumn("earlier", earlier)
-        .join(F.broadcast(wanted), "type_no")
+        .join(F.broadcast(terms), "type_no")
         .withColumn("offset", F.col("place") - F.col("earlier"))
         .where((F.col("offset") >= 0) & (F.col("offset") < F.col("n")))
         .groupBy("gene", "chunk")
         .cogroup(chunks)
         .applyInArrow(read_values, "gene string, shuffle long, group string, weight double, value double")
         .groupBy("shuffle", "group", "gene")
-        .agg(F.sum(F.col("weight") * value).alias("trimean"))
+        .agg(F.sum(F.col("weight") * F.col("value")).alias("trimean"))
     )
 
 
@@ -312,6 +330,7 @@ def pathway_networks(links: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def _weight_matrix(network) -> np.ndarray:
+    """A row of ``pathway_networks`` as a matrix from source types to target types."""
     place = {name: number for number, name in enumerate(network.types)}
     weights = np.zeros((len(place), len(place)))
     for edge in network.edges:
@@ -333,7 +352,8 @@ def centralities(networks: DataFrame) -> DataFrame:
     def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for network in (row for frame in frames for row in frame.itertuples()):
             weights = _weight_matrix(network)
-            n, outgoing = len(weights), weights.sum(axis=1, keepdims=True)
+            n = len(weights)
+            outgoing = weights.sum(axis=1, keepdims=True)
             walk = np.divide(weights, outgoing, out=np.full((n, n), 1 / n), where=outgoing > 0)
             yield pd.DataFrame(
                 {
@@ -356,7 +376,8 @@ def _max_flow(capacities: np.ndarray, source: int, target: int, without: int | N
     """The maximum flow by shortest augmenting paths, optionally avoiding one node."""
     spare, total = capacities.tolist(), 0.0
     while True:
-        parents, queue = {source: source, without: source}, deque([source])
+        parents = {source: source, without: source}
+        queue = deque([source])
         while queue and target not in parents:
             node = queue.popleft()
             for other, room in enumerate(spare[node]):
@@ -383,7 +404,8 @@ def _path_shares(weights: np.ndarray, source: int) -> np.ndarray:
         distance = np.minimum(distance, (distance[:, None] + lengths).min(axis=0))
     on_path = np.isclose(distance[:, None] + lengths, distance, rtol=1e-9, atol=0) & (distance[:, None] < distance)
     reached = [node for node in np.argsort(distance)[1:] if np.isfinite(distance[node])]
-    n_paths, shares = (distance == 0).astype(float), np.zeros(len(weights))
+    n_paths = (distance == 0).astype(float)
+    shares = np.zeros(len(weights))
     for node in reached:
         n_paths[node] = n_paths @ on_path[:, node]
     for node in reversed(reached):
@@ -640,12 +662,14 @@ def communication_network(
         .write.csv(f"{output_dir}/cell_report.csv", mode="overwrite", header=True)
     )
 
+    # From here on only cells of a declared type take part.
     typed = cells.join(levels, "cell_type", "left_semi").select("cell_id", F.col("cell_type").alias("group"))
     signaling = signaling_genes(lr_pairs, genes).checkpoint()
     counts = normalized_counts(umi_counts, typed, genes, signaling).checkpoint()
     smoothed = smooth_over_network(counts, typed, signaling, protein_links)
     smoothed.write.parquet(f"{output_dir}/smoothed_expression", mode="overwrite")
 
+    # Test the links of the over-expressed interactions, and sum the significant ones per pathway.
     members = interaction_members(lr_pairs, genes)
     members = members.join(overexpressed(counts, typed, members), "interaction", "left_semi").checkpoint()
     tested_links(counts, typed, members, seed).write.parquet(f"{output_dir}/links", mode="overwrite")
@@ -659,6 +683,7 @@ def communication_network(
     roles = centralities(networks).join(mediators(networks), ["pathway", "cell_type"])
     roles.write.parquet(f"{output_dir}/centralities", mode="overwrite")
 
+    # The network lists every ordered pair of types, with or without links.
     declared = typed.groupBy(F.col("group").alias("cell_type")).count().join(levels, "cell_type")
     sizes = declared.select("cell_type", "count")
     types = [row.cell_type for row in collect_bounded(declared.select("level_no", "cell_type"), MAX_GROUPS)]
@@ -668,7 +693,8 @@ def communication_network(
         .join(sizes.toDF("target_type", "target_cells"), "target_type")
         .checkpoint()
     )
-    in_focus, pair = F.col("pathway") == pathway, ["source_type", "target_type"]
+    in_focus = F.col("pathway") == pathway
+    pair = ["source_type", "target_type"]
     (
         type_pairs.join(edges.where(in_focus), pair)
         .withColumn("to_receiver", F.col("target_type").isin(types[:n_receivers]))

@@ -26,6 +26,7 @@ NOISE_DEVIATIONS = 1.5
 
 EXPERIMENT_FILES = "*/{counts.mat,label.txt,ref.txt}"
 EXPERIMENT_PATH = r"^cnv/[^/]+/(counts\.mat|label\.txt|ref\.txt)\z"
+COUNT_LINE = r"^[^\t]*+[0-9\t]*+\z"
 GENE_ORDER_SCHEMA = "gene string, chrom string, start_pos int, end_pos int"
 
 
@@ -174,54 +175,58 @@ def copy_number_by_type(
     )
 
 
-def _profile_experiments(lines: DataFrame, genes: DataFrame, output_dir: str) -> DataFrame:
-    """Parse, check and profile the experiments whose three files ``lines`` holds under cnv/<experiment>/."""
-    spark = lines.sparkSession
-    path, file, fields = F.split("file_path", "/"), F.col("file"), F.col("fields")
-    lines = newest_lines(lines).withColumns(
-        {"experiment": F.get(path, 1), "file": F.get(path, 2), "fields": F.split("text", "\t")}
-    )
-
-    names = lines.where((file == "counts.mat") & F.col("is_first"))
-    names = names.select("experiment", F.posexplode(fields).alias("column", "cell_name"))
-    body = lines.where((file == "counts.mat") & ~F.col("is_first")).withColumn("gene", fields[0])
-    header_checks = names.groupBy("experiment").agg(
+def _check_experiments(lines: DataFrame, header: DataFrame, body: DataFrame) -> DataFrame:
+    """One row per experiment with the ``problem`` that rules it out, or null."""
+    header_checks = header.groupBy("experiment").agg(
         F.count("*").alias("width"), (F.count("*") > F.count_distinct("cell_name")).alias("repeats_cell")
     )
+    only_digits = F.col("text").rlike(COUNT_LINE) & ~F.col("text").contains("\t\t")
     body_checks = body.groupBy("experiment").agg(
         (F.count("*") > F.count_distinct("gene")).alias("repeats_gene"),
-        F.collect_set(F.size(fields).cast("long") - 1).alias("widths"),
-        F.bool_and(F.col("text").rlike(r"^[^\t]*+[0-9\t]*+\z") & ~F.col("text").contains("\t\t")).alias("all_digits"),
+        F.collect_set(F.size("fields").cast("long") - 1).alias("widths"),
+        F.bool_and(only_digits).alias("only_digits"),
     )
     problem = (
         F.when(F.col("n_files") < 3, "missing_file")
         .when(F.col("repeats_cell") | F.col("repeats_gene"), "repeated_name")
         .when(F.col("widths") != F.array("width"), "wrong_line_length")
-        .when(~F.col("all_digits"), "bad_count")
+        .when(~F.col("only_digits"), "bad_count")
     )
-    verdicts = (
+    return (
         lines.groupBy("experiment")
         .agg(F.count_if("is_first").alias("n_files"))
         .join(header_checks, "experiment", "left")
         .join(body_checks, "experiment", "left")
         .select("experiment", problem.alias("problem"))
-        .checkpoint()
     )
+
+
+def _profile_experiments(lines: DataFrame, genes: DataFrame, output_dir: str) -> DataFrame:
+    """Parse, check and profile the experiments whose three files ``lines`` holds under cnv/<experiment>/."""
+    spark = lines.sparkSession
+    path = F.split("file_path", "/")
+    file = F.col("file")
+    fields = F.col("fields")
+    lines = newest_lines(lines).withColumns(
+        {"experiment": F.get(path, 1), "file": F.get(path, 2), "fields": F.split("text", "\t")}
+    )
+    matrices = lines.where(file == "counts.mat")
+    header = matrices.where(F.col("is_first")).select("experiment", F.posexplode(fields).alias("column", "cell_name"))
+    body = matrices.where(~F.col("is_first")).withColumn("gene", fields[0])
+    verdicts = _check_experiments(lines, header, body).checkpoint()
     valid = verdicts.where(F.isnull("problem"))
 
-    # The matrix was written with '.' wherever a cell name has '-'.
+    # Match the labels to the matrix, which was written with '.' wherever a cell name has '-'.
     labels = (
         lines.where((file == "label.txt") & (F.size(fields) == 2))
         .groupBy("experiment", F.translate(fields[0], "-", ".").alias("cell_name"))
         .agg(F.min_by(F.get(fields, 1), "line_no").alias("group"))
     )
     references = (
-        lines.where(file == "ref.txt")
-        .select("experiment", F.explode(F.split("text", ",")).alias("group"))
-        .distinct()
+        lines.where(file == "ref.txt").select("experiment", F.explode(F.split("text", ",")).alias("group")).distinct()
     )
     matched = (
-        names.join(labels, ["experiment", "cell_name"], "full")
+        header.join(labels, ["experiment", "cell_name"], "full")
         .join(valid, "experiment", "left_semi")
         .join(references.withColumn("is_reference", F.lit(True)), ["experiment", "group"], "left")
         .fillna(False, ["is_reference"])
@@ -229,8 +234,9 @@ def _profile_experiments(lines: DataFrame, genes: DataFrame, output_dir: str) ->
         .withColumn("cell_id", F.monotonically_increasing_id())
         .checkpoint()
     )
-    cells = matched.dropna()
+    cells = matched.dropna(subset=["column", "group"])
 
+    # Write the new label files, and report what could not be used.
     relabelled = matched.where(F.isnotnull("group")).select("cell_name", "group", "experiment")
     if matching_paths(spark, f"{output_dir}/labels.tsv"):
         written = spark.read.csv(f"{output_dir}/labels.tsv", schema=relabelled.schema, sep="\t")
@@ -247,12 +253,13 @@ def _profile_experiments(lines: DataFrame, genes: DataFrame, output_dir: str) ->
         .write.csv(f"{output_dir}/problems.csv", mode="overwrite", header=True)
     )
 
+    # Profile the labelled cells on the known genes.
     counts = (
         body.join(genes, "gene", "left_semi")
         .select("experiment", "gene", F.posexplode(F.slice(fields, 2, F.size(fields))).alias("column", "umis"))
         .withColumn("umis", F.col("umis").try_cast("double"))
         .where(F.col("umis") > 0)
-        .join(cells, ["experiment", "column"])
+        .join(broadcast_if_small(cells), ["experiment", "column"])
         .select("cell_id", "gene", "umis")
         .checkpoint()
     )

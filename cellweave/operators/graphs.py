@@ -3,6 +3,7 @@
 import math
 from collections import defaultdict, deque
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +19,23 @@ N_NEIGHBORS = 20
 PRUNE_ONE_IN = 15
 RESOLUTIONS = (0.3, 1.0)
 
+# A neighbor that more cells than this hold is joined in several pieces.
 HOLDERS_PER_SALT = 1024
+
 BLOCK_NODES = 2048
 OPEN_BLOCK_PASSES = 2
 MAX_LEVELS = 30
 REFINEMENTS = 2
 
 
+class CellGraph(NamedTuple):
+    """A shared-neighbor graph. A node is named after its first cell, and most nodes hold just that one."""
+
+    members: DataFrame  # cell_id, node
+    nodes: DataFrame  # cell_id and vector of each node's first cell
+    edges: DataFrame  # cell_a, cell_b, weight, between nodes
+
+
 def neighbor_sets(points: DataFrame, reach: float = 1.0) -> DataFrame:
     """Each cell's 20 nearest cells, of which it is itself the first."""
     others = nearest_cells(points, points, N_NEIGHBORS - 1, reach=reach)
@@ -86,8 +97,8 @@ def directed_links(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(forth, back)), "weight")
 
 
-def folded_graph(points: DataFrame, reach: float = APPROXIMATE_REACH) -> tuple[DataFrame, DataFrame]:
-    """The shared-neighbor graph with copies folded: each cell's ``node``, and the edges between nodes.
+def folded_graph(points: DataFrame, reach: float = APPROXIMATE_REACH) -> CellGraph:
+    """The shared-neighbor graph of the points, with crowds of copies folded.
 
     Cells at one position, such as all empty cells, would be linked pair by pair. Past the 20th copy
     they are interchangeable, so these share one node that carries their summed weights. That leaves
@@ -121,7 +132,7 @@ def folded_graph(points: DataFrame, reach: float = APPROXIMATE_REACH) -> tuple[D
         .fillna(1.0, ["size_a", "size_b"])
         .select("cell_a", "cell_b", (F.col("weight") * F.col("size_a") * F.col("size_b")).alias("weight"))
     )
-    return members, edges.unionByName(within_crowds).checkpoint()
+    return CellGraph(members, nodes.select("cell_id", "vector"), edges.unionByName(within_crowds).checkpoint())
 
 
 def _move_nodes(
@@ -132,13 +143,17 @@ def _move_nodes(
     for node, other, strength in zip(source.tolist(), target.tolist(), weight.tolist()):
         if node != other:
             neighbors[node].append((other, strength))
-    degree, volume, community = degrees.tolist(), degrees.tolist(), list(range(len(degrees)))
-    queue = deque(np.random.default_rng(0).permutation(len(degrees)).tolist())
+
+    degree = degrees.tolist()
+    community = list(range(len(degree)))
+    volume = degree.copy()
+    queue = deque(np.random.default_rng(0).permutation(len(degree)).tolist())
     queued = set(queue)
     while queue and max_visits > 0:
         max_visits -= 1
         node = queue.popleft()
         queued.remove(node)
+
         home = community[node]
         pull = defaultdict(float, {home: 0.0})
         for other, strength in neighbors[node]:
@@ -146,6 +161,7 @@ def _move_nodes(
         volume[home] -= degree[node]
         best = max(pull, key=lambda candidate: pull[candidate] - penalty * degree[node] * volume[candidate])
         volume[best] += degree[node]
+
         if best != home:
             community[node] = best
             unsettled = [other for other, _ in neighbors[node] if community[other] != best and other not in queued]
@@ -154,37 +170,84 @@ def _move_nodes(
     return np.unique(community, return_inverse=True)[1]
 
 
+def _merge_within_blocks(links: DataFrame, total_weight: float) -> DataFrame:
+    """For every ``community`` of a level, the ``leader`` that it joins among those of its own block."""
+
+    def merge(block: pa.Table) -> pa.Table:
+        block = block.sort_by([("source", "ascending"), ("target", "ascending")])
+        resolution = block["resolution"][0]
+        nodes, source = np.unique(block["source"].to_numpy(), return_inverse=True)
+        weight = block["weight"].to_numpy()
+        degrees = np.bincount(source, weight)
+        inside = np.isin(block["target"].to_numpy(), nodes)
+        source = source[inside]
+        target = np.searchsorted(nodes, block["target"])[inside]
+        weight = weight[inside]
+
+        # A closed block, without links to the outside, sees all that matters and runs all its levels at once.
+        # An open one only forms small communities, since it cannot see where its nodes really belong.
+        is_closed = inside.all()
+        max_visits = math.inf if is_closed else OPEN_BLOCK_PASSES * len(nodes)
+        penalty = resolution.as_py() / total_weight
+        community = np.arange(len(nodes))
+        while True:
+            moved = _move_nodes(source, target, weight, np.bincount(community, degrees), penalty, max_visits)
+            community = moved[community]
+            n_left = moved.max() + 1
+            if n_left == len(moved) or not is_closed:
+                break
+            pairs, pair_of = np.unique(moved[source] * n_left + moved[target], return_inverse=True)
+            source = pairs // n_left
+            target = pairs % n_left
+            weight = np.bincount(pair_of, weight)
+
+        leaders = nodes[np.unique(community, return_index=True)[1]]
+        return pa.table(
+            {
+                "resolution": pa.repeat(resolution, len(nodes)),
+                "community": nodes,
+                "leader": leaders[community],
+                "is_final": np.full(len(nodes), is_closed),
+            }
+        )
+
+    schema = "resolution double, community long, leader long, is_final boolean"
+    return links.groupBy("resolution", "block").applyInArrow(merge, schema)
+
+
 def _refine(links: DataFrame, labels: DataFrame, total_weight: float) -> DataFrame:
     """Let every node switch at once to the neighboring ``community`` where it adds the most modularity."""
     degrees = links.groupBy("source").agg(F.sum("weight").alias("degree")).checkpoint()
     staying = degrees.select("source", F.col("source").alias("target"), F.lit(0.0).alias("weight"))
     options = links.where(F.col("source") != F.col("target")).unionByName(staying)
 
-    degree, is_home = F.col("degree"), F.col("candidate") == F.col("community")
-    others = F.col("volume") - F.when(is_home, degree).otherwise(0.0)
-    gain = F.col("pull") - F.col("scope").cast("double") * degree * others / total_weight
+    degree = F.col("degree")
+    is_home = F.col("candidate") == F.col("community")
+    other_volume = F.col("volume") - F.when(is_home, degree).otherwise(0.0)
+    gain = F.col("pull") - F.col("resolution") * degree * other_volume / total_weight
     for _ in range(REFINEMENTS):
         nodes = labels.withColumnRenamed("node", "source").join(degrees, "source")
-        volumes = nodes.groupBy("scope", F.col("community").alias("candidate")).agg(F.sum(degree).alias("volume"))
+        volumes = nodes.groupBy("resolution", F.col("community").alias("candidate")).agg(F.sum(degree).alias("volume"))
+        candidates = labels.withColumnsRenamed({"node": "target", "community": "candidate"})
         choices = (
-            options.join(broadcast_if_small(labels.toDF("scope", "target", "candidate")), "target")
-            .groupBy("scope", "source", "candidate")
+            options.join(broadcast_if_small(candidates), "target")
+            .groupBy("resolution", "source", "candidate")
             .agg(F.sum("weight").alias("pull"))
-            .join(nodes, ["scope", "source"])
-            .join(volumes, ["scope", "candidate"])
-            .groupBy("scope", F.col("source").alias("node"))
+            .join(nodes, ["resolution", "source"])
+            .join(volumes, ["resolution", "candidate"])
+            .groupBy("resolution", F.col("source").alias("node"))
             .agg(F.max_by("candidate", F.struct(gain, is_home, "candidate")).alias("choice"))
         )
         labels = (
-            labels.join(choices, ["scope", "node"], "left")
-            .select("scope", "node", F.coalesce("choice", "community").alias("community"))
+            labels.join(choices, ["resolution", "node"], "left")
+            .select("resolution", "node", F.coalesce("choice", "community").alias("community"))
             .checkpoint()
         )
     return labels
 
 
-def louvain(points: DataFrame, members: DataFrame, edges: DataFrame, resolutions: Sequence[float]) -> DataFrame:
-    """Cluster the cells of ``members`` on ``edges`` at each resolution; clusters are numbered by falling size.
+def louvain(graph: CellGraph, resolutions: Sequence[float]) -> DataFrame:
+    """Cluster the cells of a graph at each resolution; clusters are numbered from 0 by falling size.
 
     Each level cuts the graph into blocks of nearby nodes, lets nodes join communities inside their block,
     and contracts the communities into the nodes of the next level. Gains use whole-graph degrees and no
@@ -192,104 +255,80 @@ def louvain(points: DataFrame, members: DataFrame, edges: DataFrame, resolutions
     drawn anew on every level, which lets communities merge across the earlier cuts. At the end the nodes that
     a cut had parted from their own kind may switch clusters.
     """
+    spark = graph.edges.sparkSession
+    work_dir = job_folder(spark, None, "louvain")
     # Whole-number weights add up exactly in any order, so reruns make the same moves.
-    links = directed_links(edges).withColumn("weight", F.rint(F.col("weight") * 2**16))
+    links = directed_links(graph.edges).withColumn("weight", F.rint(F.col("weight") * 2**16))
     total_weight = links.agg(F.sum("weight")).first()[0]
 
-    def merge_block(block: pa.Table) -> pa.Table:
-        block = block.sort_by([("source", "ascending"), ("target", "ascending")])
-        penalty = float(block["scope"][0].as_py()) / total_weight
-        nodes, source = np.unique(block["source"].to_numpy(), return_inverse=True)
-        weight, inside = block["weight"].to_numpy(), np.isin(block["target"].to_numpy(), nodes)
-        degrees = np.bincount(source, weight)
-        source, target, weight = source[inside], np.searchsorted(nodes, block["target"])[inside], weight[inside]
-
-        # A block without links to the outside sees everything that matters and runs all its levels at once.
-        # Any other only forms small communities, since it cannot see where its nodes really belong.
-        max_visits = math.inf if inside.all() else OPEN_BLOCK_PASSES * len(nodes)
-        community = np.arange(len(nodes))
-        while True:
-            moved = _move_nodes(source, target, weight, np.bincount(community, degrees), penalty, max_visits)
-            community, n_left = moved[community], moved.max() + 1
-            if n_left == len(moved) or not inside.all():
-                break
-            pairs, pair_of = np.unique(moved[source] * n_left + moved[target], return_inverse=True)
-            source, target, weight = pairs // n_left, pairs % n_left, np.bincount(pair_of, weight)
-
-        leaders = nodes[np.unique(community, return_index=True)[1]]
-        return pa.table(
-            {
-                "scope": pa.repeat(block["scope"][0], len(nodes)),
-                "community": nodes,
-                "leader": leaders[community],
-                "is_final": np.full(len(nodes), inside.all()),
-            }
-        )
-
-    every_resolution = F.explode(F.lit([str(float(resolution)) for resolution in resolutions])).alias("scope")
-    leading = members.where(F.col("cell_id") == F.col("node"))
-    labels = leading.select(every_resolution, "node", F.col("node").alias("community"))
-    graph = links.select(every_resolution, "*")
+    each_resolution = F.explode(F.lit([float(resolution) for resolution in resolutions])).alias("resolution")
+    labels = graph.nodes.select(each_resolution, F.col("cell_id").alias("node"), F.col("cell_id").alias("community"))
+    contracted = links.select(each_resolution, "source", "target", "weight")
     for level in range(MAX_LEVELS):
-        nodes = labels.select("scope", F.col("community").alias("cell_id")).distinct().hint("shuffle_hash")
-        nodes = nodes.join(points.select("cell_id", "vector"), "cell_id")
-        blocks = nearby_blocks(nodes, BLOCK_NODES, seed=level)
-        moves = (
-            graph.join(broadcast_if_small(blocks.withColumnRenamed("cell_id", "source")), ["scope", "source"])
-            .groupBy("scope", "block")
-            .applyInArrow(merge_block, "scope string, community long, leader long, is_final boolean")
-            .checkpoint()
+        # A community stands where its leading node does.
+        leading = labels.where(F.col("node") == F.col("community")).select(
+            F.col("resolution").cast("string").alias("scope"), F.col("node").alias("cell_id")
+        )
+        blocks = nearby_blocks(graph.nodes.join(leading.hint("shuffle_hash"), "cell_id"), BLOCK_NODES, seed=level)
+        blocks = blocks.select(
+            F.col("scope").cast("double").alias("resolution"), F.col("cell_id").alias("source"), "block"
         )
-        leaders = broadcast_if_small(moves.drop("is_final"))
+        in_blocks = contracted.join(broadcast_if_small(blocks), ["resolution", "source"])
+        _merge_within_blocks(in_blocks, total_weight).write.parquet(f"{work_dir}/level_{level}")
+
+        moves = spark.read.parquet(f"{work_dir}/level_{level}")
+        leaders = broadcast_if_small(moves.select("resolution", "community", "leader"))
         labels = (
-            labels.join(leaders, ["scope", "community"], "left")
-            .select("scope", "node", F.coalesce("leader", "community").alias("community"))
+            labels.join(leaders, ["resolution", "community"], "left")
+            .select("resolution", "node", F.coalesce("leader", "community").alias("community"))
             .checkpoint()
         )
         if moves.where(~F.col("is_final") & (F.col("community") != F.col("leader"))).isEmpty():
             break
-        graph = (
-            graph.join(leaders.toDF("scope", "source", "new_source"), ["scope", "source"])
-            .join(leaders.toDF("scope", "target", "new_target"), ["scope", "target"])
-            .groupBy("scope", F.col("new_source").alias("source"), F.col("new_target").alias("target"))
+        contracted = (
+            contracted.join(leaders.toDF("resolution", "source", "new_source"), ["resolution", "source"])
+            .join(leaders.toDF("resolution", "target", "new_target"), ["resolution", "target"])
+            .groupBy("resolution", F.col("new_source").alias("source"), F.col("new_target").alias("target"))
             .agg(F.sum("weight").alias("weight"))
             .checkpoint()
         )
     if level > 0:
         labels = _refine(links, labels, total_weight)
 
-    members = members.join(labels, "node")
-    largest_first = Window.partitionBy("scope").orderBy(F.col("cluster_size").desc(), "first_cell")
+    members = graph.members.join(labels, "node")
+    largest_first = Window.partitionBy("resolution").orderBy(F.col("cluster_size").desc(), "first_cell")
     clusters = (
-        members.groupBy("scope", "community")
+        members.groupBy("resolution", "community")
         .agg(F.count("*").alias("cluster_size"), F.min("cell_id").alias("first_cell"))
         .withColumn("cluster_id", F.row_number().over(largest_first) - 1)
     )
-    return members.join(clusters, ["scope", "community"]).select(
-        F.col("scope").cast("double").alias("resolution"), "cell_id", "cluster_id", "cluster_size"
-    )
+    numbered = members.join(clusters, ["resolution", "community"])
+    return numbered.select("resolution", "cell_id", "cluster_id", "cluster_size")
 
 
-def modularity_terms(members: DataFrame, edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """For several partitions of a folded graph, the two terms of modularity = inside - resolution * expected.
+def modularity_terms(graph: CellGraph, labels: DataFrame) -> DataFrame:
+    """For several partitions of a graph, the two terms of modularity = inside - resolution * expected.
 
     ``labels`` has a row per cell and ``partition`` with its non-null ``group``. The cells of one node may lie
     in different groups, so an edge counts as inside by the share of its cell pairs that do.
     """
-    tallies = members.join(labels, "cell_id").groupBy("node", "partition", "group").count()
     tallies = broadcast_if_small(
-        tallies.join(members.groupBy("node").agg(F.count("*").alias("size")), "node").checkpoint()
+        graph.members.join(labels, "cell_id")
+        .groupBy("node", "partition", "group")
+        .count()
+        .join(graph.members.groupBy("node").agg(F.count("*").alias("size")), "node")
+        .checkpoint()
     )
     is_loop = (F.col("cell_a") == F.col("cell_b")).cast("int")
     pair_share = F.col("in_a") / F.col("size_a") * (F.col("in_b") - is_loop) / (F.col("size_b") - is_loop)
     inner = (
-        edges.join(tallies.toDF("cell_a", "partition", "group", "in_a", "size_a"), "cell_a")
+        graph.edges.join(tallies.toDF("cell_a", "partition", "group", "in_a", "size_a"), "cell_a")
         .join(tallies.toDF("cell_b", "partition", "group", "in_b", "size_b"), ["cell_b", "partition", "group"])
         .groupBy("partition")
         .agg(F.sum(2 * F.col("weight") * pair_share).alias("inner"))
     )
 
-    degrees = directed_links(edges).groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
+    degrees = directed_links(graph.edges).groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
     volume, total = F.col("volume"), F.col("total")
     return (
         degrees.join(tallies, "node")
@@ -327,16 +366,15 @@ def graph_communities(
     output_dir = job_folder(spark, output_dir, "graph_communities")
     points = embedded_cells(spark.read.parquet(f"{data_dir}/cells.parquet"))
 
-    members, edges = folded_graph(points)
-    clusters = louvain(points, members, edges, resolutions).checkpoint()
+    graph = folded_graph(points)
+    clusters = louvain(graph, resolutions).checkpoint()
 
     labels = clusters.select("cell_id", F.col("resolution").alias("partition"), F.col("cluster_id").alias("group"))
+    terms = modularity_terms(graph, labels).withColumnRenamed("partition", "resolution")
     (
         clusters.groupBy("resolution")
         .agg((F.max("cluster_id") + 1).alias("n_clusters"))
-        .join(
-            modularity_terms(members, edges, labels).withColumnRenamed("partition", "resolution"), "resolution", "left"
-        )
+        .join(terms, "resolution", "left")
         .withColumn("modularity", F.col("inside") - F.col("resolution") * F.col("expected"))
         .select("resolution", "n_clusters", "modularity")
         .write.csv(f"{output_dir}/modularity.csv", mode="overwrite", header=True)
@@ -353,7 +391,7 @@ def partition_modularity(spark: SparkSession, data_dir: str, resolutions: Sequen
     # Cells without a value form a group too; the prefix keeps it apart from every named one.
     labels = labels.withColumn("group", F.concat_ws(":", F.lit("group"), "group"))
     return (
-        modularity_terms(*folded_graph(points, reach=1.0), labels)
+        modularity_terms(folded_graph(points, reach=1.0), labels)
         .withColumn("resolution", F.explode(F.lit([float(resolution) for resolution in resolutions])))
         .select(
             F.col("partition").alias("group_kind"),

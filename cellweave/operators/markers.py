@@ -111,7 +111,8 @@ def rank_sum_test(counts: DataFrame, comparisons: DataFrame) -> DataFrame:
     tested_genes = broadcast_if_small(comparisons.select("gene"))
     by_group = counts.join(tested_genes, "gene", "left_semi").groupBy("gene", "logn", "group").count()
     n_compared = comparisons.agg(F.max(F.col("n_cells") + F.col("n_others"))).first()[0]
-    same_value, members = Window.partitionBy("gene", "bucket", "logn"), F.col("count")
+    same_value = Window.partitionBy("gene", "bucket", "logn")
+    members = F.col("count")
     tied = F.col("tied").cast("double")
     rank_sums = (
         running_total(by_group, ["gene"], value_bucket(F.col("logn"), F.lit(n_compared)), ["logn"], "count")
@@ -125,7 +126,9 @@ def rank_sum_test(counts: DataFrame, comparisons: DataFrame) -> DataFrame:
     )
     gene_ties = rank_sums.groupBy("gene").agg(F.sum("ties").alias("stored_ties"))
 
-    inside, outside, expressing = F.col("n_cells").cast("double"), F.col("n_others"), F.col("n_expressing")
+    inside = F.col("n_cells").cast("double")
+    outside = F.col("n_others")
+    expressing = F.col("n_expressing")
     n = inside + outside
     zeros = n - F.col("all_expressing")
     rank_sum = F.col("stored_ranks") + expressing * zeros + (inside - expressing) * (zeros + 1) / 2

@@ -44,16 +44,36 @@ class QualityLimits:
         return F.coalesce(inside, F.lit(False))
 
 
-def quality_metrics(counts: DataFrame, cells: DataFrame) -> DataFrame:
-    """``cells`` with their total, their number of genes and their mitochondrial and antibody percentages."""
+def quality_metrics(umi_counts: DataFrame, cells: DataFrame, genes: DataFrame) -> DataFrame:
+    """``cells`` with their total, their number of genes and their mitochondrial and antibody percentages.
+
+    A gene may have several rows in a cell. Instead of shuffling the matrix to merge them, each row sets its
+    gene's bit in one of the cell's 64-bit masks, and only the masks are shuffled.
+    """
+    gene_no = F.row_number().over(Window.orderBy("gene"))
+    bits = genes.select(
+        "gene",
+        F.floor(gene_no / 64).alias("mask_no"),
+        F.call_function("shiftleft", F.lit(1).cast("long"), gene_no % 64).alias("bit"),
+    )
     gene, umis = F.col("gene"), F.col("umis")
-    mitochondrial = F.sum(F.when(gene.startswith(MITOCHONDRIAL_PREFIX), umis).otherwise(0))
-    immunoglobulin = F.sum(F.when(gene.startswith(IMMUNOGLOBULIN_PREFIX), umis).otherwise(0))
-    metrics = counts.groupBy("cell_id").agg(
-        F.sum(umis).alias("n_count"),
-        F.count("*").alias("n_feature"),
-        (100.0 * mitochondrial / F.sum(umis)).alias("percent_mt"),
-        (100.0 * immunoglobulin / F.sum(umis)).alias("percent_ig"),
+    metrics = (
+        umi_counts.where(umis > 0)
+        .join(broadcast_if_small(bits), "gene")
+        .groupBy("cell_id", "mask_no")
+        .agg(
+            F.bit_or("bit").alias("mask"),
+            F.sum(umis).alias("total"),
+            F.sum(F.when(gene.startswith(MITOCHONDRIAL_PREFIX), umis).otherwise(0)).alias("mitochondrial"),
+            F.sum(F.when(gene.startswith(IMMUNOGLOBULIN_PREFIX), umis).otherwise(0)).alias("immunoglobulin"),
+        )
+        .groupBy("cell_id")
+        .agg(
+            F.sum("total").alias("n_count"),
+            F.sum(F.bit_count("mask")).alias("n_feature"),
+            (100.0 * F.sum("mitochondrial") / F.sum("total")).alias("percent_mt"),
+            (100.0 * F.sum("immunoglobulin") / F.sum("total")).alias("percent_ig"),
+        )
     )
     return cells.join(metrics, "cell_id", "left").fillna(0, ["n_count", "n_feature"])
 
@@ -150,7 +170,7 @@ def cell_qc_metrics(spark: SparkSession, data_dir: str, limits: QualityLimits =
     cells = spark.read.parquet(f"{data_dir}/cells.parquet").select("cell_id")
     genes = spark.read.parquet(f"{data_dir}/genes.parquet")
 
-    return quality_metrics(count_matrix(umi_counts, cells, genes), cells).withColumn("passes", limits.passes())
+    return quality_metrics(umi_counts, cells, genes).withColumn("passes", limits.passes())
 
 
 def qc_filter_funnel(
@@ -168,11 +188,12 @@ def qc_filter_funnel(
     genes = spark.read.parquet(f"{data_dir}/genes.parquet")
     require_genes(genes, markers)
 
-    counts = count_matrix(umi_counts, cells.select("cell_id"), genes).checkpoint()
-    kept, funnel = apply_filters(quality_metrics(counts, cells), counts, limits, excluded_datasets, markers)
+    metrics = quality_metrics(umi_counts, cells, genes)
+    kept, funnel = apply_filters(metrics, umi_counts, limits, excluded_datasets, markers)
+    kept_ids = broadcast_if_small(kept.select("cell_id"))
+    kept_counts = count_matrix(umi_counts.join(kept_ids, "cell_id", "left_semi"), kept_ids, genes)
 
     kept.write.parquet(f"{output_dir}/cells", mode="overwrite")
-    kept_counts = counts.join(broadcast_if_small(kept.select("cell_id")), "cell_id")
     kept_counts.write.parquet(f"{output_dir}/counts", mode="overwrite")
     return funnel
 
@@ -205,7 +226,7 @@ def qc_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = spark.read.parquet(f"{data_dir}/cells.parquet").select("cell_id", "dataset", "sample_id")
     genes = spark.read.parquet(f"{data_dir}/genes.parquet")
 
-    metrics = quality_metrics(count_matrix(umi_counts, cells.select("cell_id"), genes), cells).checkpoint()
+    metrics = quality_metrics(umi_counts, cells, genes).checkpoint()
     return metric_distributions(metrics, ["dataset", "sample_id"])
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellweave.functions.blocks import WHOLE_ATLAS
+from cellweave.functions.counts import broadcast_if_small
 from cellweave.functions.ranks import exact_quantiles
 from cellweave.functions.search import embedded_cells, nearby_blocks
 from cellweave.functions.storage import ensure_checkpoint_dir, job_folder
@@ -15,6 +16,9 @@ from cellweave.operators.graphs import neighbor_sets
 
 READ_SCHEMA = "sample_id string, barcode string, umi string, chrom string, strand string, read_start int, read_len int"
 BIN_BASES = 16_384
+BIN = ["chrom", "strand", "bin"]
+# Room for a mammalian genome with its repeat mask.
+MAX_INDEX_ROWS = 5_000_000
 MOLECULE = ["sample_id", "barcode", "gene", "umi"]
 KINDS = ("spliced", "unspliced", "ambiguous")
 
@@ -25,49 +29,75 @@ ARROW_BLOCK_CELLS = 256
 SKETCH_BITS = 14
 
 
-def assign_reads(reads: DataFrame, genes: DataFrame) -> DataFrame:
-    """Each read with its ``gene`` and ``is_exonic``, or with the ``drop_reason`` for having none.
+def _genome_index(genes: DataFrame) -> DataFrame:
+    """Stretches of the genome, each with how far a read that starts there may reach and still lie inside.
 
-    Genes are listed per fixed stretch of the genome, so the interval join is a lookup that returns one row
-    per read. Reads are neither shuffled nor grouped here, and a stream of them works just as well.
+    A new stretch begins with every bin and wherever a gene, an exon or a repeat does. Its ``gene`` is the one
+    that reaches farthest, to ``gene_end``; the runner-up reaches to ``rival_end``, and the gene's own exons and
+    repeats to ``exon_end`` and ``repeat_end``.
     """
+    bin_start, first = F.col("bin") * BIN_BASES, F.col("first")
     bins = F.sequence(F.floor(F.col("start_pos") / BIN_BASES), F.floor(F.col("end_pos") / BIN_BASES))
-    model = F.struct("gene", F.col("start_pos").alias("from_pos"), F.col("end_pos").alias("to_pos"), "exons", "repeats")
-    genes_by_bin = (
-        genes.where(F.col("start_pos") <= F.col("end_pos"))
-        .withColumn("bin", F.explode(bins))
-        .groupBy("chrom", "strand", "bin")
-        .agg(F.collect_list(model).alias("candidates"))
+    binned = genes.where(F.col("start_pos") <= F.col("end_pos")).withColumn("bin", F.explode(bins))
+    span_starts = F.array_compact(F.array(F.array("start_pos"), F.col("exons.from_pos"), F.col("repeats.from_pos")))
+    next_first = F.lead(first).over(Window.partitionBy(*BIN).orderBy(first))
+    stretches = (
+        binned.withColumn("first", F.explode(F.flatten(span_starts)))
+        .where(first < bin_start + BIN_BASES)
+        .select(*BIN, F.greatest(first, bin_start).alias("first"))
+        .distinct()
+        .withColumn("last", F.coalesce(next_first, bin_start + BIN_BASES) - 1)
     )
 
-    def holds_read(span: Column) -> Column:
-        return (span["from_pos"] <= F.col("read_start")) & (F.col("read_end") <= span["to_pos"])
+    def farthest_end(spans: str) -> Column:
+        return F.array_max(F.filter(spans, lambda span: span["from_pos"] <= first)["to_pos"])
 
-    host = F.get("hosts", 0)
-    drop_reason = (
-        F.when(F.isnull(F.concat("barcode", "umi", "chrom", "strand")) | F.isnull("read_end"), "incomplete")
-        .when(host.isNull(), "no_gene")
-        .when(F.size("hosts") > 1, "several_genes")
-        .when(F.exists(host["repeats"], holds_read), "masked_repeat")
-    )
+    farthest_first = Window.partitionBy(*BIN, "first").orderBy(F.col("end_pos").desc(), "gene")
     return (
-        reads.withColumns(
-            {
-                "bin": F.floor(F.col("read_start") / BIN_BASES),
-                "read_end": F.col("read_start").cast("long") + F.col("read_len") - 1,
-            }
-        )
-        .join(genes_by_bin, ["chrom", "strand", "bin"], "left")
-        .withColumn("hosts", F.filter("candidates", holds_read))
-        .withColumn("gene", host["gene"])
+        stretches.join(binned, BIN)
+        .where(F.col("start_pos") <= first)
+        .withColumn("place", F.row_number().over(farthest_first))
+        .withColumn("rival_end", F.lead("end_pos").over(farthest_first))
+        .where(F.col("place") == 1)
         .select(
-            *MOLECULE,
-            F.coalesce(F.exists(host["exons"], holds_read), F.lit(False)).alias("is_exonic"),
-            drop_reason.alias("drop_reason"),
+            *stretches.columns,
+            "gene",
+            F.col("end_pos").alias("gene_end"),
+            "rival_end",
+            farthest_end("exons").alias("exon_end"),
+            farthest_end("repeats").alias("repeat_end"),
         )
     )
 
 
+def assign_reads(reads: DataFrame, genes: DataFrame) -> DataFrame:
+    """Each read with its ``gene`` and ``is_exonic``, or with the ``drop_reason`` for not being counted.
+
+    A read starts in at most one stretch of the index, so the interval join is a lookup and a few comparisons.
+    Reads are neither shuffled nor grouped here, and a stream of them works just as well.
+    """
+    index = broadcast_if_small(_genome_index(genes).checkpoint(), MAX_INDEX_ROWS)
+    start = reads["read_start"]
+    end = start.cast("long") + reads["read_len"] - 1
+    starts_in_stretch = (
+        (reads["chrom"] == index["chrom"])
+        & (reads["strand"] == index["strand"])
+        & (F.floor(start / BIN_BASES) == index["bin"])
+        & start.between(index["first"], index["last"])
+    )
+    is_incomplete = F.concat("barcode", "umi", reads["chrom"], reads["strand"]).isNull() | end.isNull()
+    drop_reason = (
+        F.when(is_incomplete, "incomplete")
+        .when(F.isnull("gene") | (end > F.col("gene_end")), "no_gene")
+        .when(end <= F.col("rival_end"), "several_genes")
+        .when(end <= F.col("repeat_end"), "masked_repeat")
+    )
+    is_exonic = F.coalesce(end <= F.col("exon_end"), F.lit(False))
+    return reads.join(index, starts_in_stretch, "left").select(
+        *MOLECULE, is_exonic.alias("is_exonic"), drop_reason.alias("drop_reason")
+    )
+
+
 def molecule_kinds(assigned: DataFrame) -> DataFrame:
     """One row per molecule, whose ``kind`` says whether all, none or some of its reads lie in exons."""
     kind = F.when(F.bool_and("is_exonic"), "spliced").when(F.bool_or("is_exonic"), "ambiguous").otherwise("unspliced")
@@ -148,9 +178,11 @@ def velocity_arrows(cells: DataFrame, neighbors: DataFrame, velocities: DataFram
         .where(F.col("cell_id") != F.col("neighbor_id"))
     )
 
-    cell, odds = Window.partitionBy("cell_id"), F.exp(SHARPNESS * F.col("correlation"))
+    cell = Window.partitionBy("cell_id")
+    odds = F.exp(SHARPNESS * F.col("correlation"))
     positions = cells.select("cell_id", "map_x", "map_y")
-    dx, dy = F.col("other_x") - F.col("map_x"), F.col("other_y") - F.col("map_y")
+    dx = F.col("other_x") - F.col("map_x")
+    dy = F.col("other_y") - F.col("map_y")
     pull = F.try_divide("preference", F.hypot(dx, dy))
     arrows = (
         correlations.join(positions.toDF("neighbor_id", "other_x", "other_y"), "neighbor_id")
@@ -222,7 +254,7 @@ def splice_counts(
     if repeat_mask is not None:
         genes = genes.drop("repeats").join(spark.read.parquet(repeat_mask).select("gene", "repeats"), "gene", "left")
 
-    assigned = assign_reads(reads, genes).checkpoint()
+    assigned = assign_reads(reads, genes)
     counts = count_molecules(molecule_kinds(assigned))
     dropped = (
         assigned.where(F.isnotnull("drop_reason"))

@@ -122,7 +122,8 @@ def _unique_gene_names(symbols: DataFrame) -> DataFrame:
         .groupBy(*DELIVERY, F.regexp_extract("symbol", suffixed, 1).alias("symbol"))
         .agg(F.sort_array(F.collect_set("suffix")).alias("taken"))
     )
-    repeat, in_file_order = F.col("repeat"), Window.partitionBy(*DELIVERY, "symbol").orderBy("gene_no")
+    repeat = F.col("repeat")
+    in_file_order = Window.partitionBy(*DELIVERY, "symbol").orderBy("gene_no")
     free_suffix = F.coalesce(F.aggregate("taken", repeat, lambda free, used: free + (used <= free).cast("int")), repeat)
     return (
         symbols.withColumn("repeat", F.row_number().over(in_file_order) - 1)

@@ -92,6 +92,7 @@ class DenseMatrices(NamedTuple):
 
 
 def _unquoted(field: Column) -> Column:
+    """A CSV field without its enclosing quotes, and with doubled quotes made single."""
     inner = F.replace(F.regexp_replace(field, r'(?s)^"((?:[^"]++|"")*+)"', "$1"), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).otherwise(field)
 

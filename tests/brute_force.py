@@ -144,7 +144,8 @@ def sequential_louvain(weights: pd.DataFrame, resolution: float) -> pd.Series:
         member = pd.get_dummies(community).to_numpy(float)
         if member.shape[1] == len(graph):
             return pd.Series(labels, weights.index)
-        graph, labels = member.T @ graph @ member, member.argmax(axis=1)[labels]
+        graph = member.T @ graph @ member
+        labels = member.argmax(axis=1)[labels]
 
 
 def assert_good_clusters(points: pd.DataFrame, clusters: pd.Series, resolution: float) -> None:
@@ -158,7 +159,8 @@ def assert_good_clusters(points: pd.DataFrame, clusters: pd.Series, resolution:
 
 def trustworthiness(distance: pd.DataFrame, positions: pd.DataFrame, k: int = 30) -> float:
     """How far the ``k`` nearest on the map are from being the nearest by ``distance``; 1 is best."""
-    n, others = len(distance), np.diag([np.inf] * len(distance))
+    n = len(distance)
+    others = np.diag([np.inf] * len(distance))
     positions = positions.loc[distance.index]
     ranks = (distance.to_numpy() + others).argsort(axis=1).argsort(axis=1) + 1
     on_map = (distances(positions, positions).to_numpy() + others).argsort(axis=1)[:, :k]
@@ -177,8 +179,10 @@ def correlations(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
 
 def variable_gene_table(counts: pd.DataFrame, limit: int = 2000) -> pd.DataFrame:
     counts = counts.loc[:, counts.nunique() > 1]
-    mean, variance = counts.sum() / len(counts), counts.var()
-    x, y = np.log10(mean.to_numpy()), np.log10(variance.to_numpy())
+    mean = counts.sum() / len(counts)
+    variance = counts.var()
+    x = np.log10(mean.to_numpy())
+    y = np.log10(variance.to_numpy())
     fits = {}
     for at in set(x):
         gap = np.abs(x - at)

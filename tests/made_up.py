@@ -8,7 +8,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 TEXT, INT, LONG = pa.string(), pa.int32(), pa.int64()
-SPANS, NAMES = pa.list_(pa.struct({"from_pos": INT, "to_pos": INT})), pa.list_(TEXT)
+SPANS = pa.list_(pa.struct({"from_pos": INT, "to_pos": INT}))
+NAMES = pa.list_(TEXT)
 SCHEMAS = {
     "umi_counts": {"cell_id": LONG, "sample_id": TEXT, "gene": TEXT, "umis": LONG},
     "cells": {

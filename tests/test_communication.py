@@ -34,7 +34,8 @@ def links(logn, types, interactions):
     values = logn.loc[types.index] / logn.loc[types.index].max(axis=None)
     names = sorted(types.unique())
     quartiles = np.array([np.quantile(values[types == name], [0.25, 0.5, 0.5, 0.75], axis=0) for name in names])
-    trimean, rows = dict(zip(logn.columns, quartiles.mean(axis=1).T)), []
+    trimean = dict(zip(logn.columns, quartiles.mean(axis=1).T))
+    rows = []
     for row in interactions:
         t = {role: np.array([trimean[gene] for gene in row[role]]) for role in ROLES}
         ligand, receptor = (t[role].prod(axis=0) ** (1 / len(t[role])) for role in ROLES[:2])
@@ -129,7 +130,8 @@ def test_pathway_networks(spark, tables, all_links):
 
 
 def test_communication_by_tissue(spark, tables):
-    cells, sides = tables.cells.dropna(subset=["cell_type", "tissue"]), []
+    cells = tables.cells.dropna(subset=["cell_type", "tissue"])
+    sides = []
     for side, own in cells.groupby(np.where(cells["tissue"] == "Normal", "normal", "other")):
         found = links(signaling(tables), own["cell_type"], usable_interactions(tables))
         sides.append(found.groupby(EDGE)["prob"].agg(links="size", prob="sum").add_prefix(f"{side}_"))
@@ -218,7 +220,8 @@ def test_equally_short_paths_share_betweenness(spark):
 def test_network_of_the_declared_types(spark, tables, tmp_path):
     types = tables.types[tables.types.isin(tables.listed("type_levels"))]
     found = shuffle_tested_links(signaling(tables), types, [row for row, *_ in raised_subunits(tables, types)])
-    significant, expected = found[found["is_significant"]], []
+    significant = found[found["is_significant"]]
+    expected = []
     for (source, n_source), (target, n_target) in product(types.value_counts().items(), repeat=2):
         own = significant[(significant["source_type"] == source) & (significant["target_type"] == target)]
         expected.append((source, target, n_source, n_target, len(own), own["prob"].sum()))

@@ -13,7 +13,8 @@ def profile_rows(tables, counts, groups, references):
     groups, totals = groups[counts.index], counts.sum(axis=1)
     order = tables.frame("genes").dropna(subset=["chrom", "start_pos"]).sort_values(["chrom", "start_pos", "gene"])
     order = order[order["gene"].map(counts.sum() / len(counts)) >= 0.1]
-    is_reference, chrom = groups.isin(references), order["chrom"].to_numpy()
+    is_reference = groups.isin(references)
+    chrom = order["chrom"].to_numpy()
 
     def centered(y):
         means = y[is_reference].groupby(groups).mean()
@@ -49,7 +50,8 @@ def test_type_profiles_average_the_cells(spark, tables):
 
 
 def test_profiles_from_delivered_files(spark, tables, odd, tmp_path):
-    files, expected = brute.newest_files(tables), []
+    files = brute.newest_files(tables)
+    expected = []
     for experiment in {path.split("/")[1] for path in files if path.endswith("/counts.mat")}:
         header, *lines = (line.split("\t") for line in files[f"cnv/{experiment}/counts.mat"])
         matrix = {

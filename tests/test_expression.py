@@ -134,7 +134,8 @@ def test_approximate_quantiles_are_within_one_percent_in_rank(spark, tables):
     result = markers.approximate_expression_quantiles(spark, tables.folder).toPandas()
 
     for cell_type, logn in tables.logn.groupby(tables.types):
-        rows, n = result[result["cell_type"] == cell_type].set_index("gene"), len(logn)
+        rows = result[result["cell_type"] == cell_type].set_index("gene")
+        n = len(logn)
         assert rows["n_expressing"].to_dict() == (logn > 0).sum()[logn.any()].to_dict()
         assert (rows["n_cells"] == n).all()
         ordered = np.sort(logn[rows.index], axis=0)

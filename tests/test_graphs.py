@@ -101,7 +101,9 @@ def test_fuzzy_neighbor_graph(spark, tables):
     taken = {}
     for cell, (_, *others) in brute.nearest(distance, 30).items():
         gaps = distance.loc[cell, others].to_numpy()
-        excess, low, high = np.maximum(gaps - gaps[gaps > 0].min(), 0), 0.0, 100.0
+        excess = np.maximum(gaps - gaps[gaps > 0].min(), 0)
+        low = 0.0
+        high = 100.0
         for _ in range(60):
             sigma = (low + high) / 2
             low, high = (low, sigma) if np.exp(-excess / sigma).sum() > np.log2(30) else (sigma, high)

@@ -37,7 +37,8 @@ def test_cluster_atlas(spark, thousand_cells, tmp_path):
 
 
 def test_refine_atlas(spark, tables, tmp_path):
-    counts, total = tables.counts, tables.counts.sum(axis=1)
+    counts = tables.counts
+    total = tables.counts.sum(axis=1)
     metrics = tables.cells[["dataset"]].assign(
         n_count=total,
         n_feature=(counts > 0).sum(axis=1),

@@ -27,7 +27,8 @@ def parsed_deliveries(tables):
             folders[match[1], time][match[2]] = lines
 
     for delivery, files in sorted(folders.items()):
-        gene_lines, barcodes = files["features.tsv"] or files["genes.tsv"], files["barcodes.tsv"]
+        gene_lines = files["features.tsv"] or files["genes.tsv"]
+        barcodes = files["barcodes.tsv"]
         matrix = [line.split() for line in files["matrix.mtx"] if not line.startswith("%")]
         numeric = [
             list(map(int, parts)) for parts in matrix[1:] if re.fullmatch("([0-9]{1,9} ){3}", " ".join(parts) + " ")
@@ -102,7 +103,8 @@ def test_ingest_and_merge(spark, tables, small_blocks, tmp_path):
     merged = sample_folders.merge_sample_matrices(spark, tables.folder, str(tmp_path), f"{tmp_path}/samples")
 
     assert_same(ingested, counts.assign(n_count=of_cell.transform("sum"), n_feature=of_cell.transform("size")), ENTRY)
-    n_cells, coverage = sum(len(barcodes) for _, _, barcodes, _ in samples.values()), []
+    n_cells = sum(len(barcodes) for _, _, barcodes, _ in samples.values())
+    coverage = []
     for gene, n_samples in Counter(gene for _, genes, *_ in samples.values() for gene in genes).items():
         umis = counts["umis"][counts["gene"] == gene]
         coverage.append((gene, n_samples, n_samples == len(samples), len(umis), umis.sum(), umis.sum() / n_cells))
@@ -145,7 +147,8 @@ def test_upsert_logs_what_each_delivery_changed(spark, tables):
     for (sample, time), audit, _, _, new in parsed_deliveries(tables):
         if audit[-1] == "ok":
             old, stored[sample] = stored[sample], new
-            shared, same = len(old.keys() & new.keys()), len(old.items() & new.items())
+            shared = len(old.keys() & new.keys())
+            same = len(old.items() & new.items())
             expected.append((sample, time, len(new) - shared, shared - same, same, len(old) - shared, new.total()))
 
     assert_same(sample_folders.upsert_sample_deliveries(spark, tables.folder), expected, ["sample_id", "delivered_at"])
@@ -154,7 +157,8 @@ def test_upsert_logs_what_each_delivery_changed(spark, tables):
 def test_upsert_survives_a_stop_and_ignores_old_deliveries(spark, tmp_path, monkeypatch):
     first = sample_rows("S1", 5, ["X", "Y"], ["B"], ["1 1 1", "2 1 2"]) + sample_rows("S2", 5, ["X"], ["B"], ["1 1 7"])
     later = sample_rows("S1", 8, ["Y", "Z"], ["B"], ["1 1 3", "2 1 4"]) + sample_rows("S2", 2, ["X"], ["B"], ["1 1 1"])
-    store, both = f"{tmp_path}/store", write_tables(tmp_path / "both", sample_files=first + later)
+    store = f"{tmp_path}/store"
+    both = write_tables(tmp_path / "both", sample_files=first + later)
 
     def stored():
         return {(row.sample_id, row.gene): row.umis for row in sample_folders.current_counts(spark, store).collect()}

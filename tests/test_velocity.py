@@ -61,6 +61,38 @@ def test_dropped_reads_are_logged_and_samples_are_counted_separately(spark, tmp_
     assert dropped.to_dict() == {"incomplete": 1, "no_gene": 1, "several_genes": 1, "masked_repeat": 1}
 
 
+def test_read_assignment_among_heavily_overlapping_genes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(velocity, "BIN_BASES", 16)
+    rng = np.random.default_rng(2)
+
+    def spans(near):
+        return [{"from_pos": start, "to_pos": start + rng.integers(-2, 12)} for start in near + rng.integers(-5, 40, 3)]
+
+    def holds(intervals, start, length):
+        return any(span["from_pos"] <= start and start + length - 1 <= span["to_pos"] for span in intervals)
+
+    genes = [
+        (f"G{number}", "c", "+", start, start + rng.integers(-2, 45), spans(start), spans(start)[:1])
+        for number, start in enumerate(rng.integers(-30, 300, 25))
+    ]
+    reads = [
+        ("S", "BC", f"{start}+{length}", "c", "+", start, length) for start in range(-40, 360) for length in (1, 4, 19)
+    ]
+    folder = write_tables(tmp_path, genes=genes, aligned_reads=reads)
+    expected = {}
+    for _, _, umi, _, _, start, length in reads:
+        hosts = [gene for gene in genes if gene[3] <= start and start + length - 1 <= gene[4]]
+        if len(hosts) == 1 and not holds(hosts[0][6], start, length):
+            expected[umi] = hosts[0][0], holds(hosts[0][5], start, length)
+
+    assigned = velocity.assign_reads(
+        spark.read.parquet(f"{folder}/aligned_reads.parquet"), spark.read.parquet(f"{folder}/genes.parquet")
+    ).collect()
+
+    assert len(assigned) == len(reads)
+    assert {read.umi: (read.gene, read.is_exonic) for read in assigned if read.drop_reason is None} == expected
+
+
 def test_velocity_rates(spark, tables, pooled):
     assert_same(velocity.velocity_rates(spark, tables.folder), pooled[3].reset_index(), ["gene"])
 
