@@ -32,6 +32,7 @@ APPROXIMATE_REACH = 0.35
 
 MAX_CHILDREN = 256
 SAMPLE_PER_CENTER = 32
+MIN_SAMPLE_PER_CENTER = 4
 KMEANS_STEPS = 8
 
 CHUNK_DISTANCES = 2**19
@@ -137,7 +138,10 @@ def _fit_centers(points: DataFrame, metric: Metric, region_cells: int, seed: int
         centers = drawn[: sample["n_children"][0].as_py()]
         for _ in range(KMEANS_STEPS):
             nearest = _squared_distances(drawn, centers).argmin(axis=1)
-            centers = np.array([drawn[nearest == center].mean(axis=0) for center in np.unique(nearest)])
+            # A nearly empty region would give its cells no bound, and they would have to search everywhere.
+            members = np.bincount(nearest)
+            kept = np.flatnonzero(members >= min(MIN_SAMPLE_PER_CENTER, members.max()))
+            centers = np.array([drawn[nearest == center].mean(axis=0) for center in kept])
         return sample.select(REGION).slice(0, 1).append_column("centers", [[centers.ravel()]])
 
     n_children = F.least(F.round(F.col("count") / region_cells), F.lit(MAX_CHILDREN)).cast("int")
@@ -168,9 +172,9 @@ def _descend(points: DataFrame, centers: DataFrame, metric: Metric, reach: float
                 lead = squared - squared.min(axis=1, keepdims=True) - 1e-12 * squared.max()
                 radii = reach * metric.radius(members["bound"].to_numpy())
                 row, child = np.nonzero(lead <= 2 * spans * radii[:, None])
-        routed = members.take(row)
-        region = pa.array(routed["region"].to_numpy() * MAX_CHILDREN + child)
-        return routed.drop_columns(["region", "part"]).append_column("region", region)
+        offsets = np.searchsorted(row, np.arange(len(members) + 1)).astype(np.int32)
+        regions = pa.ListArray.from_arrays(offsets, members["region"].to_numpy()[row] * MAX_CHILDREN + child)
+        return members.drop_columns("part").append_column("regions", regions)
 
     sizes = points.groupBy(*REGION).agg(F.ceil(F.count("*") / TILE_QUERIES).alias("n_parts")).checkpoint()
     parts = (
@@ -185,13 +189,19 @@ def _descend(points: DataFrame, centers: DataFrame, metric: Metric, reach: float
     )
     # A written table has a true size. A checkpoint keeps an estimate that every further level would multiply.
     folder = job_folder(points.sparkSession, None, "regions")
+    schema = f"{points.schema.toNullable().toDDL()}, regions array<long>"
     (
         parts.groupBy(*REGION, "part")
         .cogroup(copies.groupBy("of_scope", "of_region", "of_part"))
-        .applyInArrow(route, points.schema.toNullable())
+        .applyInArrow(route, schema)
         .write.parquet(folder)
     )
-    return points.sparkSession.read.schema(points.schema).parquet(folder)
+    return (
+        points.sparkSession.read.schema(schema)
+        .parquet(folder)
+        .withColumn("region", F.explode("regions"))
+        .drop("regions")
+    )
 
 
 def _divide(
