@@ -10,6 +10,7 @@ lies within that bound. Regions are cut into tiles of bounded size, so a crowded
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -257,39 +258,43 @@ def _shortlist(points: np.ndarray, others: np.ndarray, k: int, radii: np.ndarray
         yield row + start, column
 
 
-def _search_regions(queries: DataFrame, targets: DataFrame, k: int, metric: Metric) -> DataFrame:
-    """Candidates for each query row: the ``k`` nearest within ``bound`` from every tile of its region."""
+def _nearest_in_tile(asking: pa.Table, offered: pa.Table, k: int, metric: Metric) -> pa.Table:
+    """For each cell of ``asking``, its ``k`` nearest other cells of ``offered`` within its ``bound``."""
+    offered = offered.sort_by("neighbor_id")
+    cell_ids = asking["cell_id"].to_numpy()
+    target_ids = offered["neighbor_id"].to_numpy()
+    points = metric.coordinates(asking["vector"].combine_chunks())
+    others = metric.coordinates(offered["vector"].combine_chunks())
+    radii = metric.radius(asking["bound"].to_numpy())
+
+    # One more than k is screened, since a cell may meet itself.
+    if metric.kind == "euclidean":
+        shortlists = _shortlist(points, others, k + 1, radii)
+    else:
+        # A zero vector gets an axis of its own, at a right angle to all others, so it just takes the smallest ids.
+        is_zero = ~points.any(axis=1)
+        points = np.column_stack([points, is_zero, np.zeros(len(points))])
+        others = np.column_stack([others, np.zeros(len(others)), ~others.any(axis=1)])
+        smallest_ids = np.nonzero(np.outer(is_zero, np.ones(min(k + 1, len(others)))))
+        shortlists = chain([smallest_ids], _shortlist(points, others, k + 1, np.where(is_zero, 0, radii)))
+
+    found = []
+    for row, column in shortlists:
+        pieces = np.array_split(np.arange(len(row)), len(row) * points.shape[1] // CHUNK_DISTANCES + 1)
+        gaps = np.concatenate([np.linalg.norm(points[row[at]] - others[column[at]], axis=1) for at in pieces])
+        distance = gaps if metric.kind == "euclidean" else gaps**2 / 2
+
+        order = np.lexsort((column, distance.round(9), row))
+        order = order[cell_ids[row[order]] != target_ids[column[order]]]
+        rank = np.arange(len(order)) - np.searchsorted(row[order], row[order])
+        kept = order[rank < k]
+        columns = {"cell_id": cell_ids[row[kept]], "neighbor_id": target_ids[column[kept]], "distance": distance[kept]}
+        found.append(pa.table({"scope": asking["scope"].take(row[kept]), **columns}))
+    return pa.concat_tables(found)
 
-    def search_tile(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        cell_ids = asking["cell_id"].to_numpy()
-        target_ids = offered["neighbor_id"].to_numpy()
-        points = metric.coordinates(asking["vector"].combine_chunks())
-        others = metric.coordinates(offered["vector"].combine_chunks())
-        if metric.kind != "euclidean":
-            # A zero vector gets an axis of its own, which puts it at a right angle to every other vector.
-            points = np.column_stack([points, ~points.any(axis=1), np.zeros(len(points))])
-            others = np.column_stack([others, np.zeros(len(others)), ~others.any(axis=1)])
-
-        found = []
-        # One more than k is screened, since a cell may meet itself.
-        for row, column in _shortlist(points, others, k + 1, metric.radius(asking["bound"].to_numpy())):
-            pieces = np.array_split(np.arange(len(row)), len(row) * points.shape[1] // CHUNK_DISTANCES + 1)
-            gaps = np.concatenate([np.linalg.norm(points[row[at]] - others[column[at]], axis=1) for at in pieces])
-            distance = gaps if metric.kind == "euclidean" else gaps**2 / 2
-            order = np.lexsort((target_ids[column], distance.round(9), row))
-            order = order[cell_ids[row[order]] != target_ids[column[order]]]
-            order = order[np.arange(len(order)) - np.searchsorted(row[order], row[order]) < k]
-            found.append((row[order], column[order], distance[order]))
-        row, column, distance = (np.concatenate(parts) for parts in zip(*found))
-        return pa.table(
-            {
-                "scope": asking["scope"].take(row),
-                "cell_id": cell_ids[row],
-                "neighbor_id": target_ids[column],
-                "distance": distance,
-            }
-        )
 
+def _search_regions(queries: DataFrame, targets: DataFrame, k: int, metric: Metric) -> DataFrame:
+    """Candidates for each query row: the ``k`` nearest within ``bound`` from every tile of its region."""
     tiling = broadcast_if_small(
         queries.select(*REGION, F.lit(True).alias("is_query"))
         .union(targets.select(*REGION, F.lit(False)))
@@ -326,7 +331,10 @@ def _search_regions(queries: DataFrame, targets: DataFrame, k: int, metric: Metr
         query_tiles.repartitionById(n_tasks, "task")
         .groupBy("task", *REGION, "tile")
         .cogroup(target_tiles.repartitionById(n_tasks, "task").groupBy("task", *REGION, "tile"))
-        .applyInArrow(search_tile, "scope string, cell_id long, neighbor_id long, distance double")
+        .applyInArrow(
+            lambda asking, offered: _nearest_in_tile(asking, offered, k, metric),
+            "scope string, cell_id long, neighbor_id long, distance double",
+        )
     )
 
 
@@ -364,7 +372,7 @@ def nearest_cells(
     cell = ["scope", "cell_id"]
     bounds = at_home.where(F.col("neighbor_rank") == k).select(*cell, F.col("distance").alias("bound"))
     visits = (
-        queries.join(bounds.hint("shuffle_hash"), cell, "left")
+        queries.join(bounds.hint("merge"), cell, "left")
         .fillna(float("inf"), ["bound"])
         .withColumns({"home": F.col("region"), "region": F.lit(0).cast("long")})
         .checkpoint()

@@ -93,7 +93,7 @@ def copy_number_ratios(counts: DataFrame, cells: DataFrame, genes: DataFrame) ->
     smoothed = (
         spread_models(matrix_blocks(cells.select("scope", "cell_id"), entries), baselines)
         .mapInArrow(smooth, "cell_id long, levels array<double>")
-        .join(cells.drop("n_count").hint("shuffle_hash"), "cell_id")
+        .join(cells.drop("n_count").hint("merge"), "cell_id")
         .checkpoint()
         .select("*", F.posexplode("levels").alias("gene_no", "value"))
         .drop("levels")

@@ -81,7 +81,7 @@ def shared_neighbor_edges(sets: DataFrame) -> DataFrame:
     )
     shared, n_shared = F.col("shared"), F.size("shared")
     return (
-        left.join(right.hint("shuffle_hash"), ["neighbor_id", "salt"])
+        left.join(right.hint("merge"), ["neighbor_id", "salt"])
         .where(F.col("cell_a") < F.col("cell_b"))
         # The one-element explode keeps the optimizer from copying the intersection into each condition.
         .withColumn("shared", F.explode(F.array(F.array_intersect("set_a", "set_b"))))
@@ -269,7 +269,7 @@ def louvain(graph: CellGraph, resolutions: Sequence[float]) -> DataFrame:
         leading = labels.where(F.col("node") == F.col("community")).select(
             F.col("resolution").cast("string").alias("scope"), F.col("node").alias("cell_id")
         )
-        blocks = nearby_blocks(graph.nodes.join(leading.hint("shuffle_hash"), "cell_id"), BLOCK_NODES, seed=level)
+        blocks = nearby_blocks(graph.nodes.join(leading.hint("merge"), "cell_id"), BLOCK_NODES, seed=level)
         blocks = blocks.select(
             F.col("scope").cast("double").alias("resolution"), F.col("cell_id").alias("source"), "block"
         )

@@ -155,7 +155,7 @@ def atlas_shape(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("count").alias("expressed_genes"),
         F.sum("count").alias("entries"),
     )
-    annotations = [name for name, kind in cells.dtypes if kind == "string" and name != "barcode"]
+    annotations = [name for name, kind in cells.dtypes if kind == "string" and name not in ("barcode", "partition")]
     of_cells = cells.agg(
         F.count("*").alias("cells"),
         F.max(F.array_size("embedding")).alias("embedding_dimensions"),

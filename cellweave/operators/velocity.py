@@ -118,7 +118,7 @@ def pooled_rates(layers: DataFrame, neighbors: DataFrame) -> tuple[DataFrame, Da
     """
     spliced, unspliced, value = F.col("spliced"), F.col("unspliced"), F.col("value")
     pooled = (
-        neighbors.join(layers.withColumnRenamed("cell_id", "neighbor_id"), "neighbor_id")
+        neighbors.join(layers.withColumnRenamed("cell_id", "neighbor_id").hint("merge"), "neighbor_id")
         .where(spliced + unspliced > 0)
         .groupBy("cell_id", "gene")
         .agg(F.sum(spliced).cast("double").alias("spliced"), F.sum(unspliced).cast("double").alias("unspliced"))
@@ -165,15 +165,17 @@ def velocity_arrows(cells: DataFrame, neighbors: DataFrame, velocities: DataFram
         velocities.select("gene")
         .distinct()
         .withColumn("gene_no", F.row_number().over(Window.orderBy("gene")) - 1)
+        .checkpoint()
     )
     n_genes = numbered.count()
     # Nearby cells share most neighbors, so a block of them fetches each neighbor's expression once.
     blocks = nearby_blocks(cells.select("scope", "cell_id", "vector"), ARROW_BLOCK_CELLS)
     members = neighbors.join(blocks, "cell_id").checkpoint()
     needed = members.select(F.col("block").alias("reader"), F.col("neighbor_id").alias("cell_id")).distinct()
+    fetched = velocities.join(broadcast_if_small(numbered), "gene").drop("gene").join(needed, "cell_id")
     correlations = (
         members.groupBy("block")
-        .cogroup(velocities.join(numbered, "gene").drop("gene").join(needed, "cell_id").groupBy("reader"))
+        .cogroup(fetched.groupBy("reader"))
         .applyInArrow(correlate, "cell_id long, neighbor_id long, correlation double")
         .where(F.col("cell_id") != F.col("neighbor_id"))
     )
@@ -305,7 +307,9 @@ def velocity_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
     counts = count_molecules(molecule_kinds(assign_reads(reads, genes)))
     layers = counts.join(cells, ["sample_id", "barcode"]).select("cell_id", "gene", *KINDS).checkpoint()
-    return pooled_rates(layers, neighbor_sets(cells.join(layers, "cell_id", "left_semi").checkpoint()))[1]
+    return pooled_rates(
+        layers, neighbor_sets(cells.join(layers.select("cell_id").distinct(), "cell_id", "left_semi").checkpoint())
+    )[1]
 
 
 def rna_velocity(
@@ -331,11 +335,11 @@ def rna_velocity(
     counts = splice_counts(spark, data_dir, f"{output_dir}/samples", samples, gene_models, repeat_mask)
 
     described = ["cell_id", annotation, "map_x", "map_y"]
-    merged = counts.join(cells, ["sample_id", "barcode"]).select(*described, "gene", *KINDS)
+    merged = counts.join(cells.hint("merge"), ["sample_id", "barcode"]).select(*described, "gene", *KINDS)
     merged.write.parquet(f"{output_dir}/merged", mode="overwrite")
     layers = spark.read.parquet(f"{output_dir}/merged").select("cell_id", "gene", *KINDS)
 
-    sequenced = cells.join(layers, "cell_id", "left_semi").checkpoint()
+    sequenced = cells.join(layers.select("cell_id").distinct(), "cell_id", "left_semi").checkpoint()
     neighbors = neighbor_sets(sequenced)
     pooled, rates = pooled_rates(layers, neighbors)
     velocity = F.col("unspliced") - F.col("gamma") * F.col("spliced")

@@ -253,7 +253,7 @@ def current_counts(spark: SparkSession, store: str) -> DataFrame:
     heads = _change_log(spark, store).groupBy("sample_id").agg(F.max("delivered_at").alias("delivered_at"))
     versions = spark.read.schema(f"{COUNT_SCHEMA}, version string").parquet(f"{store}/counts")
     heads = heads.withColumn("version", F.col("delivered_at").cast("string"))
-    return versions.join(heads, ["sample_id", "version"]).drop("version")
+    return versions.join(broadcast_if_small(heads), ["sample_id", "version"]).drop("version")
 
 
 def upsert_sample_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -285,7 +285,7 @@ def upsert_sample_deliveries(spark: SparkSession, data_dir: str, output_dir: str
     )
 
     versions = spark.read.schema(f"{COUNT_SCHEMA}, version string").parquet(f"{store}/counts")
-    old = versions.join(pending, ["sample_id", "version"]).withColumnRenamed("umis", "old_umis")
+    old = versions.join(broadcast_if_small(pending), ["sample_id", "version"]).withColumnRenamed("umis", "old_umis")
     changes = (
         new.join(old, [*DELIVERY, "barcode", "gene"], "full")
         .groupBy(*DELIVERY)

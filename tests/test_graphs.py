@@ -35,6 +35,23 @@ def test_search_over_a_tree_of_regions_is_exact(spark, request, source, small_bl
     assert_same(graphs.nearest_neighbors(spark, tables.folder), expected, ["cell_id", "neighbor_id"], 1e-12)
 
 
+@pytest.mark.parametrize("kind", ["cosine", "euclidean"])
+def test_search_is_exact_among_zeros_near_copies_and_outliers(spark, kind):
+    rng = np.random.default_rng(4)
+    vectors = np.vstack(
+        [np.zeros((9, 5)), 1000 + rng.normal(0, 1e-5, (30, 5)), rng.normal(size=(30, 5)), np.full((1, 5), -1e12)]
+    )
+    points = pd.DataFrame(vectors, rng.permutation(len(vectors)))
+    rows = [("all", cell, vector) for cell, vector in zip(points.index.tolist(), vectors.tolist())]
+    cells = spark.createDataFrame(rows, "scope string, cell_id long, vector array<double>")
+    distance = brute.cosine_distances(points) if kind == "cosine" else brute.distances(points, points)
+
+    found = search.nearest_cells(cells, cells, 4, search.Metric(kind)).toPandas().sort_values("neighbor_rank")
+
+    expected = {cell: nearest[1:] for cell, nearest in brute.nearest(distance, 5).items()}
+    assert found.groupby("cell_id")["neighbor_id"].agg(list).to_dict() == expected
+
+
 def test_approximate_neighbors_find_nine_in_ten(spark, thousand_cells, monkeypatch):
     monkeypatch.setattr(search, "REGION_CELLS", 16)
     distance = brute.distances(thousand_cells.embedding, thousand_cells.embedding)
