@@ -17,7 +17,10 @@ def crowded(tmp_path) -> Tables:
     rng = np.random.default_rng(3)
     vectors = rng.normal(0, 4, (3, 30))[np.arange(240) % 3] + rng.normal(size=(240, 30))
     vectors[rng.permutation(240)[:80]] = vectors[0]
-    cells = [(cell, "S", "B", "D", None, None, vector.tolist()) for cell, vector in enumerate(vectors)]
+    cells = [
+        (cell, f"S{cell % 7}", "B", "D", None, [None, "", "T"][cell % 3], vector.tolist())
+        for cell, vector in enumerate(vectors)
+    ]
     return Tables(write_tables(tmp_path / "crowded", cells=cells))
 
 
@@ -96,7 +99,9 @@ def test_clusters_from_blocks_match_a_sequential_run(spark, request, source, mon
         )
 
 
-def test_partition_modularity(spark, tables):
+@pytest.mark.parametrize("source", ["tables", "crowded"])
+def test_partition_modularity(spark, request, source):
+    tables = request.getfixturevalue(source)
     weights = brute.shared_neighbor_weights(tables.embedding)
     linked = tables.cells.loc[weights.index[weights.any()]]
     expected = [
@@ -141,7 +146,7 @@ def test_components_of_long_scattered_chains(spark):
     assert sorted(members) == [list(range(start, 603, 3)) for start in range(3)]
 
 
-@pytest.mark.parametrize("source", ["tables", "thousand_cells"])
+@pytest.mark.parametrize("source", ["tables", "thousand_cells", "crowded"])
 def test_spectral_layout(spark, request, source):
     tables = request.getfixturevalue(source)
     weights = brute.shared_neighbor_weights(tables.embedding)
