@@ -74,6 +74,11 @@ def dense(block, width: int) -> np.ndarray:
     return matrix
 
 
+def as_matrix(lists: pa.ListArray) -> np.ndarray:
+    """An Arrow column of equally long arrays as a matrix of doubles."""
+    return lists.flatten().to_numpy().astype(float).reshape(len(lists), -1)
+
+
 def row_lists(matrix: np.ndarray) -> pa.ListArray:
     """A matrix as an Arrow column with one array per row."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]

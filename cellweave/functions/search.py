@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellweave.functions.blocks import WHOLE_ATLAS, each_row, matrix_blocks
+from cellweave.functions.blocks import WHOLE_ATLAS, as_matrix, each_row, matrix_blocks
 from cellweave.functions.counts import broadcast_if_small
 from cellweave.functions.storage import ensure_checkpoint_dir, job_folder
 
@@ -54,7 +54,7 @@ class Metric:
     def coordinates(self, vectors: pa.Array) -> np.ndarray:
         """Vectors of one scope as a matrix whose Euclidean distances order pairs as the metric does."""
         if self.width is None:
-            matrix = vectors.flatten().to_numpy().astype(float).reshape(len(vectors), -1)
+            matrix = as_matrix(vectors)
         else:
             matrix = np.zeros((len(vectors), max(self.width, 1)))
             gene_no, value = vectors.flatten().flatten()

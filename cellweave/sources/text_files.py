@@ -13,7 +13,8 @@ WHITE_SPACE = " \t\r\n\f\v"
 
 SUBSET_FILES = "downsampled_atlas_*_filtered_counts.csv"
 SUBSET_PATH = r"^filtered_counts/downsampled_atlas_([^/]+)_filtered_counts\.csv\z"
-CSV_FIELD = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
+# A field follows a comma. A quoted one may hold commas, and runs to the end of the line if it is never closed.
+CSV_FIELD = r',("(?:[^"]++|"")*+[^,]*+|[^,]*+)'
 DECIMAL_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 MAX_DENSE_COUNT = 1e9
 
@@ -93,7 +94,7 @@ class DenseMatrices(NamedTuple):
 
 def _unquoted(field: Column) -> Column:
     """A CSV field without its enclosing quotes, and with doubled quotes made single."""
-    inner = F.replace(F.regexp_replace(field, r'(?s)^"((?:[^"]++|"")*+)"', "$1"), F.lit('""'), F.lit('"'))
+    inner = F.replace(F.regexp_replace(field, r'(?s)^"((?:[^"]++|"")*+)"?', "$1"), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).otherwise(field)
 
 

@@ -190,7 +190,7 @@ def _dense_files(rng: np.random.Generator) -> list:
         header = ",".join(['""', *(f'"C{number}-1"' for number in range(57)), '"C0-1"', '"a,""b"""', "plain"])
         lines = [",".join([f'"{gene}"', *map(str, values)]) for gene, values in zip(GENES, _expression(rng, types).T)]
         odd_values = ["NA", "", "1e+01", "2.0", "2.5", "-1", '"3"', "1e10", "1d", "Infinity", *["0"] * 49, "4"]
-        lines += [",".join(["G001", *odd_values]) + "\r", "", '"SHORT",1,2', lines[5]]
+        lines += [",".join(["G001", *odd_values]) + "\r", "", '"SHORT",1,2', lines[5], '"OPEN' + ",1" * 60]
         path = f"filtered_counts/downsampled_atlas_{subset}_filtered_counts.csv"
         rows += file_rows(path, 9, ["", header, *lines]) + file_rows(path, 2, [header, lines[0]])
         rows += file_rows(f"{path}.bak", 9, [header, lines[0]])
