@@ -53,7 +53,7 @@ class Automaton(NamedTuple):
     next_window: list[int]
     # By the hash of two adjacent words, the length of the shortest window that holds them.
     pair_table: np.ndarray
-    one_word_items: np.ndarray
+    one_word_windows: np.ndarray
 
 
 def _suffix_states(items: list[list[bytes]]) -> tuple[list[dict[bytes, int]], list[int], list[int]]:
@@ -121,8 +121,9 @@ def build_automaton(item_ids: list[str | None], texts: list[bytes], window_words
     next_window = [0] * len(edges)
     for state in sorted(range(1, len(edges)), key=longest.__getitem__):
         next_window[state] = state if state in windows else next_window[link[state]]
-    one_word_items = words.hashes[words.first[:-1][np.diff(words.first) == 1]]
-    return Automaton(edges, link, longest, windows, next_window, pair_table, one_word_items)
+    sizes = np.diff(words.first)
+    one_word_windows = words.hashes[np.repeat(np.minimum(sizes, window_words) == 1, sizes)]
+    return Automaton(edges, link, longest, windows, next_window, pair_table, one_word_windows)
 
 
 def _stretches(words: Words, automaton: Automaton) -> Iterator[tuple[int, int]]:
@@ -139,7 +140,7 @@ def _stretches(words: Words, automaton: Automaton) -> Iterator[tuple[int, int]]:
     breaks = np.flatnonzero(shortest == _ABSENT)
     start, length = breaks[:-1], np.diff(breaks)
 
-    shortest[:-1][np.isin(words.hashes, automaton.one_word_items)] = 1
+    shortest[:-1][np.isin(words.hashes, automaton.one_word_windows)] = 1
     start, length = start[length >= shortest.min()], length[length >= shortest.min()]
     needed = np.minimum.reduceat(shortest[ranges(start, length)], np.cumsum(length) - length)
     yield from zip(start[length >= needed].tolist(), (start + length)[length >= needed].tolist())

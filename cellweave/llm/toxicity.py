@@ -29,7 +29,7 @@ CANDIDATE_TERMS = 200_000
 MODEL_TERMS = 2_000
 # A term must be this many times as common in toxic texts as in all, with at least this log-likelihood ratio.
 MIN_ENRICHMENT = 1.5
-MIN_EVIDENCE = 3.0
+MIN_EVIDENCE = 4.0
 
 
 class ToxicityModel(NamedTuple):
