@@ -6,10 +6,12 @@ the matrix that a block belongs to (a sample, a dataset, an experiment), which l
 many matrices; a large scope simply has more blocks.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,9 +48,8 @@ def matrix_blocks(cells: DataFrame, entries: DataFrame) -> DataFrame:
         return pa.table({"scope": members["scope"][:1], "block": members["block"][:1], **packed})
 
     cells = cells.checkpoint()
-    sizes = cells.groupBy("scope").agg(F.ceil(F.count("*") / BLOCK_CELLS).alias("n_blocks"))
+    sizes = broadcast_if_small(cells.groupBy("scope").agg(F.ceil(F.count("*") / BLOCK_CELLS).alias("n_blocks")))
     placed = cells.join(sizes, "scope").withColumn("block", F.pmod(F.xxhash64("cell_id"), F.col("n_blocks")))
-    placed = placed.checkpoint()
     homes = broadcast_if_small(placed.select("cell_id", "scope", "block").toDF("of_cell", "of_scope", "of_block"))
     entries = entries.select(F.col("cell_id").alias("of_cell"), "gene_no", F.col("value").cast("double"))
     arrays = ", ".join(f"{field.name} array<{field.dataType.simpleString()}>" for field in per_cell)
@@ -99,16 +100,18 @@ def spread_models(blocks: DataFrame, models: DataFrame) -> DataFrame:
 def sum_over_blocks(blocks: DataFrame, terms: Callable[..., Iterable[tuple[int, np.ndarray]]]) -> DataFrame:
     """Add up the arrays that ``terms(block)`` yields as (part, array): rows of scope, part and flat total.
 
-    Tasks add their own blocks first, and the parts of a large result are reduced by different tasks.
+    Tasks add their own blocks first, and the parts of a large result are reduced by different tasks. That takes
+    two levels, so no task meets more partial sums than about twice the root of their number.
     """
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {}
+        salt = math.isqrt(TaskContext.get().partitionId())
 
         def flush() -> Iterator[pa.RecordBatch]:
             while totals:
                 (scope, part), total = totals.popitem()
-                yield pa.record_batch({"scope": [scope], "part": [part], "total": [total.ravel()]})
+                yield pa.record_batch({"scope": [scope], "part": [part], "salt": [salt], "total": [total.ravel()]})
 
         for block in each_row(batches):
             for part, term in terms(block):
@@ -117,9 +120,15 @@ def sum_over_blocks(blocks: DataFrame, terms: Callable[..., Iterable[tuple[int,
                 yield from flush()
         yield from flush()
 
-    def final_sum(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(row.total for row in each_row(batches))
         yield pa.record_batch({"scope": [key[0].as_py()], "part": [key[1].as_py()], "total": [total]})
 
     schema = "scope string, part long, total array<double>"
-    return blocks.mapInArrow(partial_sums, schema).groupBy("scope", "part").applyInArrow(final_sum, schema)
+    return (
+        blocks.mapInArrow(partial_sums, "scope string, part long, salt long, total array<double>")
+        .groupBy("scope", "part", "salt")
+        .applyInArrow(add_up, schema)
+        .groupBy("scope", "part")
+        .applyInArrow(add_up, schema)
+    )

@@ -15,15 +15,24 @@ IMMUNOGLOBULIN_PREFIX = "IG"
 MAX_GENES = 200_000
 MAX_GROUPS = 30_000
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 256 * 2**20
+# A join key that a crowd of equal cells shares is spread over this many values.
+SALTS = 1024
 
 
 def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a narrow table for broadcast if it has few enough rows; a larger one is joined by shuffle.
+    """Mark a table for broadcast if it has few enough rows and bytes; a larger one is joined by shuffle.
 
     Left to its estimates, Spark takes any table made by a join for huge and a well-compressed matrix for
-    tiny, and then shuffles or even broadcasts the matrix.
+    tiny, and then shuffles or even broadcasts the matrix. Measuring runs the table's plan, so one that is
+    costly to compute should be stored first.
     """
-    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
+    row_bytes = F.lit(8 * len(lookup.columns))
+    for name, kind in lookup.dtypes:
+        if kind.startswith(("string", "binary", "array", "map", "struct")):
+            row_bytes += F.coalesce(F.octet_length(lookup[name].cast("string")), F.lit(0))
+    n_rows, n_bytes = lookup.agg(F.count("*"), F.sum(row_bytes)).first()
+    return F.broadcast(lookup) if n_rows <= max_rows and (n_bytes or 0) <= MAX_BROADCAST_BYTES else lookup
 
 
 def collect_bounded(catalogue: DataFrame, limit: int) -> list[Row]:
@@ -54,11 +63,21 @@ def normalized_counts(
 ) -> DataFrame:
     """The count matrix with ``n_count`` and ``logn`` = ln(1 + 10000 * umis / n_count).
 
-    ``wanted`` narrows the rows to some of the genes before the matrix is shuffled. Totals always
-    cover all of ``genes``.
+    The matrix is scanned and shuffled once. ``wanted`` narrows the rows to some of the genes before that
+    shuffle; the totals, which always cover all of ``genes``, then take a scan of their own.
     """
-    totals = umi_counts.join(genes, "gene", "left_semi").groupBy("cell_id").agg(F.sum("umis").alias("n_count"))
-    counts = count_matrix(umi_counts, cells, genes if wanted is None else wanted).join(totals, "cell_id")
+    if wanted is None:
+        known = umi_counts.where(F.col("umis") > 0).join(broadcast_if_small(genes.select("gene")), "gene")
+        counts = (
+            known.repartition("cell_id")
+            .groupBy("cell_id", "gene")
+            .agg(F.sum("umis").alias("umis"))
+            .withColumn("n_count", F.sum("umis").over(Window.partitionBy("cell_id")))
+            .join(cells, "cell_id")
+        )
+    else:
+        totals = umi_counts.join(genes, "gene", "left_semi").groupBy("cell_id").agg(F.sum("umis").alias("n_count"))
+        counts = count_matrix(umi_counts, cells, wanted).join(totals, "cell_id")
     # Dividing first gives equal ratios the very same double, which rank tests rely on.
     return counts.withColumn("logn", F.log1p(F.col("umis") / F.col("n_count") * COUNTS_PER_CELL))
 

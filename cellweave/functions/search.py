@@ -8,7 +8,7 @@ searches its own region, which bounds how far its neighbors can be, and then onl
 lies within that bound. Regions are cut into tiles of bounded size, so a crowded one spreads over many tasks.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
 
@@ -17,11 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellweave.functions.blocks import WHOLE_ATLAS, as_matrix, each_row, matrix_blocks
+from cellweave.functions.blocks import WHOLE_ATLAS, as_matrix, each_row
 from cellweave.functions.counts import broadcast_if_small
 from cellweave.functions.storage import ensure_checkpoint_dir, job_folder
 
 EMBEDDING_SIZE = 30
+MAP_COLUMNS = ("map_x", "map_y")
 
 REGION = ["scope", "region"]
 REGION_CELLS = 2048
@@ -78,22 +79,37 @@ EUCLIDEAN = Metric()
 COSINE = Metric("cosine")
 
 
-def embedded_cells(cells: DataFrame) -> DataFrame:
-    """The cells with a complete, finite embedding, as points. Its first two values are the map."""
-    embedding = F.col("embedding")
-    is_finite = F.forall(embedding, lambda value: F.abs(value) < float("inf"))
-    return cells.where((F.size(embedding) == EMBEDDING_SIZE) & is_finite).withColumns(
-        {
-            "scope": F.lit(WHOLE_ATLAS),
-            "vector": embedding,
-            "map_x": F.get(embedding, 0).cast("double"),
-            "map_y": F.get(embedding, 1).cast("double"),
-        }
-    )
+def embedded_cells(cells: DataFrame, reduction: str | None = None) -> DataFrame:
+    """The cells with complete, finite coordinates in the array column ``reduction``, as points.
+
+    By default that is ``embedding``, which must have 30 values, or else the ``components`` that clustering stores.
+    An atlas keeps its own map; in one without, the first two coordinates stand in for it.
+    """
+    reduction = reduction or ("embedding" if "embedding" in cells.columns else "components")
+    is_complete = F.size(reduction) == EMBEDDING_SIZE if reduction == "embedding" else F.size(reduction) > 0
+    is_finite = F.forall(reduction, lambda value: F.abs(value) < float("inf"))
+    stand_ins = {
+        name: F.coalesce(F.get(reduction, axis).cast("double"), F.lit(0.0))
+        for axis, name in enumerate(MAP_COLUMNS)
+        if name not in cells.columns
+    }
+    points = {"scope": F.lit(WHOLE_ATLAS), "vector": F.slice(reduction, 1, EMBEDDING_SIZE)}
+    return cells.where(is_complete & is_finite).withColumns(points | stand_ins)
+
+
+def mapped_cells(cells: DataFrame, map_columns: Sequence[str] = MAP_COLUMNS) -> DataFrame:
+    """The cells with a finite position in the two ``map_columns``, as ``map_x`` and ``map_y``.
+
+    An atlas that has no map of its own is placed as in ``embedded_cells``.
+    """
+    if tuple(map_columns) == MAP_COLUMNS and not set(MAP_COLUMNS) <= set(cells.columns):
+        return embedded_cells(cells)
+    x, y = (F.col(name).cast("double") for name in map_columns)
+    return cells.where(F.abs(x) + F.abs(y) < float("inf")).withColumns({"map_x": x, "map_y": y})
 
 
-def gene_vectors(cells: DataFrame, entries: DataFrame) -> DataFrame:
-    """``cells`` (scope, cell_id) as stored points in gene space, from ``entries`` (cell_id, gene_no, value)."""
+def gene_vectors(blocks: DataFrame) -> DataFrame:
+    """The cells of ``matrix_blocks`` as stored points in gene space."""
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in each_row(batches):
@@ -104,7 +120,7 @@ def gene_vectors(cells: DataFrame, entries: DataFrame) -> DataFrame:
             yield pa.record_batch({"scope": scopes, "cell_id": block.cell_id, "vector": vectors})
 
     schema = "scope string, cell_id long, vector array<struct<gene_no int, value double>>"
-    return matrix_blocks(cells, entries).mapInArrow(unpack, schema).checkpoint()
+    return blocks.mapInArrow(unpack, schema).checkpoint()
 
 
 def unit_vectors(points: DataFrame) -> DataFrame:
@@ -349,15 +365,17 @@ def nearest_cells(
     """
     ensure_checkpoint_dir(queries.sparkSession)
     # Among equal vectors only the smallest ids can be chosen, so a crowd of copies shrinks before any shuffle.
-    copies = Window.partitionBy(F.xxhash64("vector"), "scope", "vector").orderBy("cell_id")
-    targets = (
-        targets.select("scope", "cell_id", "vector", F.row_number().over(copies).alias("copy_no"))
-        .where(F.col("copy_no") <= k + 1)
-    )
-    targets, levels = _divide(targets, metric, REGION_CELLS, MIN_SEARCH_REGIONS)
-    queries = queries.select("scope", F.lit(0).cast("long").alias("region"), "cell_id", "vector").checkpoint()
-    for centers in levels:
-        queries = _descend(queries, centers, metric)
+    copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), "scope", "vector").orderBy("cell_id"))
+    if queries is targets:
+        # Cells that search among themselves are routed to their regions only once.
+        queries, levels = _divide(queries, metric, REGION_CELLS, MIN_SEARCH_REGIONS)
+        targets = queries.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1).drop("copy_no").checkpoint()
+    else:
+        targets = targets.select("scope", "cell_id", "vector", copy_no.alias("copy_no"))
+        targets, levels = _divide(targets.where(F.col("copy_no") <= k + 1), metric, REGION_CELLS, MIN_SEARCH_REGIONS)
+        queries = queries.select("scope", F.lit(0).cast("long").alias("region"), "cell_id", "vector").checkpoint()
+        for centers in levels:
+            queries = _descend(queries, centers, metric)
 
     closest_first = Window.partitionBy("scope", "cell_id").orderBy(F.rint(F.col("distance") * 1e9), "neighbor_id")
     at_home = (

@@ -14,6 +14,9 @@ STATUS_FILE = "_STATUS"
 RUNNING = "running"
 FINISHED = "finished"
 
+# By default Spark's CSV writer trims text, which would merge names that differ only in white space.
+UNTRIMMED = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared folder behind ``DataFrame.checkpoint``, which ``spark.checkpoint.dir`` names.

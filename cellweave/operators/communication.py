@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cellweave.functions.blocks import WHOLE_ATLAS, dense, each_row, matrix_blocks
 from cellweave.functions.counts import MAX_GROUPS, broadcast_if_small, collect_bounded, normalized_counts
 from cellweave.functions.ranks import exact_quantiles, running_total, value_bucket
-from cellweave.functions.storage import ensure_checkpoint_dir, job_folder
+from cellweave.functions.storage import UNTRIMMED, ensure_checkpoint_dir, job_folder
 from cellweave.operators.markers import fold_changes, group_averages, group_gene_grid, rank_sum_test
 
 ROLES = ("ligands", "receptors", "agonists", "antagonists", "co_stim", "co_inhib")
@@ -659,7 +659,7 @@ def communication_network(
     (
         cells.join(levels, "cell_type", "left")
         .agg(F.count("*").alias("n_cells"), F.count_if(F.isnull("level_no")).alias("n_without_listed_type"))
-        .write.csv(f"{output_dir}/cell_report.csv", mode="overwrite", header=True)
+        .write.csv(f"{output_dir}/cell_report.csv", mode="overwrite", header=True, **UNTRIMMED)
     )
 
     # From here on only cells of a declared type take part.
@@ -698,16 +698,16 @@ def communication_network(
     (
         type_pairs.join(edges.where(in_focus), pair)
         .withColumn("to_receiver", F.col("target_type").isin(types[:n_receivers]))
-        .write.csv(f"{output_dir}/focus_edges.csv", mode="overwrite", header=True)
+        .write.csv(f"{output_dir}/focus_edges.csv", mode="overwrite", header=True, **UNTRIMMED)
     )
     shares = contributions(significant.where(in_focus))
-    shares.write.csv(f"{output_dir}/focus_shares.csv", mode="overwrite", header=True)
+    shares.write.csv(f"{output_dir}/focus_shares.csv", mode="overwrite", header=True, **UNTRIMMED)
 
     totals = significant.groupBy(*pair).agg(F.count("*").alias("n_links"), F.sum("prob").alias("weight"))
     network = type_pairs.join(totals, pair, "left").fillna(0, ["n_links", "weight"]).checkpoint()
     (
         network.withColumn("relative_weight", F.try_divide("weight", network.select(F.max("weight")).scalar()))
         .orderBy(*pair)
-        .write.csv(f"{output_dir}/outgoing.csv", mode="overwrite", header=True)
+        .write.csv(f"{output_dir}/outgoing.csv", mode="overwrite", header=True, **UNTRIMMED)
     )
     return network

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cellweave.functions.blocks import WHOLE_ATLAS, dense, each_row, matrix_blocks, row_lists, spread_models
 from cellweave.functions.counts import broadcast_if_small, count_matrix
 from cellweave.functions.ranks import exact_quantiles
-from cellweave.functions.storage import ensure_checkpoint_dir, job_folder, matching_paths
+from cellweave.functions.storage import UNTRIMMED, ensure_checkpoint_dir, job_folder, matching_paths
 from cellweave.sources.text_files import LINE_SCHEMA, delivered_lines, newest_lines, read_text_lines
 
 REFERENCE_GROUPS = ("Guard_cell", "Wall_cell")
@@ -241,7 +241,7 @@ def _profile_experiments(lines: DataFrame, genes: DataFrame, output_dir: str) ->
     if matching_paths(spark, f"{output_dir}/labels.tsv"):
         written = spark.read.csv(f"{output_dir}/labels.tsv", schema=relabelled.schema, sep="\t")
         relabelled = relabelled.join(written.select("experiment").distinct(), "experiment", "left_anti")
-    relabelled.write.partitionBy("experiment").csv(f"{output_dir}/labels.tsv", mode="append", sep="\t")
+    relabelled.write.partitionBy("experiment").csv(f"{output_dir}/labels.tsv", mode="append", sep="\t", **UNTRIMMED)
 
     unmatched = F.when(F.isnull("group"), "cell_without_label").when(F.isnull("column"), "label_without_cell")
     unused = references.join(valid, "experiment", "left_semi").join(cells, ["experiment", "group"], "left_anti")
@@ -250,7 +250,7 @@ def _profile_experiments(lines: DataFrame, genes: DataFrame, output_dir: str) ->
         .union(unused.select("experiment", F.lit("reference_without_cells"), "group"))
         .unionByName(verdicts, allowMissingColumns=True)
         .where(F.isnotnull("problem"))
-        .write.csv(f"{output_dir}/problems.csv", mode="overwrite", header=True)
+        .write.csv(f"{output_dir}/problems.csv", mode="overwrite", header=True, **UNTRIMMED)
     )
 
     # Profile the labelled cells on the known genes.

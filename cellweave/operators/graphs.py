@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cellweave.functions.counts import broadcast_if_small
 from cellweave.functions.search import APPROXIMATE_REACH, embedded_cells, nearby_blocks, nearest_cells
-from cellweave.functions.storage import ensure_checkpoint_dir, job_folder
+from cellweave.functions.storage import UNTRIMMED, ensure_checkpoint_dir, job_folder
 
 N_NEIGHBORS = 20
 # Two cells are linked if at least one in this many of their joint neighbors is shared.
@@ -377,7 +377,7 @@ def graph_communities(
         .join(terms, "resolution", "left")
         .withColumn("modularity", F.col("inside") - F.col("resolution") * F.col("expected"))
         .select("resolution", "n_clusters", "modularity")
-        .write.csv(f"{output_dir}/modularity.csv", mode="overwrite", header=True)
+        .write.csv(f"{output_dir}/modularity.csv", mode="overwrite", header=True, **UNTRIMMED)
     )
     return clusters
 

@@ -17,7 +17,7 @@ from cellweave.functions.counts import (
     normalized_counts,
 )
 from cellweave.functions.ranks import FIVE_NUMBERS, SUMMARY_COLUMNS, exact_quantiles, running_total, value_bucket
-from cellweave.functions.storage import job_folder
+from cellweave.functions.storage import UNTRIMMED, job_folder
 
 MIN_GROUP_CELLS = 3
 MIN_EXPRESSING_SHARE = 0.25
@@ -205,7 +205,7 @@ def panel_heatmap(
         .agg(F.min("entry_no").alias("panel_no"))
     )
     unknown = listed.join(genes, "gene", "left_anti")
-    unknown.write.csv(f"{output_dir}/unknown_entries.csv", mode="overwrite", header=True)
+    unknown.write.csv(f"{output_dir}/unknown_entries.csv", mode="overwrite", header=True, **UNTRIMMED)
 
     panel = listed.join(genes, "gene", "left_semi")
     grouped = cells.select("cell_id", F.col(group_column).alias("group")).dropna()
@@ -273,7 +273,7 @@ def group_markers(
     )
 
     report = markers.orderBy(group_column, "p_val", F.col("avg_log2fc").desc(), "gene")
-    report.write.csv(f"{output_dir}/markers.csv", mode="overwrite", header=True)
+    report.write.csv(f"{output_dir}/markers.csv", mode="overwrite", header=True, **UNTRIMMED)
     return markers
 
 

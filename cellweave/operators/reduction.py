@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cellweave.functions.blocks import WHOLE_ATLAS, dense, each_row, matrix_blocks, row_lists, spread_models
 from cellweave.functions.counts import broadcast_if_small, count_matrix, feature_genes, gene_moments, normalized_counts
-from cellweave.functions.storage import ensure_checkpoint_dir, job_folder
+from cellweave.functions.storage import UNTRIMMED, ensure_checkpoint_dir, job_folder
 
 N_VARIABLE_GENES = 2000
 TREND_SPAN = 0.3
@@ -171,10 +171,8 @@ def matrix_factors(blocks: DataFrame, scaling: DataFrame, width: int, ceiling: f
     return factors
 
 
-def principal_components(
-    blocks: DataFrame, scaling: DataFrame, width: int, n_components: int, ceiling: float = MAX_SCALED
-) -> DataFrame:
-    """Per scope, the components' ``sdev`` and their ``loadings``, one component after the other."""
+def leading_components(factors: DataFrame, width: int, n_components: int) -> DataFrame:
+    """Per row of ``matrix_factors``, the components' ``sdev`` and ``loadings``, one component after the other."""
 
     def leading(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in each_row(batches):
@@ -187,13 +185,19 @@ def principal_components(
             yield pa.record_batch({"scope": [row.scope], "sdev": [sdev], "loadings": [loadings.ravel()]})
 
     return (
-        matrix_factors(blocks, scaling, width, ceiling)
-        .withColumn("factor", F.slice("factor", 1, n_components * width))
+        factors.withColumn("factor", F.slice("factor", 1, n_components * width))
         .mapInArrow(leading, "scope string, sdev array<double>, loadings array<double>")
         .checkpoint()
     )
 
 
+def principal_components(
+    blocks: DataFrame, scaling: DataFrame, width: int, n_components: int, ceiling: float = MAX_SCALED
+) -> DataFrame:
+    """Per scope, the ``leading_components`` of its scaled matrix."""
+    return leading_components(matrix_factors(blocks, scaling, width, ceiling), width, n_components)
+
+
 def project(blocks: DataFrame, models: DataFrame, width: int, ceiling: float = MAX_SCALED) -> DataFrame:
     """Each cell's scaled row times the ``loadings`` of each model of its scope, as ``vector``.
 
@@ -248,7 +252,7 @@ def variable_genes(
     ranked = rank_variable_genes(counts, cells, n_genes).checkpoint()
 
     gene_list = ranked.orderBy("gene_rank").limit(n_genes).select(F.col("gene").alias("x"))
-    gene_list.write.csv(f"{output_dir}/features.csv", mode="overwrite", header=True)
+    gene_list.write.csv(f"{output_dir}/features.csv", mode="overwrite", header=True, **UNTRIMMED)
     return ranked.select(
         "gene",
         "gene_rank",
@@ -314,7 +318,7 @@ def pca_cell_scores(
     return (
         project(blocks, model, width)
         .select("cell_id", F.posexplode("vector").alias("place", "score"))
-        .join(model.select(F.posexplode("sdev").alias("place", "sdev")), "place")
+        .join(F.broadcast(model.select(F.posexplode("sdev").alias("place", "sdev"))), "place")
         .select("cell_id", (F.col("place") + 1).alias("component"), "score", "sdev")
     )
 

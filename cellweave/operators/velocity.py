@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellweave.functions.blocks import WHOLE_ATLAS
-from cellweave.functions.counts import broadcast_if_small
+from cellweave.functions.counts import SALTS, broadcast_if_small
 from cellweave.functions.ranks import exact_quantiles
 from cellweave.functions.search import embedded_cells, nearby_blocks
-from cellweave.functions.storage import ensure_checkpoint_dir, job_folder
+from cellweave.functions.storage import UNTRIMMED, ensure_checkpoint_dir, job_folder, matching_paths
 from cellweave.operators.graphs import neighbor_sets
 
 READ_SCHEMA = "sample_id string, barcode string, umi string, chrom string, strand string, read_start int, read_len int"
@@ -21,6 +21,10 @@ BIN = ["chrom", "strand", "bin"]
 MAX_INDEX_ROWS = 5_000_000
 MOLECULE = ["sample_id", "barcode", "gene", "umi"]
 KINDS = ("spliced", "unspliced", "ambiguous")
+STORED_SCHEMAS = {
+    "counts": "barcode string, gene string, spliced long, unspliced long, ambiguous long",
+    "dropped_reads": "drop_reason string, n_reads long",
+}
 
 EXTREMES = {"low": 0.05, "high": 0.95}
 SHARPNESS = 10.0
@@ -117,9 +121,13 @@ def pooled_rates(layers: DataFrame, neighbors: DataFrame) -> tuple[DataFrame, Da
     Cells at either end of a gene's range are taken to be in steady state; gamma is their slope through 0.
     """
     spliced, unspliced, value = F.col("spliced"), F.col("unspliced"), F.col("value")
+    # A crowd of equal cells shares a few neighbors. Those are copied to each salt that asks for them.
+    is_copy = (F.col("distance") == 0) & (F.col("neighbor_rank") > 1)
+    salted = neighbors.withColumn("salt", F.when(is_copy, F.pmod(F.hash("cell_id"), F.lit(SALTS))).otherwise(0))
+    offered = layers.where(spliced + unspliced > 0).withColumnRenamed("cell_id", "neighbor_id")
+    copies = offered.join(salted.select("neighbor_id", "salt").distinct().hint("shuffle_hash"), "neighbor_id")
     pooled = (
-        neighbors.join(layers.withColumnRenamed("cell_id", "neighbor_id").hint("merge"), "neighbor_id")
-        .where(spliced + unspliced > 0)
+        salted.join(copies.hint("merge"), ["neighbor_id", "salt"])
         .groupBy("cell_id", "gene")
         .agg(F.sum(spliced).cast("double").alias("spliced"), F.sum(unspliced).cast("double").alias("unspliced"))
         .checkpoint()
@@ -235,6 +243,16 @@ def approximate_molecule_counts(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def newest_sample_rows(spark: SparkSession, output_dir: str, table: str) -> DataFrame:
+    """The stored ``counts`` or ``dropped_reads`` of each sample, from the last finished run that covered it."""
+    finished = [path.removesuffix("/_SUCCESS") for path in matching_paths(spark, f"{output_dir}/covered/*/_SUCCESS")]
+    covered = spark.read.schema("sample_id string, run int").option("basePath", f"{output_dir}/covered")
+    newest = covered.parquet(*finished).groupBy("sample_id").agg(F.max("run").alias("run"))
+    stored = spark.read.schema(f"{STORED_SCHEMAS[table]}, run int, sample_id string").parquet(f"{output_dir}/{table}")
+    # A sample with an empty name comes back from its partition as null.
+    return stored.fillna("", ["sample_id"]).join(broadcast_if_small(newest), ["sample_id", "run"]).drop("run")
+
+
 def splice_counts(
     spark: SparkSession,
     data_dir: str,
@@ -245,7 +263,9 @@ def splice_counts(
 ) -> DataFrame:
     """Spliced, unspliced and ambiguous molecules per sample, barcode and gene, for all samples counted so far.
 
-    Writes ``counts`` and ``dropped_reads`` per sample; a run on some ``samples`` leaves the others in place.
+    Every run writes a new version of ``counts`` and ``dropped_reads`` per sample, and last the samples that it
+    ``covered``; ``newest_sample_rows`` reads them. So a run on some ``samples`` leaves the others in place, and
+    a sample that has no rows any more does not keep its old ones.
     ``gene_models`` and ``repeat_mask`` (gene, repeats) are Parquet paths that replace the atlas's own.
     """
     output_dir = job_folder(spark, output_dir, "splice_counts")
@@ -264,12 +284,17 @@ def splice_counts(
         .agg(F.count("*").alias("n_reads"))
     )
 
+    if samples is None:
+        covered = reads.select("sample_id").distinct()
+    else:
+        covered = spark.createDataFrame([(sample,) for sample in samples], "sample_id string")
+
+    started = [int(path.rpartition("=")[2]) for path in matching_paths(spark, f"{output_dir}/counts/run=*")]
+    run = max(started, default=0) + 1
     for name, table in (("counts", counts), ("dropped_reads", dropped)):
-        writer = table.hint("rebalance", "sample_id").write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(f"{output_dir}/{name}", mode="overwrite", partitionBy="sample_id")
-    # A sample with an empty name comes back from its partition as null.
-    stored = spark.read.schema(counts.schema).parquet(f"{output_dir}/counts").fillna("", ["sample_id"])
-    return stored.select(*counts.columns)
+        table.hint("rebalance", "sample_id").write.parquet(f"{output_dir}/{name}/run={run}", partitionBy="sample_id")
+    covered.write.parquet(f"{output_dir}/covered/run={run}")
+    return newest_sample_rows(spark, output_dir, "counts")
 
 
 def merge_splice_layers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -287,7 +312,7 @@ def merge_splice_layers(spark: SparkSession, data_dir: str, output_dir: str | No
         counts.join(cells, ["sample_id", "barcode"], "left_anti")
         .groupBy("sample_id")
         .agg(F.count_distinct("barcode").alias("n_unmatched_barcodes"))
-        .write.csv(f"{output_dir}/unmatched.csv", mode="overwrite", header=True)
+        .write.csv(f"{output_dir}/unmatched.csv", mode="overwrite", header=True, **UNTRIMMED)
     )
 
     return (
@@ -355,6 +380,6 @@ def rna_velocity(
             F.count("*").alias("n_cells"),
             *[F.avg(name).alias(name) for name in ("map_x", "map_y", "arrow_x", "arrow_y")],
         )
-        .write.csv(f"{output_dir}/mean_arrows.csv", mode="overwrite", header=True)
+        .write.csv(f"{output_dir}/mean_arrows.csv", mode="overwrite", header=True, **UNTRIMMED)
     )
     return arrows

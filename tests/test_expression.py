@@ -142,3 +142,17 @@ def test_approximate_quantiles_are_within_one_percent_in_rank(spark, tables):
         for percent in (25, 50, 75, 95):
             low, high = np.clip([(percent - 1) * n // 100, math.ceil((percent + 1) * n / 100) + 1], 1, n)
             assert rows[f"q{percent}"].between(ordered[low - 1] - 1e-9, ordered[high - 1] + 1e-9).all()
+
+
+def test_reports_keep_names_that_differ_only_in_white_space(spark, tmp_path):
+    names = ["Guard_cell", "Guard_cell ", " Guard_cell"]
+    folder = write_tables(
+        tmp_path,
+        cells=[(cell, "S", "B", "D", None, names[cell % 3]) for cell in range(30)],
+        genes=[(f"G{number}",) for number in range(3)],
+        umi_counts=[(cell, "S", f"G{cell % 3}", 5) for cell in range(30)],
+    )
+
+    markers.group_markers(spark, folder, f"{tmp_path}/out")
+
+    assert sorted(written_csv(tmp_path / "out/markers.csv")["cell_type"]) == sorted(names)

@@ -57,8 +57,22 @@ def test_dropped_reads_are_logged_and_samples_are_counted_separately(spark, tmp_
     counts = velocity.splice_counts(spark, folder, str(tmp_path), ["S2"], repeat_mask=f"{no_mask}/genes.parquet")
 
     assert sorted(counts.collect()) == [("S1", "BC", "A", 1, 1, 0), ("S2", "BC", "A", 1, 2, 0)]
-    dropped = pd.read_parquet(tmp_path / "dropped_reads/sample_id=S1").set_index("drop_reason")["n_reads"]
-    assert dropped.to_dict() == {"incomplete": 1, "no_gene": 1, "several_genes": 1, "masked_repeat": 1}
+    dropped = velocity.newest_sample_rows(spark, str(tmp_path), "dropped_reads").where(F.col("sample_id") == "S1")
+    reasons = dict(dropped.select("drop_reason", "n_reads").collect())
+    assert reasons == {"incomplete": 1, "no_gene": 1, "several_genes": 1, "masked_repeat": 1}
+
+
+def test_a_rerun_leaves_no_rows_of_a_sample_that_now_has_none(spark, tmp_path):
+    gene = ("A", "c", "+", 1, 999, None)
+    reads = [(sample, "BC", "U", "c", "+", 5, 10) for sample in ("007", "")]
+    folder = write_tables(tmp_path / "in", genes=[gene], aligned_reads=reads)
+    mask = write_tables(tmp_path / "mask", genes=[(*gene, [{"from_pos": 1, "to_pos": 999}])])
+    output = f"{tmp_path}/out"
+
+    assert velocity.splice_counts(spark, folder, output).count() == 2
+    assert velocity.splice_counts(spark, folder, output, repeat_mask=f"{mask}/genes.parquet").collect() == []
+    assert velocity.splice_counts(spark, folder, output, ["007"]).collect() == [("007", "BC", "A", 0, 1, 0)]
+    assert velocity.newest_sample_rows(spark, output, "dropped_reads").collect() == [("", "masked_repeat", 1)]
 
 
 def test_read_assignment_among_heavily_overlapping_genes(spark, tmp_path, monkeypatch):
