@@ -1,8 +1,8 @@
 """Neighbor graphs of cells, and their clustering by modularity."""
 
 import math
-from collections import defaultdict, deque
 from collections.abc import Sequence
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellweave.functions.counts import broadcast_if_small
+from cellweave.functions.counts import SALTS, broadcast_if_small
 from cellweave.functions.search import APPROXIMATE_REACH, embedded_cells, nearby_blocks, nearest_cells
 from cellweave.functions.storage import UNTRIMMED, ensure_checkpoint_dir, job_folder
 
@@ -23,8 +23,8 @@ RESOLUTIONS = (0.3, 1.0)
 HOLDERS_PER_SALT = 1024
 
 BLOCK_NODES = 2048
-OPEN_BLOCK_PASSES = 2
-MAX_LEVELS = 30
+# Within a block, the nodes move in this many groups, one group after the other.
+MOVE_GROUPS = 16
 REFINEMENTS = 2
 
 
@@ -110,9 +110,11 @@ def folded_graph(points: DataFrame, reach: float = APPROXIMATE_REACH) -> CellGra
         .where(F.col("copy_no") <= N_NEIGHBORS + 1)
         .checkpoint()
     )
+    # A crowd may be a large share of all cells, so it meets its stand-in under many salts.
+    salted = points.select("cell_id", "vector", F.pmod(F.hash("cell_id"), F.lit(SALTS)).alias("salt"))
     stand_ins = nodes.where(F.col("copy_no") > N_NEIGHBORS).select("vector", F.col("cell_id").alias("stand_in"))
     members = (
-        points.join(stand_ins, "vector", "left")
+        salted.join(salted.drop("cell_id").distinct().join(stand_ins, "vector"), ["vector", "salt"], "left")
         .select("cell_id", F.least("cell_id", "stand_in").alias("node"))
         .checkpoint()
     )
@@ -135,84 +137,69 @@ def folded_graph(points: DataFrame, reach: float = APPROXIMATE_REACH) -> CellGra
     return CellGraph(members, nodes.select("cell_id", "vector"), edges.unionByName(within_crowds).checkpoint())
 
 
+def _best_moves(
+    source: np.ndarray, offered: np.ndarray, weight: np.ndarray, community: np.ndarray, degree: np.ndarray, penalty: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes that gain modularity in a community ``offered`` by one of their links, best first, and their choice."""
+    size = len(degree)
+    volume = np.bincount(community, degree, size)
+    pairs, pair_of = np.unique(source * size + offered, return_inverse=True)
+    node, candidate = np.divmod(pairs, size)
+    pull, is_home = np.bincount(pair_of, weight), candidate == community[node]
+
+    at_home = np.bincount(node, pull * is_home, size) - penalty * degree * (volume[community] - degree)
+    gain = pull - penalty * degree[node] * volume[candidate] - at_home[node]
+    gaining = np.flatnonzero((gain > 0) & ~is_home)
+    gaining = gaining[np.argsort(-gain[gaining], kind="stable")]
+    chosen = gaining[np.sort(np.unique(node[gaining], return_index=True)[1])]
+    return node[chosen], candidate[chosen]
+
+
 def _move_nodes(
-    source: np.ndarray, target: np.ndarray, weight: np.ndarray, degrees: np.ndarray, penalty: float, max_visits: float
+    source: np.ndarray, target: np.ndarray, weight: np.ndarray, degree: np.ndarray, penalty: float
 ) -> np.ndarray:
-    """Move nodes to the neighboring community that gains the most modularity, until none gains or visits run out."""
-    neighbors = [[] for _ in degrees]
-    for node, other, strength in zip(source.tolist(), target.tolist(), weight.tolist()):
-        if node != other:
-            neighbors[node].append((other, strength))
-
-    degree = degrees.tolist()
-    community = list(range(len(degree)))
-    volume = degree.copy()
-    queue = deque(np.random.default_rng(0).permutation(len(degree)).tolist())
-    queued = set(queue)
-    while queue and max_visits > 0:
-        max_visits -= 1
-        node = queue.popleft()
-        queued.remove(node)
-
-        home = community[node]
-        pull = defaultdict(float, {home: 0.0})
-        for other, strength in neighbors[node]:
-            pull[community[other]] += strength
-        volume[home] -= degree[node]
-        best = max(pull, key=lambda candidate: pull[candidate] - penalty * degree[node] * volume[candidate])
-        volume[best] += degree[node]
-
-        if best != home:
-            community[node] = best
-            unsettled = [other for other, _ in neighbors[node] if community[other] != best and other not in queued]
-            queue.extend(unsettled)
-            queued.update(unsettled)
-    return np.unique(community, return_inverse=True)[1]
+    """Let groups of nodes move to their best neighboring communities, until no move raises modularity.
+
+    Nodes that move at once can spoil each other's gains. Then only the better half of them tries again, so
+    modularity rises with every step and the moves come to an end.
+    """
+    group = np.random.default_rng(0).permutation(len(degree))[source] % MOVE_GROUPS
+    groups = [(source[group == own], target[group == own], weight[group == own]) for own in np.unique(group)]
+    community, is_settled = np.arange(len(degree)), False
+    while not is_settled:
+        is_settled = True
+        for starts, ends, strengths in groups:
+            movers, choices = _best_moves(starts, community[ends], strengths, community, degree, penalty)
+            while len(movers):
+                moved = community.copy()
+                moved[movers] = choices
+                # A link to a node that stays is listed here in only one of its two directions.
+                joined = (moved[starts] == moved[ends]).astype(int) - (community[starts] == community[ends])
+                inside = (strengths * (1 + (moved[ends] == community[ends]))) @ joined
+                before, after = (np.bincount(labels, degree, len(degree)) for labels in (community, moved))
+                if inside > penalty * ((after - before) @ (after + before)) + 0.5:
+                    community, is_settled = moved, False
+                    break
+                movers, choices = movers[: len(movers) // 2], choices[: len(movers) // 2]
+    return community
 
 
 def _merge_within_blocks(links: DataFrame, total_weight: float) -> DataFrame:
     """For every ``community`` of a level, the ``leader`` that it joins among those of its own block."""
 
     def merge(block: pa.Table) -> pa.Table:
-        block = block.sort_by([("source", "ascending"), ("target", "ascending")])
-        resolution = block["resolution"][0]
+        resolution, weight = block["resolution"][0], block["weight"].to_numpy()
         nodes, source = np.unique(block["source"].to_numpy(), return_inverse=True)
-        weight = block["weight"].to_numpy()
-        degrees = np.bincount(source, weight)
-        inside = np.isin(block["target"].to_numpy(), nodes)
-        source = source[inside]
-        target = np.searchsorted(nodes, block["target"])[inside]
-        weight = weight[inside]
-
-        # A closed block, without links to the outside, sees all that matters and runs all its levels at once.
-        # An open one only forms small communities, since it cannot see where its nodes really belong.
-        is_closed = inside.all()
-        max_visits = math.inf if is_closed else OPEN_BLOCK_PASSES * len(nodes)
-        penalty = resolution.as_py() / total_weight
-        community = np.arange(len(nodes))
-        while True:
-            moved = _move_nodes(source, target, weight, np.bincount(community, degrees), penalty, max_visits)
-            community = moved[community]
-            n_left = moved.max() + 1
-            if n_left == len(moved) or not is_closed:
-                break
-            pairs, pair_of = np.unique(moved[source] * n_left + moved[target], return_inverse=True)
-            source = pairs // n_left
-            target = pairs % n_left
-            weight = np.bincount(pair_of, weight)
-
-        leaders = nodes[np.unique(community, return_index=True)[1]]
-        return pa.table(
-            {
-                "resolution": pa.repeat(resolution, len(nodes)),
-                "community": nodes,
-                "leader": leaders[community],
-                "is_final": np.full(len(nodes), is_closed),
-            }
-        )
+        target = np.minimum(np.searchsorted(nodes, block["target"]), len(nodes) - 1)
+        inside = (nodes[target] == block["target"].to_numpy()) & (source != target)
+        degree, penalty = np.bincount(source, weight), resolution.as_py() / total_weight
+
+        community = _move_nodes(source[inside], target[inside], weight[inside], degree, penalty)
+        _, first_node, number = np.unique(community, return_index=True, return_inverse=True)
+        leaders = nodes[first_node][number]
+        return pa.table({"resolution": pa.repeat(resolution, len(nodes)), "community": nodes, "leader": leaders})
 
-    schema = "resolution double, community long, leader long, is_final boolean"
-    return links.groupBy("resolution", "block").applyInArrow(merge, schema)
+    return links.groupBy("resolution", "block").applyInArrow(merge, "resolution double, community long, leader long")
 
 
 def _refine(links: DataFrame, labels: DataFrame, total_weight: float) -> DataFrame:
@@ -252,8 +239,8 @@ def louvain(graph: CellGraph, resolutions: Sequence[float]) -> DataFrame:
     Each level cuts the graph into blocks of nearby nodes, lets nodes join communities inside their block,
     and contracts the communities into the nodes of the next level. Gains use whole-graph degrees and no
     community spans two blocks, so blocks cannot undo each other and modularity only rises. The blocks are
-    drawn anew on every level, which lets communities merge across the earlier cuts. At the end the nodes that
-    a cut had parted from their own kind may switch clusters.
+    drawn anew on every level, which lets communities merge across the earlier cuts, until a level merges
+    nothing. At the end the nodes that a cut or a merge had parted from their own kind may switch clusters.
     """
     spark = graph.edges.sparkSession
     work_dir = job_folder(spark, None, "louvain")
@@ -264,27 +251,24 @@ def louvain(graph: CellGraph, resolutions: Sequence[float]) -> DataFrame:
     each_resolution = F.explode(F.lit([float(resolution) for resolution in resolutions])).alias("resolution")
     labels = graph.nodes.select(each_resolution, F.col("cell_id").alias("node"), F.col("cell_id").alias("community"))
     contracted = links.select(each_resolution, "source", "target", "weight")
-    for level in range(MAX_LEVELS):
-        # A community stands where its leading node does.
-        leading = labels.where(F.col("node") == F.col("community")).select(
-            F.col("resolution").cast("string").alias("scope"), F.col("node").alias("cell_id")
-        )
-        blocks = nearby_blocks(graph.nodes.join(leading.hint("merge"), "cell_id"), BLOCK_NODES, seed=level)
-        blocks = blocks.select(
+    # A community stands where its leading node does.
+    leading = graph.nodes.select(each_resolution, "cell_id", "vector")
+    for level in count():
+        places = leading.withColumn("scope", F.col("resolution").cast("string"))
+        blocks = nearby_blocks(places, BLOCK_NODES, seed=level).select(
             F.col("scope").cast("double").alias("resolution"), F.col("cell_id").alias("source"), "block"
         )
         in_blocks = contracted.join(broadcast_if_small(blocks), ["resolution", "source"])
         _merge_within_blocks(in_blocks, total_weight).write.parquet(f"{work_dir}/level_{level}")
 
-        moves = spark.read.parquet(f"{work_dir}/level_{level}")
-        leaders = broadcast_if_small(moves.select("resolution", "community", "leader"))
-        labels = (
-            labels.join(leaders, ["resolution", "community"], "left")
-            .select("resolution", "node", F.coalesce("leader", "community").alias("community"))
-            .checkpoint()
-        )
-        if moves.where(~F.col("is_final") & (F.col("community") != F.col("leader"))).isEmpty():
+        leaders = spark.read.schema("resolution double, community long, leader long").parquet(f"{work_dir}/level_{level}")
+        if leaders.where(F.col("community") != F.col("leader")).isEmpty():
             break
+        labels = labels.join(leaders, ["resolution", "community"], "left").select(
+            "resolution", "node", F.coalesce("leader", "community").alias("community")
+        )
+        stayed = leaders.where(F.col("community") == F.col("leader")).select("resolution", "leader")
+        leading = graph.nodes.join(stayed.withColumnRenamed("leader", "cell_id"), "cell_id")
         contracted = (
             contracted.join(leaders.toDF("resolution", "source", "new_source"), ["resolution", "source"])
             .join(leaders.toDF("resolution", "target", "new_target"), ["resolution", "target"])
@@ -292,8 +276,7 @@ def louvain(graph: CellGraph, resolutions: Sequence[float]) -> DataFrame:
             .agg(F.sum("weight").alias("weight"))
             .checkpoint()
         )
-    if level > 0:
-        labels = _refine(links, labels, total_weight)
+    labels = _refine(links, labels.checkpoint(), total_weight)
 
     members = graph.members.join(labels, "node")
     largest_first = Window.partitionBy("resolution").orderBy(F.col("cluster_size").desc(), "first_cell")
@@ -302,7 +285,7 @@ def louvain(graph: CellGraph, resolutions: Sequence[float]) -> DataFrame:
         .agg(F.count("*").alias("cluster_size"), F.min("cell_id").alias("first_cell"))
         .withColumn("cluster_id", F.row_number().over(largest_first) - 1)
     )
-    numbered = members.join(clusters, ["resolution", "community"])
+    numbered = members.join(broadcast_if_small(clusters.checkpoint()), ["resolution", "community"])
     return numbered.select("resolution", "cell_id", "cluster_id", "cluster_size")
 
 
@@ -342,14 +325,16 @@ def modularity_terms(graph: CellGraph, labels: DataFrame) -> DataFrame:
     )
 
 
-def nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cell's 20 exact nearest neighbors in the batch-corrected embedding."""
-    return neighbor_sets(embedded_cells(spark.read.parquet(f"{data_dir}/cells.parquet")))
+def nearest_neighbors(spark: SparkSession, data_dir: str, reduction: str | None = None) -> DataFrame:
+    """Each cell's 20 exact nearest neighbors in the batch-corrected embedding, or in another ``reduction``."""
+    return neighbor_sets(embedded_cells(spark.read.parquet(f"{data_dir}/cells.parquet"), reduction))
 
 
-def approximate_neighbors(spark: SparkSession, data_dir: str, reach: float = APPROXIMATE_REACH) -> DataFrame:
+def approximate_neighbors(
+    spark: SparkSession, data_dir: str, reach: float = APPROXIMATE_REACH, reduction: str | None = None
+) -> DataFrame:
     """20 near neighbors per cell from only the closest regions of the embedding, for very large atlases."""
-    points = embedded_cells(spark.read.parquet(f"{data_dir}/cells.parquet"))
+    points = embedded_cells(spark.read.parquet(f"{data_dir}/cells.parquet"), reduction)
     return neighbor_sets(points, reach).select("cell_id", "neighbor_rank", "neighbor_id", "distance")
 
 
@@ -360,13 +345,21 @@ def shared_neighbor_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def graph_communities(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, resolutions: Sequence[float] = RESOLUTIONS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    resolutions: Sequence[float] = RESOLUTIONS,
+    reduction: str | None = None,
+    reach: float = APPROXIMATE_REACH,
 ) -> DataFrame:
-    """Clusters of the embedded cells at each resolution. Writes their number and quality to ``modularity.csv``."""
+    """Clusters of the embedded cells at each resolution. Writes their number and quality to ``modularity.csv``.
+
+    With a ``reach`` of 1 the graph is built from exact neighbors.
+    """
     output_dir = job_folder(spark, output_dir, "graph_communities")
-    points = embedded_cells(spark.read.parquet(f"{data_dir}/cells.parquet"))
+    points = embedded_cells(spark.read.parquet(f"{data_dir}/cells.parquet"), reduction)
 
-    graph = folded_graph(points)
+    graph = folded_graph(points, reach)
     clusters = louvain(graph, resolutions).checkpoint()
 
     labels = clusters.select("cell_id", F.col("resolution").alias("partition"), F.col("cluster_id").alias("group"))
