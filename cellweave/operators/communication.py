@@ -1,12 +1,12 @@
 """Ligand-receptor signaling between cell types, by the law of mass action (Jin et al., 2021).
 
 Only two steps touch cells: the quartiles of the signaling genes per type, and the same quartiles under
-shuffled type labels. Everything after them works on types and interactions.
+shuffled type labels. Everything after them works on types and interactions. Every job can take another
+``group_column``, such as the clusters, whose values then stand for the types as text.
 """
 
-from collections import deque
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pandas as pd
@@ -30,11 +30,15 @@ LINK_KEY = ["source_type", "target_type", "interaction"]
 N_SHUFFLES = 100
 MAX_LINK_P = 0.05
 CHUNK_VALUES = 8192
-SHUFFLE_BUCKET_CELLS = 100_000
+SHUFFLE_BUCKET_CELLS = 64
 
 NETWORK_SHARE = 0.5
 MAX_SIGNALING_GENES = 5_000
 DAMPING = 0.85
+# A piece of work is one source with this many targets. Its flows are solved side by side, in batches of about
+# this many capacities.
+FLOW_TARGETS = 16
+FLOW_BATCH_CAPACITIES = 2**18
 
 
 def signaling_genes(lr_pairs: DataFrame, genes: DataFrame) -> DataFrame:
@@ -150,18 +154,43 @@ def _draws(cell_ids: np.ndarray, seed: int) -> np.ndarray:
 
 
 def _cut_points(cells: DataFrame, sizes: list[Row], seed: int) -> np.ndarray:
-    """Per shuffle, the draws at which the next type begins when types are dealt out in order of the draws."""
+    """Per shuffle, the draws at which the next type begins when types are dealt out in order of the draws.
 
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Draws are recomputed rather than stored. A first pass counts them by their leading bits, which tells the
+    bucket and the place of every cut, and a second pass sorts just those buckets.
+    """
+    *first_places, n_cells = accumulate(row.n_cells for row in sizes)
+    bits = min((n_cells // SHUFFLE_BUCKET_CELLS).bit_length() + 1, 16)
+
+    def bucketed_draws(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        draws = _draws(batch["cell_id"].to_numpy(), seed)
+        leading_bits = (draws >> (64 - bits)) + 2 ** (bits - 1)
+        return (np.arange(N_SHUFFLES)[:, None] * 2**bits + leading_bits).ravel(), draws.ravel()
+
+    def count_draws(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(N_SHUFFLES << bits, dtype=np.int64)
         for batch in batches:
-            draws = _draws(batch["cell_id"].to_numpy(), seed)
-            yield pa.record_batch({"shuffle": np.repeat(np.arange(N_SHUFFLES), len(batch)), "draw": draws.ravel()})
+            np.add.at(counts, bucketed_draws(batch)[0], 1)
+        yield pa.record_batch({"bucket": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-    *first_places, n_cells = accumulate(row.n_cells for row in sizes)
-    leading_bits = F.shiftright("draw", 63 - (n_cells // SHUFFLE_BUCKET_CELLS).bit_length())
-    drawn = cells.select("cell_id").mapInArrow(draw, "shuffle long, draw long")
-    cuts = running_total(drawn, ["shuffle"], leading_bits, ["draw"]).where(F.col("before").isin(first_places))
-    in_order = cuts.toArrow().sort_by([("shuffle", "ascending"), ("draw", "ascending")])
+    ids = cells.select("cell_id")
+    counted = ids.mapInArrow(count_draws, "bucket long, n long").groupBy("bucket").sum("n").toArrow().sort_by("bucket")
+    buckets, counts = (column.to_numpy() for column in counted.columns)
+    places = (n_cells * np.arange(N_SHUFFLES)[:, None] + np.array(first_places, dtype=np.int64)).ravel()
+    holder = np.searchsorted(counts.cumsum(), places, side="right")
+    wanted, offsets = buckets[holder], places - (counts.cumsum() - counts)[holder]
+
+    def draws_near_cuts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bucket, draw = bucketed_draws(batch)
+            yield pa.record_batch({"bucket": bucket, "draw": draw}).filter(np.isin(bucket, wanted))
+
+    def pick_cuts(bucket: pa.Table) -> pa.Table:
+        return bucket.sort_by("draw").take(offsets[wanted == bucket["bucket"][0].as_py()])
+
+    schema = "bucket long, draw long"
+    cuts = ids.mapInArrow(draws_near_cuts, schema).groupBy("bucket").applyInArrow(pick_cuts, schema).toArrow()
+    in_order = cuts.sort_by([("bucket", "ascending"), ("draw", "ascending")])
     return in_order["draw"].to_numpy().reshape(N_SHUFFLES, len(first_places))
 
 
@@ -372,28 +401,63 @@ def centralities(networks: DataFrame) -> DataFrame:
     return networks.mapInPandas(measure, f"pathway string, cell_type string, {measures}")
 
 
-def _max_flow(capacities: np.ndarray, source: int, target: int, without: int | None = None) -> float:
-    """The maximum flow by shortest augmenting paths, optionally avoiding one node."""
-    spare, total = capacities.tolist(), 0.0
-    while True:
-        parents = {source: source, without: source}
-        queue = deque([source])
-        while queue and target not in parents:
-            node = queue.popleft()
-            for other, room in enumerate(spare[node]):
-                if room > 0 and other not in parents:
-                    parents[other] = node
-                    queue.append(other)
-        if target not in parents:
-            return total
-        path = [(parents[target], target)]
-        while path[-1][0] != source:
-            path.append((parents[path[-1][0]], path[-1][0]))
-        amount = min(spare[start][end] for start, end in path)
-        for start, end in path:
-            spare[start][end] -= amount
-            spare[end][start] += amount
-        total += amount
+def _max_flows(spare: np.ndarray, source: int, target: int) -> np.ndarray:
+    """The maximum flow in each of a stack of capacity matrices, by pushing preflows in all of them at once.
+
+    Every round labels the nodes with their distance to the target and sweeps the excess down those levels. A node
+    either gets rid of its excess or fills all its edges to the next level, which moves it farther away.
+    """
+    flows, unsolved = np.zeros(len(spare)), np.arange(len(spare))
+    excess = spare[:, source].copy()
+    spare[:, source] = 0
+    while len(unsolved):
+        is_open = spare > 0
+        levels = [np.broadcast_to(np.arange(spare.shape[1]) == target, excess.shape)]
+        reached = levels[0].copy()
+        while (level := (is_open & levels[-1][:, None]).any(axis=2) & ~reached).any():
+            levels.append(level)
+            reached |= level
+
+        flows[unsolved] = excess[:, target]
+        active = np.flatnonzero(((excess > 0) & reached & ~levels[0]).any(axis=1))
+        unsolved, spare, excess = unsolved[active], spare[active], excess[active]
+        for upper, lower in pairwise(level[active] for level in reversed(levels)):
+            room = np.einsum("bij,bj->bi", spare, lower.astype(float)) * upper
+            sent = np.minimum(excess, room)
+            pushed = spare * (sent / np.where(room > 0, room, 1))[:, :, None] * lower[:, None]
+            spare += pushed.transpose(0, 2, 1) - pushed
+            excess = excess - sent + pushed.sum(axis=1)
+    return flows
+
+
+def _relay_losses(networks: DataFrame) -> DataFrame:
+    """Per pathway, source, target and relay, by how much the maximum flow falls without that ``cell_type``."""
+
+    def solve(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for network in (row for frame in frames for row in frame.itertuples()):
+            weights, source = _weight_matrix(network), network.source
+            np.fill_diagonal(weights, 0)
+            # Only a type that both receives and sends can relay. Leaving out none comes first.
+            can_relay = weights.any(axis=0) & weights.any(axis=1)
+            for target in network.targets:
+                relays = np.setdiff1d(np.flatnonzero(can_relay), [source, target])
+                stays = np.append(-1, relays)[:, None, None] != np.arange(len(weights))
+                batches = np.array_split(stays, 1 + len(stays) * weights.size // FLOW_BATCH_CAPACITIES)
+                whole, *without = np.concatenate([_max_flows(weights * batch, source, target) for batch in batches])
+                losses = np.maximum(whole - np.array(without), 0)
+                yield pd.DataFrame({"pathway": network.pathway, "cell_type": network.types[relays], "loss": losses})
+
+    def numbers(role: str) -> Column:
+        return F.transform(F.array_distinct(f"edges.{role}"), lambda name: F.array_position("types", name) - 1)
+
+    return (
+        networks.withColumn("receivers", numbers("target_type"))
+        .withColumn("source", F.explode(numbers("source_type")))
+        .withColumn("first", F.explode(F.sequence(F.lit(1), F.size("receivers"), F.lit(FLOW_TARGETS))))
+        .withColumn("targets", F.array_remove(F.slice("receivers", F.col("first"), FLOW_TARGETS), F.col("source")))
+        .repartition(2 * networks.sparkSession.sparkContext.defaultParallelism, "pathway", "source", "first")
+        .mapInPandas(solve, "pathway string, cell_type string, loss double")
+    )
 
 
 def _path_shares(weights: np.ndarray, source: int) -> np.ndarray:
@@ -429,7 +493,8 @@ def _information(weights: np.ndarray, node: int) -> float:
 def mediators(networks: DataFrame) -> DataFrame:
     """Per pathway and type: betweenness, flow betweenness and information centrality.
 
-    The first two are sums over the type that a signal starts from, so each start is its own piece of work.
+    The first is a sum over the type that a signal starts from, and the second over its start and its end. Spark
+    deals out those terms and adds them up.
     """
 
     def from_source(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -437,34 +502,29 @@ def mediators(networks: DataFrame) -> DataFrame:
             weights, source = _weight_matrix(network), network.source
             np.fill_diagonal(weights, 0)
             is_source = np.arange(len(weights)) == source
-            relays = np.flatnonzero(weights.any(axis=0) & weights.any(axis=1) & ~is_source).tolist()
-            lost_flow = np.zeros(len(weights))
-            for target in np.flatnonzero(~is_source).tolist():
-                flow = _max_flow(weights, source, target)
-                for relay in relays:
-                    if flow and relay != target:
-                        lost_flow[relay] += max(flow - _max_flow(weights, source, target, relay), 0)
             yield pd.DataFrame(
                 {
                     "pathway": network.pathway,
                     "cell_type": network.types,
                     "betweenness": _path_shares(weights, source),
-                    "flow_betweenness": lost_flow,
                     "information": is_source * _information(weights, source),
                 }
             )
 
-    schema = "pathway string, cell_type string, betweenness double, flow_betweenness double, information double"
+    ensure_checkpoint_dir(networks.sparkSession)
+    networks = networks.checkpoint()
     return (
         networks.withColumn("source", F.explode(F.sequence(F.lit(0), F.size("types") - 1)))
         .repartition(networks.sparkSession.sparkContext.defaultParallelism, "pathway", "source")
-        .mapInPandas(from_source, schema)
+        .mapInPandas(from_source, "pathway string, cell_type string, betweenness double, information double")
+        .unionByName(_relay_losses(networks).withColumnRenamed("loss", "flow_betweenness"), allowMissingColumns=True)
         .groupBy("pathway", "cell_type")
         .agg(*[F.sum(name).alias(name) for name in ("betweenness", "flow_betweenness", "information")])
+        .fillna(0.0)
     )
 
 
-def overexpressed_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def overexpressed_interactions(spark: SparkSession, data_dir: str, group_column: str = "cell_type") -> DataFrame:
     """The interactions whose ligand and receptor are each over-expressed in some cell type."""
     ensure_checkpoint_dir(spark)
     umi_counts = spark.read.parquet(f"{data_dir}/umi_counts.parquet")
@@ -472,7 +532,7 @@ def overexpressed_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     genes = spark.read.parquet(f"{data_dir}/genes.parquet")
     lr_pairs = spark.read.parquet(f"{data_dir}/lr_pairs.parquet")
 
-    typed = cells.select("cell_id", F.col("cell_type").alias("group")).dropna()
+    typed = cells.select("cell_id", F.col(group_column).cast("string").alias("group")).dropna()
     counts = normalized_counts(umi_counts, typed, genes, signaling_genes(lr_pairs, genes)).checkpoint()
     members = interaction_members(lr_pairs, genes)
     return overexpressed(counts, typed, members)
@@ -491,7 +551,7 @@ def network_smoothed_expression(spark: SparkSession, data_dir: str) -> DataFrame
     return smooth_over_network(normalized_counts(umi_counts, cells, genes, signaling), cells, signaling, protein_links)
 
 
-def signaling_trimeans(spark: SparkSession, data_dir: str) -> DataFrame:
+def signaling_trimeans(spark: SparkSession, data_dir: str, group_column: str = "cell_type") -> DataFrame:
     """A robust average of every signaling gene per cell type; 0 unless about a quarter of the type has it."""
     ensure_checkpoint_dir(spark)
     umi_counts = spark.read.parquet(f"{data_dir}/umi_counts.parquet")
@@ -499,13 +559,13 @@ def signaling_trimeans(spark: SparkSession, data_dir: str) -> DataFrame:
     genes = spark.read.parquet(f"{data_dir}/genes.parquet")
     lr_pairs = spark.read.parquet(f"{data_dir}/lr_pairs.parquet")
 
-    typed = cells.select("cell_id", F.col("cell_type").alias("group")).dropna()
+    typed = cells.select("cell_id", F.col(group_column).cast("string").alias("group")).dropna()
     signaling = signaling_genes(lr_pairs, genes)
     counts = normalized_counts(umi_counts, typed, genes, signaling).checkpoint()
     return type_trimeans(counts, typed, signaling).withColumnRenamed("group", "cell_type")
 
 
-def communication_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+def communication_probability(spark: SparkSession, data_dir: str, group_column: str = "cell_type") -> DataFrame:
     """The strength of every interaction between every two cell types, with complexes and cofactors."""
     ensure_checkpoint_dir(spark)
     umi_counts = spark.read.parquet(f"{data_dir}/umi_counts.parquet")
@@ -513,13 +573,15 @@ def communication_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     genes = spark.read.parquet(f"{data_dir}/genes.parquet")
     lr_pairs = spark.read.parquet(f"{data_dir}/lr_pairs.parquet")
 
-    typed = cells.select("cell_id", F.col("cell_type").alias("group")).dropna()
+    typed = cells.select("cell_id", F.col(group_column).cast("string").alias("group")).dropna()
     counts = normalized_counts(umi_counts, typed, genes, signaling_genes(lr_pairs, genes)).checkpoint()
     members = interaction_members(lr_pairs, genes)
     return link_probabilities(counts, typed, members)
 
 
-def communication_permutation_test(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+def communication_permutation_test(
+    spark: SparkSession, data_dir: str, seed: int = 0, group_column: str = "cell_type"
+) -> DataFrame:
     """Every link tested against 100 shuffles of the cell type labels."""
     ensure_checkpoint_dir(spark)
     umi_counts = spark.read.parquet(f"{data_dir}/umi_counts.parquet")
@@ -527,13 +589,15 @@ def communication_permutation_test(spark: SparkSession, data_dir: str, seed: int
     genes = spark.read.parquet(f"{data_dir}/genes.parquet")
     lr_pairs = spark.read.parquet(f"{data_dir}/lr_pairs.parquet")
 
-    typed = cells.select("cell_id", F.col("cell_type").alias("group")).dropna()
+    typed = cells.select("cell_id", F.col(group_column).cast("string").alias("group")).dropna()
     counts = normalized_counts(umi_counts, typed, genes, signaling_genes(lr_pairs, genes)).checkpoint()
     members = interaction_members(lr_pairs, genes)
     return tested_links(counts, typed, members, seed).drop("pathway")
 
 
-def pathway_communication(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+def pathway_communication(
+    spark: SparkSession, data_dir: str, seed: int = 0, group_column: str = "cell_type"
+) -> DataFrame:
     """One network of cell types per pathway, summing all of its links and its significant ones."""
     ensure_checkpoint_dir(spark)
     umi_counts = spark.read.parquet(f"{data_dir}/umi_counts.parquet")
@@ -541,7 +605,7 @@ def pathway_communication(spark: SparkSession, data_dir: str, seed: int = 0) ->
     genes = spark.read.parquet(f"{data_dir}/genes.parquet")
     lr_pairs = spark.read.parquet(f"{data_dir}/lr_pairs.parquet")
 
-    typed = cells.select("cell_id", F.col("cell_type").alias("group")).dropna()
+    typed = cells.select("cell_id", F.col(group_column).cast("string").alias("group")).dropna()
     counts = normalized_counts(umi_counts, typed, genes, signaling_genes(lr_pairs, genes)).checkpoint()
     members = interaction_members(lr_pairs, genes)
     sizes = typed.groupBy("group").count()
@@ -558,7 +622,9 @@ def pathway_communication(spark: SparkSession, data_dir: str, seed: int = 0) ->
     )
 
 
-def communication_by_tissue(spark: SparkSession, data_dir: str, normal_tissue: str = "Normal") -> DataFrame:
+def communication_by_tissue(
+    spark: SparkSession, data_dir: str, normal_tissue: str = "Normal", group_column: str = "cell_type"
+) -> DataFrame:
     """Pathway networks of normal tissue beside those of all other tissue, each computed on its own cells."""
     ensure_checkpoint_dir(spark)
     umi_counts = spark.read.parquet(f"{data_dir}/umi_counts.parquet")
@@ -566,7 +632,7 @@ def communication_by_tissue(spark: SparkSession, data_dir: str, normal_tissue: s
     genes = spark.read.parquet(f"{data_dir}/genes.parquet")
     lr_pairs = spark.read.parquet(f"{data_dir}/lr_pairs.parquet")
 
-    typed = cells.select("cell_id", "tissue", F.col("cell_type").alias("group")).dropna()
+    typed = cells.select("cell_id", "tissue", F.col(group_column).cast("string").alias("group")).dropna()
     counts = normalized_counts(umi_counts, typed, genes, signaling_genes(lr_pairs, genes)).checkpoint()
     members = interaction_members(lr_pairs, genes)
     is_normal = F.col("tissue") == normal_tissue
@@ -586,7 +652,7 @@ def communication_by_tissue(spark: SparkSession, data_dir: str, normal_tissue: s
     )
 
 
-def interaction_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def interaction_contribution(spark: SparkSession, data_dir: str, group_column: str = "cell_type") -> DataFrame:
     """How much each ligand-receptor pair contributes to its pathway."""
     ensure_checkpoint_dir(spark)
     umi_counts = spark.read.parquet(f"{data_dir}/umi_counts.parquet")
@@ -594,13 +660,13 @@ def interaction_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     genes = spark.read.parquet(f"{data_dir}/genes.parquet")
     lr_pairs = spark.read.parquet(f"{data_dir}/lr_pairs.parquet")
 
-    typed = cells.select("cell_id", F.col("cell_type").alias("group")).dropna()
+    typed = cells.select("cell_id", F.col(group_column).cast("string").alias("group")).dropna()
     counts = normalized_counts(umi_counts, typed, genes, signaling_genes(lr_pairs, genes)).checkpoint()
     members = interaction_members(lr_pairs, genes)
     return contributions(link_probabilities(counts, typed, members))
 
 
-def pathway_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
+def pathway_centrality(spark: SparkSession, data_dir: str, group_column: str = "cell_type") -> DataFrame:
     """The main senders, receivers and hubs among the cell types of each pathway."""
     ensure_checkpoint_dir(spark)
     umi_counts = spark.read.parquet(f"{data_dir}/umi_counts.parquet")
@@ -608,13 +674,13 @@ def pathway_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     genes = spark.read.parquet(f"{data_dir}/genes.parquet")
     lr_pairs = spark.read.parquet(f"{data_dir}/lr_pairs.parquet")
 
-    typed = cells.select("cell_id", F.col("cell_type").alias("group")).dropna()
+    typed = cells.select("cell_id", F.col(group_column).cast("string").alias("group")).dropna()
     counts = normalized_counts(umi_counts, typed, genes, signaling_genes(lr_pairs, genes)).checkpoint()
     members = interaction_members(lr_pairs, genes)
     return centralities(pathway_networks(link_probabilities(counts, typed, members), typed))
 
 
-def pathway_mediators(spark: SparkSession, data_dir: str) -> DataFrame:
+def pathway_mediators(spark: SparkSession, data_dir: str, group_column: str = "cell_type") -> DataFrame:
     """The cell types that relay or influence the signaling of each pathway."""
     ensure_checkpoint_dir(spark)
     umi_counts = spark.read.parquet(f"{data_dir}/umi_counts.parquet")
@@ -622,7 +688,7 @@ def pathway_mediators(spark: SparkSession, data_dir: str) -> DataFrame:
     genes = spark.read.parquet(f"{data_dir}/genes.parquet")
     lr_pairs = spark.read.parquet(f"{data_dir}/lr_pairs.parquet")
 
-    typed = cells.select("cell_id", F.col("cell_type").alias("group")).dropna()
+    typed = cells.select("cell_id", F.col(group_column).cast("string").alias("group")).dropna()
     counts = normalized_counts(umi_counts, typed, genes, signaling_genes(lr_pairs, genes)).checkpoint()
     members = interaction_members(lr_pairs, genes)
     return mediators(pathway_networks(link_probabilities(counts, typed, members), typed))
@@ -635,27 +701,34 @@ def communication_network(
     pathway: str = "VEGF",
     n_receivers: int = 4,
     seed: int = 0,
+    group_column: str = "cell_type",
+    resource_dir: str | None = None,
 ) -> DataFrame:
     """The number and strength of significant links between every two declared cell types.
 
     Writes ``cell_report.csv``, ``smoothed_expression``, ``links``, ``pathway_networks``, ``centralities`` and
     ``outgoing.csv``, which puts every sender's edges on one common scale.
     For one ``pathway`` it adds ``focus_edges.csv``, which marks the edges into the first ``n_receivers``
-    declared types, and ``focus_shares.csv``.
+    declared types, and ``focus_shares.csv``. Another ``group_column`` has no declared list, so all its values take
+    part. ``resource_dir`` holds the interactions, lists and protein links of an atlas that comes without them.
     """
     output_dir = job_folder(spark, output_dir, "communication_network")
     umi_counts = spark.read.parquet(f"{data_dir}/umi_counts.parquet")
     cells = spark.read.parquet(f"{data_dir}/cells.parquet")
     genes = spark.read.parquet(f"{data_dir}/genes.parquet")
-    lr_pairs = spark.read.parquet(f"{data_dir}/lr_pairs.parquet")
-    curated_lists = spark.read.parquet(f"{data_dir}/curated_lists.parquet")
-    protein_links = spark.read.parquet(f"{data_dir}/protein_links.parquet")
-
-    levels = (
-        curated_lists.where(F.col("list_name") == "type_levels")
-        .groupBy(F.col("entry").alias("cell_type"))
-        .agg(F.min("entry_no").alias("level_no"))
-    )
+    lr_pairs = spark.read.parquet(f"{resource_dir or data_dir}/lr_pairs.parquet")
+    protein_links = spark.read.parquet(f"{resource_dir or data_dir}/protein_links.parquet")
+
+    if group_column == "cell_type":
+        levels = (
+            spark.read.parquet(f"{resource_dir or data_dir}/curated_lists.parquet")
+            .where(F.col("list_name") == "type_levels")
+            .groupBy(F.col("entry").alias("cell_type"))
+            .agg(F.min("entry_no").alias("level_no"))
+        )
+    else:
+        cells = cells.withColumn("cell_type", F.col(group_column).cast("string"))
+        levels = cells.select("cell_type", F.col(group_column).alias("level_no")).dropna().distinct()
     (
         cells.join(levels, "cell_type", "left")
         .agg(F.count("*").alias("n_cells"), F.count_if(F.isnull("level_no")).alias("n_without_listed_type"))
