@@ -4,7 +4,7 @@ A gain or loss shifts all genes of a stretch of chromosome together. Averaging a
 regulation of single genes and leaves that shift, measured against groups of normal reference cells.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
 
 import numpy as np
@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellweave.functions.blocks import WHOLE_ATLAS, dense, each_row, matrix_blocks, row_lists, spread_models
+from cellweave.functions.blocks import WHOLE_ATLAS, dense, each_row, matrix_blocks, spread_models, sum_over_blocks
 from cellweave.functions.counts import broadcast_if_small, count_matrix
 from cellweave.functions.ranks import exact_quantiles
 from cellweave.functions.storage import UNTRIMMED, ensure_checkpoint_dir, job_folder, matching_paths
@@ -23,6 +23,7 @@ MIN_MEAN_COUNT = 0.1
 MAX_DEVIATION = 3.0
 HALF_WINDOW = 50
 NOISE_DEVIATIONS = 1.5
+BATCH_RATIOS = 2**18
 
 EXPERIMENT_FILES = "*/{counts.mat,label.txt,ref.txt}"
 EXPERIMENT_PATH = r"^cnv/[^/]+/(counts\.mat|label\.txt|ref\.txt)\z"
@@ -38,24 +39,65 @@ def _pyramid_sums(values: np.ndarray) -> np.ndarray:
     return values[:, HALF_WINDOW:-HALF_WINDOW]
 
 
-def _reference_ranges(values: DataFrame, cells: DataFrame, genes: DataFrame) -> DataFrame:
-    """``genes`` with the ``low`` and ``high`` end of the reference groups' mean ``value``, zeros included."""
-    is_reference = F.col("is_reference")
-    sums = values.where(is_reference).groupBy("scope", "group", "gene_no").agg(F.sum("value").alias("total"))
-    mean = F.coalesce("total", F.lit(0.0)) / F.col("count")
+def _chromosome_starts(block) -> np.ndarray:
+    """The number of each chromosome's first gene."""
+    return np.flatnonzero(np.append(True, block.chrom[1:] != block.chrom[:-1]))
+
+
+def _smoothed_levels(block) -> np.ndarray:
+    """A block's departures from the references' range, averaged along each chromosome and centered per cell."""
+    levels = dense(block, len(block.chrom))
+    levels = (levels - levels.clip(block.low, block.high)).clip(-MAX_DEVIATION, MAX_DEVIATION)
+    chromosomes = np.split(levels, _chromosome_starts(block)[1:], axis=1)
+    levels = np.hstack([_pyramid_sums(part) / _pyramid_sums(np.ones_like(part[:1])) for part in chromosomes])
+    return levels - np.median(levels, axis=1, keepdims=True)
+
+
+def _noisy_ratios(block) -> np.ndarray:
+    """A block's smoothed levels beyond the references' own, as ratios."""
+    levels = _smoothed_levels(block)
+    return 2 ** (levels - levels.clip(block.smoothed_low, block.smoothed_high))
+
+
+def _ratios(block) -> np.ndarray:
+    """The cells-by-genes ratios of a finished block; those within the references' noise are neutral."""
+    ratios = _noisy_ratios(block)
+    return np.where(np.abs(ratios - block.neutral) <= block.noise, block.neutral, ratios)
+
+
+def _group_means(blocks: DataFrame, matrix_of: Callable[..., np.ndarray]) -> DataFrame:
+    """Per scope and group number, which is the ``part``: its ``n_cells`` and their mean of a matrix, as ``means``."""
+
+    def sums(block) -> Iterator[tuple[int, np.ndarray]]:
+        matrix = matrix_of(block)
+        for group_no in np.unique(block.group_no).tolist():
+            members = block.group_no == group_no
+            yield group_no, np.append(members.sum(), matrix[members].sum(axis=0))
+
+    total = F.col("total")
+    means = F.transform(F.slice(total, 2, F.size(total)), lambda value: value / total[0])
+    return sum_over_blocks(blocks, sums).select("scope", "part", total[0].cast("long").alias("n_cells"), means.alias("means"))
+
+
+def _reference_ranges(references: DataFrame, matrix_of: Callable[..., np.ndarray]) -> DataFrame:
+    """Per scope, arrays with each gene's lowest and highest mean among the reference groups."""
     return (
-        genes.join(cells.where(is_reference).groupBy("scope", "group").count(), "scope")
-        .join(sums, ["scope", "group", "gene_no"], "left")
-        .groupBy(*genes.columns)
-        .agg(F.min(mean).alias("low"), F.max(mean).alias("high"))
+        _group_means(references, matrix_of)
+        .select("scope", F.posexplode("means").alias("gene_no", "mean"))
+        .groupBy("scope", "gene_no")
+        .agg(F.min("mean").alias("low"), F.max("mean").alias("high"))
+        .groupBy("scope")
+        .agg(F.sort_array(F.collect_list(F.struct("gene_no", "low", "high"))).alias("genes"))
+        .select("scope", "genes.low", "genes.high")
     )
 
 
-def copy_number_ratios(counts: DataFrame, cells: DataFrame, genes: DataFrame) -> DataFrame:
-    """The ``ratio`` of every non-empty cell and well-expressed gene; 1 is the reference's copy number.
+def profile_blocks(counts: DataFrame, cells: DataFrame, genes: DataFrame) -> DataFrame:
+    """Blocks of the non-empty cells, each with all that ``gene_ratios`` and ``chromosome_summary`` need.
 
     ``counts`` has cell_id, gene and umis above 0; ``cells`` has scope, cell_id, group and is_reference. Each
-    scope is an experiment of its own, and one without reference cells gives no rows.
+    scope is an experiment of its own, and one without reference cells gives no blocks. The dense ratios are
+    cheaper to work out from a sparse block than to store, so each step that needs them does that again.
     """
     cells = cells.join(counts.groupBy("cell_id").agg(F.sum("umis").alias("n_count")), "cell_id").checkpoint()
     sizes = cells.groupBy("scope").agg(F.count("*").alias("n_cells"))
@@ -74,57 +116,78 @@ def copy_number_ratios(counts: DataFrame, cells: DataFrame, genes: DataFrame) ->
     entries = counts.join(broadcast_if_small(kept), ["scope", "gene"]).withColumn(
         "value", F.log2(1 + F.col("umis") * F.col("median_total") / F.col("n_count"))
     )
-    baselines = (
-        _reference_ranges(entries, cells, kept)
-        .groupBy("scope")
-        .agg(F.sort_array(F.collect_list(F.struct("gene_no", "chrom", "low", "high"))).alias("genes"))
-        .select("scope", "genes.chrom", "genes.low", "genes.high")
+    group_no = F.row_number().over(Window.partitionBy("scope").orderBy("group"))
+    groups = broadcast_if_small(cells.select("scope", "group").distinct().withColumn("group_no", group_no))
+    # Reference cells get blocks of their own, since only they are read until the model is complete.
+    side = F.concat(F.when(F.col("is_reference"), "r").otherwise("o"), "scope")
+    sided = cells.join(groups, ["scope", "group"]).withColumn("scope", side).drop("n_count", "is_reference")
+    blocks = matrix_blocks(sided, entries).withColumns(
+        {"is_reference": F.col("scope").startswith("r"), "scope": F.substr("scope", F.lit(2))}
     )
+    references = blocks.where(F.col("is_reference"))
 
-    def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in each_row(batches):
-            levels = dense(block, len(block.chrom))
-            levels = (levels - levels.clip(block.low, block.high)).clip(-MAX_DEVIATION, MAX_DEVIATION)
-            chromosomes = np.split(levels, np.flatnonzero(block.chrom[1:] != block.chrom[:-1]) + 1, axis=1)
-            levels = np.hstack([_pyramid_sums(part) / _pyramid_sums(np.ones_like(part[:1])) for part in chromosomes])
-            levels -= np.median(levels, axis=1, keepdims=True)
-            yield pa.record_batch({"cell_id": block.cell_id, "levels": row_lists(levels)})
-
-    smoothed = (
-        spread_models(matrix_blocks(cells.select("scope", "cell_id"), entries), baselines)
-        .mapInArrow(smooth, "cell_id long, levels array<double>")
-        .join(cells.drop("n_count").hint("merge"), "cell_id")
-        .checkpoint()
-        .select("*", F.posexplode("levels").alias("gene_no", "value"))
-        .drop("levels")
+    model = (
+        kept.groupBy("scope")
+        .agg(F.sort_array(F.collect_list(F.struct("gene_no", "gene", "chrom", "start_pos"))).alias("genes"))
+        .select("scope", "genes.gene", "genes.chrom", "genes.start_pos")
     )
-    level, ratio = F.col("value"), F.col("ratio")
-    ranges = broadcast_if_small(_reference_ranges(smoothed, cells, kept).checkpoint())
-    ratios = smoothed.join(ranges, ["scope", "gene_no"]).withColumn(
-        "ratio", F.pow(F.lit(2.0), level - F.greatest("low", F.least(level, "high")))
+    plain = _reference_ranges(spread_models(references, model), lambda block: dense(block, len(block.chrom)))
+    model = model.join(plain, "scope").checkpoint()
+    smoothed = _reference_ranges(spread_models(references, model), _smoothed_levels)
+    model = model.join(smoothed.toDF("scope", "smoothed_low", "smoothed_high"), "scope").checkpoint()
+
+    def moments(block) -> Iterator[tuple[int, np.ndarray]]:
+        excess = _noisy_ratios(block) - 1
+        yield 0, np.array([excess.size, excess.sum(), (excess**2).sum()])
+
+    size, total, squares = (F.col("total")[place] for place in range(3))
+    variance = F.greatest(F.try_divide(squares - total * total / size, size - 1), F.lit(0.0))
+    noise = sum_over_blocks(spread_models(references, model), moments).select(
+        "scope", (1 + total / size).alias("neutral"), (NOISE_DEVIATIONS * F.sqrt(variance)).alias("noise")
     )
+    return spread_models(blocks, model.join(noise, "scope").checkpoint())
 
-    noise = (
-        ratios.where(F.col("is_reference"))
-        .groupBy("scope")
-        .agg(F.avg(ratio).alias("neutral"), (NOISE_DEVIATIONS * F.stddev(ratio)).alias("noise"))
-    )
-    denoised = F.when(F.abs(ratio - F.col("neutral")) <= F.col("noise"), F.col("neutral")).otherwise(ratio)
-    return (
-        ratios.join(broadcast_if_small(noise.checkpoint()), "scope")
-        .withColumn("ratio", denoised)
-        .drop("gene_no", "value", "low", "high", "neutral", "noise", "is_reference")
-    )
 
+def gene_ratios(profiles: DataFrame, cell: str) -> DataFrame:
+    """The ``ratio`` of every ``cell`` and well-expressed gene of ``profile_blocks``; 1 is the references' copy number."""
 
-def chromosome_summary(ratios: DataFrame, cell: list[str], group: str) -> DataFrame:
-    """Per cell and chromosome, the number of genes and the mean, least and greatest ratio."""
-    return ratios.groupBy(*cell, "chrom", group).agg(
-        F.count("*").alias("n_genes"),
-        F.avg("ratio").alias("mean_ratio"),
-        F.min("ratio").alias("min_ratio"),
-        F.max("ratio").alias("max_ratio"),
-    )
+    def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in each_row(batches):
+            ratios = _ratios(block)
+            cells = pa.record_batch({"scope": [block.scope] * len(ratios), cell: getattr(block, cell), "group": block.group})
+            genes = pa.record_batch({"gene": block.gene, "chrom": block.chrom, "start_pos": block.start_pos})
+            for places in np.array_split(np.arange(ratios.size), 1 + ratios.size // BATCH_RATIOS):
+                row, column = np.divmod(places, len(genes))
+                columns = [*cells.take(row).columns, *genes.take(column).columns, ratios[row, column]]
+                yield pa.record_batch(columns, [*cells.column_names, *genes.column_names, "ratio"])
+
+    described = profiles.select("scope", *(F.get(name, 0).alias(name) for name in (cell, "group", "gene", "chrom", "start_pos")))
+    return profiles.mapInArrow(unfold, f"{described.schema.toNullable().toDDL()}, ratio double")
+
+
+def chromosome_summary(profiles: DataFrame, cell: str) -> DataFrame:
+    """Per ``cell`` of ``profile_blocks`` and chromosome, the number of genes and the mean, least and greatest ratio."""
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in each_row(batches):
+            starts = _chromosome_starts(block)
+            for chrom, ratios in zip(block.chrom[starts], np.split(_ratios(block), starts[1:], axis=1)):
+                yield pa.record_batch(
+                    {
+                        "scope": pa.repeat(block.scope, len(ratios)),
+                        cell: getattr(block, cell),
+                        "chrom": pa.repeat(chrom, len(ratios)),
+                        "group": block.group,
+                        "n_genes": np.full(len(ratios), ratios.shape[1]),
+                        "mean_ratio": ratios.mean(axis=1),
+                        "min_ratio": ratios.min(axis=1),
+                        "max_ratio": ratios.max(axis=1),
+                    }
+                )
+
+    described = profiles.select("scope", *(F.get(name, 0).alias(name) for name in (cell, "chrom", "group")))
+    measures = "n_genes long, mean_ratio double, min_ratio double, max_ratio double"
+    return profiles.mapInArrow(summarize, f"{described.schema.toNullable().toDDL()}, {measures}")
 
 
 def copy_number_profile(
@@ -132,46 +195,59 @@ def copy_number_profile(
     data_dir: str,
     output_dir: str | None = None,
     reference_groups: Sequence[str] = REFERENCE_GROUPS,
+    group_column: str = "cell_type",
+    gene_models: str | None = None,
 ) -> DataFrame:
-    """Each typed cell's copy-number ratios per chromosome. Writes the ``ratios`` of every cell and gene."""
+    """Each grouped cell's copy-number ratios per chromosome. Writes the ``ratios`` of every cell and gene.
+
+    ``gene_models`` is a Parquet table with the genes' positions, for an atlas that has none.
+    """
     output_dir = job_folder(spark, output_dir, "copy_number_profile")
     umi_counts = spark.read.parquet(f"{data_dir}/umi_counts.parquet")
-    cells = spark.read.parquet(f"{data_dir}/cells.parquet").where(F.isnotnull("cell_type"))
+    cells = spark.read.parquet(f"{data_dir}/cells.parquet").where(F.isnotnull(group_column))
     genes = spark.read.parquet(f"{data_dir}/genes.parquet")
+    positions = spark.read.parquet(gene_models) if gene_models else genes
 
     counts = count_matrix(umi_counts, cells.select("cell_id"), genes).checkpoint()
     grouped = cells.select(
         F.lit(WHOLE_ATLAS).alias("scope"),
         "cell_id",
-        F.col("cell_type").alias("group"),
-        F.col("cell_type").isin(list(reference_groups)).alias("is_reference"),
+        F.col(group_column).alias("group"),
+        F.col(group_column).cast("string").isin(list(reference_groups)).alias("is_reference"),
     )
-    ratios = copy_number_ratios(counts, grouped, genes).drop("scope").withColumnRenamed("group", "cell_type")
+    profiles = profile_blocks(counts, grouped, positions)
 
+    ratios = gene_ratios(profiles, "cell_id").drop("scope").withColumnRenamed("group", group_column)
     ratios.write.parquet(f"{output_dir}/ratios", mode="overwrite")
-    return chromosome_summary(spark.read.parquet(f"{output_dir}/ratios"), ["cell_id"], "cell_type")
+    return chromosome_summary(profiles, "cell_id").drop("scope").withColumnRenamed("group", group_column)
 
 
 def copy_number_by_type(
-    spark: SparkSession, data_dir: str, reference_groups: Sequence[str] = REFERENCE_GROUPS
+    spark: SparkSession, data_dir: str, reference_groups: Sequence[str] = REFERENCE_GROUPS, group_column: str = "cell_type"
 ) -> DataFrame:
-    """Each cell type's mean ratio at every gene along the genome: the heatmap, at a size that can be drawn."""
+    """Each group's mean ratio at every gene along the genome: the heatmap, at a size that can be drawn."""
     ensure_checkpoint_dir(spark)
     umi_counts = spark.read.parquet(f"{data_dir}/umi_counts.parquet")
-    cells = spark.read.parquet(f"{data_dir}/cells.parquet").where(F.isnotnull("cell_type"))
+    cells = spark.read.parquet(f"{data_dir}/cells.parquet").where(F.isnotnull(group_column))
     genes = spark.read.parquet(f"{data_dir}/genes.parquet")
 
     counts = count_matrix(umi_counts, cells.select("cell_id"), genes).checkpoint()
     grouped = cells.select(
         F.lit(WHOLE_ATLAS).alias("scope"),
         "cell_id",
-        F.col("cell_type").alias("group"),
-        F.col("cell_type").isin(list(reference_groups)).alias("is_reference"),
+        F.col(group_column).alias("group"),
+        F.col(group_column).cast("string").isin(list(reference_groups)).alias("is_reference"),
     )
+    profiles = profile_blocks(counts, grouped, genes)
+
+    names = profiles.select(F.inline(F.arrays_zip("group_no", "group"))).toDF("part", group_column).distinct()
+    along_genome = profiles.select("scope", "gene", "chrom", "start_pos").limit(1)
     return (
-        copy_number_ratios(counts, grouped, genes)
-        .groupBy(F.col("group").alias("cell_type"), "gene", "chrom", "start_pos")
-        .agg(F.count("*").alias("n_cells"), F.avg("ratio").alias("mean_ratio"))
+        _group_means(profiles, _ratios)
+        .join(names, "part")
+        .join(F.broadcast(along_genome), "scope")
+        .select(group_column, "n_cells", F.inline(F.arrays_zip("gene", "chrom", "start_pos", "means")))
+        .select(group_column, "gene", "chrom", "start_pos", "n_cells", F.col("means").alias("mean_ratio"))
     )
 
 
@@ -263,11 +339,11 @@ def _profile_experiments(lines: DataFrame, genes: DataFrame, output_dir: str) ->
         .select("cell_id", "gene", "umis")
         .checkpoint()
     )
-    ratios = copy_number_ratios(counts, cells.drop("column").withColumnRenamed("experiment", "scope"), genes)
-    ratios = ratios.drop("cell_id").withColumnsRenamed({"scope": "experiment", "group": "cell_group"})
+    profiles = profile_blocks(counts, cells.drop("column").withColumnRenamed("experiment", "scope"), genes)
+    names = {"scope": "experiment", "group": "cell_group"}
+    ratios = gene_ratios(profiles, "cell_name").withColumnsRenamed(names)
     ratios.write.parquet(f"{output_dir}/ratios", mode="overwrite", partitionBy="experiment")
-    stored = spark.read.schema(ratios.schema).parquet(f"{output_dir}/ratios")
-    return chromosome_summary(stored, ["experiment", "cell_name"], "cell_group")
+    return chromosome_summary(profiles, "cell_name").withColumnsRenamed(names)
 
 
 def copy_number_from_files(
