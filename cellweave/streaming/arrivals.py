@@ -5,51 +5,62 @@ Each job processes whatever is new and stops, so it can be scheduled as often as
 
 Stored tables are upserted merge-on-read. A micro-batch writes its changed rows to the partition named by its
 id, and readers take each key's row from the latest batch. A batch that is replayed after a stop overwrites
-its own partition, so nothing is lost or counted twice.
+its own partition, so nothing is lost or counted twice. Every so often a batch writes the whole table instead,
+and readers start from there. No batch reads more than its own rows, what they touch, and such a short run.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellweave.functions.counts import IMMUNOGLOBULIN_PREFIX, MITOCHONDRIAL_PREFIX
+from cellweave.functions.counts import IMMUNOGLOBULIN_PREFIX, MITOCHONDRIAL_PREFIX, broadcast_if_small
 from cellweave.functions.storage import job_folder, matching_paths
 from cellweave.operators.quality import QualityLimits
-from cellweave.operators.velocity import KINDS, MOLECULE, READ_SCHEMA, assign_reads, count_molecules, molecule_kinds
-from cellweave.sources.sample_folders import (
-    COUNT_SCHEMA,
-    DELIVERY,
-    SAMPLE_PATH,
-    audit_deliveries,
-    newest_valid,
-    parse_deliveries,
-)
+from cellweave.operators.velocity import READ_SCHEMA, assign_reads
+from cellweave.sources.sample_folders import COUNT_SCHEMA, DELIVERY, SAMPLE_PATH, audit_deliveries, parse_deliveries
 from cellweave.sources.text_files import LINE_SCHEMA
 
 UMI_SCHEMA = "cell_id long, sample_id string, gene string, umis long"
 QUALITY_SCHEMA = "cell_id long, n_count long, n_feature long, percent_mt double, percent_ig double, passes boolean"
-MOLECULE_SCHEMA = "sample_id string, barcode string, gene string, umi string, kind string"
 TOTAL_SCHEMA = "sample_id string, gene string, spliced long, unspliced long, ambiguous long, n_barcodes long"
-SAMPLE_SCHEMA = "sample_id string, delivered_at timestamp_ntz, n_cells long, n_entries long, umis long"
+DELIVERY_SCHEMA = (
+    "sample_id string, delivered_at timestamp_ntz, batches array<long>, n_cells long, n_entries long, umis long"
+)
 
 FILES_PER_BATCH = 1000
-# Stored lines and molecules are filed by a hash of their sample, so a batch only reads back its own shelves.
+BATCHES_PER_SNAPSHOT = 16
+# Staged lines are filed by a hash of their delivery, so a batch only reads back its own shelves.
 N_SHELVES = 256
 
 
-def committed_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """The rows of all micro-batches of a stored table whose write finished, with their ``batch``."""
-    folders = [path.removesuffix("/_SUCCESS") for path in matching_paths(spark, f"{table}/batch=*/_SUCCESS")]
-    if not folders:
-        return spark.createDataFrame([], f"{schema}, batch long")
-    return spark.read.schema(f"{schema}, batch long").option("basePath", table).parquet(*folders)
+def latest_rows(spark: SparkSession, table: str, schema: str, key: list[str], last_batch: int | None = None) -> DataFrame:
+    """Each key's row in a stored table as of ``last_batch``, which by default is the last one that finished."""
+    if last_batch is None:
+        markers = matching_paths(spark, f"{table}/batch=*/_SUCCESS")
+        last_batch = max((int(path.rpartition("=")[2].removesuffix("/_SUCCESS")) for path in markers), default=-1)
+    if last_batch < 0:
+        return spark.createDataFrame([], schema)
 
-
-def latest_rows(batches: DataFrame, key: list[str]) -> DataFrame:
-    """Each key's row from the last micro-batch that changed it."""
+    since_snapshot = range(last_batch - last_batch % BATCHES_PER_SNAPSHOT, last_batch + 1)
+    reader = spark.read.schema(f"{schema}, batch long").option("basePath", table)
+    batches = reader.parquet(*(f"{table}/batch={batch}" for batch in since_snapshot))
     values = [name for name in batches.columns if name not in (*key, "batch")]
     return batches.groupBy(*key).agg(F.max_by(F.struct(*values), "batch").alias("row")).select(*key, "row.*")
 
 
+def upsert_batch(changed: DataFrame, batch: int, table: str, key: list[str]) -> None:
+    """Store a micro-batch's changed rows or, when a snapshot is due, the whole table with those changes."""
+    if batch and batch % BATCHES_PER_SNAPSHOT == 0:
+        earlier = latest_rows(changed.sparkSession, table, changed.schema.toNullable().toDDL(), key, batch - 1)
+        changed = (
+            changed.withColumn("is_new", F.lit(True))
+            .unionByName(earlier.withColumn("is_new", F.lit(False)))
+            .groupBy(*key)
+            .agg(F.max_by(F.struct(*changed.columns), "is_new").alias("row"))
+            .select("row.*")
+        )
+    changed.write.parquet(f"{table}/batch={batch}", mode="overwrite")
+
+
 def stream_cell_qc(
     spark: SparkSession,
     data_dir: str,
@@ -59,7 +70,8 @@ def stream_cell_qc(
 ) -> DataFrame:
     """Every non-empty cell's quality metrics and verdict over all counts so far, kept in ``cell_quality``.
 
-    A cell's state is three sums and the set of its genes, which the gene catalogue bounds.
+    A cell's state is three sums and the set of its genes, which the gene catalogue bounds. Droplets that are
+    not listed as cells never enter the state.
     """
     output_dir = job_folder(spark, output_dir, "stream_cell_qc")
     cells = spark.read.parquet(f"{data_dir}/cells.parquet").select("cell_id")
@@ -77,6 +89,7 @@ def stream_cell_qc(
     metrics = (
         umi_counts.where(umis > 0)
         .join(genes, "gene")
+        .join(cells, "cell_id")
         .groupBy("cell_id")
         .agg(
             F.sum(umis).alias("n_count"),
@@ -87,19 +100,16 @@ def stream_cell_qc(
         .withColumn("passes", limits.passes())
     )
 
-    def upsert(changed: DataFrame, batch: int) -> None:
-        listed = changed.join(cells, "cell_id", "left_semi")
-        listed.write.parquet(f"{output_dir}/cell_quality/batch={batch}", mode="overwrite")
-
+    table, key = f"{output_dir}/cell_quality", ["cell_id"]
     (
         metrics.writeStream.outputMode("update")
-        .foreachBatch(upsert)
+        .foreachBatch(lambda changed, batch: upsert_batch(changed, batch, table, key))
         .option("checkpointLocation", f"{output_dir}/progress")
         .trigger(availableNow=True)
         .start()
         .awaitTermination()
     )
-    return latest_rows(committed_batches(spark, f"{output_dir}/cell_quality", QUALITY_SCHEMA), ["cell_id"])
+    return latest_rows(spark, table, QUALITY_SCHEMA, key)
 
 
 def stream_splice_counts(
@@ -107,8 +117,9 @@ def stream_splice_counts(
 ) -> DataFrame:
     """Molecules of each kind per sample and gene over all reads so far, kept in ``totals``.
 
-    The stream's state is two flags per molecule, since a late read can still make it ambiguous. Changed
-    molecules are upserted into ``molecules``, and the totals that they touch are counted again from there.
+    A late read can still make a molecule ambiguous, yet nothing has to be taken back. A read states three facts:
+    its barcode has the gene, its molecule exists, and that has an exonic or an intronic read. The stream counts
+    each distinct fact once, and the three kinds follow from those counts by inclusion and exclusion.
     """
     output_dir = job_folder(spark, output_dir, "stream_splice_counts")
     genes = spark.read.parquet(f"{data_dir}/genes.parquet")
@@ -118,39 +129,49 @@ def stream_splice_counts(
         .parquet(f"{data_dir}/{{aligned_reads.parquet}}")
     )
 
-    def upsert(changed: DataFrame, batch: int) -> None:
-        shelved = changed.withColumn("shelf", F.pmod(F.hash("sample_id"), F.lit(N_SHELVES)))
-        shelved.write.parquet(f"{output_dir}/molecules/batch={batch}", mode="overwrite", partitionBy="shelf")
-
-        stored = committed_batches(spark, f"{output_dir}/molecules", f"{MOLECULE_SCHEMA}, shelf int")
-        touched = stored.where(F.col("batch") == batch).select("shelf", "sample_id", "gene").distinct()
-        shelves = [row.shelf for row in touched.select("shelf").distinct().collect()]
-        affected = stored.where(F.col("shelf").isin(shelves)).join(touched, ["sample_id", "gene"], "left_semi")
-        (
-            count_molecules(latest_rows(affected, MOLECULE))
-            .groupBy("sample_id", "gene")
-            .agg(*[F.sum(kind).alias(kind) for kind in KINDS], F.count("*").alias("n_barcodes"))
-            .write.parquet(f"{output_dir}/totals/batch={batch}", mode="overwrite")
+    fact = F.col("fact")
+    read_kind = F.when(F.col("is_exonic"), "exonic").otherwise("intronic")
+    molecules, exonic, intronic = (F.count_if(fact == name) for name in ("molecule", "exonic", "intronic"))
+    totals = (
+        assign_reads(reads, genes)
+        .where(F.isnull("drop_reason"))
+        .withColumn("fact", F.explode(F.array(F.lit("barcode"), F.lit("molecule"), read_kind)))
+        .select("sample_id", "gene", "barcode", "fact", F.when(fact != "barcode", F.col("umi")).alias("umi"))
+        .dropDuplicates()
+        .groupBy("sample_id", "gene")
+        .agg(
+            (molecules - intronic).alias("spliced"),
+            (molecules - exonic).alias("unspliced"),
+            (exonic + intronic - molecules).alias("ambiguous"),
+            F.count_if(fact == "barcode").alias("n_barcodes"),
         )
+    )
 
+    table, key = f"{output_dir}/totals", ["sample_id", "gene"]
     (
-        molecule_kinds(assign_reads(reads, genes))
-        .writeStream.outputMode("update")
-        .foreachBatch(upsert)
+        totals.writeStream.outputMode("update")
+        .foreachBatch(lambda changed, batch: upsert_batch(changed, batch, table, key))
         .option("checkpointLocation", f"{output_dir}/progress")
         .trigger(availableNow=True)
         .start()
         .awaitTermination()
     )
-    return latest_rows(committed_batches(spark, f"{output_dir}/totals", TOTAL_SCHEMA), ["sample_id", "gene"])
+    return latest_rows(spark, table, TOTAL_SCHEMA, key)
+
+
+def _published_deliveries(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Each sample's newest delivery that is complete and valid at present."""
+    valid = latest_rows(spark, f"{output_dir}/deliveries", DELIVERY_SCHEMA, DELIVERY).where(F.isnotnull("n_cells"))
+    return valid.groupBy("sample_id").agg(F.max_by(F.struct(*valid.columns), "delivered_at").alias("row")).select("row.*")
 
 
 def published_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     """The counts of the samples that ``stream_sample_arrivals`` currently publishes."""
-    verdicts = committed_batches(spark, f"{output_dir}/samples", SAMPLE_SCHEMA)
-    current = verdicts.groupBy("sample_id").agg(F.max("batch").alias("batch"))
-    counts = committed_batches(spark, f"{output_dir}/counts", COUNT_SCHEMA)
-    return counts.join(current, ["sample_id", "batch"], "left_semi").drop("batch")
+    if not matching_paths(spark, f"{output_dir}/counts"):
+        return spark.createDataFrame([], COUNT_SCHEMA)
+    current = _published_deliveries(spark, output_dir).select(*DELIVERY, F.array_max("batches").alias("batch"))
+    counts = spark.read.schema(f"{COUNT_SCHEMA}, delivered_at timestamp_ntz, batch long").parquet(f"{output_dir}/counts")
+    return counts.join(current, [*DELIVERY, "batch"], "left_semi").drop("delivered_at", "batch")
 
 
 def stream_sample_arrivals(
@@ -158,9 +179,9 @@ def stream_sample_arrivals(
 ) -> DataFrame:
     """Each sample's newest complete and valid delivery among the lines so far; see ``published_counts``.
 
-    A delivery is too large for the stream's state, so lines are staged in ``lines``. Every sample that a batch
-    touches is audited again in full, because a late line can complete a delivery or break a published one. Its
-    row in ``samples`` is written last and switches readers to the new counts, or withdraws the sample.
+    A delivery is too large for the stream's state, so lines are staged in ``lines``, and ``deliveries`` lists the
+    batches that hold each one's. A delivery that a batch touches is audited again from just those, because a late
+    line can complete it or break it. Its row is written last, and publishes or withdraws its counts.
     """
     output_dir = job_folder(spark, output_dir, "stream_sample_arrivals")
     lines = (
@@ -169,24 +190,38 @@ def stream_sample_arrivals(
         .parquet(f"{data_dir}/{{sample_files.parquet}}")
         .where(F.col("file_path").rlike(SAMPLE_PATH))
         .withColumn("sample_id", F.regexp_extract("file_path", SAMPLE_PATH, 1))
-        .withColumn("shelf", F.pmod(F.hash("sample_id"), F.lit(N_SHELVES)))
+        .withColumn("shelf", F.pmod(F.hash(*DELIVERY), F.lit(N_SHELVES)))
     )
 
     def publish(arrived: DataFrame, batch: int) -> None:
         arrived.write.parquet(f"{output_dir}/lines/batch={batch}", mode="overwrite", partitionBy="shelf")
 
-        staged = committed_batches(spark, f"{output_dir}/lines", f"{LINE_SCHEMA}, sample_id string, shelf int")
-        touched = staged.where(F.col("batch") == batch).select("shelf", "sample_id").distinct().checkpoint()
-        shelves = [row.shelf for row in touched.select("shelf").distinct().collect()]
-        audit = audit_deliveries(staged.where(F.col("shelf").isin(shelves)).join(touched, "sample_id", "left_semi"))
-        samples = parse_deliveries(audit, newest_valid(audit.deliveries))
+        staged = spark.read.schema(f"{LINE_SCHEMA}, sample_id string, batch long, shelf int")
+        staged = staged.option("basePath", f"{output_dir}/lines")
+        known = latest_rows(spark, f"{output_dir}/deliveries", DELIVERY_SCHEMA, DELIVERY, batch - 1)
+        this_batch = F.array(F.lit(batch).cast("long"))
+        touched = (
+            staged.parquet(f"{output_dir}/lines/batch={batch}")
+            .select(*DELIVERY, "shelf")
+            .distinct()
+            .join(known, DELIVERY, "left")
+            .select(*DELIVERY, "shelf", F.coalesce(F.concat("batches", this_batch), this_batch).alias("batches"))
+            .checkpoint()
+        )
+        places = touched.select("shelf", F.explode("batches").alias("batch"))
+        shelves, batches = places.agg(F.collect_set("shelf"), F.collect_set("batch")).first()
+        audit = audit_deliveries(
+            staged.parquet(*(f"{output_dir}/lines/batch={number}" for number in {batch, *batches}))
+            .where(F.col("shelf").isin(shelves))
+            .join(broadcast_if_small(touched), DELIVERY, "left_semi")
+        )
+        samples = parse_deliveries(audit, audit.deliveries.where(F.col("status") == "ok"))
 
-        samples.counts.drop("delivered_at").write.parquet(f"{output_dir}/counts/batch={batch}", mode="overwrite")
+        samples.counts.write.parquet(f"{output_dir}/counts/batch={batch}", mode="overwrite")
         sizes = samples.cells.groupBy(*DELIVERY).agg(
             F.count("*").alias("n_cells"), F.sum("n_feature").alias("n_entries"), F.sum("n_count").alias("umis")
         )
-        verdicts = touched.select("sample_id").join(sizes, "sample_id", "left")
-        verdicts.write.parquet(f"{output_dir}/samples/batch={batch}", mode="overwrite")
+        upsert_batch(touched.drop("shelf").join(sizes, DELIVERY, "left"), batch, f"{output_dir}/deliveries", DELIVERY)
 
     (
         lines.writeStream.foreachBatch(publish)
@@ -195,5 +230,4 @@ def stream_sample_arrivals(
         .start()
         .awaitTermination()
     )
-    verdicts = latest_rows(committed_batches(spark, f"{output_dir}/samples", SAMPLE_SCHEMA), ["sample_id"])
-    return verdicts.where(F.isnotnull("delivered_at"))
+    return _published_deliveries(spark, output_dir).drop("batches")

@@ -5,7 +5,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from cellweave.operators import quality
+from cellweave.operators import quality, velocity
 from cellweave.streaming import arrivals
 from tests import made_up
 from tests.brute_force import assert_same
@@ -14,6 +14,7 @@ from tests.test_sources import newest_samples
 
 def run_in_pieces(spark, job, table, last_write, tmp_path, monkeypatch):
     """Feed a table in three files, with a crash after the second batch's output but before its commit."""
+    monkeypatch.setattr(arrivals, "BATCHES_PER_SNAPSHOT", 2)
     rows = made_up.odd_tables()
     folder = made_up.write_tables(tmp_path / "in", cells=rows["cells"], genes=rows["genes"])
 
@@ -40,7 +41,10 @@ def test_cell_quality_counts_every_row_once(spark, odd, tmp_path, monkeypatch):
 def test_molecules_count_once_in_their_final_kind(spark, odd, tmp_path, monkeypatch):
     result = run_in_pieces(spark, arrivals.stream_splice_counts, "aligned_reads", "totals", tmp_path, monkeypatch)
 
-    assert_same(result, arrivals.stream_splice_counts(spark, odd.folder).toPandas(), ["sample_id", "gene"])
+    by_gene = velocity.splice_counts(spark, odd.folder).toPandas().groupby(["sample_id", "gene"])
+    expected = by_gene[list(velocity.KINDS)].sum().assign(n_barcodes=by_gene.size()).reset_index()
+    assert_same(result, expected, ["sample_id", "gene"])
+    assert_same(spark.read.parquet(f"{tmp_path}/out/totals/batch=2"), expected, ["sample_id", "gene"])
 
 
 def test_arrivals_publish_each_newest_valid_delivery(spark, tables):
