@@ -60,7 +60,8 @@ def expand_prefix_targets(turns: DataFrame, keep_unanswered: bool = False, part_
         }
     )
     start, is_reply = F.col("end") - F.col("size"), F.col("role") == "assistant"
-    target = F.struct("n_turns", "is_whole", "end", F.when(is_reply, F.length("text")).otherwise(0).alias("reply_chars"))
+    reply_chars = F.when(is_reply, F.length("text")).otherwise(0)
+    target = F.struct("n_turns", "is_whole", "end", reply_chars.alias("reply_chars"))
     written = F.struct("n_turns", F.concat("head", "text", F.lit(TURN_END)).alias("text"))
     parts = placed.groupBy("conv_id", F.floor(start / part_chars)).agg(
         F.min(start).alias("part_start"),

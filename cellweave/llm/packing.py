@@ -29,7 +29,9 @@ SAMPLES_PER_SHARD = 16
 BLOCK_TOKENS = 6_000_000
 MAX_CACHED_WORDS = 3_000_000
 
-PIECE_SCHEMA = "doc_id long, start long, length long, token_bytes binary, doc_tokens long, sequence_id long, offset long"
+PIECE_SCHEMA = (
+    "doc_id long, start long, length long, token_bytes binary, doc_tokens long, sequence_id long, offset long"
+)
 _PROBE_TEXT = "It's  12.50 €, isn't it?!\n\nÉcole, ΟΔΟΣ \u00a0 x\u0301. \u0301y (a-b).\t<|endoftext|> 字 done. "
 
 

@@ -74,7 +74,8 @@ def _densities(texts: list[bytes], vocabulary: pd.Index) -> Densities:
     rows, hashes, n_words = _term_occurrences(texts)
     terms = vocabulary.get_indexer(hashes)
     cells, counts = np.unique((rows << 32 | terms)[terms >= 0], return_counts=True)
-    return Densities(len(texts), cells >> 32, cells & 0xFFFFFFFF, 100 * counts / (n_words + SMOOTHING_WORDS)[cells >> 32])
+    row, term = np.divmod(cells, 1 << 32)
+    return Densities(len(texts), row, term, 100 * counts / (n_words[row] + SMOOTHING_WORDS))
 
 
 def _candidate_terms(toxic: DataFrame) -> pd.Series:

@@ -69,7 +69,7 @@ def test_the_interval_join_equals_a_comparison_of_all_parts():
 @pytest.mark.parametrize("n_texts", [0, 300])
 def test_the_report_holds_every_base_match(spark, tmp_path, n_texts):
     rng = random.Random(12)
-    pieces = ["Token", "API_KEY", "ſecret", "=", " : ", '"', "AKIA", "MADEUP00", "0123abcd", "f", "😀", " ", "\n", "user=x1"]
+    pieces = ["Token", "API_KEY", "ſecret", " : ", "AKIA", "MADEUP00", "0123abcd", "user=x1", *'="f😀 \n']
     texts = ["".join(rng.choices(pieces, k=rng.randint(0, 90))) or None for _ in range(n_texts)]
     spark.createDataFrame(list(enumerate(texts)), DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
 

@@ -67,7 +67,8 @@ def test_classes_equal_those_of_all_pairs(spark, monkeypatch, block_bytes):
     texts += [boilerplate + prose(rng, rng.randint(3, 30)) for _ in range(60)]
     texts += [drifting := edited(rng, drifting, 2) for _ in range(25)]
     texts += [edited(rng, base, count) for base in (prose(rng, 70) for _ in range(15)) for count in (0, 1, 2)]
-    texts += [exactly, exactly[:12], exactly[:11] + ["other"], crowd[:9] * 9, crowd[:9] * 10, crowd[:9] * 2 + crowd[20:29]]
+    texts += [exactly, exactly[:12], exactly[:11] + ["other"]]
+    texts += [crowd[:9] * 9, crowd[:9] * 10, crowd[:9] * 2 + crowd[20:29]]
     texts = [*map(" ".join, texts), None, "", "", "?!", "...", "Two words", "two, WORDS!", "two words more"]
     rows = list(zip(rng.sample(range(-500, 500), len(texts)), texts))
     documents = spark.createDataFrame([*rows, rows[0], (None, texts[0])], DOCUMENTS).withColumn("label", F.lit("x"))

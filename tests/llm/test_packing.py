@@ -68,7 +68,8 @@ def test_pieces_are_the_ordered_token_stream(spark, monkeypatch):
         (10**15 * doc_id, ". ".join(" ".join(prose(rng, 3)) for _ in range(rng.randint(1, 70))))
         for doc_id in range(-100, 100)
     ]
-    rows += [(1, None), (2, ""), (3, " ".join(prose(rng, 9_000))), (4, "x" * 5_000), (None, "no id"), *[(5, "again")] * 2]
+    rows += [(1, None), (2, ""), (3, " ".join(prose(rng, 9_000))), (4, "x" * 5_000)]
+    rows += [(None, "no id"), (5, "again"), (5, "again")]
     rng.shuffle(rows)
     documents = spark.createDataFrame(rows, DOCUMENTS).withColumns({"shard": F.lit("x"), "start": F.lit(-1)})
     tokenizer = Tokenizer.from_file(tokenizer_file())

@@ -56,7 +56,8 @@ def test_without_evidence_every_text_gets_the_prior(spark, rows):
 
     model = toxicity.train_toxicity_model(documents, documents, prior=0.1)
 
-    assert [row.toxicity for row in toxicity.score_toxicity(documents, model).collect()] == pytest.approx([0.1] * len(rows))
+    scores = [row.toxicity for row in toxicity.score_toxicity(documents, model).collect()]
+    assert scores == pytest.approx([0.1] * len(rows))
 
 
 def test_held_out_accuracy_on_the_corpus(spark):

@@ -19,12 +19,12 @@ def record(block: bytes, **fields) -> bytes:
     return f"WARC/1.0\r\n{head}Content-Type: application/http\r\nContent-Length: {len(block)}\r\n\r\n".encode() + block
 
 
-def segments(name: str, message: bytes = MESSAGE, total: int | None = None) -> list[bytes]:
+def segments(name: str, message: bytes = MESSAGE, total: int = len(MESSAGE)) -> list[bytes]:
     later = {"Type": "continuation", "Segment_Origin_ID": name}
     return [
         record(message[:30], Type="response", Record_ID=name, Segment_Number=1),
         record(message[30:55], Record_ID=f"{name}2", Segment_Number=2, **later),
-        record(message[55:], Record_ID=f"{name}3", Segment_Number=3, Segment_Total_Length=total or len(message), **later),
+        record(message[55:], Record_ID=f"{name}3", Segment_Number=3, Segment_Total_Length=total, **later),
     ]
 
 
@@ -78,7 +78,9 @@ def test_faults_are_named_and_do_not_stop_the_read(spark, tmp_path):
     }
 
 
-@pytest.mark.parametrize("body", [b"", b"5\r\nab\r\n0\r\n\r\n", b"2\r\nab\r\n", b"-1\r\n\r\n", b"x\r\n", b"f" * 40 + b"\r\n"])
+@pytest.mark.parametrize(
+    "body", [b"", b"5\r\nab\r\n0\r\n\r\n", b"2\r\nab\r\n", b"-1\r\n\r\n", b"x\r\n", b"f" * 40 + b"\r\n"]
+)
 def test_broken_framing_is_refused(body):
     assert warc.decode_chunks(body) is None
 
@@ -86,7 +88,8 @@ def test_broken_framing_is_refused(body):
 def test_equal_payloads_revisit_the_smallest_page(spark, tmp_path):
     rows = [(page_id, None, "<p>é</p>" * 9_000) for page_id in (5, 3, 3, 9, None)] + [(7, "u", ""), (6, "u", None)]
     spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
-    long, empty = ((len(body), base64.b32encode(hashlib.sha1(body).digest()).decode()) for body in (rows[0][2].encode(), b""))
+    bodies = rows[0][2].encode(), b""
+    long, empty = ((len(body), base64.b32encode(hashlib.sha1(body).digest()).decode()) for body in bodies)
 
     report = warc.archived_pages(spark, str(tmp_path)).orderBy("page_id", "record_type").collect()
 
