@@ -1,7 +1,7 @@
 """Shared storage: the checkpoint folder, completion markers and table versions.
 
 All paths go through Hadoop's file system API, so they may be local, HDFS or an object store.
-Nothing here deletes or renames. A result becomes visible when its marker is written, which is
+Nothing here deletes anything. A result becomes visible when its marker is written, which is
 always the last step.
 """
 
@@ -74,6 +74,14 @@ def read_status(spark: SparkSession, folder: str) -> str | None:
         stream.close()
 
 
+def name_part_file(spark: SparkSession, folder: str, path: str) -> None:
+    """Give the one part file that a job has just written into ``folder`` the ``path`` under which readers expect it."""
+    (part,) = matching_paths(spark, f"{folder}/part-*")
+    file_system, source = _locate(spark, part)
+    if not file_system.rename(source, _locate(spark, path)[1]):
+        raise OSError(f"Could not rename {part} to {path}.")
+
+
 def is_current(spark: SparkSession, folder: str, inputs: list[str], status: str = FINISHED) -> bool:
     """Whether a folder reached ``status`` after the last change to any file or folder under ``inputs``."""
     if read_status(spark, folder) != status:

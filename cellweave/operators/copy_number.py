@@ -76,7 +76,9 @@ def _group_means(blocks: DataFrame, matrix_of: Callable[..., np.ndarray]) -> Dat
 
     total = F.col("total")
     means = F.transform(F.slice(total, 2, F.size(total)), lambda value: value / total[0])
-    return sum_over_blocks(blocks, sums).select("scope", "part", total[0].cast("long").alias("n_cells"), means.alias("means"))
+    return sum_over_blocks(blocks, sums).select(
+        "scope", "part", total[0].cast("long").alias("n_cells"), means.alias("means")
+    )
 
 
 def _reference_ranges(references: DataFrame, matrix_of: Callable[..., np.ndarray]) -> DataFrame:
@@ -149,19 +151,21 @@ def profile_blocks(counts: DataFrame, cells: DataFrame, genes: DataFrame) -> Dat
 
 
 def gene_ratios(profiles: DataFrame, cell: str) -> DataFrame:
-    """The ``ratio`` of every ``cell`` and well-expressed gene of ``profile_blocks``; 1 is the references' copy number."""
+    """The ``ratio`` of every ``cell`` and well-expressed gene of ``profile_blocks``; the references have 1."""
 
     def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in each_row(batches):
             ratios = _ratios(block)
-            cells = pa.record_batch({"scope": [block.scope] * len(ratios), cell: getattr(block, cell), "group": block.group})
+            scopes = pa.repeat(block.scope, len(ratios))
+            cells = pa.record_batch({"scope": scopes, cell: getattr(block, cell), "group": block.group})
             genes = pa.record_batch({"gene": block.gene, "chrom": block.chrom, "start_pos": block.start_pos})
             for places in np.array_split(np.arange(ratios.size), 1 + ratios.size // BATCH_RATIOS):
                 row, column = np.divmod(places, len(genes))
                 columns = [*cells.take(row).columns, *genes.take(column).columns, ratios[row, column]]
                 yield pa.record_batch(columns, [*cells.column_names, *genes.column_names, "ratio"])
 
-    described = profiles.select("scope", *(F.get(name, 0).alias(name) for name in (cell, "group", "gene", "chrom", "start_pos")))
+    arrays = (cell, "group", "gene", "chrom", "start_pos")
+    described = profiles.select("scope", *(F.get(name, 0).alias(name) for name in arrays))
     return profiles.mapInArrow(unfold, f"{described.schema.toNullable().toDDL()}, ratio double")
 
 
@@ -223,7 +227,10 @@ def copy_number_profile(
 
 
 def copy_number_by_type(
-    spark: SparkSession, data_dir: str, reference_groups: Sequence[str] = REFERENCE_GROUPS, group_column: str = "cell_type"
+    spark: SparkSession,
+    data_dir: str,
+    reference_groups: Sequence[str] = REFERENCE_GROUPS,
+    group_column: str = "cell_type",
 ) -> DataFrame:
     """Each group's mean ratio at every gene along the genome: the heatmap, at a size that can be drawn."""
     ensure_checkpoint_dir(spark)

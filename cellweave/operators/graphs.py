@@ -26,6 +26,7 @@ BLOCK_NODES = 2048
 # Within a block, the nodes move in this many groups, one group after the other.
 MOVE_GROUPS = 16
 REFINEMENTS = 2
+LEADER_SCHEMA = "resolution double, community long, leader long"
 
 
 class CellGraph(NamedTuple):
@@ -138,7 +139,12 @@ def folded_graph(points: DataFrame, reach: float = APPROXIMATE_REACH) -> CellGra
 
 
 def _best_moves(
-    source: np.ndarray, offered: np.ndarray, weight: np.ndarray, community: np.ndarray, degree: np.ndarray, penalty: float
+    source: np.ndarray,
+    offered: np.ndarray,
+    weight: np.ndarray,
+    community: np.ndarray,
+    degree: np.ndarray,
+    penalty: float,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The nodes that gain modularity in a community ``offered`` by one of their links, best first, and their choice."""
     size = len(degree)
@@ -199,7 +205,7 @@ def _merge_within_blocks(links: DataFrame, total_weight: float) -> DataFrame:
         leaders = nodes[first_node][number]
         return pa.table({"resolution": pa.repeat(resolution, len(nodes)), "community": nodes, "leader": leaders})
 
-    return links.groupBy("resolution", "block").applyInArrow(merge, "resolution double, community long, leader long")
+    return links.groupBy("resolution", "block").applyInArrow(merge, LEADER_SCHEMA)
 
 
 def _refine(links: DataFrame, labels: DataFrame, total_weight: float) -> DataFrame:
@@ -261,7 +267,7 @@ def louvain(graph: CellGraph, resolutions: Sequence[float]) -> DataFrame:
         in_blocks = contracted.join(broadcast_if_small(blocks), ["resolution", "source"])
         _merge_within_blocks(in_blocks, total_weight).write.parquet(f"{work_dir}/level_{level}")
 
-        leaders = spark.read.schema("resolution double, community long, leader long").parquet(f"{work_dir}/level_{level}")
+        leaders = spark.read.schema(LEADER_SCHEMA).parquet(f"{work_dir}/level_{level}")
         if leaders.where(F.col("community") != F.col("leader")).isEmpty():
             break
         labels = labels.join(leaders, ["resolution", "community"], "left").select(

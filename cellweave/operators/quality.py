@@ -1,6 +1,6 @@
 """Quality control of cells, and the tables that describe what an atlas is made of."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,13 +15,14 @@ from cellweave.functions.counts import (
     count_matrix,
 )
 from cellweave.functions.ranks import FIVE_NUMBERS, SUMMARY_COLUMNS, exact_quantiles
-from cellweave.functions.search import embedded_cells
+from cellweave.functions.search import MAP_COLUMNS, mapped_cells
 from cellweave.functions.storage import ensure_checkpoint_dir, job_folder
 
 # Markers of immune, epithelial, red blood and plasma cells, none of which belong in the atlas.
 CONTAMINATION_MARKERS = ("PTPRC", "EPCAM", "HBB", "HBA2", "JCHAIN", "CD79A", "CD79B")
 EXCLUDED_DATASETS = ("DS05", "DS07")
 METRICS = ("n_count", "n_feature", "percent_mt", "percent_ig")
+VIEW_SQUARES = 40
 
 
 @dataclass(frozen=True)
@@ -143,8 +144,59 @@ def composition(cells: DataFrame, origin: str, group: str) -> DataFrame:
     )
 
 
+def map_views(cells: DataFrame, layouts: Mapping[str, Sequence[str]], group_columns: Sequence[str]) -> DataFrame:
+    """Each layout, given by its two columns, as a 40 by 40 grid for every value of every group column.
+
+    A square has the group's ``n_cells`` and their mean ``pseudotime``. ``label_x`` and ``label_y``, the whole group's
+    median position, say where to write its name.
+    """
+    places = F.array(
+        *(
+            F.struct(F.lit(name), x, y).cast("struct<layout: string, x: double, y: double>")
+            for name, (x, y) in layouts.items()
+        )
+    )
+    groups = F.array(
+        *(
+            F.struct(F.lit(name).alias("group_kind"), F.col(name).cast("string").alias("group_name"))
+            for name in group_columns
+        )
+    )
+    placed = cells.select(F.inline(places), groups.alias("groups"), "pseudotime").dropna(subset=["x", "y"])
+    extents = placed.groupBy("layout").agg(
+        *(F.min(axis).alias(f"low_{axis}") for axis in "xy"), *(F.max(axis).alias(f"high_{axis}") for axis in "xy")
+    )
+    extents = F.broadcast(extents.checkpoint())
+    members = placed.join(extents, "layout").select("*", F.inline("groups")).where(F.isnotnull("group_name"))
+
+    # Medians are taken of the distances from the map's lower edges, which are never negative.
+    group = ["layout", "group_kind", "group_name"]
+    offsets = {axis: F.col(axis) - F.col(f"low_{axis}") for axis in "xy"}
+    values = members.withColumns(offsets).unpivot(group, ["x", "y"], "axis", "value")
+    sizes = values.groupBy(*group, "axis").agg(F.count("*").alias("n_cells"))
+    labels = (
+        exact_quantiles(values, sizes, [*group, "axis"], {"median": 0.5})
+        .groupBy(*group)
+        .pivot("axis", ["x", "y"])
+        .max("median")
+        .join(extents, "layout")
+        .select(*group, *((F.col(axis) + F.col(f"low_{axis}")).alias(f"label_{axis}") for axis in "xy"))
+    )
+
+    def square(axis: str) -> Column:
+        place = F.try_divide(VIEW_SQUARES * offsets[axis], F.col(f"high_{axis}") - F.col(f"low_{axis}"))
+        number = F.least(F.floor(F.coalesce(place, F.lit(0.0))), F.lit(VIEW_SQUARES - 1))
+        return number.cast("int").alias(f"grid_{axis}")
+
+    return (
+        members.groupBy(*group, square("x"), square("y"))
+        .agg(F.count("*").alias("n_cells"), F.avg("pseudotime").alias("mean_pseudotime"))
+        .join(labels, group)
+    )
+
+
 def atlas_shape(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many genes, cells and stored counts an atlas has, and how many values each cell annotation takes."""
+    """An atlas's numbers of genes, cells and counts, each reduction's size and each annotation's number of values."""
     umi_counts = spark.read.parquet(f"{data_dir}/umi_counts.parquet")
     cells = spark.read.parquet(f"{data_dir}/cells.parquet")
     genes = spark.read.parquet(f"{data_dir}/genes.parquet")
@@ -156,9 +208,10 @@ def atlas_shape(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("count").alias("entries"),
     )
     annotations = [name for name, kind in cells.dtypes if kind == "string" and name not in ("barcode", "partition")]
+    reductions = [name for name, kind in cells.dtypes if kind in ("array<float>", "array<double>")]
     of_cells = cells.agg(
         F.count("*").alias("cells"),
-        F.max(F.array_size("embedding")).alias("embedding_dimensions"),
+        *[F.max(F.array_size(name)).alias(f"{name}_dimensions") for name in reductions],
         *[F.count_distinct(name).alias(f"distinct_{name}") for name in annotations],
     )
     return of_genes.unpivot([], None, "measure", "n").union(of_cells.unpivot([], None, "measure", "n")).fillna(0)
@@ -295,10 +348,15 @@ def dataset_composition(spark: SparkSession, data_dir: str, group_column: str =
 
 
 def map_density_grid(
-    spark: SparkSession, data_dir: str, axis_limit: int = 10, squares_per_unit: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    axis_limit: int = 10,
+    squares_per_unit: int = 2,
+    group_column: str = "cell_type",
+    map_columns: Sequence[str] = MAP_COLUMNS,
 ) -> DataFrame:
-    """The cell map as a grid per sample, with each square's size and leading type, so that it can be drawn."""
-    cells = embedded_cells(spark.read.parquet(f"{data_dir}/cells.parquet"))
+    """The cell map as a grid per sample, with each square's size and leading group, so that it can be drawn."""
+    cells = mapped_cells(spark.read.parquet(f"{data_dir}/cells.parquet"), map_columns)
 
     x, y = F.col("map_x"), F.col("map_y")
     last_square = F.lit(axis_limit * squares_per_unit - 1)
@@ -308,7 +366,7 @@ def map_density_grid(
             "sample_id",
             F.least(F.floor(x * squares_per_unit), last_square).cast("int").alias("grid_x"),
             F.least(F.floor(y * squares_per_unit), last_square).cast("int").alias("grid_y"),
-            "cell_type",
+            F.col(group_column).alias("cell_type"),
         )
         .count()
     )

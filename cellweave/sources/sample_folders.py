@@ -134,7 +134,7 @@ def _unique_gene_names(symbols: DataFrame) -> DataFrame:
 
 def parse_deliveries(audit: Audit, wanted: DataFrame) -> Samples:
     """Resolve the matrix entries of the ``wanted`` valid deliveries to barcodes and genes."""
-    lines = audit.lines.join(broadcast_if_small(wanted), DELIVERY, "left_semi")
+    lines = audit.lines.join(broadcast_if_small(wanted.select(*DELIVERY).checkpoint()), DELIVERY, "left_semi")
     role, number = F.col("role"), F.col("before") + 1
     names = lines.where(role != "entry").select(*DELIVERY, "role", "line_no", "text")
     stretch = F.floor(F.col("line_no") / LINES_PER_SORT)

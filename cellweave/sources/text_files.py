@@ -1,12 +1,13 @@
-"""Delivered text files as numbered lines, and dense CSV matrices as sparse counts."""
+"""Delivered text files as numbered lines, and dense CSV matrices from and to sparse counts."""
 
+import re
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellweave.functions.counts import broadcast_if_small
-from cellweave.functions.storage import ensure_checkpoint_dir, job_folder, matching_paths
+from cellweave.functions.counts import MAX_GROUPS, broadcast_if_small, collect_bounded, count_matrix
+from cellweave.functions.storage import UNTRIMMED, ensure_checkpoint_dir, job_folder, matching_paths, name_part_file
 
 LINE_SCHEMA = "file_path string, delivered_at timestamp_ntz, line_no long, line_text string"
 WHITE_SPACE = " \t\r\n\f\v"
@@ -17,6 +18,7 @@ SUBSET_PATH = r"^filtered_counts/downsampled_atlas_([^/]+)_filtered_counts\.csv\
 CSV_FIELD = r',("(?:[^"]++|"")*+[^,]*+|[^,]*+)'
 DECIMAL_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 MAX_DENSE_COUNT = 1e9
+MIN_EXPORTED_CELLS = 10
 
 
 def read_text_lines(spark: SparkSession, pattern: str) -> DataFrame:
@@ -160,3 +162,97 @@ def dense_csv_to_sparse(
     counts = matrices.counts.hint("rebalance", "subset")
     counts.write.parquet(f"{output_dir}/counts", mode="overwrite", partitionBy="subset")
     return spark.read.schema(counts.schema).parquet(f"{output_dir}/counts").select(*counts.columns)
+
+
+def export_regulon_subsets(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    subset_column: str = "dataset",
+    group_column: str = "cell_type",
+    cells_per_group: int = 200,
+    seed: int = 0,
+) -> DataFrame:
+    """Draw non-empty cells from every subset and group, and write the dense files that regulons are learned from.
+
+    A file in ``filtered_counts`` holds a subset's genes that at least ten of its drawn cells have. It gets its name
+    only once it is whole. ``cells.csv`` describes the drawn cells. Returns them, numbered by ``draw_no``, with the
+    number of cells that they were drawn from, of genes in their file, and of their counts there.
+    """
+    output_dir = job_folder(spark, output_dir, "export_regulon_subsets")
+    umi_counts = spark.read.parquet(f"{data_dir}/umi_counts.parquet")
+    cells = spark.read.parquet(f"{data_dir}/cells.parquet")
+    genes = spark.read.parquet(f"{data_dir}/genes.parquet")
+
+    # The smallest hashes are a uniform draw, and each task passes on only its own smallest.
+    stratum = ["subset", group_column]
+    non_empty = umi_counts.where(F.col("umis") > 0).join(genes, "gene", "left_semi").select("cell_id").distinct()
+    eligible = (
+        cells.select("cell_id", F.col(subset_column).cast("string").alias("subset"), group_column)
+        .dropna()
+        .join(non_empty, "cell_id")
+        .checkpoint()
+    )
+    at_random = Window.partitionBy(*stratum).orderBy(F.xxhash64(F.lit(seed), "cell_id"), "cell_id")
+    drawn = broadcast_if_small(
+        eligible.withColumn("draw_no", F.row_number().over(at_random))
+        .where(F.col("draw_no") <= cells_per_group)
+        .withColumns(
+            {
+                "draw_no": F.row_number().over(Window.partitionBy(*stratum).orderBy("cell_id")),
+                "column": F.row_number().over(Window.partitionBy("subset").orderBy("cell_id")),
+                "n_columns": F.count("*").over(Window.partitionBy("subset")).cast("int"),
+            }
+        )
+        .checkpoint()
+    )
+
+    of_gene = Window.partitionBy("subset", "gene")
+    zeros_before = F.col("column") - 1 - F.lag("column", default=0).over(of_gene.orderBy("column"))
+    counts = (
+        count_matrix(umi_counts.join(drawn, "cell_id", "left_semi"), drawn.drop(group_column), genes)
+        .withColumns({"n_expressing": F.count("*").over(of_gene), "zeros_before": zeros_before})
+        .where(F.col("n_expressing") >= MIN_EXPORTED_CELLS)
+        .checkpoint()
+    )
+
+    # A line is its name and its fields in column order. Each count brings the run of zeros before it.
+    fields = F.array_join(F.sort_array(F.collect_list(F.struct("column", "field")))["field"], "")
+    headers = (
+        drawn.withColumn("field", F.format_string(',"%d"', "cell_id"))
+        .groupBy("subset")
+        .agg(F.concat(F.lit('""'), fields).alias("line"))
+    )
+    name = F.format_string('"%s"', F.replace("gene", F.lit('"'), F.lit('""')))
+    bodies = (
+        counts.withColumn("field", F.concat(F.repeat(F.lit(",0"), F.col("zeros_before")), F.lit(","), "umis"))
+        .groupBy("subset", "gene")
+        .agg(F.concat(name, fields, F.repeat(F.lit(",0"), F.max("n_columns") - F.max("column"))).alias("line"))
+    )
+    subsets = [row.subset for row in collect_bounded(drawn.select("subset").distinct(), MAX_GROUPS)]
+    folder = f"{output_dir}/filtered_counts"
+    (
+        headers.unionByName(bodies, allowMissingColumns=True)
+        .withColumn("file_no", F.array_position(F.lit(subsets).cast("array<string>"), F.col("subset")))
+        .repartition("file_no")
+        .sortWithinPartitions("file_no", F.asc_nulls_first("gene"))
+        .select("file_no", "line")
+        .write.partitionBy("file_no")
+        .mode("overwrite")
+        .text(folder)
+    )
+    for file_no, subset in enumerate(subsets, start=1):
+        # A file name can hold neither a slash nor, for Hadoop, a colon.
+        stem = re.sub("[/:%]", lambda found: f"%{ord(found[0]):02X}", subset)
+        name_part_file(spark, f"{folder}/file_no={file_no}", f"{folder}/{SUBSET_FILES.replace('*', stem)}")
+
+    described = [column for column, kind in cells.dtypes if not kind.startswith(("array", "struct", "map"))]
+    metadata = cells.join(drawn, "cell_id", "left_semi").select(*described)
+    metadata.write.csv(f"{output_dir}/cells.csv", mode="overwrite", header=True, **UNTRIMMED)
+    return (
+        drawn.join(eligible.groupBy(*stratum).agg(F.count("*").alias("n_available")), stratum)
+        .join(counts.groupBy("subset").agg(F.count_distinct("gene").alias("n_genes")), "subset", "left")
+        .join(counts.groupBy("cell_id").agg(F.sum("umis").alias("umis")), "cell_id", "left")
+        .fillna(0, ["n_genes", "umis"])
+        .select(*stratum, "draw_no", "cell_id", "n_available", "n_genes", "umis")
+    )

@@ -32,7 +32,9 @@ BATCHES_PER_SNAPSHOT = 16
 N_SHELVES = 256
 
 
-def latest_rows(spark: SparkSession, table: str, schema: str, key: list[str], last_batch: int | None = None) -> DataFrame:
+def latest_rows(
+    spark: SparkSession, table: str, schema: str, key: list[str], last_batch: int | None = None
+) -> DataFrame:
     """Each key's row in a stored table as of ``last_batch``, which by default is the last one that finished."""
     if last_batch is None:
         markers = matching_paths(spark, f"{table}/batch=*/_SUCCESS")
@@ -162,7 +164,8 @@ def stream_splice_counts(
 def _published_deliveries(spark: SparkSession, output_dir: str) -> DataFrame:
     """Each sample's newest delivery that is complete and valid at present."""
     valid = latest_rows(spark, f"{output_dir}/deliveries", DELIVERY_SCHEMA, DELIVERY).where(F.isnotnull("n_cells"))
-    return valid.groupBy("sample_id").agg(F.max_by(F.struct(*valid.columns), "delivered_at").alias("row")).select("row.*")
+    newest = F.max_by(F.struct(*valid.columns), "delivered_at")
+    return valid.groupBy("sample_id").agg(newest.alias("row")).select("row.*")
 
 
 def published_counts(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -170,7 +173,8 @@ def published_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     if not matching_paths(spark, f"{output_dir}/counts"):
         return spark.createDataFrame([], COUNT_SCHEMA)
     current = _published_deliveries(spark, output_dir).select(*DELIVERY, F.array_max("batches").alias("batch"))
-    counts = spark.read.schema(f"{COUNT_SCHEMA}, delivered_at timestamp_ntz, batch long").parquet(f"{output_dir}/counts")
+    schema = f"{COUNT_SCHEMA}, delivered_at timestamp_ntz, batch long"
+    counts = spark.read.schema(schema).parquet(f"{output_dir}/counts")
     return counts.join(current, [*DELIVERY, "batch"], "left_semi").drop("delivered_at", "batch")
 
 

@@ -1,26 +1,42 @@
 """The end-to-end jobs, their restarts and the command line."""
 
 import os
+from itertools import batched
 
+import numpy as np
 import pandas as pd
 import pytest
 
 from cellweave.__main__ import main
 from cellweave.functions import storage
+from cellweave.operators import anchors
 from cellweave.plans import atlas, trajectories
 from cellweave.sources.atlas_store import load_atlas
 from tests import brute_force as brute
 from tests import made_up
-from tests.brute_force import assert_same, written_csv
+from tests.brute_force import Tables, assert_same, written_csv
 from tests.test_annotation import tuned_labels
+from tests.test_communication import raised_subunits, shuffle_tested_links, signaling
+from tests.test_copy_number import profile_rows
+from tests.test_integration import anchors_near, rescaled
 from tests.test_sources import newest_samples
-from tests.test_trajectories import projected
+from tests.test_trajectories import exactly_smoothed, lineage_paths, projected, signature
 
 
-def stop(*arguments):
+def stop(*arguments, **settings):
     raise InterruptedError
 
 
+def delivered_counts(tables):
+    """All ingested cells by sample and barcode, with a gap where a sample does not list a gene."""
+    rows = {
+        (sample, barcode): {gene: counts[barcode, gene] for gene in genes}
+        for sample, (_, genes, barcodes, counts) in newest_samples(tables).items()
+        for barcode in barcodes
+    }
+    return pd.DataFrame(rows).T.sort_index()
+
+
 def test_cluster_atlas(spark, thousand_cells, tmp_path):
     scaled = brute.standardized(thousand_cells.features)
     scores = scaled @ brute.components(scaled, 30)[0]
@@ -36,6 +52,20 @@ def test_cluster_atlas(spark, thousand_cells, tmp_path):
     assert {"components", "cluster_id", "map_x"} <= set(load_atlas(spark, f"{tmp_path}/atlas").cells.columns)
 
 
+def test_clustering_takes_the_corrected_values_of_a_combined_atlas(spark, odd, tmp_path):
+    halves = pd.Series(np.arange(len(odd.cells)) // 90, odd.cells.index)
+    corrected = np.random.default_rng(1).normal(20 * halves.to_numpy()[:, None], size=(len(halves), 25))
+    for name, table in {
+        "corrected": pd.DataFrame({"cell_id": halves.index, "corrected": corrected.tolist()}),
+        "integration_genes": pd.DataFrame({"gene_no": range(25)}),
+    }.items():
+        table.to_parquet(tmp_path / name)
+
+    cells = atlas.cluster_atlas(spark, odd.folder, resolution=0.1, combined_dir=str(tmp_path)).toPandas()
+
+    assert cells["cluster_id"].tolist() == halves[cells["cell_id"]].tolist()
+
+
 def test_refine_atlas(spark, tables, tmp_path):
     counts = tables.counts
     total = tables.counts.sum(axis=1)
@@ -91,6 +121,95 @@ def test_prediction_for_a_separate_query_whose_ids_overlap_the_atlas(spark, odd,
     assert written_csv(tmp_path / "out/type_sizes.csv")["n_cells"].sum() == len(predicted)
 
 
+def test_delivered_samples_are_labelled_through_checked_anchors(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr(anchors, "FILTER_NEIGHBORS", 4)
+    counts = delivered_counts(odd)
+    features = [gene for gene in odd.features if gene in counts.dropna(axis=1)]
+    known = odd.features.loc[odd.types.index, features]
+    new = brute.log_normalized(counts.fillna(0))[features].set_axis(range(10**6, 10**6 + len(counts)))
+    logn = pd.concat([known, new])
+    points = brute.unit_rows(brute.standardized(logn, known) @ brute.components(brute.standardized(known), 30)[0])
+    in_atlas, in_query = (brute.nearest(brute.distances(points, points.loc[side.index]), 30) for side in (known, new))
+    close = brute.nearest(brute.cosine_distances(logn)[new.index], 4)
+    pairs = [(a, q) for q in new.index for a in in_atlas[q][:5] if q in in_query[a][:5]]
+    kept = pd.DataFrame([pair for pair in pairs if pair[1] in close[pair[0]]], columns=["atlas_cell", "query_cell"])
+    shared = [len({*in_atlas[a], *in_query[a]} & {*in_atlas[q], *in_query[q]}) for a, q in kept.to_numpy()]
+    expected = []
+    kept["score"] = rescaled(pd.Series(shared))
+    for cell, (_, near) in zip(counts.index, anchors_near(points.loc[new.index], kept, 50)):
+        votes = near.groupby(near["atlas_cell"].map(odd.types))["weight"].sum()
+        expected.append((*cell, counts.loc[cell].sum(), votes.round(9).idxmax(), votes.max()))
+
+    result = atlas.label_delivered_samples(spark, odd.folder, str(tmp_path))
+
+    assert_same(result, expected, ["sample_id", "barcode"], 1e-4)
+    assert pd.read_parquet(tmp_path / "anchors")["kept"].agg(["size", "sum"]).tolist() == [len(pairs), len(kept)]
+    assert set(written_csv(tmp_path / "missing_features.csv")["gene"]) == set(odd.features) - set(features)
+
+
+def test_the_downstream_jobs_run_on_a_built_atlas(spark, thousand_cells, tmp_path):
+    samples = newest_samples(thousand_cells)
+    metadata = pd.DataFrame({"sample_id": list(samples), "site": "lab", "cluster_id": -1})
+    metadata.to_csv(tmp_path / "samples.csv", index=False)
+    # Made-up interactions among the genes that were delivered.
+    genes = next(iter(samples.values()))[1]
+    made_up.write_tables(tmp_path, lr_pairs=[(gene, "VEGF", [gene], [other]) for gene, other in batched(genes[:60], 2)])
+    for table in ("ref_profiles", "ref_labels", "genes", "protein_links"):
+        (tmp_path / f"{table}.parquet").symlink_to(f"{thousand_cells.folder}/{table}.parquet")
+
+    result = trajectories.analyze_built_atlas(
+        spark, thousand_cells.folder, str(tmp_path), str(tmp_path), f"{tmp_path}/samples.csv"
+    ).toPandas()
+
+    (tmp_path / "build/annotated/atlas/lr_pairs.parquet").symlink_to(tmp_path / "lr_pairs.parquet")
+    built = Tables(f"{tmp_path}/build/annotated/atlas")
+    cells = built.cells.reset_index().merge(result).set_index("cell_id")
+    assert len(cells) == len(result) == len(built.cells)
+    assert set(cells["site"]) == {"lab"}
+    assert cells["tissue"].tolist() == [{"_N": "Normal", "_T": "Tumor"}.get(name[-2:]) for name in cells["sample_id"]]
+    shape = written_csv(tmp_path / "shape.csv").set_index("measure")["n"]
+    assert shape[["cells", "genes", "entries"]].tolist() == [*built.counts.shape, np.count_nonzero(built.counts)]
+    assert shape["components_dimensions"] == 50
+    grid = pd.read_parquet(tmp_path / "map_grid").groupby("group_name")["n_cells"].sum()
+    clusters = cells["cluster_id"].astype(str)
+    assert grid.to_dict() == clusters.value_counts().to_dict()
+
+    y, signatures = signature(built)
+    assert cells["score"].corr(exactly_smoothed(y, signatures["signature"]).rank()) > 0.99
+    tree = pd.read_parquet(tmp_path / "trajectories/tree/cells").set_index("cell_id")
+    assert tree["cluster_id"].to_dict() == cells["cluster_id"][cells["tree_time"].notna()].to_dict()
+    start = str((cells["tissue"] == "Normal").groupby(cells["cluster_id"]).sum().idxmax())
+    built.embedding = cells[["map_x", "map_y"]].set_axis([0, 1], axis=1)
+    built.types = clusters.str.zfill(3).replace(start.zfill(3), "VS0:Origin").rename("cell_type")
+    curves = pd.read_parquet(tmp_path / "trajectories/lineages/curves").sort_values("point_no").groupby("lineage")
+    assert len(curves) == len(lineage_paths(built)[0])
+    times = projected(built, {lineage: own[["map_x", "map_y"]].to_numpy() for lineage, own in curves})
+    times["pseudotime"] -= times.groupby("lineage")["pseudotime"].transform("min")
+    np.testing.assert_allclose(cells["lineage_time"].dropna(), times.groupby("cell_id")["pseudotime"].max(), atol=1e-8)
+
+    links = shuffle_tested_links(signaling(built), clusters, [row for row, *_ in raised_subunits(built, clusters)])
+    assert_same(pd.read_parquet(tmp_path / "communication/links"), links, ["source_type", "target_type", "interaction"])
+    profiles = profile_rows(thousand_cells, built.counts, cells["cluster_id"], [int(start)])
+    assert_same(pd.read_parquet(tmp_path / "copy_number/result"), profiles, ["cell_id", "chrom"])
+
+
+def test_map_views_follow_from_the_saved_atlas(spark, odd, tmp_path):
+    views = trajectories.atlas_map_views(spark, odd.folder, str(tmp_path))
+
+    cells, expected = Tables(f"{tmp_path}/atlas").cells.convert_dtypes(convert_floating=False), []
+    assert cells.index.tolist() == odd.cells.index.tolist()
+    assert not np.allclose(cells["map_x"], cells["tsne_x"])
+    for layout, axes in trajectories.LAYOUT_COLUMNS.items():
+        places = cells[list(axes)].dropna()
+        squares = np.floor(40 * (places - places.min()) / (places.max() - places.min())).clip(upper=39)
+        for kind in trajectories.VIEW_GROUPS:
+            for name, members in places.groupby(cells[kind]):
+                for square, own in cells["pseudotime"][members.index].groupby([squares[axis] for axis in axes]):
+                    expected.append((layout, kind, str(name), *square, len(own), own.mean(), *members.median()))
+    assert {row[0] for row in expected} == set(trajectories.LAYOUT_COLUMNS)
+    assert_same(views, expected, views.columns[:5])
+
+
 def test_build_atlas_resumes_after_a_stop(spark, tables, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(atlas, "save_atlas", stop)
@@ -107,12 +226,10 @@ def test_build_atlas_resumes_after_a_stop(spark, tables, tmp_path, monkeypatch):
     )
 
     assert_same(pd.read_parquet(tmp_path / "clustered/graph"), half_written_graph, ["cell_a", "cell_b"], 0)
-    rows = {
-        (sample, barcode): {gene: counts[barcode, gene] for gene in genes}
-        for sample, (_, genes, barcodes, counts) in newest_samples(tables).items()
-        for barcode in barcodes
-    }
-    counts = pd.DataFrame(rows).T.fillna(0).sort_index()
+    stored = Tables(f"{tmp_path}/annotated/atlas").cells
+    components = pd.DataFrame(np.vstack(stored["components"])[:, :20], stored.index)
+    brute.assert_good_clusters(components, stored["cluster_id"], 1.0)
+    counts = delivered_counts(tables).fillna(0)
     assert cells.index.tolist() == counts.index.tolist()
     assert cells["n_count"].tolist() == counts.sum(axis=1).tolist()
     profiles = brute.log_normalized(counts).groupby(cells["cluster_id"].to_numpy()).mean().round(9)
@@ -139,6 +256,11 @@ def test_a_failed_trajectory_job_leaves_the_others_finished(spark, tables, tmp_p
     assert cells["has_score"].equals(tables.counts.any(axis=1))
     assert cells["has_tree"].equals(cells["has_score"] & tables.cells["tissue"].notna())
     assert set(cells.index[cells["has_lineage"]]) == set(projected(tables)["cell_id"])
+    y, signatures = signature(tables)
+    assert cells["score"].corr(exactly_smoothed(y, signatures["signature"]).rank()) > 0.99
+    assert cells["lineage_time"].corr(projected(tables).groupby("cell_id")["pseudotime"].max()) > 0.9
+    tree = pd.read_parquet(tmp_path / "tree/cells").set_index("cell_id")
+    assert cells["tree_time"].dropna().to_dict() == tree["pseudotime"].to_dict()
 
 
 def test_a_result_is_stale_once_an_input_changes(spark, tmp_path):

@@ -217,3 +217,23 @@ def test_the_atlas_survives_a_round_trip_and_loads_by_sample(spark, odd, tmp_pat
     write_status(spark, f"{tmp_path}/atlas", RUNNING)
     with pytest.raises(ValueError, match="finished atlas"):
         atlas_store.load_atlas(spark, f"{tmp_path}/atlas")
+
+
+def test_exported_subsets_read_back_as_the_drawn_counts(spark, odd, tmp_path):
+    eligible = odd.cells[odd.counts.any(axis=1)].dropna(subset="cell_type")
+    text_files.export_regulon_subsets(spark, odd.folder, str(tmp_path), subset_column="sample_id")
+
+    drawn = text_files.export_regulon_subsets(spark, odd.folder, str(tmp_path), cells_per_group=5).toPandas()
+
+    available = eligible.groupby(["dataset", "cell_type"]).size()
+    assert drawn.groupby(["subset", "cell_type"]).size().to_dict() == available.clip(upper=5).to_dict()
+    expected_cells, expected_counts = [], []
+    for subset, own in eligible.loc[sorted(drawn["cell_id"])].groupby("dataset"):
+        counts = odd.counts.loc[own.index].loc[:, lambda matrix: (matrix > 0).sum() >= 10]
+        expected_counts += [(subset, str(cell), gene, umis) for (cell, gene), umis in counts.stack().items() if umis]
+        for (cell, name), place in zip(own["cell_type"].items(), own.groupby("cell_type").cumcount()):
+            row = (subset, name, place + 1, cell, available[subset, name], counts.shape[1], counts.loc[cell].sum())
+            expected_cells.append(row)
+    assert_same(drawn, expected_cells, ["cell_id"])
+    read_back = text_files.dense_csv_to_sparse(spark, f"{tmp_path}/filtered_counts")
+    assert_same(read_back, expected_counts, ["subset", "cell_name", "gene"])
