@@ -208,9 +208,13 @@ def _unmatched_documents(texts: DataFrame, width: int, threshold: float) -> Data
 
 
 def _link_within_blocks(members: DataFrame, texts: DataFrame, width: int, threshold: float) -> DataFrame:
-    """Verify each document among others of its fullest bucket. Returns ``doc_id``, ``block`` and ``label``."""
+    """Verify each document among others of its ``home``, the fullest bucket that it is in.
+
+    Returns ``doc_id``, ``size``, ``home`` and ``block``, with the smallest id (``label``) and the ``class_bytes``
+    of the documents that it is linked to so far.
+    """
     homes = members.groupBy("doc_id", "size").agg(
-        F.max(F.struct("members", "bucket"))["bucket"].alias("home"), F.sum("members").alias("contacts")
+        F.max(F.struct("members", "bucket")).alias("home"), F.sum("members").alias("contacts")
     )
     placed = with_group_totals(
         homes, ["home"], "doc_id", home_bytes=(F.sum, "size"), center=(F.max, F.struct("contacts", "doc_id"))
@@ -218,54 +222,73 @@ def _link_within_blocks(members: DataFrame, texts: DataFrame, width: int, thresh
     # The document with the most contacts visits every block of its home and gives its label to all that it reaches.
     blocks, is_center = F.ceil(F.col("home_bytes") / BLOCK_BYTES), F.col("doc_id") == F.col("center.doc_id")
     parts = F.when(is_center, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(F.pmod(F.xxhash64("doc_id"), blocks)))
-    dealt = placed.select("doc_id", "home", is_center.alias("is_center"), F.explode(parts).alias("part"))
+    dealt = placed.select("doc_id", "size", "home.*", is_center.alias("is_center"), F.explode(parts).alias("part"))
 
     def verify(block: pa.Table) -> pa.Table:
         block = block.sort_by([("is_center", "descending"), ("doc_id", "ascending")])
         labels = _merge_similar(block["text"], block["doc_id"].to_numpy(), width, threshold)
-        return block.select(["doc_id", "home", "part", "is_center"]).append_column("label", pa.array(labels))
+        return block.drop_columns("text").append_column("reached_from", pa.array(labels))
 
-    return (
+    linked = (
         dealt.join(texts, "doc_id")
-        .groupBy("home", "part")
-        .applyInArrow(verify, "doc_id long, home long, part long, is_center boolean, label long")
+        .groupBy("bucket", "part")
+        .applyInArrow(verify, f"{dealt.schema.toNullable().toDDL()}, reached_from long")
         .where(~F.col("is_center") | (F.col("part") == 0))
-        .select("doc_id", F.xxhash64("home", "part").alias("block"), "label")
+        .withColumns({"home": F.struct("members", "bucket"), "block": F.xxhash64("bucket", "part")})
+        .select("doc_id", "size", "home", "block", "reached_from")
+        .checkpoint()
+    )
+    totals = {"label": (F.min, "doc_id"), "class_bytes": (F.sum, "size")}
+    return with_group_totals(linked, ["reached_from"], "doc_id", **totals).drop("reached_from")
+
+
+def _open_buckets(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members of the buckets that span several blocks and classes.
+
+    Each says whether it ``is_outsider`` to its bucket's largest class, and names the ``fullest_home`` in the bucket.
+    """
+    in_buckets = with_group_totals(
+        members.select("doc_id", "bucket").join(labels, "doc_id"),
+        ["bucket"],
+        "doc_id",
+        first_label=(F.min, "label"),
+        last_label=(F.max, "label"),
+        first_block=(F.min, "block"),
+        last_block=(F.max, "block"),
+        largest=(F.max, F.struct("class_bytes", "label")),
+        fullest_home=(F.max, "home"),
+    )
+    is_open = (F.col("first_label") != F.col("last_label")) & (F.col("first_block") != F.col("last_block"))
+    is_outsider = (F.col("label") != F.col("largest.label")).alias("is_outsider")
+    return in_buckets.where(is_open).select(
+        "bucket", "doc_id", "size", "label", "class_bytes", "fullest_home", is_outsider
     )
 
 
 def _link_across_blocks(open_members: DataFrame, texts: DataFrame, width: int, threshold: float) -> DataFrame:
     """Verify the members of open buckets against each other. Returns links between labels, ``high`` and ``low``."""
-    # Every document again gets one block, so two blocks meet once however many buckets they share.
-    # A class that fills a good part of a block is kept apart from the others of its home.
-    homes = open_members.groupBy("doc_id", "size", "label").agg(
-        F.max(F.struct("members", "bucket"))["bucket"].alias("home")
-    )
-    classes = with_group_totals(homes, ["home", "label"], "doc_id", class_bytes=(F.sum, "size"))
+    # Every document again gets one block, so two blocks meet once however many buckets they share. It moves to the
+    # fullest home of any bucket mate, which packs the strays around a crowd into few blocks. A class that fills
+    # a good part of a block is kept apart from the others.
     large_class = F.when(F.col("class_bytes") >= BLOCK_BYTES // 4, F.col("label"))
-    shelves = classes.withColumn("shelf", F.xxhash64("home", large_class)).checkpoint()
+    shelves = open_members.groupBy("doc_id", "size", "label", "class_bytes").agg(
+        F.xxhash64(F.max("fullest_home"), large_class).alias("shelf")
+    )
     part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("shelf_bytes") / BLOCK_BYTES))
     placed = (
         with_group_totals(shelves, ["shelf"], "doc_id", shelf_bytes=(F.sum, "size"))
-        .select("doc_id", "label", "class_bytes", F.xxhash64("shelf", part).alias("block"))
+        .select("doc_id", "label", F.xxhash64("shelf", part).alias("block"))
         .checkpoint()
     )
 
-    # Per bucket, the blocks with a member outside its largest class meet all of its blocks.
+    # Per bucket, the blocks that hold an outsider meet all of its blocks.
     presence = (
-        open_members.select("doc_id", "bucket")
+        open_members.select("doc_id", "bucket", "is_outsider")
         .join(placed, "doc_id")
         .groupBy("bucket", "block")
-        .agg(
-            (F.min("label") != F.max("label")).alias("is_mixed"),
-            F.max(F.struct("class_bytes", "label")).alias("main"),
-        )
-    )
-    outsiders = (
-        with_group_totals(presence, ["bucket"], "block", largest=(F.max, "main"))
-        .where(F.col("is_mixed") | (F.col("main.label") != F.col("largest.label")))
-        .select("bucket", F.col("block").alias("outsider"))
+        .agg((F.min("label") != F.max("label")).alias("is_mixed"), F.bool_or("is_outsider").alias("has_outsider"))
     )
+    outsiders = presence.where(F.col("has_outsider")).select("bucket", F.col("block").alias("outsider"))
     tiles = (
         presence.join(outsiders, "bucket")
         .where(F.col("is_mixed") | (F.col("block") != F.col("outsider")))
@@ -301,7 +324,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             links.select("low", "high")
         )
         is_inner = (F.count("*") > 1) & (F.min("neighbor") < F.col("node"))
-        if not both_ways.groupBy("node").agg(is_inner.alias("is_inner")).where("is_inner").count():
+        if not both_ways.groupBy("node").agg(is_inner.alias("is_inner")).where(F.col("is_inner")).count():
             return links
         # Large star: a node hands its larger neighbors to the smallest node that it knows.
         links = (
@@ -360,32 +383,23 @@ def find_near_duplicates(
         .checkpoint()
     )
     candidate_texts = candidates.select("doc_id", "text")
-    unmatched = _unmatched_documents(candidates.where("is_crowded"), shingle_words, threshold)
+    unmatched = _unmatched_documents(candidates.where(F.col("is_crowded")), shingle_words, threshold)
     members = members.join(unmatched.withColumn("is_crowded", F.lit(True)), ["doc_id", "is_crowded"], "left_anti")
     members = members.drop("is_crowded").checkpoint()
 
     labels = _link_within_blocks(members, candidate_texts, shingle_words, threshold).checkpoint()
-    extremes = {f"{name}_{end.__name__}": (end, name) for name in ("label", "block") for end in (F.min, F.max)}
-    open_members = (
-        with_group_totals(members.join(labels, "doc_id"), ["bucket"], "doc_id", **extremes)
-        .where((F.col("label_min") != F.col("label_max")) & (F.col("block_min") != F.col("block_max")))
-        .select("doc_id", "size", "label", "bucket", "members")
-        .checkpoint()
-    )
+    open_members = _open_buckets(members, labels).checkpoint()
     merged = connected_components(_link_across_blocks(open_members, candidate_texts, shingle_words, threshold))
 
-    # Three hops lead from a document to its class: to its original, on to that one's label, and on to the label
-    # that it was merged into. Each target may have very many documents, so a hop is a salted group total.
-    classes = folded.select("doc_id", "n_rows", F.col("original").alias("label"))
-    for hop in (labels.select("doc_id", "label"), merged):
-        moved = classes.join(hop.toDF("doc_id", "next_label"), "doc_id", "left")
-        classes = (
-            with_group_totals(moved, ["label"], "doc_id", target=(F.min, "next_label"))
-            .select("doc_id", "n_rows", F.coalesce("target", "label").alias("label"))
-            .checkpoint()
-        )
-    named = with_group_totals(classes, ["label"], "doc_id", class_id=(F.min, "doc_id"))
-    return named.select("doc_id", "class_id", "n_rows")
+    # A label's own document learns what it was merged into, and passes that on to all that carry the label.
+    # Likewise an original passes its class on to its exact copies.
+    relabelled = labels.select("doc_id", "label").join(merged.withColumnRenamed("high", "doc_id"), "doc_id", "left")
+    linked = with_group_totals(relabelled, ["label"], "doc_id", merged_into=(F.min, "low")).select(
+        "doc_id", F.coalesce("merged_into", "label").alias("linked_to")
+    )
+    copies = folded.select("doc_id", "n_rows", "original").join(linked.checkpoint(), "doc_id", "left")
+    classes = with_group_totals(copies, ["original"], "doc_id", class_id=(F.min, F.coalesce("linked_to", "doc_id")))
+    return classes.select("doc_id", "class_id", "n_rows")
 
 
 def drop_near_duplicates(documents: DataFrame, classes: DataFrame) -> DataFrame:
