@@ -25,6 +25,7 @@ HOLDERS_PER_SALT = 1024
 BLOCK_NODES = 2048
 # Within a block, the nodes move in this many groups, one group after the other.
 MOVE_GROUPS = 16
+MAX_ORDERS = 16
 REFINEMENTS = 2
 LEADER_SCHEMA = "resolution double, community long, leader long"
 
@@ -162,14 +163,14 @@ def _best_moves(
 
 
 def _move_nodes(
-    source: np.ndarray, target: np.ndarray, weight: np.ndarray, degree: np.ndarray, penalty: float
+    source: np.ndarray, target: np.ndarray, weight: np.ndarray, degree: np.ndarray, penalty: float, seed: int
 ) -> np.ndarray:
     """Let groups of nodes move to their best neighboring communities, until no move raises modularity.
 
     Nodes that move at once can spoil each other's gains. Then only the better half of them tries again, so
     modularity rises with every step and the moves come to an end.
     """
-    group = np.random.default_rng(0).permutation(len(degree))[source] % MOVE_GROUPS
+    group = np.random.default_rng(seed).permutation(len(degree))[source] % MOVE_GROUPS
     groups = [(source[group == own], target[group == own], weight[group == own]) for own in np.unique(group)]
     community, is_settled = np.arange(len(degree)), False
     while not is_settled:
@@ -190,6 +191,22 @@ def _move_nodes(
     return community
 
 
+def _block_communities(
+    source: np.ndarray, target: np.ndarray, weight: np.ndarray, degree: np.ndarray, penalty: float
+) -> np.ndarray:
+    """The most modular outcome of ``_move_nodes`` over several orders of the nodes.
+
+    The order matters most among a few heavy nodes, where a try also costs least, so a smaller block gets more.
+    """
+
+    def quality(community: np.ndarray) -> float:
+        inside = weight @ (community[source] == community[target])
+        return inside - penalty * (np.bincount(community, degree) ** 2).sum()
+
+    seeds = range(min(math.ceil(BLOCK_NODES / 2 / len(degree)), MAX_ORDERS))
+    return max((_move_nodes(source, target, weight, degree, penalty, seed) for seed in seeds), key=quality)
+
+
 def _merge_within_blocks(links: DataFrame, total_weight: float) -> DataFrame:
     """For every ``community`` of a level, the ``leader`` that it joins among those of its own block."""
 
@@ -200,7 +217,7 @@ def _merge_within_blocks(links: DataFrame, total_weight: float) -> DataFrame:
         inside = (nodes[target] == block["target"].to_numpy()) & (source != target)
         degree, penalty = np.bincount(source, weight), resolution.as_py() / total_weight
 
-        community = _move_nodes(source[inside], target[inside], weight[inside], degree, penalty)
+        community = _block_communities(source[inside], target[inside], weight[inside], degree, penalty)
         _, first_node, number = np.unique(community, return_index=True, return_inverse=True)
         leaders = nodes[first_node][number]
         return pa.table({"resolution": pa.repeat(resolution, len(nodes)), "community": nodes, "leader": leaders})
