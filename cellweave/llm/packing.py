@@ -109,8 +109,10 @@ def _word_borders(data: bytes, text_ends: np.ndarray) -> tuple[np.ndarray, np.nd
     """The byte positions between words, from 0 to the end, and whether a sentence ends at each."""
     padded = np.frombuffer(b"\0" + data + b"\0\0", np.uint8)
     before, here, after = padded[:-2], padded[1:-1], padded[2:]
-    # A run of white space is split before its last character. Unicode spaces start with C2, E1, E2 or E3.
-    visible_follows = (after > 0x20) & (after != 0xC2) & ((after < 0xE1) | (after > 0xE3))
+    # A run of white space is split before its last character, unless the text ends there or a special token may
+    # follow. Those start with <, and Unicode spaces with C2, E1, E2 or E3.
+    visible_follows = (after > 0x20) & (after != ord("<")) & (after != 0xC2) & ((after < 0xE1) | (after > 0xE3))
+    visible_follows[text_ends - 1] = False
     is_border = ((here == ord(" ")) | (here == ord("\n"))) & visible_follows
     is_border |= ((here == ord(".")) | (here == ord(","))) & (before >= ord("a")) & (before <= ord("z"))
     is_border[0] = True

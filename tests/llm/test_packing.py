@@ -8,7 +8,7 @@ from itertools import accumulate, combinations, pairwise
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -30,6 +30,7 @@ def encoder(request):
 
 @settings(deadline=None, database=None, max_examples=400)
 @given(texts=st.lists(st.lists(st.sampled_from(TRICKY), max_size=25).map("".join), min_size=1, max_size=5))
+@example(texts=["\n\n", "a\n\n<|endoftext|>"])
 def test_cached_words_give_the_ids_of_whole_texts(encoder, texts):
     stream = encoder.encode([text.encode() for text in texts], end_id=2)
 
