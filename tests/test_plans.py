@@ -37,6 +37,15 @@ def delivered_counts(tables):
     return pd.DataFrame(rows).T.sort_index()
 
 
+def times_on_saved_curves(tables, folder):
+    """Each cell's largest pseudotime, from projecting it on every segment of the curves in a folder."""
+    curves = pd.read_parquet(folder / "curves").sort_values("point_no").groupby("lineage")
+    assert len(curves) == len(lineage_paths(tables)[0])
+    times = projected(tables, {lineage: own[["map_x", "map_y"]].to_numpy() for lineage, own in curves})
+    times["pseudotime"] -= times.groupby("lineage")["pseudotime"].transform("min")
+    return times.groupby("cell_id")["pseudotime"].max()
+
+
 def test_cluster_atlas(spark, thousand_cells, tmp_path):
     scaled = brute.standardized(thousand_cells.features)
     scores = scaled @ brute.components(scaled, 30)[0]
@@ -181,11 +190,8 @@ def test_the_downstream_jobs_run_on_a_built_atlas(spark, thousand_cells, tmp_pat
     start = str((cells["tissue"] == "Normal").groupby(cells["cluster_id"]).sum().idxmax())
     built.embedding = cells[["map_x", "map_y"]].set_axis([0, 1], axis=1)
     built.types = clusters.str.zfill(3).replace(start.zfill(3), "VS0:Origin").rename("cell_type")
-    curves = pd.read_parquet(tmp_path / "trajectories/lineages/curves").sort_values("point_no").groupby("lineage")
-    assert len(curves) == len(lineage_paths(built)[0])
-    times = projected(built, {lineage: own[["map_x", "map_y"]].to_numpy() for lineage, own in curves})
-    times["pseudotime"] -= times.groupby("lineage")["pseudotime"].transform("min")
-    np.testing.assert_allclose(cells["lineage_time"].dropna(), times.groupby("cell_id")["pseudotime"].max(), atol=1e-8)
+    times = times_on_saved_curves(built, tmp_path / "trajectories/lineages")
+    np.testing.assert_allclose(cells["lineage_time"].dropna(), times, atol=1e-8)
 
     links = shuffle_tested_links(signaling(built), clusters, [row for row, *_ in raised_subunits(built, clusters)])
     assert_same(pd.read_parquet(tmp_path / "communication/links"), links, ["source_type", "target_type", "interaction"])
@@ -258,7 +264,8 @@ def test_a_failed_trajectory_job_leaves_the_others_finished(spark, tables, tmp_p
     assert set(cells.index[cells["has_lineage"]]) == set(projected(tables)["cell_id"])
     y, signatures = signature(tables)
     assert cells["score"].corr(exactly_smoothed(y, signatures["signature"]).rank()) > 0.99
-    assert cells["lineage_time"].corr(projected(tables).groupby("cell_id")["pseudotime"].max()) > 0.9
+    times = times_on_saved_curves(tables, tmp_path / "lineages")
+    np.testing.assert_allclose(cells["lineage_time"].dropna(), times, atol=1e-8)
     tree = pd.read_parquet(tmp_path / "tree/cells").set_index("cell_id")
     assert cells["tree_time"].dropna().to_dict() == tree["pseudotime"].to_dict()
 
