@@ -5,16 +5,21 @@ becomes ``<\|``, so no text can forge a turn, and dropping the backslashes again
 
 An example repeats all turns before its reply, so a conversation's output grows with the square of its length.
 To keep rows and tasks bounded, a very long conversation is cut between turns into parts, and its later examples
-come as several rows. All other examples are one row.
+come as several rows. All other examples are one row. A long conversation is also numbered in stretches of turns,
+each in its own task, from totals that are summed before any text is shuffled.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellweave.functions.counts import broadcast_if_small
+from cellweave.functions.storage import ensure_checkpoint_dir
+
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 # So many examples share one copy of an earlier part on its way through the shuffle.
 EXAMPLES_PER_TASK = 256
+STRETCH_TURNS = 4_096
 
 
 def _escape(text: Column) -> Column:
@@ -25,6 +30,36 @@ def _unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
+def _join_into_parts(rendered: DataFrame, key: str, keep_unanswered: bool, part_chars: int) -> DataFrame:
+    """Number the turns of each ``key``, a conversation or a stretch of one, and join them into parts.
+
+    A part has its formatted ``text`` and ``targets``, the turns in it at which an example ends.
+    """
+    in_order = Window.partitionBy(key).orderBy(F.asc_nulls_last("turn"), "role", "text")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = rendered.withColumns(
+        {
+            "n_turns": F.col("turns_before") + F.row_number().over(in_order),
+            "end": F.col("chars_before") + F.sum("size").over(so_far),
+            "is_whole": F.col("is_last_stretch") & F.lead("size").over(in_order).isNull(),
+        }
+    )
+    start, is_reply = F.col("end") - F.col("size"), F.col("role") == "assistant"
+    reply_chars = F.when(is_reply, F.length("text")).otherwise(0)
+    target = F.struct("n_turns", "is_whole", "end", reply_chars.alias("reply_chars"))
+    written = F.struct("n_turns", F.concat("head", "text", F.lit(TURN_END)).alias("text"))
+    return (
+        placed.groupBy(F.col(key).alias("key"), "conv_id", F.floor(start / part_chars).alias("part"))
+        .agg(
+            F.min(start).alias("part_start"),
+            F.max("is_whole").alias("is_last_part"),
+            F.array_join(F.sort_array(F.collect_list(written))["text"], "").alias("text"),
+            F.collect_list(F.when(is_reply | (F.col("is_whole") & F.lit(keep_unanswered)), target)).alias("targets"),
+        )
+        .drop("key", "part")
+    )
+
+
 def expand_prefix_targets(turns: DataFrame, keep_unanswered: bool = False, part_chars: int = 1 << 18) -> DataFrame:
     """Make an example of every assistant turn in ``turns`` (``conv_id``, ``turn``, ``role``, ``text``).
 
@@ -32,7 +67,8 @@ def expand_prefix_targets(turns: DataFrame, keep_unanswered: bool = False, part_
     ``text`` is the concatenation of its rows by ``part_start``, the number of characters before the row's; a new
     part begins about every ``part_chars`` characters. The last row has ``loss_start`` and ``loss_end``, the
     reply's place in that row's text (code points from 0, end exclusive). They are null in earlier rows.
-    ``is_whole`` marks the example that holds the entire conversation.
+    ``is_whole`` marks the example that holds the entire conversation, and ``is_long`` all rows of a conversation of
+    over ``part_chars`` characters. Without it, every row is a complete example.
 
     Turns after the last reply train nothing and are left out, unless ``keep_unanswered`` adds a last example with
     an empty mask for them.
@@ -48,34 +84,43 @@ def expand_prefix_targets(turns: DataFrame, keep_unanswered: bool = False, part_
         .withColumn("text", _escape(F.col("text")))
         .withColumn("head", F.concat(F.lit(TURN_START), role, F.lit("\n")))
         .withColumn("size", F.length("head") + F.length("text") + len(TURN_END))
+        .withColumn("stretch", F.struct("conv_id", F.floor(F.col("turn") / STRETCH_TURNS).alias("number")))
     )
 
-    # Numbering streams through a conversation, and then no group is larger than a part.
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    placed = rendered.withColumns(
-        {
-            "n_turns": F.row_number().over(in_order),
-            "end": F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-            "is_whole": F.lead("size").over(in_order).isNull(),
-        }
+    ensure_checkpoint_dir(turns.sparkSession)
+    conversation = Window.partitionBy("stretch.conv_id")
+    in_order = conversation.orderBy(F.asc_nulls_last("stretch.number"))
+    long_stretches = broadcast_if_small(
+        rendered.groupBy("stretch")
+        .agg(F.count("*").alias("turns"), F.sum("size").alias("chars"))
+        .select(
+            "stretch",
+            (F.sum("turns").over(in_order) - F.col("turns")).alias("turns_before"),
+            (F.sum("chars").over(in_order) - F.col("chars")).alias("chars_before"),
+            F.lead("turns").over(in_order).isNull().alias("is_last_stretch"),
+            F.sum("chars").over(conversation).alias("all_chars"),
+        )
+        .where(F.col("all_chars") > part_chars)
+        .checkpoint()
     )
-    start, is_reply = F.col("end") - F.col("size"), F.col("role") == "assistant"
-    reply_chars = F.when(is_reply, F.length("text")).otherwise(0)
-    target = F.struct("n_turns", "is_whole", "end", reply_chars.alias("reply_chars"))
-    written = F.struct("n_turns", F.concat("head", "text", F.lit(TURN_END)).alias("text"))
-    parts = placed.groupBy("conv_id", F.floor(start / part_chars)).agg(
-        F.min(start).alias("part_start"),
-        F.max("is_whole").alias("is_last_part"),
-        F.array_join(F.sort_array(F.collect_list(written))["text"], "").alias("text"),
-        F.collect_list(F.when(is_reply | (F.col("is_whole") & F.lit(keep_unanswered)), target)).alias("targets"),
+    long_turns = rendered.join(long_stretches, "stretch")
+    short_turns = rendered.join(long_stretches, "stretch", "left_anti").withColumns(
+        {"turns_before": F.lit(0), "chars_before": F.lit(0), "is_last_stretch": F.lit(True)}
+    )
+    long_parts = _join_into_parts(long_turns, "stretch", keep_unanswered, part_chars)
+    short_parts = _join_into_parts(short_turns, "conv_id", keep_unanswered, part_chars)
+    targets = (
+        short_parts.withColumn("is_long", F.lit(False))
+        .unionByName(long_parts.withColumn("is_long", F.lit(True)))
+        .select("conv_id", "is_long", "part_start", "text", F.inline("targets"))
     )
-    targets = parts.select("conv_id", "part_start", "text", F.inline("targets"))
 
     kept_chars = (F.col("end") - F.col("part_start")).cast("int")
     last_rows = targets.select(
         "conv_id",
         "n_turns",
         "is_whole",
+        "is_long",
         "part_start",
         F.left("text", kept_chars).alias("text"),
         (kept_chars - len(TURN_END) - F.col("reply_chars")).alias("loss_start"),
@@ -83,7 +128,7 @@ def expand_prefix_targets(turns: DataFrame, keep_unanswered: bool = False, part_
     )
 
     # Only conversations of several parts get here. Their examples are spread over tasks in batches.
-    later_targets = targets.where(F.col("part_start") > 0).select(
+    later_targets = targets.where(F.col("is_long") & (F.col("part_start") > 0)).select(
         "conv_id",
         "n_turns",
         "is_whole",
@@ -93,13 +138,13 @@ def expand_prefix_targets(turns: DataFrame, keep_unanswered: bool = False, part_
     )
     batches = later_targets.groupBy("conversation", "batch").agg(F.max("context_chars").alias("needed_chars"))
     earlier_rows = (
-        parts.where(~F.col("is_last_part"))
+        long_parts.where(~F.col("is_last_part"))
         .select(F.struct("conv_id").alias("conversation"), "part_start", "text")
         .join(batches, "conversation")
         .where(F.col("part_start") < F.col("needed_chars"))
         .join(later_targets.hint("shuffle_hash"), ["conversation", "batch"])
         .where(F.col("part_start") < F.col("context_chars"))
-        .select("conv_id", "n_turns", "is_whole", "part_start", "text")
+        .select("conv_id", "n_turns", "is_whole", F.lit(True).alias("is_long"), "part_start", "text")
     )
     return last_rows.unionByName(earlier_rows, allowMissingColumns=True)
 

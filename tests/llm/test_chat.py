@@ -41,6 +41,7 @@ def read_back(examples) -> dict:
 @pytest.mark.parametrize("keep_unanswered, part_chars", [(False, 1 << 18), (True, 100)])
 def test_every_reply_gets_all_turns_before_it(spark, monkeypatch, keep_unanswered, part_chars):
     monkeypatch.setattr(chat, "EXAMPLES_PER_TASK", 7)
+    monkeypatch.setattr(chat, "STRETCH_TURNS", 5)
     conversations, expected = defaultdict(list), {}
     for conv_id, turn, role, text in ODD_TURNS:
         conversations[conv_id].append((turn is None, turn, role or "", text or ""))
@@ -64,5 +65,17 @@ def test_the_template_and_its_mask(spark):
     assert example.is_whole
 
 
+def test_only_long_conversations_are_cut_at_their_stretches(spark, monkeypatch):
+    monkeypatch.setattr(chat, "STRETCH_TURNS", 2)
+    rows = [(1, turn, "assistant", "x") for turn in (-3, 0, 10**15)]
+    rows += [(2, turn, "assistant", "x") for turn in range(9)]
+    turn_chars = len("<|im_start|>assistant\nx<|im_end|>\n")
+
+    examples = chat.expand_prefix_targets(spark.createDataFrame(rows, TURNS), part_chars=8 * turn_chars)
+
+    starts = examples.where(F.col("is_whole")).select("conv_id", "is_long", "part_start").collect()
+    assert sorted(starts) == [(1, False, 0), *((2, True, turn * turn_chars) for turn in range(0, 9, 2))]
+
+
 def test_no_turns_give_no_examples(spark):
     assert chat.expand_prefix_targets(spark.createDataFrame([], TURNS)).collect() == []
