@@ -4,8 +4,8 @@ Points are rows of ``scope``, ``cell_id`` and ``vector``; cells only meet cells
 vector is an array of numbers or, in gene space, an array of (gene_no, value) structs.
 
 A large scope is divided into regions by a tree of k-means centers, which is itself a table. A cell first
-searches its own region, which bounds how far its neighbors can be, and then only the regions whose border
-lies within that bound. Regions are cut into tiles of bounded size, so a crowded one spreads over many tasks.
+searches its own region, which bounds how far its neighbors can be, and then only the regions whose cells can
+lie within that bound. Regions are cut into tiles of bounded size, so a crowded one spreads over many tasks.
 """
 
 from collections.abc import Iterator, Sequence
@@ -31,6 +31,8 @@ TILE_TARGETS = 12288
 # With fewer regions than this, a second pass costs more than the comparisons that it saves.
 MIN_SEARCH_REGIONS = 8
 APPROXIMATE_REACH = 0.35
+# A region is ruled out by its borders with so many of the centers nearest to the searching cell.
+BOUNDING_CENTERS = 8
 
 MAX_CHILDREN = 256
 SAMPLE_PER_CENTER = 32
@@ -173,25 +175,57 @@ def _fit_centers(points: DataFrame, metric: Metric, region_cells: int, seed: int
     )
 
 
-def _descend(points: DataFrame, centers: DataFrame, metric: Metric, reach: float | None = None) -> DataFrame:
-    """Move each point down to its region's nearest child or, with ``reach``, to all children within its ``bound``."""
+def _children_in_reach(
+    squared: np.ndarray, children: np.ndarray, clearances: pa.StructArray, radii: np.ndarray, reach: float
+) -> np.ndarray:
+    """Whether each point has to visit each child, given its ``squared`` distances to the children's centers.
+
+    A child's cells all lie beyond the plane halfway between its center and any other, and by their clearance
+    further still. Differences of squared distances are ``2 * span`` times such distances from the plane.
+    """
+    spans = np.sqrt(_squared_distances(children, children)) + 1e-100
+    child, other, measured = (field.to_numpy() for field in clearances.flatten())
+    clearance = np.full_like(spans, np.inf)
+    clearance[other, child] = measured
+
+    visits = np.ones(squared.shape, dtype=bool)
+    for rank, center in enumerate(squared.argsort(axis=1, kind="stable")[:, :BOUNDING_CENTERS].T):
+        lead = squared - np.take_along_axis(squared, center[:, None], axis=1) - 1e-12 * squared.max()
+        allowed = 2 * spans[center] * radii[:, None]
+        visits &= lead + clearance[center] <= allowed
+        if rank == 0:
+            visits &= lead <= reach * allowed
+    return visits
+
+
+def _descend(
+    points: DataFrame, centers: DataFrame, metric: Metric, reach: float | None = None, measure: bool = False
+) -> DataFrame:
+    """Move each point down to its region's nearest child or, with ``reach``, to all children within its ``bound``.
+
+    With ``measure``, one point of each child in every batch gets ``leads``: for each center, the least amount by
+    which those points are nearer to their own, in squared distance.
+    """
 
     def route(members: pa.Table, parent: pa.Table) -> pa.Table:
-        row, child = np.arange(len(members)), 0
+        row, child, leads = np.arange(len(members)), 0, [None] * len(members)
         if len(parent):
             positions = metric.coordinates(members["vector"].combine_chunks())
             children = parent["centers"][0].values.to_numpy().reshape(-1, positions.shape[1])
             squared = _squared_distances(positions, children)
             child = squared.argmin(axis=1)
+            if measure:
+                for own, first in zip(*np.unique(child, return_index=True)):
+                    inside = squared[child == own]
+                    leads[first] = (inside - inside[:, [own]]).min(axis=0) - 1e-12 * inside.max()
             if reach is not None:
-                # Another child's cells all lie beyond the plane halfway between its center and the nearest.
-                spans = np.sqrt(_squared_distances(children, children)[child]) + 1e-100
-                lead = squared - squared.min(axis=1, keepdims=True) - 1e-12 * squared.max()
-                radii = reach * metric.radius(members["bound"].to_numpy())
-                row, child = np.nonzero(lead <= 2 * spans * radii[:, None])
+                radii = metric.radius(members["bound"].to_numpy())
+                clearances = parent["clearances"][0].values
+                row, child = np.nonzero(_children_in_reach(squared, children, clearances, radii, reach))
         offsets = np.searchsorted(row, np.arange(len(members) + 1)).astype(np.int32)
         regions = pa.ListArray.from_arrays(offsets, members["region"].to_numpy()[row] * MAX_CHILDREN + child)
-        return members.drop_columns("part").append_column("regions", regions)
+        routed = members.drop_columns("part").append_column("regions", regions)
+        return routed.append_column("leads", pa.array(leads, pa.list_(pa.float64()))) if measure else routed
 
     sizes = points.groupBy(*REGION).agg(F.ceil(F.count("*") / TILE_QUERIES).alias("n_parts")).checkpoint()
     parts = (
@@ -201,12 +235,13 @@ def _descend(points: DataFrame, centers: DataFrame, metric: Metric, reach: float
     )
     copies = (
         centers.join(sizes, REGION)
-        .select(*REGION, F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)), "centers")
-        .toDF("of_scope", "of_region", "of_part", "centers")
+        .withColumn("of_part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+        .withColumnsRenamed({"scope": "of_scope", "region": "of_region"})
+        .drop("n_parts")
     )
     # A written table has a true size. A checkpoint keeps an estimate that every further level would multiply.
     folder = job_folder(points.sparkSession, None, "regions")
-    schema = f"{points.schema.toNullable().toDDL()}, regions array<long>"
+    schema = f"{points.schema.toNullable().toDDL()}, regions array<long>" + (", leads array<double>" if measure else "")
     (
         parts.groupBy(*REGION, "part")
         .cogroup(copies.groupBy("of_scope", "of_region", "of_part"))
@@ -222,15 +257,30 @@ def _descend(points: DataFrame, centers: DataFrame, metric: Metric, reach: float
 
 
 def _divide(
-    points: DataFrame, metric: Metric, region_cells: int, min_regions: int, seed: int = 0
+    points: DataFrame, metric: Metric, region_cells: int, min_regions: int, seed: int = 0, measure: bool = True
 ) -> tuple[DataFrame, list[DataFrame]]:
-    """The points with their ``region``, and the centers of each level of the tree; small scopes need none."""
+    """The points with their ``region``, and the centers of each level of the tree; small scopes need none.
+
+    With ``measure``, centers come with ``clearances``: how far each child's cells stay behind each of its borders.
+    """
     points = points.select("scope", F.lit(0).cast("long").alias("region"), "cell_id", "vector").checkpoint()
     largest = points.groupBy("scope").count().agg(F.max("count")).first()[0] or 0
     levels = []
     while largest >= min_regions * region_cells * MAX_CHILDREN ** len(levels):
-        levels.append(_fit_centers(points, metric, region_cells, seed))
-        points = _descend(points, levels[-1], metric)
+        centers = _fit_centers(points, metric, region_cells, seed)
+        points = _descend(points, centers, metric, measure=measure)
+        if measure:
+            child = F.col("region") % MAX_CHILDREN
+            clearances = (
+                points.select(*REGION, F.posexplode("leads").alias("other", "lead"))
+                .groupBy(*REGION, "other")
+                .agg(F.min("lead").alias("lead"))
+                .groupBy("scope", F.floor(F.col("region") / MAX_CHILDREN).alias("parent"))
+                .agg(F.collect_list(F.struct(child.alias("child"), "other", "lead")).alias("clearances"))
+                .withColumnRenamed("parent", "region")
+            )
+            centers, points = centers.join(clearances, REGION).checkpoint(), points.drop("leads")
+        levels.append(centers)
     return points, levels
 
 
@@ -240,7 +290,7 @@ def nearby_blocks(points: DataFrame, block_cells: int, metric: Metric = EUCLIDEA
     Most edges of a neighbor graph stay inside such a block, so iterative graph algorithms can take
     many steps per shuffle. A region of more than twice that size is split by a hash of the cell id.
     """
-    placed, levels = _divide(points, metric, block_cells, 2, seed)
+    placed, levels = _divide(points, metric, block_cells, 2, seed, measure=False)
     if not levels:
         return placed.select("scope", "cell_id", F.col("region").alias("block"))
     sizes = placed.groupBy(*REGION).agg(F.ceil(F.count("*") / (2 * block_cells)).alias("n_parts"))

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from cellweave.functions import search
@@ -55,6 +56,17 @@ def test_search_is_exact_among_zeros_near_copies_and_outliers(spark, kind):
     assert found.groupby("cell_id")["neighbor_id"].agg(list).to_dict() == expected
 
 
+def test_a_region_is_skipped_when_its_border_is_in_reach_but_its_cells_are_not():
+    # On a line, the border between the centers lies at 5, and the second region's nearest cell at 9.
+    centers, searching = np.array([[0.0], [10.0]]), np.full((3, 1), 4.0)
+    leads = [(0, 0, 0.0), (0, 1, 6.0**2 - 4.0**2), (1, 0, 9.0**2 - 1.0**2), (1, 1, 0.0)]
+    clearances = pa.array(leads, pa.struct({"child": pa.int64(), "other": pa.int32(), "lead": pa.float64()}))
+
+    visits = search._children_in_reach((searching - centers.T) ** 2, centers, clearances, np.array([2, 4.9, 5]), 1.0)
+
+    assert visits.tolist() == [[True, False], [True, False], [True, True]]
+
+
 def test_approximate_neighbors_find_nine_in_ten(spark, thousand_cells, monkeypatch):
     monkeypatch.setattr(search, "REGION_CELLS", 16)
     distance = brute.distances(thousand_cells.embedding, thousand_cells.embedding)
