@@ -30,7 +30,8 @@ BLOCK_TOKENS = 6_000_000
 MAX_CACHED_WORDS = 3_000_000
 
 PIECE_SCHEMA = (
-    "doc_id long, start long, length long, token_bytes binary, doc_tokens long, sequence_id long, offset long"
+    "doc_id long, start long, length long, token_bytes binary, doc_tokens long, "
+    "sequence_id long, offset long, padded_length long"
 )
 _PROBE_TEXT = "It's  12.50 €, isn't it?!\n\nÉcole, ΟΔΟΣ \u00a0 x\u0301. \u0301y (a-b).\t<|endoftext|> 字 done. "
 
@@ -208,7 +209,8 @@ def pack_documents(
 
     Returns per piece ``doc_id``, ``start`` and ``length`` within its document, ``token_bytes`` (its ids as
     little-endian unsigned 32-bit integers), ``doc_tokens``, ``sequence_id`` and ``offset`` within the sequence.
-    Sequence ids rise with the stream but have gaps.
+    Sequence ids rise with the stream but have gaps. The sequence's ``padded_length`` is ``window``, unless its own
+    length is a power of two: then it can be batched with its like and needs no padding.
 
     A null or empty text is the end id alone, and a long one runs over as many sequences as it needs. Every row
     is packed, repeated ones too; rows with equal ids follow each other and null ids come first. Other columns
@@ -249,6 +251,7 @@ def pack_documents(
             pieces = np.union1d(windows, texts)
             sequence = np.searchsorted(windows, pieces[:-1], side="right") - 1
             row = np.searchsorted(texts, pieces[:-1], side="right") - 1
+            filled = np.diff(windows)[sequence]
             buffers = [None, pa.py_buffer((4 * pieces).astype(np.int32)), pa.py_buffer(stream.ids)]
             yield pa.record_batch(
                 {
@@ -259,6 +262,7 @@ def pack_documents(
                     "doc_tokens": np.diff(texts)[row],
                     "sequence_id": (rows["shard"][0].as_py() << 32) + sequences_before + sequence,
                     "offset": pieces[:-1] - windows[sequence],
+                    "padded_length": np.where(np.bitwise_count(filled) == 1, filled, window),
                 }
             )
             sequences_before += len(windows) - 1
@@ -272,19 +276,20 @@ def pack_documents(
     )
 
 
-def padded_sequences(pieces: DataFrame, pad_id: int, window: int = 4096) -> DataFrame:
-    """Join the pieces of ``pack_documents`` into training rows of exactly ``window`` ids.
+def padded_sequences(pieces: DataFrame, pad_id: int, window: int | None = None) -> DataFrame:
+    """Join the pieces of ``pack_documents`` into training rows of their ``padded_length``, or all of ``window`` ids.
 
     Returns ``sequence_id``, ``token_bytes`` and ``piece_lengths``, from which an attention mask follows.
     """
     in_order = F.array_sort(F.collect_list(F.struct("offset", "length", "token_bytes")))
     joined = F.aggregate("pieces.token_bytes", F.lit(b""), lambda so_far, piece: F.concat(so_far, piece))
+    n_ids = F.col("padded_length") if window is None else F.greatest("padded_length", F.lit(window))
     return (
-        pieces.groupBy("sequence_id")
+        pieces.groupBy("sequence_id", "padded_length")
         .agg(in_order.alias("pieces"))
         .select(
             "sequence_id",
-            F.rpad(joined, 4 * window, F.lit(pad_id.to_bytes(4, "little"))).alias("token_bytes"),
+            F.rpad(joined, (4 * n_ids).cast("int"), F.lit(pad_id.to_bytes(4, "little"))).alias("token_bytes"),
             F.col("pieces.length").alias("piece_lengths"),
         )
     )
@@ -294,6 +299,7 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     """Pack all documents into windows of 4,096 tokens, and list the pieces with a checksum of their ids."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    checksum = F.crc32("token_bytes").alias("ids_crc32")
     return pack_documents(documents, tokenizer_file, end_id=2).select(
-        "doc_id", "start", "length", F.crc32("token_bytes").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "padded_length"
     )

@@ -110,7 +110,16 @@ def test_a_window_ends_at_a_document_if_that_costs_no_more_windows(spark):
     assert [(piece.sequence_id, piece.length) for piece in pieces] == [(0, 6), (0, 6), (1, 6)]
 
 
-@pytest.mark.parametrize("rows, expected", [([], []), ([(7, None)], [(7, 0, 1, zlib.crc32(b"\2\0\0\0"), 1, 0, 0)])])
+def test_a_sequence_is_padded_unless_its_length_is_a_power_of_two(spark):
+    documents = spark.createDataFrame([(1, "a b c d e f g h"), (2, "a b c")], DOCUMENTS)
+
+    pieces = packing.pack_documents(documents, tokenizer_file(), end_id=2, window=12)
+
+    padded = packing.padded_sequences(pieces, pad_id=0).orderBy("sequence_id").collect()
+    assert [(row.piece_lengths, len(row.token_bytes) // 4) for row in padded] == [([9], 12), ([4], 4)]
+
+
+@pytest.mark.parametrize("rows, expected", [([], []), ([(7, None)], [(7, 0, 1, zlib.crc32(b"\2\0\0\0"), 1, 0, 0, 1)])])
 def test_the_report_on_an_empty_table_and_a_null_text(spark, tmp_path, rows, expected):
     spark.createDataFrame(rows, DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
 
