@@ -158,8 +158,11 @@ def test_components_of_long_scattered_chains(spark):
     assert sorted(members) == [list(range(start, 603, 3)) for start in range(3)]
 
 
-@pytest.mark.parametrize("source", ["tables", "thousand_cells", "crowded"])
-def test_spectral_layout(spark, request, source):
+@pytest.mark.parametrize(
+    "source, coarse_nodes", [("tables", 1024), ("thousand_cells", 1024), ("crowded", 1024), ("crowded", 16)]
+)
+def test_spectral_layout(spark, request, monkeypatch, source, coarse_nodes):
+    monkeypatch.setattr(layouts, "MAX_COARSE_NODES", coarse_nodes)
     tables = request.getfixturevalue(source)
     weights = brute.shared_neighbor_weights(tables.embedding)
     reachable = np.eye(len(weights)) + weights.to_numpy()
@@ -190,6 +193,24 @@ def test_neighborhood_layout_keeps_neighbors_together(spark, thousand_cells, mon
     )
 
 
+def test_a_small_cluster_keeps_its_width_on_a_wide_map(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    pairs = [(a, a - a % 50 + (a + step) % 50) for a in range(100) for step in (-2, -1, 1, 2)]
+    links = spark.createDataFrame([(0, *pair, 0.25) for pair in pairs], ["block", "source", "target", "weight"])
+    watched = spark.createDataFrame([(0, cell) for cell in range(100)], ["watcher", "cell_id"])
+    start = rng.normal(size=(100, 2)) + np.repeat([[-150, 0], [150, 0]], 50, axis=0)
+    positions = spark.createDataFrame(pd.DataFrame(start, columns=["map_x", "map_y"]).assign(cell_id=range(100)))
+
+    def cluster_width() -> float:
+        moved = layouts._sweep(links, watched, positions, 1.0).toPandas()
+        return np.sqrt(moved.loc[moved["cell_id"] < 50, ["map_x", "map_y"]].var().sum())
+
+    width = cluster_width()
+    monkeypatch.setattr(layouts, "MIN_GRID", 768)
+
+    assert width == pytest.approx(cluster_width(), rel=0.1)
+
+
 def test_a_layout_does_not_depend_on_partitioning(spark, crowded, monkeypatch):
     monkeypatch.setattr(layouts, "LAYOUT_BLOCK_CELLS", 64)
     points = search.embedded_cells(spark.read.parquet(f"{crowded.folder}/cells.parquet"))
