@@ -9,8 +9,10 @@ borders come from hashes of the rows, not from Spark's range sampling, so every
 """
 
 import os
+import re
 from collections import deque
 from collections.abc import Iterator
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -28,11 +30,14 @@ SAMPLES_PER_SHARD = 16
 # A task optimizes this many tokens at a time. Only the last window of such a block may stay far from full.
 BLOCK_TOKENS = 6_000_000
 MAX_CACHED_WORDS = 3_000_000
+WORDS_PER_CALL = 512
 
 PIECE_SCHEMA = (
     "doc_id long, start long, length long, token_bytes binary, doc_tokens long, "
     "sequence_id long, offset long, padded_length long"
 )
+# One space or line break, and then letters, digits or ASCII punctuation other than the < of special tokens.
+_PLAIN_WORD = re.compile(r"[ \n][\w!-;=-~]+")
 _PROBE_TEXT = "It's  12.50 €, isn't it?!\n\nÉcole, ΟΔΟΣ \u00a0 x\u0301. \u0301y (a-b).\t<|endoftext|> 字 done. "
 
 
@@ -92,19 +97,35 @@ class WordEncoder:
         offsets, lengths = self.offsets[slot], self.lengths[slot]
 
         new = np.flatnonzero(self.hashes[slot] != hashes)
-        ids, counts = [], []
-        for low, high in zip(start[example[new]].tolist(), end[example[new]].tolist()):
-            word_ids = self.tokenizer.encode(data[low:high].decode(errors="replace"), add_special_tokens=False).ids
-            ids += word_ids
-            counts.append(len(word_ids))
-        lengths[new] = counts
-        offsets[new] = len(self.pool) // 4 + np.cumsum(lengths[new]) - lengths[new]
-        self.pool += np.array(ids, dtype="<u4").tobytes()
+        for at in range(0, len(new), WORDS_PER_CALL):
+            some = new[at : at + WORDS_PER_CALL]
+            spans = zip(start[example[some]].tolist(), end[example[some]].tolist())
+            ids, lengths[some] = self._tokenize([data[low:high].decode(errors="replace") for low, high in spans])
+            offsets[some] = len(self.pool) // 4 + np.cumsum(lengths[some]) - lengths[some]
+            self.pool += ids.tobytes()
         self.hashes = np.insert(self.hashes, slot[new], hashes[new])
         self.offsets = np.insert(self.offsets, slot[new], offsets[new])
         self.lengths = np.insert(self.lengths, slot[new], lengths[new])
         return offsets[word].astype(np.int64), lengths[word].astype(np.int64)
 
+    def _tokenize(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words, one word after the other, and how many each has.
+
+        A call costs about as much as a word, so the plain words go in as one text and their ids are told apart
+        by offset. Other words could run into their neighbors and go in alone.
+        """
+        is_plain = np.array([bool(_PLAIN_WORD.fullmatch(word)) for word in words])
+        plain = list(compress(words, is_plain))
+        joined = self.tokenizer.encode("".join(plain), add_special_tokens=False)
+        word_of_character = np.repeat(np.flatnonzero(is_plain), [len(word) for word in plain])
+        ids, owners = joined.ids, word_of_character[[first for first, _ in joined.offsets]].tolist()
+        for index in np.flatnonzero(~is_plain).tolist():
+            word_ids = self.tokenizer.encode(words[index], add_special_tokens=False).ids
+            ids += word_ids
+            owners += [index] * len(word_ids)
+        owners = np.array(owners, dtype=np.int64)
+        return np.array(ids, dtype="<u4")[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(words))
+
 
 def _word_borders(data: bytes, text_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The byte positions between words, from 0 to the end, and whether a sentence ends at each."""

@@ -38,6 +38,20 @@ def test_cached_words_give_the_ids_of_whole_texts(encoder, texts):
     assert [ids.tolist() for ids in np.split(stream.ids, stream.document_ends[:-1])] == expected
 
 
+def test_new_words_of_any_script_keep_their_own_ids_when_tokenized_together(encoder):
+    # Made-up words of random letters, among them some that normalization joins, splits or lengthens.
+    rng = random.Random(4)
+    letters = [chr(point) for point in range(0x20000) if chr(point).isalpha()]
+    alphabets = ["etaoinSH", "aİΣǅ\u0958\u212b\u1100\u1161", "ast1²-'?!<", letters]
+    spellings = ["".join(rng.choices(rng.choice(alphabets), k=rng.randint(1, 6))) for _ in range(20_000)]
+    words = [rng.choice(" \n") + spelling for spelling in spellings]
+
+    # The second text takes the words from the cache in another order, which shows an id given to a neighbor.
+    for text in ("".join(words), "".join(reversed(words))):
+        expected = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.encode([text.encode()], end_id=2).ids.tolist() == [*expected, 2]
+
+
 def test_sentences_end_after_stops_and_at_line_breaks(encoder):
     stream = encoder.encode([b"", b"one two. three\nfour"], end_id=2)
 
