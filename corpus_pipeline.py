@@ -21,7 +21,7 @@ from cellweave.llm.packing import pack_documents
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that ``lang`` names, and drop the texts that fit none of them or have no letter."""
-    return keep_known_languages(docs, train_language_models(docs))
+    return keep_known_languages(docs, train_language_models(docs), out_of_fold=True)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

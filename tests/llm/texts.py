@@ -14,3 +14,7 @@ def words_of(text: str | None) -> list[str]:
 
 def prose(rng: random.Random, n_words: int, syllables: str = "ka to mi ra ne su lo pé dü ban tir os") -> list[str]:
     return ["".join(rng.choices(syllables.split(), k=rng.randint(1, 4))) for _ in range(n_words)]
+
+
+def gibberish(rng: random.Random, n_words: int, letters: str) -> str:
+    return " ".join("".join(rng.choices(letters, k=rng.randint(3, 8))) for _ in range(n_words))
