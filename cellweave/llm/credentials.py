@@ -3,14 +3,17 @@
 A working credential has several parts: an *identifier* says who, a *secret* proves it, and an *endpoint* says
 where. Some patterns are telling by themselves and are always reported. Others, such as a short password, a user
 name or a random-looking string, are too common for that. These weak candidates are reported only when an
-interval join finds a complementary part nearby: a secret for an identifier or endpoint, and either of those for
+interval join finds a complementary part: a secret for an identifier or endpoint, and either of those for
 a secret. Parts link only within one scope, which is a paragraph or a section of a configuration file.
+In configuration they link at any distance, and in prose only if they are close.
 
 No scope reaches beyond its document, so the join runs inside the scan and nothing is shuffled.
 """
 
 import re
 from bisect import bisect_left, bisect_right
+from functools import cache
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -77,6 +80,16 @@ _CAN_BE_REPORTED = "|".join(rule.pattern for rule in RULES if rule.is_strong or
 _MIXED_CHARACTERS = re.compile(r"(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])")
 # A blank line, a line of dashes between YAML documents, or a section header.
 _SCOPE_BREAK = re.compile(r"\n(?=[ \t\r]*\n|---[ \t\r]*\n|\[[\w .-]{1,80}\][ \t\r]*\n)")
+# A section header, a line that sets a key, a member of a JSON object, or a field of a connection string.
+_SETTING = re.compile(
+    r"^\[[\w .-]{1,80}\][ \t\r]*$"
+    r"""|^[ \t]*(?:- +|(?i:export|set|env) +)?["']?[\w.-]+["']?[ \t]*[:=]"""
+    r"""|[{,] *["'][\w.-]+["'] *:"""
+    r"|; ?[\w.-]+(?: \w+)?=",
+    re.MULTILINE,
+)
+# A scope with this many settings is configuration. A line of prose may well begin like a single one.
+MIN_SETTINGS = 2
 _FINDINGS_TYPE = pa.list_(
     pa.struct({"kind": pa.string(), "role": pa.string(), "start": pa.int64(), "end": pa.int64(), "linked": pa.bool_()})
 )
@@ -95,7 +108,7 @@ def _candidate_parts(text: str, rules: list[int]) -> list[Part]:
 
 
 def _link_parts(text: str, parts: list[Part], reach: int) -> list[bool]:
-    """Whether the value of each part has a complementary value at most ``reach`` characters away in its scope.
+    """Whether the value of each part has a complementary value in its scope, in prose within ``reach`` characters.
 
     The values must not overlap, so that a string that looks like two roles does not vouch for itself. Only the
     nearest partner on either side matters, and a binary search finds it.
@@ -107,8 +120,16 @@ def _link_parts(text: str, parts: list[Part], reach: int) -> list[bool]:
         starts[side] = sorted(part.value_start for part, secret in zip(parts, is_secret) if secret == side)
         ends[side] = sorted(part.value_end for part, secret in zip(parts, is_secret) if secret == side)
 
+    borders = [0, *breaks, len(text)]
+
+    @cache
+    def is_configuration(scope: int) -> bool:
+        settings = _SETTING.finditer(text, borders[scope], borders[scope + 1])
+        return len(list(islice(settings, MIN_SETTINGS))) == MIN_SETTINGS
+
     def is_close(low: int, high: int) -> bool:
-        return high - low <= reach and bisect_left(breaks, low) == bisect_left(breaks, high)
+        scope = bisect_left(breaks, low)
+        return scope == bisect_left(breaks, high) and (high - low <= reach or is_configuration(scope))
 
     linked = []
     for part, secret in zip(parts, is_secret):
@@ -140,8 +161,8 @@ def find_credentials(documents: DataFrame, reach: int = 300) -> DataFrame:
     """Add ``findings``, the reported parts in each ``text``, ordered by start and then as in ``RULES``.
 
     A finding has ``kind``, ``role``, ``start`` and ``end`` of the whole match (code points, end exclusive), and
-    ``linked``: whether a complementary part lies within ``reach`` characters in its scope. Findings of different
-    kinds may overlap.
+    ``linked``: whether a complementary part lies in its scope. In prose, which is a scope with fewer than
+    ``MIN_SETTINGS`` settings, it must also lie within ``reach`` characters. Findings of different kinds may overlap.
 
     Texts of any length are scanned whole; a null or empty one has no findings. Every row is kept, repeated ones
     too, with all its columns but one named ``findings``. An empty table stays empty.

@@ -47,6 +47,30 @@ def test_weak_parts_are_reported_only_with_a_partner_in_their_scope(spark):
     assert credentials.find_credentials(redacted).where(F.size("findings") > 0).isEmpty()
 
 
+def test_parts_link_over_a_whole_configuration_section(spark):
+    # Made-up files, with the host, the user and the password left open.
+    options = "".join(f"option_{number} = on\n" for number in range(500))
+    linked = [
+        f"[db]\nhost = %s\nuser = %s\n{options}password = %s",
+        "export HOST=%s\nexport USER=%s\n" + "# a remark\n" * 500 + "export PASSWORD=%s",
+        "db:\r\n  host: %s\r\n  user: %s\r\n" + "  option: on\r\n" * 500 + "  password: %s",
+        '{"host": "%s", "user": "%s", ' + '"option": 1, ' * 500 + '"password": "%s"}',
+        "Server=%s;User Id=%s;" + "Option=on;" * 500 + "Pwd=%s",
+    ]
+    unlinked = [
+        f"[db]\nhost = %s\nuser = %s\n{options}[other]\n{options}password = %s",
+        f"{options}\nWe tried host=%s and user=%s. " + "Then it rained.\n" * 500 + "Some pick pwd=%s",
+    ]
+    texts = [layout % ("db.example.org", "kim", "hunter2") for layout in linked + unlinked]
+    documents = spark.createDataFrame(list(enumerate(texts)), DOCUMENTS)
+
+    kinds = [row.kind for row in credentials.find_credentials(documents).select("findings.kind").collect()]
+    redacted = [row.text for row in credentials.redact_credentials(documents).collect()]
+
+    assert kinds == [["host", "user", "password"]] * len(linked) + [[]] * len(unlinked)
+    assert redacted == [layout % (("[REDACTED]",) * 3) for layout in linked] + texts[len(linked) :]
+
+
 def test_the_interval_join_equals_a_comparison_of_all_parts():
     rng = random.Random(11)
     pieces = ["user=kim", "pwd=hunter2", "host=example.org", ACCESS_KEY, RANDOM_STRING, "\n\n", "filler " * 3]
