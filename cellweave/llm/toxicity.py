@@ -25,8 +25,6 @@ STEM_BYTES = 4
 # A density is a count per hundred words. This many words are added to every text, so that one word in a very
 # short text does not weigh like a tirade.
 SMOOTHING_WORDS = 100
-CANDIDATE_TERMS = 200_000
-MODEL_TERMS = 2_000
 # A term must be this many times as common in toxic texts as in all, with at least this log-likelihood ratio.
 MIN_ENRICHMENT = 1.5
 MIN_EVIDENCE = 4.0
@@ -79,7 +77,7 @@ def _densities(texts: list[bytes], vocabulary: pd.Index) -> Densities:
 
 
 def _candidate_terms(toxic: DataFrame) -> pd.Series:
-    """For the most common terms of the toxic texts, the number of those texts that hold them."""
+    """For every term that several of the toxic texts share, the number of those texts that hold it."""
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -94,9 +92,8 @@ def _candidate_terms(toxic: DataFrame) -> pd.Series:
         .groupBy("term")
         .agg(F.sum("n").alias("n"))
         .where(F.col("n") > 1)
-        .orderBy(F.desc("n"), "term")
-        .limit(CANDIDATE_TERMS)
         .toArrow()
+        .sort_by([("n", "descending"), ("term", "ascending")])
     )
     return pd.Series(counts["n"].to_numpy(), counts["term"].to_numpy())
 
@@ -168,7 +165,8 @@ def train_toxicity_model(
     """Learn from ``documents`` (``doc_id``, ``text``), of which those in ``toxic_ids`` are confirmed to be toxic.
 
     ``prior`` is the toxic share of all documents, confirmed or not. The fit sees at most ``max_toxic`` confirmed
-    and ``max_unlabelled`` arbitrary documents, drawn by hash; term statistics cover all documents.
+    and ``max_unlabelled`` arbitrary documents, drawn by hash; term statistics cover all documents. The model has
+    every term that several of those confirmed documents share and that passes the evidence test.
 
     A null text is empty, repeated rows count as often as they occur, and ids without a document are passed over.
     Other columns are ignored. If nothing tells the confirmed texts apart, or there are none, the model scores
@@ -197,7 +195,7 @@ def train_toxicity_model(
     expected = _corpus_counts(texts.select("text"), candidates.index.to_numpy()) * n_toxic / n_texts
     evidence = observed * np.log(observed / expected) - (observed - expected)
     evidence[observed < MIN_ENRICHMENT * expected] = 0
-    chosen = np.argsort(-evidence, kind="stable")[: min(MODEL_TERMS, np.sum(evidence >= MIN_EVIDENCE))]
+    chosen = np.argsort(-evidence, kind="stable")[: np.sum(evidence >= MIN_EVIDENCE)]
     if not len(chosen):
         return uninformed
     terms = candidates.index.to_numpy()[chosen]

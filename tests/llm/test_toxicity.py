@@ -39,6 +39,22 @@ def test_toxic_texts_hidden_among_the_unlabelled_are_found(spark):
     assert 0 <= scores[-2] <= scores[-3] < 0.3 < scores[-4] <= 1
 
 
+def test_a_rare_insult_counts_however_many_terms_rank_above_it(spark):
+    rng = random.Random(5)
+    common_insults = [f"zl{number}" for number in range(200_001)]
+    toxic = [" ".join(common_insults)] * 4 + [" ".join(prose(rng, 50) + ["vexwart"] * 8) for _ in range(3)]
+    clean = [" ".join(prose(rng, 50)) for _ in range(693)]
+    documents = spark.createDataFrame(list(enumerate(toxic + clean)), DOCUMENTS)
+
+    model = toxicity.train_toxicity_model(documents, documents.where(F.col("doc_id") < len(toxic)), prior=0.01)
+
+    text = " ".join(prose(rng, 50))
+    fresh = spark.createDataFrame([(1, text), (2, text + " vexwart" * 8)], DOCUMENTS)
+    harmless, insulting = (row.toxicity for row in toxicity.score_toxicity(fresh, model).collect())
+    assert harmless < 0.3 < insulting
+    assert len(model.terms) > len(common_insults)
+
+
 def test_the_risk_on_clean_texts_is_not_driven_below_zero():
     # Every text has a term of its own, so an unconstrained fit would call exactly the confirmed ones toxic.
     toxic = toxicity.Densities(20, np.arange(20), np.arange(20), np.full(20, 5.0))
