@@ -62,6 +62,28 @@ def matrix_blocks(cells: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
+def dense_blocks(rows: DataFrame) -> DataFrame:
+    """Pack ``rows`` (cell_id, values) into the blocks of one whole atlas, without a row per value on the way."""
+    ensure_checkpoint_dir(rows.sparkSession)
+
+    def pack(members: pa.Table) -> pa.Table:
+        members = members.sort_by("cell_id")
+        matrix = as_matrix(members["values"].combine_chunks())
+        row_no, gene_no = (index.astype(np.int32) for index in np.nonzero(matrix))
+        entries = {"row_no": [row_no], "gene_no": [gene_no], "value": [matrix[row_no, gene_no]]}
+        names = {"scope": [WHOLE_ATLAS], "block": members["block"][:1], "cell_id": [members["cell_id"].to_numpy()]}
+        return pa.table(names | entries)
+
+    n_blocks = max(math.ceil(rows.count() / BLOCK_CELLS), 1)
+    entries = "row_no array<int>, gene_no array<int>, value array<double>"
+    return (
+        rows.withColumn("block", F.pmod(F.xxhash64("cell_id"), F.lit(n_blocks)))
+        .groupBy("block")
+        .applyInArrow(pack, f"scope string, block long, cell_id array<long>, {entries}")
+        .checkpoint()
+    )
+
+
 def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator:
     """The rows of Arrow batches as named tuples whose arrays are numpy arrays."""
     for batch in batches:

@@ -4,8 +4,13 @@ A cell and gene without a row count zero. Nothing here fills those zeros in; sta
 for them from the number of cells.
 """
 
-from pyspark.sql import DataFrame, Row, Window
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 COUNTS_PER_CELL = 10_000.0
 MITOCHONDRIAL_PREFIX = "MT-"
@@ -43,6 +48,12 @@ def collect_bounded(catalogue: DataFrame, limit: int) -> list[Row]:
     return rows
 
 
+def local_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """Rows from memory as a table. Sent as Arrow, it has a known size and needs no Python worker to be read."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_struct_array(pa.array(map(tuple, rows), pa.struct(fields))))
+
+
 def count_matrix(umi_counts: DataFrame, cells: DataFrame, genes: DataFrame) -> DataFrame:
     """One row per listed cell and gene with ``umis`` above 0, carrying every column of ``cells``.
 

@@ -1,19 +1,20 @@
 """Nearest-neighbor search among cells, and compact blocks of nearby cells.
 
 Points are rows of ``scope``, ``cell_id`` and ``vector``; cells only meet cells of the same scope. A
-vector is an array of numbers or, in gene space, an array of (gene_no, value) structs.
+vector is an array of numbers or, in gene space, its non-zero entries packed as bytes.
 
 A large scope is divided into regions by a tree of k-means centers, which is itself a table. A cell first
 searches its own region, which bounds how far its neighbors can be, and then only the regions whose cells can
 lie within that bound. Regions are cut into tiles of bounded size, so a crowded one spreads over many tasks.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +23,11 @@ from cellweave.functions.counts import broadcast_if_small
 from cellweave.functions.storage import ensure_checkpoint_dir, job_folder
 
 EMBEDDING_SIZE = 30
+CORRECTED_REDUCTION = "corrected_embedding"
+DEFAULT_REDUCTIONS = ("embedding", CORRECTED_REDUCTION, "components")
 MAP_COLUMNS = ("map_x", "map_y")
+SPARSE_ENTRY = np.dtype([("gene_no", "<i4"), ("value", "<f8")])
+NEIGHBOR_SCHEMA = "scope string, cell_id long, neighbor_id long, distance double"
 
 REGION = ["scope", "region"]
 REGION_CELLS = 2048
@@ -60,9 +65,9 @@ class Metric:
             matrix = as_matrix(vectors)
         else:
             matrix = np.zeros((len(vectors), max(self.width, 1)))
-            gene_no, value = vectors.flatten().flatten()
-            row_no = np.repeat(np.arange(len(vectors)), vectors.value_lengths().to_numpy())
-            matrix[row_no, gene_no.to_numpy()] = value.to_numpy()
+            entries = np.frombuffer(b"".join(vectors.to_pylist()), SPARSE_ENTRY)
+            row_no = np.repeat(np.arange(len(vectors)), pc.binary_length(vectors).to_numpy() // SPARSE_ENTRY.itemsize)
+            matrix[row_no, entries["gene_no"]] = entries["value"]
         if self.kind == "correlation":
             varies = np.ptp(matrix, axis=1, keepdims=True) > 0
             matrix = (matrix - matrix.mean(axis=1, keepdims=True)) * varies
@@ -76,18 +81,34 @@ class Metric:
         distances = distances + TIE_MARGIN
         return distances if self.kind == "euclidean" else np.sqrt(2 * distances)
 
+    def distances(self, points: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """All distances between the rows of two such matrices, or of two stacks of them, by matrix products."""
+        return np.sqrt(_squared_distances(points, others)) if self.kind == "euclidean" else 1 - points @ others.mT
+
+    def paired(self, points: np.ndarray, others: np.ndarray, row: np.ndarray, column: np.ndarray) -> np.ndarray:
+        """The distance from each ``points[row]`` to its ``others[column]``, in full precision even if it is tiny."""
+        distance, step = np.empty(len(row)), CHUNK_DISTANCES // 8 // points.shape[1] + 1
+        for start in range(0, len(row), step):
+            at = slice(start, start + step)
+            if self.kind == "euclidean":
+                distance[at] = np.linalg.norm(points[row[at]] - others[column[at]], axis=1)
+            else:
+                distance[at] = np.maximum(1 - np.einsum("ij,ij->i", points[row[at]], others[column[at]]), 0)
+        return distance
+
 
 EUCLIDEAN = Metric()
 COSINE = Metric("cosine")
 
 
-def embedded_cells(cells: DataFrame, reduction: str | None = None) -> DataFrame:
+def embedded_cells(cells: DataFrame, reduction: str | None = None, dimensions: int = 0) -> DataFrame:
     """The cells with complete, finite coordinates in the array column ``reduction``, as points.
 
-    By default that is ``embedding``, which must have 30 values, or else the ``components`` that clustering stores.
+    By default that is ``embedding``, which must have 30 values, or else what batch correction or clustering stored.
+    A point has the first ``dimensions`` of those values, or all of them if that is 0.
     An atlas keeps its own map; in one without, the first two coordinates stand in for it.
     """
-    reduction = reduction or ("embedding" if "embedding" in cells.columns else "components")
+    reduction = reduction or next((name for name in DEFAULT_REDUCTIONS if name in cells.columns), "embedding")
     is_complete = F.size(reduction) == EMBEDDING_SIZE if reduction == "embedding" else F.size(reduction) > 0
     is_finite = F.forall(reduction, lambda value: F.abs(value) < float("inf"))
     stand_ins = {
@@ -95,7 +116,7 @@ def embedded_cells(cells: DataFrame, reduction: str | None = None) -> DataFrame:
         for axis, name in enumerate(MAP_COLUMNS)
         if name not in cells.columns
     }
-    points = {"scope": F.lit(WHOLE_ATLAS), "vector": F.slice(reduction, 1, EMBEDDING_SIZE)}
+    points = {"scope": F.lit(WHOLE_ATLAS), "vector": F.slice(reduction, 1, dimensions or F.size(reduction))}
     return cells.where(is_complete & is_finite).withColumns(points | stand_ins)
 
 
@@ -110,19 +131,25 @@ def mapped_cells(cells: DataFrame, map_columns: Sequence[str] = MAP_COLUMNS) ->
     return cells.where(F.abs(x) + F.abs(y) < float("inf")).withColumns({"map_x": x, "map_y": y})
 
 
+def sparse_vectors(offsets: np.ndarray, gene_no: np.ndarray, value: np.ndarray) -> pa.Array:
+    """Vectors in gene space, each from the entries between two ``offsets``. As bytes they are cheap to shuffle."""
+    entries = np.empty(len(value), SPARSE_ENTRY)
+    entries["gene_no"], entries["value"] = gene_no, value
+    buffers = [pa.py_buffer((offsets * SPARSE_ENTRY.itemsize).astype(np.int32)), pa.py_buffer(entries.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, *buffers])
+
+
 def gene_vectors(blocks: DataFrame) -> DataFrame:
     """The cells of ``matrix_blocks`` as stored points in gene space."""
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in each_row(batches):
-            offsets = np.searchsorted(block.row_no, np.arange(len(block.cell_id) + 1)).astype(np.int32)
-            stored = pa.StructArray.from_arrays([block.gene_no, block.value], ["gene_no", "value"])
+            offsets = np.searchsorted(block.row_no, np.arange(len(block.cell_id) + 1))
             scopes = pa.repeat(block.scope, len(block.cell_id))
-            vectors = pa.ListArray.from_arrays(offsets, stored)
+            vectors = sparse_vectors(offsets, block.gene_no, block.value)
             yield pa.record_batch({"scope": scopes, "cell_id": block.cell_id, "vector": vectors})
 
-    schema = "scope string, cell_id long, vector array<struct<gene_no int, value double>>"
-    return blocks.mapInArrow(unpack, schema).checkpoint()
+    return blocks.mapInArrow(unpack, "scope string, cell_id long, vector binary").checkpoint()
 
 
 def unit_vectors(points: DataFrame) -> DataFrame:
@@ -142,8 +169,9 @@ def unit_vectors(points: DataFrame) -> DataFrame:
 
 def _squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     """All squared distances by one matrix product, taken around a center so that close points stay distinct."""
-    points, centers = points - centers[0], centers - centers[0]
-    return np.maximum((points**2).sum(axis=1)[:, None] - 2 * points @ centers.T + (centers**2).sum(axis=1), 0)
+    points, centers = points - centers[..., :1, :], centers - centers[..., :1, :]
+    norms = [(side**2).sum(axis=-1, keepdims=True) for side in (points, centers)]
+    return np.maximum(norms[0] - 2 * points @ centers.mT + norms[1].mT, 0)
 
 
 def _fit_centers(points: DataFrame, metric: Metric, region_cells: int, seed: int) -> DataFrame:
@@ -324,43 +352,76 @@ def _shortlist(points: np.ndarray, others: np.ndarray, k: int, radii: np.ndarray
         yield row + start, column
 
 
-def _nearest_in_tile(asking: pa.Table, offered: pa.Table, k: int, metric: Metric) -> pa.Table:
-    """For each cell of ``asking``, its ``k`` nearest other cells of ``offered`` within its ``bound``."""
-    offered = offered.sort_by("neighbor_id")
-    cell_ids = asking["cell_id"].to_numpy()
-    target_ids = offered["neighbor_id"].to_numpy()
-    points = metric.coordinates(asking["vector"].combine_chunks())
-    others = metric.coordinates(offered["vector"].combine_chunks())
-    radii = metric.radius(asking["bound"].to_numpy())
+def nearest_rows(
+    points: np.ndarray,
+    others: np.ndarray,
+    point_ids: np.ndarray,
+    other_ids: np.ndarray,
+    k: int,
+    metric: Metric,
+    bounds: np.ndarray | None = None,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each point's ``k`` nearest ``others`` but itself, within its bound: rows, columns and distances, in order.
 
+    ``others`` must be sorted by id.
+    """
+    radii = metric.radius(np.full(len(points), np.inf) if bounds is None else bounds)
     # One more than k is screened, since a cell may meet itself.
     if metric.kind == "euclidean":
         shortlists = _shortlist(points, others, k + 1, radii)
     else:
         # A zero vector gets an axis of its own, at a right angle to all others, so it just takes the smallest ids.
         is_zero = ~points.any(axis=1)
-        points = np.column_stack([points, is_zero, np.zeros(len(points))])
-        others = np.column_stack([others, np.zeros(len(others)), ~others.any(axis=1)])
+        asking = np.column_stack([points, is_zero, np.zeros(len(points))])
+        offered = np.column_stack([others, np.zeros(len(others)), ~others.any(axis=1)])
         smallest_ids = np.nonzero(np.outer(is_zero, np.ones(min(k + 1, len(others)))))
-        shortlists = chain([smallest_ids], _shortlist(points, others, k + 1, np.where(is_zero, 0, radii)))
+        shortlists = chain([smallest_ids], _shortlist(asking, offered, k + 1, np.where(is_zero, 0, radii)))
 
     found = []
     for row, column in shortlists:
-        pieces = np.array_split(np.arange(len(row)), len(row) * points.shape[1] // CHUNK_DISTANCES + 1)
-        gaps = np.concatenate([np.linalg.norm(points[row[at]] - others[column[at]], axis=1) for at in pieces])
-        distance = gaps if metric.kind == "euclidean" else gaps**2 / 2
-
+        distance = metric.paired(points, others, row, column)
         order = np.lexsort((column, distance.round(9), row))
-        order = order[cell_ids[row[order]] != target_ids[column[order]]]
-        rank = np.arange(len(order)) - np.searchsorted(row[order], row[order])
-        kept = order[rank < k]
-        columns = {"cell_id": cell_ids[row[kept]], "neighbor_id": target_ids[column[kept]], "distance": distance[kept]}
-        found.append(pa.table({"scope": asking["scope"].take(row[kept]), **columns}))
-    return pa.concat_tables(found)
+        order = order[point_ids[row[order]] != other_ids[column[order]]]
+        kept = order[np.arange(len(order)) - np.searchsorted(row[order], row[order]) < k]
+        found.append((row[kept], column[kept], distance[kept]))
+    return tuple(np.concatenate(part) for part in zip(*found))
+
+
+def count_nearer_rows(
+    points: np.ndarray,
+    others: np.ndarray,
+    other_ids: np.ndarray,
+    row: np.ndarray,
+    limits: np.ndarray,
+    limit_ids: np.ndarray,
+    metric: Metric,
+) -> np.ndarray:
+    """For each ``points[row]``, how many ``others`` come before the cell ``limit_ids`` at the distance ``limits``."""
+    counts, limits = np.zeros(len(row), dtype=np.int64), limits.round(9)
+    by_row = np.argsort(row, kind="stable")
+    step = max(CHUNK_DISTANCES // len(others), 256)
+    for start in range(0, len(row), step):
+        at = by_row[start : start + step]
+        distinct, copy_of = np.unique(row[at], return_inverse=True)
+        distances = metric.distances(points[distinct], others).round(9)[copy_of]
+        limit, limit_id = limits[at, None], limit_ids[at, None]
+        comes_first = np.where(other_ids < limit_id, distances <= limit, (distances < limit) & (other_ids != limit_id))
+        counts[at] = comes_first.sum(axis=1)
+    return counts
+
 
+def _nearest_in_tile(asking: pa.Table, offered: pa.Table, k: int, metric: Metric) -> pa.Table:
+    """For each cell of ``asking``, its ``k`` nearest other cells of ``offered`` within its ``bound``."""
+    offered = offered.sort_by("neighbor_id")
+    cell_ids, target_ids = asking["cell_id"].to_numpy(), offered["neighbor_id"].to_numpy()
+    points, others = (metric.coordinates(side["vector"].combine_chunks()) for side in (asking, offered))
+    row, column, distance = nearest_rows(points, others, cell_ids, target_ids, k, metric, asking["bound"].to_numpy())
+    columns = {"cell_id": cell_ids[row], "neighbor_id": target_ids[column], "distance": distance}
+    return pa.table({"scope": asking["scope"].take(row), **columns})
 
-def _search_regions(queries: DataFrame, targets: DataFrame, k: int, metric: Metric) -> DataFrame:
-    """Candidates for each query row: the ``k`` nearest within ``bound`` from every tile of its region."""
+
+def _over_tiles(queries: DataFrame, targets: DataFrame, compare: Callable, schema: str) -> DataFrame:
+    """Let ``compare`` meet every query row, with all its columns, with every tile of targets in its region."""
     tiling = broadcast_if_small(
         queries.select(*REGION, F.lit(True).alias("is_query"))
         .union(targets.select(*REGION, F.lit(False)))
@@ -379,12 +440,13 @@ def _search_regions(queries: DataFrame, targets: DataFrame, k: int, metric: Metr
     tile = F.col("tile_row") * F.col("tile_columns") + F.col("tile_column")
     tile_key = [F.pmod(F.hash(*REGION) + tile, F.lit(n_tasks)).cast("int"), *REGION, tile]
 
+    carried = queries.drop(*REGION).columns
     query_tiles = (
         queries.join(tiling, REGION)
         .withColumn("tile_row", F.pmod(F.xxhash64("cell_id", "region"), F.col("tile_rows")))
         .withColumn("tile_column", F.explode(F.sequence(F.lit(0), F.col("tile_columns") - 1)))
-        .select(*tile_key, "cell_id", "vector", "bound")
-        .toDF("task", *REGION, "tile", "cell_id", "vector", "bound")
+        .select(*tile_key, *carried)
+        .toDF("task", *REGION, "tile", *carried)
     )
     target_tiles = (
         targets.join(tiling, REGION)
@@ -397,23 +459,35 @@ def _search_regions(queries: DataFrame, targets: DataFrame, k: int, metric: Metr
         query_tiles.repartitionById(n_tasks, "task")
         .groupBy("task", *REGION, "tile")
         .cogroup(target_tiles.repartitionById(n_tasks, "task").groupBy("task", *REGION, "tile"))
-        .applyInArrow(
-            lambda asking, offered: _nearest_in_tile(asking, offered, k, metric),
-            "scope string, cell_id long, neighbor_id long, distance double",
-        )
+        .applyInArrow(compare, schema)
     )
 
 
+def closest(candidates: DataFrame, k: int) -> DataFrame:
+    """Each cell's first ``k`` candidates with their ``neighbor_rank``, by distance at 9 decimals and then by id."""
+    closest_first = Window.partitionBy("scope", "cell_id").orderBy(F.rint(F.col("distance") * 1e9), "neighbor_id")
+    return candidates.withColumn("neighbor_rank", F.row_number().over(closest_first)).where(F.col("neighbor_rank") <= k)
+
+
 def nearest_cells(
-    queries: DataFrame, targets: DataFrame, k: int, metric: Metric = EUCLIDEAN, reach: float = 1.0
+    queries: DataFrame,
+    targets: DataFrame,
+    k: int,
+    metric: Metric = EUCLIDEAN,
+    reach: float = 1.0,
+    known: DataFrame | None = None,
 ) -> DataFrame:
     """Each query's ``k`` nearest targets other than itself, by distance at 9 decimals and then cell id.
 
     Returns scope, cell_id, neighbor_id, distance and neighbor_rank (from 1). The search is exact at
     ``reach`` 1. A smaller reach skips the regions that only the rim of a cell's search radius touches,
     which in many dimensions are most regions and hold few of the neighbors.
+
+    The radius is the distance of the ``k``-th nearest in the cell's own region. Given ``known`` neighbors in the
+    form of the result, it is that of their ``k``-th instead, and the result is at least as good as they are.
     """
     ensure_checkpoint_dir(queries.sparkSession)
+    root = F.lit(0).cast("long")
     # Among equal vectors only the smallest ids can be chosen, so a crowd of copies shrinks before any shuffle.
     copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), "scope", "vector").orderBy("cell_id"))
     if queries is targets:
@@ -423,35 +497,81 @@ def nearest_cells(
     else:
         targets = targets.select("scope", "cell_id", "vector", copy_no.alias("copy_no"))
         targets, levels = _divide(targets.where(F.col("copy_no") <= k + 1), metric, REGION_CELLS, MIN_SEARCH_REGIONS)
-        queries = queries.select("scope", F.lit(0).cast("long").alias("region"), "cell_id", "vector").checkpoint()
+        queries = queries.select("scope", root.alias("region"), "cell_id", "vector").checkpoint()
         for centers in levels:
             queries = _descend(queries, centers, metric)
 
-    closest_first = Window.partitionBy("scope", "cell_id").orderBy(F.rint(F.col("distance") * 1e9), "neighbor_id")
-    at_home = (
-        _search_regions(queries.withColumn("bound", F.lit(float("inf"))), targets, k, metric)
-        .withColumn("neighbor_rank", F.row_number().over(closest_first))
-        .where(F.col("neighbor_rank") <= k)
-        .checkpoint()
-    )
-    if not levels:
-        return at_home
+    def search(asking: DataFrame) -> DataFrame:
+        return _over_tiles(asking, targets, lambda own, tile: _nearest_in_tile(own, tile, k, metric), NEIGHBOR_SCHEMA)
+
+    searched = F.lit(-1)
+    if known is None:
+        known = closest(search(queries.withColumn("bound", F.lit(float("inf")))), k).checkpoint()
+        searched = F.col("region")
+        if not levels:
+            return known
 
     cell = ["scope", "cell_id"]
-    bounds = at_home.where(F.col("neighbor_rank") == k).select(*cell, F.col("distance").alias("bound"))
+    bounds = known.where(F.col("neighbor_rank") == k).select(*cell, F.col("distance").alias("bound"))
     visits = (
         queries.join(bounds.hint("merge"), cell, "left")
         .fillna(float("inf"), ["bound"])
-        .withColumns({"home": F.col("region"), "region": F.lit(0).cast("long")})
+        .withColumns({"searched": searched, "region": root})
         .checkpoint()
     )
     for centers in levels:
         visits = _descend(visits, centers, metric, reach)
-    visits = visits.where(F.col("region") != F.col("home"))
-    return (
-        _search_regions(visits, targets, k, metric)
-        .unionByName(at_home.drop("neighbor_rank"))
-        .withColumn("neighbor_rank", F.row_number().over(closest_first))
-        .where(F.col("neighbor_rank") <= k)
+    found = (
+        search(visits.where(F.col("region") != F.col("searched")).drop("searched"))
+        .unionByName(known.drop("neighbor_rank"))
+        .repartition(*cell)
+        .groupBy(*cell, "neighbor_id")
+        .agg(F.min("distance").alias("distance"))
+    )
+    return closest(found, k).checkpoint()
+
+
+def neighbor_ranks(pairs: DataFrame, vectors: DataFrame, targets: DataFrame, metric: Metric) -> DataFrame:
+    """Add to a few ``pairs`` per cell (scope, cell_id, neighbor_id) their ``distance`` and exact ``neighbor_rank``.
+
+    The rank is the neighbor's place among all ``targets`` of the scope, in the order of ``nearest_cells``. The pairs'
+    own distances bound the search, and a tile only counts the targets that come first, without listing them.
+    ``vectors`` holds every cell's ``vector``.
+    """
+
+    @F.arrow_udf("double")
+    def distance(left: pa.Array, right: pa.Array) -> pa.Array:
+        pieces = []
+        for start in range(0, len(left), TILE_QUERIES):
+            points, others = (metric.coordinates(side[start : start + TILE_QUERIES]) for side in (left, right))
+            pieces.append(metric.paired(points, others, *np.diag_indices(len(points))))
+        return pa.array(np.concatenate(pieces))
+
+    def count(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        points, others = (metric.coordinates(side["vector"].combine_chunks()) for side in (asking, offered))
+        rivals = asking["rivals"].combine_chunks()
+        row = pc.list_parent_indices(rivals).to_numpy()
+        ids, limits = (field.to_numpy() for field in rivals.flatten().flatten())
+        counts = count_nearer_rows(points, others, offered["neighbor_id"].to_numpy(), row, limits, ids, metric)
+        owners = {name: asking[name].take(row) for name in ("scope", "cell_id")}
+        return pa.table({**owners, "neighbor_id": ids, "distance": limits, "n_nearer": counts})
+
+    vectors = vectors.select("cell_id", "vector").hint("merge")
+    listed = F.collect_list(F.struct("neighbor_id", "distance")).cast("array<struct<neighbor_id long, distance double>>")
+    visits = (
+        pairs.join(vectors.toDF("neighbor_id", "other"), "neighbor_id")
+        .join(vectors, "cell_id")
+        .withColumn("distance", distance("vector", "other"))
+        .groupBy("cell_id", "scope", F.lit(0).cast("long").alias("region"))
+        .agg(listed.alias("rivals"), F.max("distance").alias("bound"))
+        .join(vectors, "cell_id")
         .checkpoint()
     )
+    targets, levels = _divide(targets.join(vectors, "cell_id"), metric, REGION_CELLS, MIN_SEARCH_REGIONS)
+    for centers in levels:
+        visits = _descend(visits, centers, metric, reach=1.0)
+    return (
+        _over_tiles(visits, targets, count, f"{NEIGHBOR_SCHEMA}, n_nearer long")
+        .groupBy("scope", "cell_id", "neighbor_id", "distance")
+        .agg((F.sum("n_nearer") + 1).alias("neighbor_rank"))
+    )

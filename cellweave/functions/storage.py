@@ -5,10 +5,15 @@ Nothing here deletes anything. A result becomes visible when its marker is writt
 always the last step.
 """
 
+import json
+import logging
 import tempfile
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+log = logging.getLogger(__name__)
 
 STATUS_FILE = "_STATUS"
 RUNNING = "running"
@@ -40,6 +45,16 @@ def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     return output_dir or f"{shared}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(table: DataFrame) -> DataFrame:
+    """Write a table to the checkpoint storage and read it back, for the state of a loop that joins it to itself.
+
+    A written table has a true size. A checkpoint keeps Spark's estimate, which every further round would square.
+    """
+    folder = job_folder(table.sparkSession, None, "state")
+    table.write.parquet(folder)
+    return table.sparkSession.read.schema(table.schema).parquet(folder)
+
+
 def _locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -100,6 +115,21 @@ def is_current(spark: SparkSession, folder: str, inputs: list[str], status: str
     return True
 
 
+def run_if_stale(spark: SparkSession, folder: str, inputs: list[str], settings: object, stage: Callable) -> None:
+    """Run a ``stage`` that writes to ``folder``, unless it finished with these ``settings`` after ``inputs`` changed.
+
+    A stage that is stopped halfway stays marked as running, and so is redone from its start.
+    """
+    name, finished = folder.rpartition("/")[2], json.dumps(settings, default=repr)
+    if is_current(spark, folder, inputs, finished):
+        log.info("Stage %s is up to date.", name)
+        return
+    log.info("Running stage %s.", name)
+    write_status(spark, folder, RUNNING)
+    stage()
+    write_status(spark, folder, finished)
+
+
 def next_version(spark: SparkSession, table: str) -> str:
     """An unused folder for the next version of a table. Readers keep the old one until the write commits."""
     taken = [int(path.rpartition("/v")[2]) for path in matching_paths(spark, f"{table}/v[0-9]*")]
