@@ -1,5 +1,6 @@
 """Neighbor graphs of cells, and their clustering by modularity."""
 
+import logging
 import math
 from collections.abc import Sequence
 from itertools import count
@@ -11,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellweave.functions.counts import SALTS, broadcast_if_small
-from cellweave.functions.search import APPROXIMATE_REACH, embedded_cells, nearby_blocks, nearest_cells
-from cellweave.functions.storage import UNTRIMMED, ensure_checkpoint_dir, job_folder
+from cellweave.functions.hashed_search import nearest_among
+from cellweave.functions.search import APPROXIMATE_REACH, embedded_cells, nearby_blocks
+from cellweave.functions.storage import UNTRIMMED, ensure_checkpoint_dir, job_folder, stored
+
+log = logging.getLogger(__name__)
 
 N_NEIGHBORS = 20
 # Two cells are linked if at least one in this many of their joint neighbors is shared.
@@ -25,8 +29,9 @@ HOLDERS_PER_SALT = 1024
 BLOCK_NODES = 2048
 # Within a block, the nodes move in this many groups, one group after the other.
 MOVE_GROUPS = 16
-MAX_ORDERS = 16
-REFINEMENTS = 2
+N_ORDERS = 4
+# Clusters have settled when all blocks' moves together would add less modularity than this.
+MIN_MODULARITY_GAIN = 1e-7
 LEADER_SCHEMA = "resolution double, community long, leader long"
 
 
@@ -38,9 +43,27 @@ class CellGraph(NamedTuple):
     edges: DataFrame  # cell_a, cell_b, weight, between nodes
 
 
-def neighbor_sets(points: DataFrame, reach: float = 1.0) -> DataFrame:
+class BlockGraph(NamedTuple):
+    """The links that start in one block, without loops. A node that is never a ``source`` cannot move."""
+
+    source: np.ndarray
+    target: np.ndarray
+    weight: np.ndarray
+    degree: np.ndarray  # in the whole graph
+    penalty: float  # the resolution over the whole graph's weight
+
+    def gain(self, before: np.ndarray, after: np.ndarray) -> float:
+        """The modularity, times the graph's weight, that the nodes add by going from one community to another."""
+        moves = before != after
+        joined = (after[self.source] == after[self.target]).astype(int) - (before[self.source] == before[self.target])
+        inside = (self.weight * moves[self.source] * (2 - moves[self.target])) @ joined
+        old, new = (np.bincount(community, self.degree, len(self.degree)) for community in (before, after))
+        return inside - self.penalty * ((new - old) @ (new + old))
+
+
+def neighbor_sets(points: DataFrame, reach: float = 1.0, hashed: bool = False) -> DataFrame:
     """Each cell's 20 nearest cells, of which it is itself the first."""
-    others = nearest_cells(points, points, N_NEIGHBORS - 1, reach=reach)
+    others = nearest_among(points, N_NEIGHBORS - 1, reach=reach, hashed=hashed)
     itself = points.select(
         "cell_id", F.col("cell_id").alias("neighbor_id"), F.lit(1).alias("neighbor_rank"), F.lit(0.0).alias("distance")
     )
@@ -162,17 +185,16 @@ def _best_moves(
     return node[chosen], candidate[chosen]
 
 
-def _move_nodes(
-    source: np.ndarray, target: np.ndarray, weight: np.ndarray, degree: np.ndarray, penalty: float, seed: int
-) -> np.ndarray:
+def _move_nodes(block: BlockGraph, community: np.ndarray, seed: int) -> np.ndarray:
     """Let groups of nodes move to their best neighboring communities, until no move raises modularity.
 
     Nodes that move at once can spoil each other's gains. Then only the better half of them tries again, so
     modularity rises with every step and the moves come to an end.
     """
+    source, target, weight, degree, penalty = block
     group = np.random.default_rng(seed).permutation(len(degree))[source] % MOVE_GROUPS
     groups = [(source[group == own], target[group == own], weight[group == own]) for own in np.unique(group)]
-    community, is_settled = np.arange(len(degree)), False
+    is_settled = False
     while not is_settled:
         is_settled = True
         for starts, ends, strengths in groups:
@@ -191,25 +213,12 @@ def _move_nodes(
     return community
 
 
-def _block_communities(
-    source: np.ndarray, target: np.ndarray, weight: np.ndarray, degree: np.ndarray, penalty: float
-) -> np.ndarray:
-    """The most modular outcome of ``_move_nodes`` over several orders of the nodes.
+def _merge_within_blocks(links: DataFrame, total_weight: float) -> DataFrame:
+    """For every ``community`` of a level, the ``leader`` that it joins among those of its own block.
 
-    The order matters most among a few heavy nodes, where a try also costs least, so a smaller block gets more.
+    The outcome depends on the order in which nodes move, so every block tries a few and keeps the most modular.
     """
 
-    def quality(community: np.ndarray) -> float:
-        inside = weight @ (community[source] == community[target])
-        return inside - penalty * (np.bincount(community, degree) ** 2).sum()
-
-    seeds = range(min(math.ceil(BLOCK_NODES / 2 / len(degree)), MAX_ORDERS))
-    return max((_move_nodes(source, target, weight, degree, penalty, seed) for seed in seeds), key=quality)
-
-
-def _merge_within_blocks(links: DataFrame, total_weight: float) -> DataFrame:
-    """For every ``community`` of a level, the ``leader`` that it joins among those of its own block."""
-
     def merge(block: pa.Table) -> pa.Table:
         resolution, weight = block["resolution"][0], block["weight"].to_numpy()
         nodes, source = np.unique(block["source"].to_numpy(), return_inverse=True)
@@ -217,7 +226,9 @@ def _merge_within_blocks(links: DataFrame, total_weight: float) -> DataFrame:
         inside = (nodes[target] == block["target"].to_numpy()) & (source != target)
         degree, penalty = np.bincount(source, weight), resolution.as_py() / total_weight
 
-        community = _block_communities(source[inside], target[inside], weight[inside], degree, penalty)
+        graph, alone = BlockGraph(source[inside], target[inside], weight[inside], degree, penalty), np.arange(len(nodes))
+        outcomes = (_move_nodes(graph, alone, seed) for seed in range(N_ORDERS))
+        community = max(outcomes, key=lambda outcome: graph.gain(alone, outcome))
         _, first_node, number = np.unique(community, return_index=True, return_inverse=True)
         leaders = nodes[first_node][number]
         return pa.table({"resolution": pa.repeat(resolution, len(nodes)), "community": nodes, "leader": leaders})
@@ -225,35 +236,95 @@ def _merge_within_blocks(links: DataFrame, total_weight: float) -> DataFrame:
     return links.groupBy("resolution", "block").applyInArrow(merge, LEADER_SCHEMA)
 
 
-def _refine(links: DataFrame, labels: DataFrame, total_weight: float) -> DataFrame:
-    """Let every node switch at once to the neighboring ``community`` where it adds the most modularity."""
-    degrees = links.groupBy("source").agg(F.sum("weight").alias("degree")).checkpoint()
-    staying = degrees.select("source", F.col("source").alias("target"), F.lit(0.0).alias("weight"))
-    options = links.where(F.col("source") != F.col("target")).unionByName(staying)
-
-    degree = F.col("degree")
-    is_home = F.col("candidate") == F.col("community")
-    other_volume = F.col("volume") - F.when(is_home, degree).otherwise(0.0)
-    gain = F.col("pull") - F.col("resolution") * degree * other_volume / total_weight
-    for _ in range(REFINEMENTS):
-        nodes = labels.withColumnRenamed("node", "source").join(degrees, "source")
-        volumes = nodes.groupBy("resolution", F.col("community").alias("candidate")).agg(F.sum(degree).alias("volume"))
-        candidates = labels.withColumnsRenamed({"node": "target", "community": "candidate"})
-        choices = (
-            options.join(broadcast_if_small(candidates), "target")
-            .groupBy("resolution", "source", "candidate")
-            .agg(F.sum("weight").alias("pull"))
-            .join(nodes, ["resolution", "source"])
-            .join(volumes, ["resolution", "candidate"])
-            .groupBy("resolution", F.col("source").alias("node"))
-            .agg(F.max_by("candidate", F.struct(gain, is_home, "candidate")).alias("choice"))
-        )
-        labels = (
-            labels.join(choices, ["resolution", "node"], "left")
-            .select("resolution", "node", F.coalesce("choice", "community").alias("community"))
-            .checkpoint()
+def _proposed_moves(ties: DataFrame, volumes: DataFrame, total_weight: float) -> DataFrame:
+    """Each block's best moves among all communities of the graph, were the other blocks to stand still.
+
+    Returns the moving nodes with their ``choice``, and their block's whole ``gain`` in modularity.
+    """
+
+    def propose(own: pa.Table, touched: pa.Table) -> pa.Table:
+        touched = touched.sort_by("touched")
+        names, weight = touched["touched"].to_numpy(), own["weight"].to_numpy()
+        nodes, first_link, source = np.unique(own["source"].to_numpy(), return_index=True, return_inverse=True)
+        home, degree = np.searchsorted(names, own["community"].to_numpy()[first_link]), np.bincount(source, weight)
+
+        # Whatever a community has outside the block becomes one more node, which stays where it is.
+        target = np.minimum(np.searchsorted(nodes, own["target"]), len(nodes) - 1)
+        outside = len(nodes) + np.searchsorted(names, own["offered"])
+        target = np.where(nodes[target] == own["target"].to_numpy(), target, outside)
+        degree = np.append(degree, touched["volume"].to_numpy() - np.bincount(home, degree, len(names)))
+        apart, penalty = source != target, own["resolution"][0].as_py() / total_weight
+        graph = BlockGraph(source[apart], target[apart], weight[apart], degree, penalty)
+
+        before = np.append(home, np.arange(len(names)))
+        after = _move_nodes(graph, before, seed=0)
+        movers = np.flatnonzero(before != after)
+        columns = {name: own[name].take(first_link[movers]) for name in ("resolution", "block")}
+        gain = np.full(len(movers), graph.gain(before, after) / total_weight)
+        return pa.table({**columns, "node": nodes[movers], "choice": names[after[movers]], "gain": gain})
+
+    touched = (
+        ties.select("resolution", "block", F.explode(F.array("community", "offered")).alias("community"))
+        .distinct()
+        .join(volumes, ["resolution", "community"])
+        .toDF("of_resolution", "touched", "of_block", "volume")
+    )
+    return stored(
+        ties.groupBy("resolution", "block")
+        .cogroup(touched.groupBy("of_resolution", "of_block"))
+        .applyInArrow(propose, "resolution double, block long, node long, choice long, gain double")
+    )
+
+
+def settle_communities(links: DataFrame, labels: DataFrame, total_weight: float) -> DataFrame:
+    """Move nodes between the communities of the whole graph until no move raises modularity, which never falls.
+
+    ``labels`` gives each linked ``node`` its ``community`` and ``block`` per ``resolution``. Blocks choose their moves
+    unaware of each other. All of them move if the graph then really gains. If they spoil each other's gains, only
+    those move that share a hash parity with the best block, then two parities, and so on. A block that moves alone
+    has no conflict, so every round gains.
+    """
+
+    def ties_of(labels: DataFrame) -> DataFrame:
+        offers = labels.select("resolution", "node", "community").toDF("resolution", "target", "offered")
+        return links.join(labels.withColumnRenamed("node", "source"), "source").join(offers, ["resolution", "target"])
+
+    def measure(labels: DataFrame) -> tuple[DataFrame, dict[float, float]]:
+        """The communities' volumes, and the modularity at each resolution."""
+        inside = F.sum(F.when(F.col("community") == F.col("offered"), F.col("weight")).otherwise(0.0))
+        sums = ties_of(labels).groupBy("resolution", "community").agg(F.sum("weight"), inside)
+        sums = stored(sums.toDF("resolution", "community", "volume", "inside"))
+        expected = F.col("resolution") * F.sum((F.col("volume") / total_weight) ** 2)
+        by_resolution = sums.groupBy("resolution").agg(F.sum("inside") / total_weight - expected)
+        return sums.drop("inside"), dict(by_resolution.collect())
+
+    volumes, modularity = measure(labels)
+    for round_no in count():
+        log.info("Modularity after %d rounds of moves: %s", round_no, modularity)
+        moves = _proposed_moves(ties_of(labels), volumes, total_weight)
+        moves = moves.withColumn("parities", F.xxhash64(F.lit(round_no), "block"))
+        unsettled = (
+            moves.dropDuplicates(["resolution", "block"])
+            .groupBy("resolution")
+            .agg(F.sum("gain").alias("promised"), F.max(F.struct("gain", "parities")).alias("best"))
+            .where(F.col("promised") >= MIN_MODULARITY_GAIN)
         )
-    return labels
+        best = {row.resolution: row.best for row in unsettled.collect()}
+        if not best:
+            return labels
+
+        leading = F.create_map(*(F.lit(value) for key, block in best.items() for value in (key, block.parities)))
+        differences = F.col("parities").bitwiseXOR(leading[F.col("resolution")])
+        for n_parities in range(64):
+            allowed = moves.where(differences.bitwiseAND(2**n_parities - 1) == 0).select("resolution", "node", "choice")
+            moved = labels.join(allowed, ["resolution", "node"], "left")
+            moved = stored(moved.withColumn("community", F.coalesce("choice", "community")).drop("choice"))
+            new_volumes, reached = measure(moved)
+            if all(reached[key] - modularity[key] >= block.gain / 2 for key, block in best.items()):
+                break
+        else:
+            raise RuntimeError("Even the moves of a single block did not raise modularity.")
+        labels, volumes, modularity = moved, new_volumes, reached
 
 
 def louvain(graph: CellGraph, resolutions: Sequence[float]) -> DataFrame:
@@ -263,7 +334,7 @@ def louvain(graph: CellGraph, resolutions: Sequence[float]) -> DataFrame:
     and contracts the communities into the nodes of the next level. Gains use whole-graph degrees and no
     community spans two blocks, so blocks cannot undo each other and modularity only rises. The blocks are
     drawn anew on every level, which lets communities merge across the earlier cuts, until a level merges
-    nothing. At the end the nodes that a cut or a merge had parted from their own kind may switch clusters.
+    nothing. Then single nodes move between the clusters of the whole graph, until those have settled.
     """
     spark = graph.edges.sparkSession
     work_dir = job_folder(spark, None, "louvain")
@@ -281,6 +352,8 @@ def louvain(graph: CellGraph, resolutions: Sequence[float]) -> DataFrame:
         blocks = nearby_blocks(places, BLOCK_NODES, seed=level).select(
             F.col("scope").cast("double").alias("resolution"), F.col("cell_id").alias("source"), "block"
         )
+        if level == 0:
+            labels = labels.join(blocks.withColumnRenamed("source", "node"), ["resolution", "node"])
         in_blocks = contracted.join(broadcast_if_small(blocks), ["resolution", "source"])
         _merge_within_blocks(in_blocks, total_weight).write.parquet(f"{work_dir}/level_{level}")
 
@@ -288,7 +361,7 @@ def louvain(graph: CellGraph, resolutions: Sequence[float]) -> DataFrame:
         if leaders.where(F.col("community") != F.col("leader")).isEmpty():
             break
         labels = labels.join(leaders, ["resolution", "community"], "left").select(
-            "resolution", "node", F.coalesce("leader", "community").alias("community")
+            "resolution", "node", "block", F.coalesce("leader", "community").alias("community")
         )
         stayed = leaders.where(F.col("community") == F.col("leader")).select("resolution", "leader")
         leading = graph.nodes.join(stayed.withColumnRenamed("leader", "cell_id"), "cell_id")
@@ -299,7 +372,7 @@ def louvain(graph: CellGraph, resolutions: Sequence[float]) -> DataFrame:
             .agg(F.sum("weight").alias("weight"))
             .checkpoint()
         )
-    labels = _refine(links, labels.checkpoint(), total_weight)
+    labels = settle_communities(links, stored(labels), total_weight) if total_weight else labels
 
     members = graph.members.join(labels, "node")
     largest_first = Window.partitionBy("resolution").orderBy(F.col("cluster_size").desc(), "first_cell")
@@ -348,23 +421,41 @@ def modularity_terms(graph: CellGraph, labels: DataFrame) -> DataFrame:
     )
 
 
-def nearest_neighbors(spark: SparkSession, data_dir: str, reduction: str | None = None) -> DataFrame:
-    """Each cell's 20 exact nearest neighbors in the batch-corrected embedding, or in another ``reduction``."""
-    return neighbor_sets(embedded_cells(spark.read.parquet(f"{data_dir}/cells.parquet"), reduction))
+def nearest_neighbors(
+    spark: SparkSession, data_dir: str, reduction: str | None = None, dimensions: int = 0, hashed: bool = False
+) -> DataFrame:
+    """Each cell's 20 exact nearest neighbors in the batch-corrected embedding, or in another ``reduction``.
+
+    ``dimensions`` restricts it to its first values. With ``hashed``, a hashed search first bounds the exact one.
+    """
+    points = embedded_cells(spark.read.parquet(f"{data_dir}/cells.parquet"), reduction, dimensions)
+    return neighbor_sets(points, hashed=hashed)
 
 
 def approximate_neighbors(
-    spark: SparkSession, data_dir: str, reach: float = APPROXIMATE_REACH, reduction: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    reach: float = APPROXIMATE_REACH,
+    reduction: str | None = None,
+    dimensions: int = 0,
 ) -> DataFrame:
-    """20 near neighbors per cell from only the closest regions of the embedding, for very large atlases."""
-    points = embedded_cells(spark.read.parquet(f"{data_dir}/cells.parquet"), reduction)
+    """20 near neighbors per cell from only the closest regions of the embedding, for very large atlases.
+
+    At a ``reach`` of 0 they come from hashing instead, whose work is linear in the number of cells.
+    """
+    points = embedded_cells(spark.read.parquet(f"{data_dir}/cells.parquet"), reduction, dimensions)
     return neighbor_sets(points, reach).select("cell_id", "neighbor_rank", "neighbor_id", "distance")
 
 
-def shared_neighbor_graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of cells weighted by the overlap of their exact neighbor sets in the embedding."""
-    points = embedded_cells(spark.read.parquet(f"{data_dir}/cells.parquet"))
-    return shared_neighbor_edges(neighbor_sets(points))
+def shared_neighbor_graph(
+    spark: SparkSession, data_dir: str, reduction: str | None = None, dimensions: int = 0, reach: float = 1.0
+) -> DataFrame:
+    """Pairs of cells weighted by the overlap of their neighbor sets, which are exact at a ``reach`` of 1.
+
+    Neighbors are sought in the embedding or another ``reduction``, or in just the first ``dimensions`` of it.
+    """
+    points = embedded_cells(spark.read.parquet(f"{data_dir}/cells.parquet"), reduction, dimensions)
+    return shared_neighbor_edges(neighbor_sets(points, reach))
 
 
 def graph_communities(
@@ -374,13 +465,14 @@ def graph_communities(
     resolutions: Sequence[float] = RESOLUTIONS,
     reduction: str | None = None,
     reach: float = APPROXIMATE_REACH,
+    dimensions: int = 0,
 ) -> DataFrame:
     """Clusters of the embedded cells at each resolution. Writes their number and quality to ``modularity.csv``.
 
-    With a ``reach`` of 1 the graph is built from exact neighbors.
+    With a ``reach`` of 1 the graph is built from exact neighbors, and with 0 from hashed ones.
     """
     output_dir = job_folder(spark, output_dir, "graph_communities")
-    points = embedded_cells(spark.read.parquet(f"{data_dir}/cells.parquet"), reduction)
+    points = embedded_cells(spark.read.parquet(f"{data_dir}/cells.parquet"), reduction, dimensions)
 
     graph = folded_graph(points, reach)
     clusters = louvain(graph, resolutions).checkpoint()
