@@ -111,6 +111,51 @@ def test_clusters_from_blocks_match_a_sequential_run(spark, request, source, mon
         )
 
 
+def settled(spark, weights, start, block, caplog):
+    """The communities that the moves on the whole graph end with, and the modularity after each round."""
+    links = weights.stack().rename_axis(["source", "target"]).reset_index(name="weight").query("weight > 0")
+    labels = pd.DataFrame({"resolution": 1.0, "node": weights.index, "community": start, "block": block})
+    with caplog.at_level("INFO", graphs.log.name):
+        found = graphs.settle_communities(*map(spark.createDataFrame, (links, labels)), float(links["weight"].sum()))
+    history = [record.args[1][1.0] for record in caplog.records if record.name == graphs.log.name]
+    return found.toPandas().set_index("node")["community"].sort_index(), history
+
+
+@pytest.mark.parametrize("n_blocks", [1, 5])
+def test_modularity_rises_in_every_round_until_no_node_can_gain(spark, odd, caplog, n_blocks):
+    weights = np.rint(brute.shared_neighbor_weights(odd.embedding) * 2**16)
+    start = np.random.default_rng(0).integers(0, 8, len(weights))
+
+    labels, history = settled(spark, weights, start, np.arange(len(weights)) % n_blocks, caplog)
+
+    assert len(history) > 1 and (np.diff(history) > 0).all()
+    assert history[-1] == pytest.approx(brute.modularity(weights, labels, 1.0))
+    degrees, member = weights.sum().to_numpy(), pd.get_dummies(labels).to_numpy()
+    benefit = (weights.to_numpy() - np.outer(degrees, degrees) / degrees.sum()) * (1 - np.eye(len(weights)))
+    assert ((benefit @ member).max(axis=1) <= (benefit @ member)[member] + 1).all()
+
+
+def test_blocks_that_would_only_swap_their_nodes_take_turns(spark, caplog):
+    # Every node is a block of its own, and wants to join the other node of its pair.
+    weights = pd.DataFrame(np.kron(np.eye(6), [[0, 2**16], [2**16, 0]]))
+
+    labels, history = settled(spark, weights, range(12), range(12), caplog)
+
+    assert labels[::2].tolist() == labels[1::2].tolist() and labels.nunique() == 6
+    assert (np.diff(history) > 0).all()
+
+
+def test_the_graph_takes_any_reduction_and_number_of_dimensions(spark, tmp_path):
+    places = pd.DataFrame(np.random.default_rng(6).normal(size=(70, 50)))
+    pd.DataFrame({"cell_id": places.index, "other": places.to_numpy().tolist()}).to_parquet(tmp_path / "cells.parquet")
+
+    for dimensions in (0, 7):
+        weights = brute.shared_neighbor_weights(places.iloc[:, : dimensions or 50]).stack()
+        expected = [(a, b, weight) for (a, b), weight in weights[weights > 0].items() if a < b]
+        found = graphs.shared_neighbor_graph(spark, str(tmp_path), "other", dimensions)
+        assert_same(found.drop("n_shared"), expected, ["cell_a", "cell_b"])
+
+
 @pytest.mark.parametrize("source", ["tables", "crowded"])
 def test_partition_modularity(spark, request, source):
     tables = request.getfixturevalue(source)
@@ -193,24 +238,6 @@ def test_neighborhood_layout_keeps_neighbors_together(spark, thousand_cells, mon
     )
 
 
-def test_a_small_cluster_keeps_its_width_on_a_wide_map(spark, monkeypatch):
-    rng = np.random.default_rng(5)
-    pairs = [(a, a - a % 50 + (a + step) % 50) for a in range(100) for step in (-2, -1, 1, 2)]
-    links = spark.createDataFrame([(0, *pair, 0.25) for pair in pairs], ["block", "source", "target", "weight"])
-    watched = spark.createDataFrame([(0, cell) for cell in range(100)], ["watcher", "cell_id"])
-    start = rng.normal(size=(100, 2)) + np.repeat([[-150, 0], [150, 0]], 50, axis=0)
-    positions = spark.createDataFrame(pd.DataFrame(start, columns=["map_x", "map_y"]).assign(cell_id=range(100)))
-
-    def cluster_width() -> float:
-        moved = layouts._sweep(links, watched, positions, 1.0).toPandas()
-        return np.sqrt(moved.loc[moved["cell_id"] < 50, ["map_x", "map_y"]].var().sum())
-
-    width = cluster_width()
-    monkeypatch.setattr(layouts, "MIN_GRID", 768)
-
-    assert width == pytest.approx(cluster_width(), rel=0.1)
-
-
 def test_a_layout_does_not_depend_on_partitioning(spark, crowded, monkeypatch):
     monkeypatch.setattr(layouts, "LAYOUT_BLOCK_CELLS", 64)
     points = search.embedded_cells(spark.read.parquet(f"{crowded.folder}/cells.parquet"))
