@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from cellweave.functions import blocks, search
-from cellweave.operators import anchors, communication, differentiation, graphs, layouts, regulons, velocity
+from cellweave.operators import anchors, boosting, communication, differentiation, graphs, layouts, regulons, velocity
 from cellweave.sources import sample_folders
 from tests import made_up
 from tests.brute_force import Tables
@@ -73,7 +73,8 @@ def small_blocks(monkeypatch):
         (communication, "SHUFFLE_BUCKET_CELLS", 32),
         (differentiation, "FIT_BLOCK_CELLS", 64),
         (regulons, "GENES_PER_PART", 24),
-        (regulons, "BLOCKS_PER_SUM", 2),
+        (boosting, "GENES_PER_PART", 24),
+        (boosting, "BUNDLES_PER_SUM", 2),
         (velocity, "ARROW_BLOCK_CELLS", 16),
         (sample_folders, "LINES_PER_SORT", 16),
     ]
