@@ -26,7 +26,7 @@ from cellweave.operators import (
     regulons,
     velocity,
 )
-from cellweave.plans import atlas, trajectories
+from cellweave.plans import atlas, prediction, trajectories
 from cellweave.sources import atlas_store, sample_folders, text_files
 from cellweave.streaming import arrivals
 
@@ -34,7 +34,7 @@ MODULES = (
     *(sample_folders, text_files, atlas_store),
     *(quality, reduction, markers, graphs, layouts, anchors, integration, annotation),
     *(communication, count_models, cell_tree, differentiation, lineages, velocity, regulons, copy_number),
-    *(atlas, trajectories, arrivals),
+    *(atlas, prediction, trajectories, arrivals),
 )
 # A job is a public function of a session and a data folder. Its other parameters become options.
 JOBS = {

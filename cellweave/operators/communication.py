@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cellweave.functions.blocks import WHOLE_ATLAS, dense, each_row, matrix_blocks
 from cellweave.functions.counts import MAX_GROUPS, broadcast_if_small, collect_bounded, normalized_counts
 from cellweave.functions.ranks import exact_quantiles, running_total, value_bucket
-from cellweave.functions.storage import UNTRIMMED, ensure_checkpoint_dir, job_folder
+from cellweave.functions.storage import UNTRIMMED, ensure_checkpoint_dir, job_folder, matching_paths
 from cellweave.operators.markers import fold_changes, group_averages, group_gene_grid, rank_sum_test
 
 ROLES = ("ligands", "receptors", "agonists", "antagonists", "co_stim", "co_inhib")
@@ -711,13 +711,13 @@ def communication_network(
     For one ``pathway`` it adds ``focus_edges.csv``, which marks the edges into the first ``n_receivers``
     declared types, and ``focus_shares.csv``. Another ``group_column`` has no declared list, so all its values take
     part. ``resource_dir`` holds the interactions, lists and protein links of an atlas that comes without them.
+    The network does not depend on the smoothing, which is left out if there are no protein links.
     """
     output_dir = job_folder(spark, output_dir, "communication_network")
     umi_counts = spark.read.parquet(f"{data_dir}/umi_counts.parquet")
     cells = spark.read.parquet(f"{data_dir}/cells.parquet")
     genes = spark.read.parquet(f"{data_dir}/genes.parquet")
     lr_pairs = spark.read.parquet(f"{resource_dir or data_dir}/lr_pairs.parquet")
-    protein_links = spark.read.parquet(f"{resource_dir or data_dir}/protein_links.parquet")
 
     if group_column == "cell_type":
         levels = (
@@ -739,8 +739,9 @@ def communication_network(
     typed = cells.join(levels, "cell_type", "left_semi").select("cell_id", F.col("cell_type").alias("group"))
     signaling = signaling_genes(lr_pairs, genes).checkpoint()
     counts = normalized_counts(umi_counts, typed, genes, signaling).checkpoint()
-    smoothed = smooth_over_network(counts, typed, signaling, protein_links)
-    smoothed.write.parquet(f"{output_dir}/smoothed_expression", mode="overwrite")
+    if protein_links := matching_paths(spark, f"{resource_dir or data_dir}/protein_links.parquet"):
+        smoothed = smooth_over_network(counts, typed, signaling, spark.read.parquet(*protein_links))
+        smoothed.write.parquet(f"{output_dir}/smoothed_expression", mode="overwrite")
 
     # Test the links of the over-expressed interactions, and sum the significant ones per pathway.
     members = interaction_members(lr_pairs, genes)

@@ -122,7 +122,7 @@ def scaled(block, width: int, ceiling: float = MAX_SCALED) -> np.ndarray:
     return np.minimum((dense(block, width) - means) * inverse_deviations, ceiling)
 
 
-def _principal_rows(matrix: np.ndarray) -> np.ndarray:
+def principal_rows(matrix: np.ndarray) -> np.ndarray:
     """Orthogonal rows, longest first, with the same Gram matrix: singular values times right vectors."""
     is_wide = len(matrix) <= matrix.shape[1]
     energies, vectors = np.linalg.eigh(matrix @ matrix.T if is_wide else matrix.T @ matrix)
@@ -140,7 +140,7 @@ def matrix_factors(blocks: DataFrame, scaling: DataFrame, width: int, ceiling: f
     spark = blocks.sparkSession
 
     def merged(group: pa.Table, matrices: list[np.ndarray]) -> pa.Table:
-        factor = _principal_rows(np.vstack(matrices))
+        factor = principal_rows(np.vstack(matrices))
         return group.select(["scope", "node", "n_cells"]).slice(0, 1).append_column("factor", [[factor.ravel()]])
 
     def factor_blocks(group: pa.Table) -> pa.Table:

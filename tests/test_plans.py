@@ -1,6 +1,7 @@
 """The end-to-end jobs, their restarts and the command line."""
 
 import os
+from functools import partial
 from itertools import batched
 
 import numpy as np
@@ -163,7 +164,7 @@ def test_the_downstream_jobs_run_on_a_built_atlas(spark, thousand_cells, tmp_pat
     # Made-up interactions among the genes that were delivered.
     genes = next(iter(samples.values()))[1]
     made_up.write_tables(tmp_path, lr_pairs=[(gene, "VEGF", [gene], [other]) for gene, other in batched(genes[:60], 2)])
-    for table in ("ref_profiles", "ref_labels", "genes", "protein_links"):
+    for table in ("ref_profiles", "ref_labels", "genes"):
         (tmp_path / f"{table}.parquet").symlink_to(f"{thousand_cells.folder}/{table}.parquet")
 
     result = trajectories.analyze_built_atlas(
@@ -284,6 +285,20 @@ def test_a_result_is_stale_once_an_input_changes(spark, tmp_path):
     assert not storage.is_current(spark, result, inputs)
 
 
+def test_an_analysis_is_redone_once_its_resources_change(spark, odd, tmp_path):
+    interactions, runs = tmp_path / "lr_pairs.parquet", []
+    interactions.write_text("first")
+    jobs = {"network": partial(lambda *_: runs.append(interactions.read_text()) or spark.range(1))}
+
+    for is_changed in (False, False, True):
+        if is_changed:
+            interactions.write_text("second")
+            os.utime(interactions, (0, interactions.stat().st_mtime + 60))
+        trajectories._bring_up_to_date(spark, odd.folder, f"{tmp_path}/out", jobs, [str(interactions)])
+
+    assert runs == ["first", "second"]
+
+
 def test_the_command_line_passes_options_to_the_job(spark, odd, tmp_path):
     main(
         [
