@@ -12,7 +12,7 @@ No scope reaches beyond its document, so the join runs inside the scan and nothi
 
 import re
 from bisect import bisect_left, bisect_right
-from functools import cache
+from collections.abc import Iterator
 from itertools import islice
 from typing import NamedTuple
 
@@ -54,6 +54,9 @@ _USER_NAME = r"(?i:user(?:_?name| ?id)?|login|\buid|(?:client|app|tenant|key)_?i
 _SERVICE = r"(?i:jdbc:[a-z0-9]{2,16}|postgres(?:ql)?|mysql|mongodb(?:\+srv)?|rediss?|amqps?|ldaps?|s?ftp|ssh|smtps?|s3)"
 _HOST = r"[A-Za-z0-9][A-Za-z0-9.-]{1,252}(?::[0-9]{2,5})?"
 _VALUE = r"""[^\s"';,<>\[\]{}()]"""
+_KEY_LABEL = r"[A-Z0-9 ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+# Whatever lies before the closing line or, if that was cut off, headers, Base64 and plain or escaped line ends.
+_KEY_BODY = rf"(?:-{{0,4}}[^-])+-----END {_KEY_LABEL}|(?:-?[A-Za-z0-9+/=:,\\\r\n ])+"
 
 # Patterns keep to the syntax that Python's re shares with RE2, which picks the texts that a rule is run on.
 RULES = (
@@ -62,7 +65,7 @@ RULES = (
     Rule("hex", SECRET, True, 16, r"[0-9a-f]{16,}"),
     Rule("session_access", IDENTIFIER, True, 20, r"\bASIA[A-Z0-9]{16}\b"),
     Rule("service_token", SECRET, True, 24, r"\b(?:gh[pousr]_|glpat-|xox[abps]-|[sr]k_live_|AIza)[A-Za-z0-9_-]{20,}"),
-    Rule("private_key", SECRET, True, 32, r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----([A-Za-z0-9+/=\r\n ]+)"),
+    Rule("private_key", SECRET, True, 32, f"-----BEGIN {_KEY_LABEL}({_KEY_BODY})"),
     Rule("password", SECRET, False, 4, _WEAK_SECRET_NAME + _IS_SET_TO + f"({_VALUE}+)"),
     Rule("url_password", SECRET, False, 3, r"://[^\s:/@]{1,128}:([^\s/@\[\]]{1,256})@"),
     Rule("bearer", SECRET, False, 12, r"\b(?:Bearer|Basic) ([A-Za-z0-9+/_.=-]{12,})"),
@@ -88,6 +91,16 @@ _SETTING = re.compile(
     r"|; ?[\w.-]+(?: \w+)?=",
     re.MULTILINE,
 )
+# After blank lines, a comment or a line that sets a key.
+_MORE_SETTINGS = re.compile(r"""\s*+(?:[#;]|(?:- +|(?i:export|set|env) +)?["']?[\w.-]+["']?[ \t]*[:=])""")
+# Words that, so few characters before a hex string, make it a secret rather than a number or a checksum.
+_SECRET_CONTEXT = re.compile(rf"{_SECRET_NAME}|(?i:(?<![a-z])(?:key|pwd|auth|bearer|credential)s?(?![a-z]))")
+CONTEXT_CHARACTERS = 40
+_REST_OF_VALUE = {
+    '"': re.compile(r'(?:[^"\\\r\n]|\\.){0,1024}+(?=")'),
+    "'": re.compile(r"(?:[^'\\\r\n]|\\.){0,1024}+(?=')"),
+}
+_REST_OF_WORD = re.compile(r"""(?:[^\s"';,<>]*[^\s"';,<>)\]}])?""")
 # A scope with this many settings is configuration. A line of prose may well begin like a single one.
 MIN_SETTINGS = 2
 _FINDINGS_TYPE = pa.list_(
@@ -107,29 +120,36 @@ def _candidate_parts(text: str, rules: list[int]) -> list[Part]:
     return sorted(parts)
 
 
+def _scopes(text: str) -> tuple[list[int], list[bool]]:
+    """Where a text breaks into scopes, and whether each is configuration, which may go on after blank lines."""
+    breaks, n_settings, start, goes_on_until = [], [0], 0, 0
+    for end in [*(match.start() for match in _SCOPE_BREAK.finditer(text)), len(text)]:
+        n_settings[-1] += len(list(islice(_SETTING.finditer(text, start, end), MIN_SETTINGS)))
+        start = end
+        if end >= goes_on_until and n_settings[-1] >= MIN_SETTINGS and (more := _MORE_SETTINGS.match(text, end)):
+            goes_on_until = more.end()
+        if goes_on_until <= end < len(text):
+            breaks.append(end)
+            n_settings.append(0)
+    return breaks, [count >= MIN_SETTINGS for count in n_settings]
+
+
 def _link_parts(text: str, parts: list[Part], reach: int) -> list[bool]:
     """Whether the value of each part has a complementary value in its scope, in prose within ``reach`` characters.
 
     The values must not overlap, so that a string that looks like two roles does not vouch for itself. Only the
     nearest partner on either side matters, and a binary search finds it.
     """
-    breaks = [match.start() for match in _SCOPE_BREAK.finditer(text)]
+    breaks, is_configuration = _scopes(text)
     is_secret = [RULES[part.rule].role == SECRET for part in parts]
     starts, ends = {}, {}
     for side in (True, False):
         starts[side] = sorted(part.value_start for part, secret in zip(parts, is_secret) if secret == side)
         ends[side] = sorted(part.value_end for part, secret in zip(parts, is_secret) if secret == side)
 
-    borders = [0, *breaks, len(text)]
-
-    @cache
-    def is_configuration(scope: int) -> bool:
-        settings = _SETTING.finditer(text, borders[scope], borders[scope + 1])
-        return len(list(islice(settings, MIN_SETTINGS))) == MIN_SETTINGS
-
     def is_close(low: int, high: int) -> bool:
         scope = bisect_left(breaks, low)
-        return scope == bisect_left(breaks, high) and (high - low <= reach or is_configuration(scope))
+        return scope == bisect_left(breaks, high) and (high - low <= reach or is_configuration[scope])
 
     linked = []
     for part, secret in zip(parts, is_secret):
@@ -157,6 +177,18 @@ def _reported_parts(texts: pa.Array, reach: int) -> dict[int, list[tuple[Part, b
     return reported
 
 
+def _masked_spans(text: str, parts: list[tuple[Part, bool]]) -> Iterator[tuple[int, int]]:
+    """What redaction hides of the reported parts: each value to its very end, but no harmless hex string."""
+    for part, is_linked in parts:
+        kind, start, end = RULES[part.rule].kind, part.value_start, part.value_end
+        if kind in ("assign", "password"):
+            quoted = _REST_OF_VALUE.get(text[start - 1], _REST_OF_WORD).match(text, end)
+            end = (quoted or _REST_OF_WORD.match(text, end)).end()
+        is_harmless = kind == "hex" and not _SECRET_CONTEXT.search(text, max(start - CONTEXT_CHARACTERS, 0), start)
+        if not is_harmless or (is_linked and not text[start:end].isdigit()):
+            yield start, end
+
+
 def find_credentials(documents: DataFrame, reach: int = 300) -> DataFrame:
     """Add ``findings``, the reported parts in each ``text``, ordered by start and then as in ``RULES``.
 
@@ -183,7 +215,11 @@ def find_credentials(documents: DataFrame, reach: int = 300) -> DataFrame:
 def redact_credentials(documents: DataFrame, reach: int = 300) -> DataFrame:
     """Replace the value of every reported part in ``text`` with ``[REDACTED]``; overlapping values become one mark.
 
-    All rows and columns stay, and a text without findings, a null one too, is returned as it came.
+    A password is masked up to its closing quote or the end of its word, whatever characters it holds. A hex string
+    is as often a number or a checksum, so it is masked only if it is linked or follows a word such as 'key'.
+
+    Texts of any length are scanned whole. All rows and columns stay, repeated rows too, and a text without findings,
+    a null or empty one included, is returned as it came. An empty table stays empty.
     """
 
     @F.arrow_udf("string")
@@ -191,7 +227,7 @@ def redact_credentials(documents: DataFrame, reach: int = 300) -> DataFrame:
         changed = [None] * len(texts)
         for row, parts in _reported_parts(texts, reach).items():
             text, kept, done = texts[row].as_py(), [], 0
-            for start, end in sorted((part.value_start, part.value_end) for part, _ in parts):
+            for start, end in sorted(_masked_spans(text, parts)):
                 if start >= done:
                     kept.append(text[done:start])
                 done = max(done, end)

@@ -71,6 +71,30 @@ def test_parts_link_over_a_whole_configuration_section(spark):
     assert redacted == [layout % (("[REDACTED]",) * 3) for layout in linked] + texts[len(linked) :]
 
 
+def test_secrets_are_masked_whole_and_numbers_and_checksums_stay(spark):
+    begin, end = (f"-----{word} RSA PRIVATE KEY-----" for word in ("BEGIN", "END"))
+    headers, checksum = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n", "0a1b" * 10
+    # Each layout with the secret that it hides.
+    masked = [
+        (f'key = "{begin}%s"', f"\\n{RANDOM_STRING}\\n{RANDOM_STRING}\\n{end}"),
+        (f"{begin}%s\nDone.", f"\n{headers}{RANDOM_STRING}\n{end}"),
+        (f"{begin}%s...", f"\n{headers}{RANDOM_STRING}"),
+        ("password = %s and so on", "madeupmadeup!Tail#99"),
+        ("f(token=%s), next", "madeupmadeup(x)y"),
+        ('{"secret": "%s", "size": 1}', 'madeupmadeup, with \\" and; more'),
+        ("the signing key is %s.", checksum),
+    ]
+    clean = ["pi is 3.14159265358979323846", f"fixed in commit {checksum} by a monkey", f"a monkey {checksum}"]
+    split = "[db]\nhost = %s\nuser = %s\n\n\n# rotated monthly\n\npassword = %s\n\nThen pwd=other failed."
+    texts = [*(layout % secret for layout, secret in masked), *clean, split % ("db.example.org", "kim", "hunter2")]
+
+    redacted = credentials.redact_credentials(spark.createDataFrame(list(enumerate(texts)), DOCUMENTS))
+
+    expected = [*(layout % "[REDACTED]" for layout, _ in masked), *clean, split % (("[REDACTED]",) * 3)]
+    assert [row.text for row in redacted.collect()] == expected
+    assert credentials.redact_credentials(redacted.limit(0)).collect() == []
+
+
 def test_the_interval_join_equals_a_comparison_of_all_parts():
     rng = random.Random(11)
     pieces = ["user=kim", "pwd=hunter2", "host=example.org", ACCESS_KEY, RANDOM_STRING, "\n\n", "filler " * 3]
