@@ -4,8 +4,9 @@ The automaton accepts every run of words of every test item. Streaming a documen
 the length of the longest run that ends there and occurs in some item. A *window* is ``window_words`` consecutive
 words of an item, or all words of a shorter item, and a document's word is *hit* if it lies in any window.
 
-The automaton is broadcast and the documents are never shuffled. A benchmark that is too large for one automaton
-is split among several, each of which takes a pass over the documents.
+A small benchmark's automaton is broadcast. A large one is split into shards, whose automata the executors build. A
+Bloom filter of bounded size then picks the stretches of text that may hold a window, and only those travel, each
+once, to the shards that have one of their windows. The result is the same, and the corpus is never stored.
 """
 
 import math
@@ -15,16 +16,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from cellweave.functions.storage import ensure_checkpoint_dir
-from cellweave.llm.words import GOLDEN_RATIO, Words, ranges, split_words, text_slices
+from cellweave.functions.counts import broadcast_if_small
+from cellweave.functions.storage import stored
+from cellweave.llm.words import GOLDEN_RATIO, Words, mix, ranges, split_words, text_slices
 
 # Bytes of benchmark text per automaton, which takes about a hundred times as much memory.
 AUTOMATON_BYTES = 2 << 20
+# The filter has at most so many 64-bit slots, or 32 MB. A fuller one only lets more stretches through.
+MAX_FILTER_SLOTS = 2**22
+STRETCH_BYTES_PER_TASK = 32 << 20
 # The ellipsis counts as a word, so the words on both sides of a cut do not join into a new passage.
 CUT_MARK = "[…]"
 
@@ -39,6 +43,7 @@ _SCAN_TYPE = pa.struct(
         "cut_text": pa.string(),
     }
 )
+_HITS = "spans array<struct<start long, end long>>, longest_match long, item_ids array<string>"
 
 
 class Automaton(NamedTuple):
@@ -165,14 +170,14 @@ def _stream(automaton: Automaton, run: list[bytes]) -> Iterator[tuple[int, int,
 
 
 def _scan_texts(automaton: Automaton, texts: list[bytes], earlier: list[dict | None]) -> list[dict]:
-    """The scan result of each text, including what ``earlier`` automata found in it."""
+    """The scan result of each text, including the hits that ``earlier`` automata found in it."""
     words = split_words(texts)
     first = words.first.tolist()
     clean = {"n_hit": 0, "longest_match": 0, "spans": [], "item_ids": []}
-    results = [found or clean | {"n_words": high - low} for found, low, high in zip(earlier, first, first[1:])]
+    results = [clean | (found or {}) | {"n_words": high - low} for found, low, high in zip(earlier, first, first[1:])]
 
     is_hit = np.zeros(len(words.hashes), dtype=bool)
-    windows_found = defaultdict(set)
+    windows_found = defaultdict(set, {row: set() for row, found in enumerate(earlier) if found})
     for low, high in _stretches(words, automaton):
         row = int(np.searchsorted(words.first, low, side="right")) - 1
         run = words.folded[words.start[low] : words.end[high - 1]].split()
@@ -199,20 +204,130 @@ def _scan_texts(automaton: Automaton, texts: list[bytes], earlier: list[dict | N
     return results
 
 
-def _scan_column(automaton: Broadcast, text: Column, earlier: Column) -> Column:
+def _scan_column(spark: SparkSession, automaton: Automaton, text: Column, earlier: Column) -> Column:
     """The scan of a text column by one broadcast automaton."""
+    shared = spark.sparkContext.broadcast(tuple(automaton))
 
     @F.arrow_udf(from_arrow_type(_SCAN_TYPE))
     def scan(texts: pa.Array, found: pa.Array) -> pa.Array:
         results = []
         for rows, run in text_slices(texts):
-            results += _scan_texts(Automaton(*automaton.value), run, found[rows].to_pylist())
+            results += _scan_texts(Automaton(*shared.value), run, found[rows].to_pylist())
         return pa.array(results, _SCAN_TYPE)
 
     # Marked so that a filter on the result is not pushed down as a second scan.
     return scan.asNondeterministic()(text, earlier)
 
 
+def _automaton_of(items: pa.Table, window_words: int) -> Automaton:
+    return build_automaton(items["item_id"].to_pylist(), items["text"].cast(pa.binary()).to_pylist(), window_words)
+
+
+def _run_hashes(words: Words, lengths: list[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each of ``lengths``, the first word and the hash of every run of so many words within a text."""
+    words_left = np.repeat(words.first[1:], np.diff(words.first)) - np.arange(len(words.hashes))
+    rolling = words.hashes
+    for length in range(1, max(lengths, default=0) + 1):
+        if length in lengths:
+            start = np.flatnonzero(words_left >= length)
+            yield length, start, mix(rolling[start])
+        rolling = rolling[:-1] * GOLDEN_RATIO + words.hashes[length:]
+
+
+def _filter_bits(hashes: np.ndarray) -> np.ndarray:
+    """The four bits that a window sets in its slot of the filter."""
+    return np.bitwise_or.reduce(np.uint64(1) << (hashes >> np.arange(40, 64, 6, dtype=np.uint64)[:, None] & 63))
+
+
+def _window_table(items: DataFrame, window_words: int) -> DataFrame:
+    """The ``hash``, ``length``, filter ``bits`` and ``shard`` of all windows."""
+
+    def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, run in text_slices(batch["text"]):
+                words = split_words(run)
+                own_length = np.minimum(np.diff(words.first), window_words)
+                for length, start, hashes in _run_hashes(words, np.unique(own_length).tolist()):
+                    item = np.searchsorted(words.first, start, side="right") - 1
+                    columns = [hashes.view(np.int64), np.full(len(item), length), _filter_bits(hashes).view(np.int64)]
+                    runs = pa.record_batch(columns, ["hash", "length", "bits"])
+                    runs = runs.append_column("shard", batch["shard"][rows].take(item))
+                    yield runs.filter(pa.array(own_length[item] == length))
+
+    return stored(items.mapInArrow(list_windows, "hash long, length long, bits long, shard long"))
+
+
+def _suspect_stretches(texts: DataFrame, windows: DataFrame) -> DataFrame:
+    """The runs of ``words`` whose windows pass the filter, with those ``hashes``, by ``digest`` and ``offset``."""
+    n_windows, lengths = windows.agg(F.count("*"), F.collect_set("length")).first()
+    n_slots = min(1 << n_windows.bit_length(), MAX_FILTER_SLOTS)
+    filled = windows.groupBy(F.col("hash").bitwiseAND(n_slots - 1)).agg(F.bit_or("bits")).toArrow()
+    slots = np.zeros(n_slots, dtype=np.uint64)
+    slots[filled[0].to_numpy()] = filled[1].to_numpy().view(np.uint64)
+    shared = texts.sparkSession.sparkContext.broadcast(slots)
+
+    def suspects(words: Words) -> Iterator[tuple[int, int, bytes, np.ndarray]]:
+        passed = [np.empty((3, 0), dtype=np.int64)]
+        for length, start, hashes in _run_hashes(words, lengths):
+            passes = _filter_bits(hashes) & ~shared.value[hashes.view(np.int64) & n_slots - 1] == 0
+            passed.append([start[passes], start[passes] + length, hashes[passes].view(np.int64)])
+        passed = np.hstack(passed)
+        start, end, hashes = passed[:, passed[0].argsort(kind="stable")]
+        # A stretch goes on for as long as its windows overlap.
+        reached = np.maximum.accumulate(end)
+        firsts = np.flatnonzero(start >= np.append(0, reached)[:-1]).tolist()
+        for low, high in zip(firsts, [*firsts[1:], len(start)]):
+            row = np.searchsorted(words.first, start[low], side="right") - 1
+            folded = words.folded[words.start[start[low]] : words.end[reached[high - 1] - 1]]
+            yield row, start[low] - words.first[row], b" ".join(folded.split()), hashes[low:high]
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, run in text_slices(batch["text"]):
+                if found := list(suspects(split_words(run))):
+                    row, *columns = map(list, zip(*found))
+                    digests = batch["digest"][rows].take(row)
+                    yield pa.record_batch([digests, *columns], ["digest", "offset", "words", "hashes"])
+
+    return stored(texts.mapInArrow(pick, "digest binary, offset long, words binary, hashes array<long>"))
+
+
+def _routed_hits(texts: DataFrame, items: DataFrame, window_words: int) -> DataFrame:
+    """The ``hits`` of every ``digest`` of ``texts`` that has any, from the automata of the items' shards."""
+    windows = _window_table(items, window_words)
+    stretches = _suspect_stretches(texts, windows).withColumn("stretch", F.sha2("words", 256))
+    distinct = stored(stretches.select("stretch", "words", "hashes").distinct())
+    routes = distinct.select("stretch", F.explode("hashes").alias("hash")).join(windows, "hash")
+    routed = stored(routes.select("stretch", "shard").distinct().join(distinct.drop("hashes"), "stretch"))
+    sizes = routed.groupBy("shard").agg(F.ceil(F.sum(F.length("words")) / STRETCH_BYTES_PER_TASK).alias("n_parts"))
+    sizes = broadcast_if_small(sizes)
+
+    def stream(asked: pa.Table, own: pa.Table) -> pa.Table:
+        automaton, results = _automaton_of(own, window_words), []
+        for _, run in text_slices(asked["words"]):
+            results += _scan_texts(automaton, run, [None] * len(run))
+        return pa.table({"stretch": asked["stretch"], "scan": pa.array(results, _SCAN_TYPE)})
+
+    parts = routed.join(sizes, "shard").withColumn("part", F.pmod(F.xxhash64("stretch"), F.col("n_parts")))
+    copies = items.join(sizes, "shard").select(
+        F.col("shard").alias("of_shard"), F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)), "item_id", "text"
+    )
+    offset = F.col("offset")
+    in_text = F.transform("scan.spans", lambda span: F.struct(span["start"] + offset, span["end"] + offset))
+    hits = F.struct(
+        F.flatten(F.collect_set(in_text)), F.max("scan.longest_match"), F.flatten(F.collect_set("scan.item_ids"))
+    )
+    return stored(
+        parts.groupBy("shard", "part")
+        .cogroup(copies.groupBy("of_shard", "col"))
+        .applyInArrow(stream, f"stretch string, scan {from_arrow_type(_SCAN_TYPE).simpleString()}")
+        .where(F.col("scan.n_hit") > 0)
+        .join(stretches.select("stretch", "digest", "offset").distinct(), "stretch")
+        .groupBy("digest")
+        .agg(hits.cast(f"struct<{_HITS}>").alias("hits"))
+    )
+
+
 def find_benchmark_passages(
     documents: DataFrame, benchmark: DataFrame, window_words: int = 10, automaton_bytes: int = AUTOMATON_BYTES
 ) -> DataFrame:
@@ -225,28 +340,26 @@ def find_benchmark_passages(
 
     Texts of any length are scanned whole. A null or empty text has no words, and an item without words has no
     window. Repeated documents each get a row; a repeated item id counts once, and an item with a null id hits
-    but is not listed. An empty benchmark hits nothing.
+    but is not listed. An empty benchmark hits nothing. A benchmark of over ``automaton_bytes`` takes two readings of
+    the documents, however large it is: one for the suspect stretches, and one to hand each document its hits.
     """
     if window_words < 1:
         raise ValueError("window_words must be positive.")
     spark = documents.sparkSession
     items = benchmark.where(F.col("text") != "").select(F.col("item_id").cast("string"), "text").distinct()
     total_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    passes = max(1, math.ceil(total_bytes / automaton_bytes))
-
-    nothing_yet = F.lit(None).cast(from_arrow_type(_SCAN_TYPE))
-    scanned = documents.select(F.struct("*").alias("document"), nothing_yet.alias("scan"))
-    for number in range(passes):
-        if number:
-            # Storing the last pass keeps a task from holding more than one automaton.
-            ensure_checkpoint_dir(spark)
-            scanned = scanned.checkpoint()
-        share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).toArrow()
-        texts = share["text"].cast(pa.binary()).to_pylist()
-        automaton = build_automaton(share["item_id"].to_pylist(), texts, window_words)
-        shared = spark.sparkContext.broadcast(tuple(automaton))
-        scanned = scanned.withColumn("scan", _scan_column(shared, F.col("document.text"), F.col("scan")))
-    return scanned
+    n_shards = math.ceil(total_bytes / automaton_bytes)
+
+    wrapped, text = documents.select(F.struct("*").alias("document")), F.col("document.text")
+    if n_shards <= 1:
+        automaton, hits = _automaton_of(items.toArrow(), window_words), F.lit(None).cast(f"struct<{_HITS}>")
+    else:
+        wrapped = wrapped.withColumn("digest", F.unhex(F.sha2(text, 256)))
+        items = stored(items.withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards))))
+        routed = _routed_hits(wrapped.select("digest", text), items, window_words)
+        wrapped = wrapped.join(broadcast_if_small(routed), "digest", "left")
+        automaton, hits = build_automaton([], [], window_words), F.col("hits")
+    return wrapped.select("document", _scan_column(spark, automaton, text, hits).alias("scan"))
 
 
 def remove_benchmark_passages(
@@ -258,7 +371,8 @@ def remove_benchmark_passages(
 ) -> DataFrame:
     """Cut every span of hit words, and drop the documents in which over ``max_coverage`` of the words are hit.
 
-    All columns stay. Rows without a hit, null and empty texts among them, are returned as they came.
+    All columns stay. Rows without a hit, null and empty texts among them, are returned as they came. Texts of any
+    length are scanned whole, repeated rows fare alike, and an empty table stays empty.
     """
     return (
         find_benchmark_passages(documents, benchmark, window_words, automaton_bytes)

@@ -86,3 +86,28 @@ def test_spans_are_cut_and_mostly_copied_documents_dropped(spark, planted, autom
     expected = [(0, "Café: […]! " + "zz " * 40)] * 2 + [rows[1], (3, "zz " * 50_000 + "[…]"), (4, None), (5, "")]
     assert cleaned.columns == documents.columns
     assert sorted(cleaned.collect()) == [(*row, 1, 2) for row in expected]
+
+
+@pytest.mark.parametrize("filter_slots", [1, 2**10])
+def test_a_sharded_benchmark_gives_the_same_scans_however_full_the_filter(spark, monkeypatch, filter_slots):
+    monkeypatch.setattr(decontamination, "MAX_FILTER_SLOTS", filter_slots)
+    monkeypatch.setattr(decontamination, "STRETCH_BYTES_PER_TASK", 300)
+    rng = random.Random(11)
+
+    def repetitive(n_words: int) -> str:
+        return " ".join(rng.choices(["a", "B", "b,", "é", "c", "d"], k=n_words))
+
+    items = [(None, "zz"), (99, "?"), *((item_id, repetitive(rng.randint(3, 12))) for item_id in range(40))]
+    rows = [(-1, None), (-2, "zz zz"), *((doc_id, repetitive(rng.randint(0, 40))) for doc_id in range(150))]
+    documents, benchmark = spark.createDataFrame(rows * 2, DOCUMENTS), spark.createDataFrame(items, ITEMS)
+
+    whole, sharded = (
+        sorted(decontamination.find_benchmark_passages(documents, benchmark, 5, size).collect(), key=str)
+        for size in (10**6, 150)
+    )
+
+    assert sharded == whole and len(sharded) == 2 * len(rows)
+    for document, scan in sharded:
+        covered = {at for span in scan.spans for at in range(*span)}
+        assert (covered, scan.item_ids) == brute_force_hits(document.text, items, 5)
+    assert decontamination.remove_benchmark_passages(documents.limit(0), benchmark, automaton_bytes=150).isEmpty()
