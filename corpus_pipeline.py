@@ -2,8 +2,8 @@
 
 Every stage takes the session, the documents that the last stage kept and the folder with the input tables. Its
 result is written as Parquet and read again for the next one, so a lost executor costs at most part of a stage.
-All stages but the last return the columns that they were given. How each treats null and empty texts, repeated
-rows and empty tables is as its operator describes.
+All stages but the last return the columns that they were given, whatever their names. Each takes texts of any
+length whole, and turns an empty table into an empty one.
 """
 
 import os
@@ -20,24 +20,34 @@ from cellweave.llm.packing import pack_documents
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that ``lang`` names, and drop the texts that fit none of them or have no letter."""
+    """Learn the languages that ``lang`` names, and drop the texts that fit none of them or have no letter.
+
+    Null and empty texts go, and repeated rows fare alike. A language with a single text keeps it. If no row has a
+    ``lang``, there is nothing to compare with, and every text with a letter stays.
+    """
     return keep_known_languages(docs, train_language_models(docs), out_of_fold=True)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of every group of exact and near copies."""
+    """Keep one row, that with the smallest id, of every group of exact and near copies.
+
+    Null texts are copies of the empty one. A repeated id keeps one row, and rows without an id all stay.
+    """
     return drop_near_duplicates(docs, find_near_duplicates(docs))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut benchmark passages out of the texts, and drop documents that consist mostly of them."""
+    """Cut benchmark passages out of the texts, and drop documents that consist mostly of them.
+
+    Rows without a passage, null and empty texts among them, stay as they are, and repeated rows fare alike.
+    """
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     cleaned = remove_benchmark_passages(docs, benchmark)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials and the parts linked to them. No document is dropped."""
+    """Mask credentials and the parts linked to them. No row is dropped, and null or empty texts stay so."""
     masked = redact_credentials(docs)
     return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
 
