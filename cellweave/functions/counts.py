@@ -20,7 +20,7 @@ IMMUNOGLOBULIN_PREFIX = "IG"
 MAX_GENES = 200_000
 MAX_GROUPS = 30_000
 MAX_BROADCAST_ROWS = 500_000
-MAX_BROADCAST_BYTES = 256 * 2**20
+MAX_BROADCAST_BYTES = 64 * 2**20
 # A join key that a crowd of equal cells shares is spread over this many values.
 SALTS = 1024
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cellweave.functions.blocks import WHOLE_ATLAS, as_matrix, each_row
 from cellweave.functions.counts import broadcast_if_small
-from cellweave.functions.storage import ensure_checkpoint_dir, job_folder
+from cellweave.functions.storage import ensure_checkpoint_dir, stored
 
 EMBEDDING_SIZE = 30
 CORRECTED_REDUCTION = "corrected_embedding"
@@ -267,21 +267,9 @@ def _descend(
         .withColumnsRenamed({"scope": "of_scope", "region": "of_region"})
         .drop("n_parts")
     )
-    # A written table has a true size. A checkpoint keeps an estimate that every further level would multiply.
-    folder = job_folder(points.sparkSession, None, "regions")
     schema = f"{points.schema.toNullable().toDDL()}, regions array<long>" + (", leads array<double>" if measure else "")
-    (
-        parts.groupBy(*REGION, "part")
-        .cogroup(copies.groupBy("of_scope", "of_region", "of_part"))
-        .applyInArrow(route, schema)
-        .write.parquet(folder)
-    )
-    return (
-        points.sparkSession.read.schema(schema)
-        .parquet(folder)
-        .withColumn("region", F.explode("regions"))
-        .drop("regions")
-    )
+    paired = parts.groupBy(*REGION, "part").cogroup(copies.groupBy("of_scope", "of_region", "of_part"))
+    return stored(paired.applyInArrow(route, schema)).withColumn("region", F.explode("regions")).drop("regions")
 
 
 def _divide(
@@ -557,7 +545,7 @@ def neighbor_ranks(pairs: DataFrame, vectors: DataFrame, targets: DataFrame, met
         return pa.table({**owners, "neighbor_id": ids, "distance": limits, "n_nearer": counts})
 
     vectors = vectors.select("cell_id", "vector").hint("merge")
-    listed = F.collect_list(F.struct("neighbor_id", "distance")).cast("array<struct<neighbor_id long, distance double>>")
+    listed = F.collect_list(F.struct("neighbor_id", "distance")).cast("array<struct<id long, distance double>>")
     visits = (
         pairs.join(vectors.toDF("neighbor_id", "other"), "neighbor_id")
         .join(vectors, "cell_id")

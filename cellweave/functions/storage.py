@@ -1,8 +1,8 @@
 """Shared storage: the checkpoint folder, completion markers and table versions.
 
 All paths go through Hadoop's file system API, so they may be local, HDFS or an object store.
-Nothing here deletes anything. A result becomes visible when its marker is written, which is
-always the last step.
+Only a run's own scratch folders are ever deleted. A result becomes visible when its marker is
+written, which is always the last step.
 """
 
 import json
@@ -45,12 +45,21 @@ def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     return output_dir or f"{shared}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new folder on the checkpoint storage for intermediate tables, which goes when the application ends."""
+    folder = job_folder(spark, None, purpose)
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
 def stored(table: DataFrame) -> DataFrame:
     """Write a table to the checkpoint storage and read it back, for the state of a loop that joins it to itself.
 
     A written table has a true size. A checkpoint keeps Spark's estimate, which every further round would square.
     """
-    folder = job_folder(table.sparkSession, None, "state")
+    folder = f"{scratch_folder(table.sparkSession, 'state')}/table"
     table.write.parquet(folder)
     return table.sparkSession.read.schema(table.schema).parquet(folder)
 

@@ -226,7 +226,8 @@ def _merge_within_blocks(links: DataFrame, total_weight: float) -> DataFrame:
         inside = (nodes[target] == block["target"].to_numpy()) & (source != target)
         degree, penalty = np.bincount(source, weight), resolution.as_py() / total_weight
 
-        graph, alone = BlockGraph(source[inside], target[inside], weight[inside], degree, penalty), np.arange(len(nodes))
+        graph = BlockGraph(source[inside], target[inside], weight[inside], degree, penalty)
+        alone = np.arange(len(nodes))
         outcomes = (_move_nodes(graph, alone, seed) for seed in range(N_ORDERS))
         community = max(outcomes, key=lambda outcome: graph.gain(alone, outcome))
         _, first_node, number = np.unique(community, return_index=True, return_inverse=True)
@@ -336,8 +337,6 @@ def louvain(graph: CellGraph, resolutions: Sequence[float]) -> DataFrame:
     drawn anew on every level, which lets communities merge across the earlier cuts, until a level merges
     nothing. Then single nodes move between the clusters of the whole graph, until those have settled.
     """
-    spark = graph.edges.sparkSession
-    work_dir = job_folder(spark, None, "louvain")
     # Whole-number weights add up exactly in any order, so reruns make the same moves.
     links = directed_links(graph.edges).withColumn("weight", F.rint(F.col("weight") * 2**16))
     total_weight = links.agg(F.sum("weight")).first()[0]
@@ -355,9 +354,7 @@ def louvain(graph: CellGraph, resolutions: Sequence[float]) -> DataFrame:
         if level == 0:
             labels = labels.join(blocks.withColumnRenamed("source", "node"), ["resolution", "node"])
         in_blocks = contracted.join(broadcast_if_small(blocks), ["resolution", "source"])
-        _merge_within_blocks(in_blocks, total_weight).write.parquet(f"{work_dir}/level_{level}")
-
-        leaders = spark.read.schema(LEADER_SCHEMA).parquet(f"{work_dir}/level_{level}")
+        leaders = stored(_merge_within_blocks(in_blocks, total_weight))
         if leaders.where(F.col("community") != F.col("leader")).isEmpty():
             break
         labels = labels.join(leaders, ["resolution", "community"], "left").select(
