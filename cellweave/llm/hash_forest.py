@@ -2,114 +2,282 @@
 
 Each tree gives a vector a string of 32 sign bits and keeps the strings as a sorted array, in which all strings
 with one prefix are a range. A query descends to its longest matching prefix in any tree. It then ascends in all
-trees at once, a bit at a time, and scores the vectors that enter its ranges. It stops when a vector as near as
-its k-th best would almost surely have entered, so recall holds on any data and hard queries just climb higher.
+trees at once, and scores the vectors that enter its ranges. It stops when a vector as near as its k-th best would
+almost surely have entered, so recall holds on any data and hard queries just climb higher.
 
-The vectors are dealt to shards of bounded size by their ids, so copies of one vector never crowd a task. Every
-shard has its own forest and answers the queries block by block; the best answers of all shards are merged.
+A few more sign bits, its route, deal each vector to a shard of bounded size, whose forest is built once and stored.
+A query first searches a shard of its own route. Its k-th score there says in how many bits the route of any better
+vector can differ, so it then visits only those shards, and climbs no higher in them than that score demands.
 """
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import Accumulator
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cellweave.functions.counts import broadcast_if_small
+from cellweave.functions.storage import stored
+from cellweave.llm.integer_vectors import is_finite_vector
 from cellweave.llm.words import ranges
 
 HASH_BITS = 32
-SHARD_VECTORS = 32_768
-BLOCK_QUERIES = 16_384
-DESCENT_QUERIES = 256
+ASCENT_BITS = 2
+MAX_ROUTE_BITS = 22
+# Well under 2^16, so that a row of a shard takes two bytes.
+SHARD_VECTORS = 16_384
+BLOCK_QUERIES = 8_192
+CLIMBING_QUERIES = 64
+ROUTE = ["dimensions", "route"]
+SHARD = [*ROUTE, "part"]
+
+
+class ForestIndex(NamedTuple):
+    """Stored ``shards`` of vectors with their forests, and the ``n_parts`` of every route."""
+
+    shards: DataFrame
+    routes: DataFrame
+    route_bits: int
+    radius: float  # the length of the longest vector
+    max_k: int
+    seed: int
 
 
 class HashForest:
-    """The sorted hash strings of one shard's vectors, a row per tree."""
+    """The sorted hash strings of one shard's vectors: built anew, or from what ``packed`` gave."""
 
-    def __init__(self, vectors: np.ndarray, trees: int, seed: int):
-        self.vectors = vectors
+    def __init__(self, vectors: np.ndarray, trees: int, seed: int, packed: tuple[bytes, bytes] | None = None):
+        self.vectors, self.n_scored = vectors, 0
         self.planes = np.random.default_rng(seed).standard_normal((trees, vectors.shape[1] + 1, HASH_BITS), np.float32)
-        # One more coordinate makes all vectors equally long, so that a smaller angle means a larger inner product.
         lengths = np.linalg.norm(vectors, axis=1)
         self.radius = lengths.max()
-        strings = self._hash(np.column_stack([vectors / self.radius, np.sqrt(1 - (lengths / self.radius) ** 2)]))
-        self.rows = np.array([np.argsort(tree).astype(np.int32) for tree in strings])
-        self.strings = np.sort(strings, axis=1)
+        if packed is None:
+            # One more coordinate makes all vectors equally long, so that a smaller angle means a larger inner product.
+            strings = self._hash(np.column_stack([vectors / self.radius, np.sqrt(1 - (lengths / self.radius) ** 2)]))
+            packed = np.sort(strings, axis=1).tobytes(), np.argsort(strings, axis=1).astype(np.uint16).tobytes()
+        self.packed, self.rows = packed, np.frombuffer(packed[1], np.uint16)
+        # With its tree's number in front of every string, all trees are one sorted array.
+        self.keys = self._keyed(np.frombuffer(packed[0], np.uint32).reshape(trees, -1)).ravel()
 
     def _hash(self, points: np.ndarray) -> np.ndarray:
         points = points.astype(np.float32)
         return np.array([np.packbits(points @ planes > 0).view(np.uint32) for planes in self.planes])
 
+    @staticmethod
+    def _keyed(strings: np.ndarray) -> np.ndarray:
+        return np.arange(len(strings))[:, None] << HASH_BITS | strings
+
+    def _safe_prefix(self, cosines: np.ndarray, miss_rate: float) -> np.ndarray:
+        """The longest prefix that a vector at such a cosine to its query almost surely shares in some tree."""
+        per_tree = 1 - miss_rate ** (1 / len(self.planes))
+        return (math.log(per_tree) / np.log(_bit_agreement(cosines))).clip(0, HASH_BITS).astype(np.int64)
+
     def search(
-        self, queries: np.ndarray, own_rows: np.ndarray, k: int, miss_rate: float
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The best rows of each query with their scores. ``own_rows`` are left out; -1 stands for none."""
-        # Level 0 matches whole strings, and each further level frees one more bit.
-        free_bits = ((1 << np.arange(HASH_BITS + 1)) - 1).astype(np.uint32)
-        for at in range(0, len(queries), DESCENT_QUERIES):
-            block = queries[at : at + DESCENT_QUERIES]
-            strings = self._hash(np.pad(block / np.linalg.norm(block, axis=1, keepdims=True), [(0, 0), (0, 1)]))
-            low, high = np.empty((2, len(self.planes), len(block), len(free_bits)), dtype=np.int32)
-            for tree, (stored, asked) in enumerate(zip(self.strings, strings[:, :, None])):
-                low[tree] = np.searchsorted(stored, asked & ~free_bits, side="left") + tree * len(stored)
-                high[tree] = np.searchsorted(stored, asked | free_bits, side="right") + tree * len(stored)
-            for index, query in enumerate(block):
-                yield self._ascend(query, own_rows[at + index], low[:, index].T, high[:, index].T, k, miss_rate)
-
-    def _ascend(
-        self, query: np.ndarray, own_row: int, low: np.ndarray, high: np.ndarray, k: int, miss_rate: float
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Widen one query's range in every tree, level by level, from its longest match on."""
-        unseen = np.ones(len(self.vectors), dtype=bool)
-        if own_row >= 0:
-            unseen[own_row] = False
-        best_rows, best_scores = np.empty(0, dtype=np.int64), np.empty(0)
-        largest_score = self.radius * np.linalg.norm(query)
-        inner_low = inner_high = low[0]
-        for level in range(np.argmax((high > low).any(axis=1)), HASH_BITS + 1):
-            starts = np.concatenate([low[level], inner_high])
-            entered = np.zeros_like(unseen)
-            entered[self.rows.ravel()[ranges(starts, np.concatenate([inner_low, high[level]]) - starts)]] = True
-            inner_low, inner_high = low[level], high[level]
-            rows = np.flatnonzero(entered & unseen)
-            unseen[rows] = False
-
-            # Unlike a matrix product, einsum adds up every row in the same order, so equal vectors tie exactly.
-            scores = np.einsum("ij,j->i", self.vectors.take(rows, axis=0), query)
-            contends = scores >= (best_scores[-1] if len(best_rows) == k else -np.inf)
-            rows, scores = np.append(best_rows, rows[contends]), np.append(best_scores, scores[contends])
-            best = np.lexsort((rows, -scores))[:k]
-            best_rows, best_scores = rows[best], scores[best]
-
-            if len(best_rows) == k:
-                bit_agrees = 1 - math.acos(max(-1.0, min(1.0, best_scores[-1] / largest_score))) / math.pi
-                if (1 - bit_agrees ** (HASH_BITS - level)) ** len(self.planes) <= miss_rate:
-                    break
-        return best_rows, best_scores
-
-
-def _usable_vectors(vectors: DataFrame) -> DataFrame:
-    """One vector per id, without those that are null, zero or not finite throughout."""
-    is_finite = F.forall("embedding", lambda value: value.isNotNull() & (F.abs(value) < math.inf))
-    return (
-        vectors.where(F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda value: value != 0))
+        self, queries: np.ndarray, own_rows: np.ndarray, floors: np.ndarray, k: int, miss_rate: float
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query numbers, rows and scores of each query's ``k`` best rows that reach its floor, but not its own row."""
+        lengths, floors = np.linalg.norm(queries, axis=1), floors.copy()
+        asked = self._keyed(self._hash(np.pad(queries / lengths[:, None], [(0, 0), (0, 1)]))).T
+        low = np.searchsorted(self.keys, asked)
+        high = low.copy()
+        # The longest match is with a string next to the place where the query's own would stand.
+        differences = np.minimum(*(asked ^ self.keys.take(side, mode="clip") for side in (low - 1, low)))
+        prefix = np.maximum(HASH_BITS - np.frexp(differences.min(axis=1))[1], 0).astype(np.int64)
+        prefix = np.where(floors > -np.inf, self._safe_prefix(floors / lengths / self.radius, miss_rate), prefix)
+
+        is_unseen = np.arange(len(self.vectors)) != own_rows[:, None]
+        climbing, best = np.arange(len(queries)), (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
+        while len(climbing):
+            free_bits = (1 << HASH_BITS - prefix[climbing, None]) - 1
+            wider_low = np.searchsorted(self.keys, asked[climbing] & ~free_bits)
+            wider_high = np.searchsorted(self.keys, asked[climbing] | free_bits, side="right")
+            starts = np.hstack([wider_low, high[climbing]])
+            sizes = np.hstack([low[climbing], wider_high]) - starts
+            low[climbing], high[climbing] = wider_low, wider_high
+
+            enters = np.zeros((len(climbing), len(self.vectors)), dtype=bool)
+            first_cell = np.repeat(np.arange(len(climbing)) * len(self.vectors), sizes.sum(axis=1))
+            enters.ravel()[first_cell + self.rows[ranges(starts.ravel(), sizes.ravel())]] = True
+            enters &= is_unseen[climbing]
+            is_unseen[climbing] ^= enters
+            self.n_scored += np.count_nonzero(enters)
+
+            # A matrix product screens the candidates. Unlike it, einsum adds up every pair in the same order, so
+            # equal vectors tie exactly.
+            rows = np.flatnonzero(enters.any(axis=0))
+            least = floors[climbing] - 1e-9 * self.radius * lengths[climbing]
+            place, column = np.nonzero(enters[:, rows] & (queries[climbing] @ self.vectors[rows].T >= least[:, None]))
+            query, row = climbing[place], rows[column]
+            found = query, row, np.einsum("ij,ij->i", queries[query], self.vectors[row])
+            query, row, score = map(np.append, best, found)
+            order = np.lexsort((row, -score, query))
+            rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+            best = tuple(values[order[rank < k]] for values in (query, row, score))
+            floors[query[order[rank == k - 1]]] = score[order[rank == k - 1]]
+
+            safe = self._safe_prefix(floors / lengths / self.radius, miss_rate)
+            climbing = climbing[prefix[climbing] > safe[climbing]]
+            prefix = np.maximum(prefix - ASCENT_BITS, safe)
+        return best
+
+
+def _bit_agreement(cosines: np.ndarray) -> np.ndarray:
+    """The chance that two vectors lie on one side of a random plane, kept off 0 and 1."""
+    return (1 - np.arccos(cosines.clip(-1, 1)) / np.pi).clip(1e-300, 1 - 1e-12)
+
+
+def _by_length(embeddings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length among some vectors, the rows that have it and their matrix."""
+    sizes = embeddings.value_lengths().to_numpy()
+    for size in np.unique(sizes):
+        rows = np.flatnonzero(sizes == size)
+        yield rows, embeddings.take(rows).flatten().to_numpy().astype(np.float64).reshape(len(rows), size)
+
+
+def _routed_vectors(vectors: DataFrame, route_bits: int, seed: int) -> DataFrame:
+    """One vector per id, with ``dimensions``, ``route`` and ``length``; none that is null, zero or not finite."""
+
+    @F.arrow_udf("route long, length double")
+    def locate(embeddings: pa.Array) -> pa.Array:
+        routes, lengths = np.empty(len(embeddings), dtype=np.int64), np.empty(len(embeddings))
+        for rows, matrix in _by_length(embeddings):
+            planes = np.random.default_rng([seed, 1]).standard_normal((matrix.shape[1], route_bits))
+            routes[rows] = (matrix @ planes > 0) @ (1 << np.arange(route_bits))
+            lengths[rows] = np.linalg.norm(matrix, axis=1)
+        return pa.StructArray.from_arrays([routes, lengths], ["route", "length"])
+
+    is_usable = is_finite_vector("embedding") & F.exists("embedding", lambda value: value != 0)
+    return stored(
+        vectors.where(F.col("vec_id").isNotNull() & is_usable)
         .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
         .agg(F.max("embedding").alias("embedding"))
-        .withColumn("dimensions", F.size("embedding"))
+        .withColumn("place", locate("embedding"))
+        .select("vec_id", "embedding", F.size("embedding").alias("dimensions"), "place.*")
     )
 
 
-def _as_matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Rising ids, and their vectors in double precision."""
-    rows = rows.sort_by("vec_id")
-    values = rows["embedding"].combine_chunks().flatten().to_numpy()
-    return rows["vec_id"].to_numpy(), values.astype(np.float64).reshape(len(rows), -1)
+def _own_part() -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.col("n_parts"))
+
+
+def build_index(vectors: DataFrame, max_k: int = 20, trees: int = 64, seed: int = 0) -> ForestIndex:
+    """Index all of ``vectors`` for searches of up to ``max_k`` neighbors; odd rows fare as in ``search_forest``."""
+    route_bits = min((vectors.count() // SHARD_VECTORS).bit_length(), MAX_ROUTE_BITS)
+    routed = _routed_vectors(vectors, route_bits, seed)
+    routes = stored(
+        routed.groupBy(*ROUTE).agg(
+            F.ceil(F.count("*") / SHARD_VECTORS).alias("n_parts"), F.max("length").alias("longest")
+        )
+    )
+    n_shards, radius = routes.agg(F.sum("n_parts"), F.max("longest")).first()
+    routes = broadcast_if_small(routes.drop("longest"))
+
+    def plant(members: pa.Table) -> pa.Table:
+        members = members.sort_by("vec_id")
+        embeddings = members["embedding"].combine_chunks()
+        ((_, matrix),) = _by_length(embeddings)
+        # Of equal vectors only the smallest ids can ever be found, so a crowd of copies needs no more in its trees.
+        copy_no = pd.Series([row.tobytes() for row in matrix]).pipe(lambda rows: rows.groupby(rows).cumcount())
+        kept = np.flatnonzero(copy_no <= max_k)
+        strings, rows = HashForest(matrix[kept], trees, seed).packed
+        ids, values = members["vec_id"].to_numpy()[kept], embeddings.take(kept).flatten().to_numpy()
+        forest = {"ids": [ids], "values": [values], "strings": [strings], "rows": [rows]}
+        return pa.table({name: members[name][:1] for name in SHARD} | forest)
+
+    values = dict(routed.dtypes)["embedding"]
+    schema = f"dimensions int, route long, part long, ids array<long>, values {values}, strings binary, rows binary"
+    dealt = routed.join(routes, ROUTE).withColumn("part", _own_part()).repartition(2 * (n_shards or 1), *SHARD)
+    shards = stored(dealt.groupBy(*SHARD).applyInArrow(plant, schema))
+    return ForestIndex(shards, routes, route_bits, radius or 1.0, max_k, seed)
+
+
+def _search_shards(index: ForestIndex, visits: DataFrame, k: int, miss_rate: float, tally: Accumulator) -> DataFrame:
+    """For each of the ``visits`` of a query to a shard, its ``k`` best there that reach its ``floor``."""
+    seed = index.seed
+
+    def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
+        ids = shard["ids"][0].values.to_numpy()
+        matrix = shard["values"][0].values.to_numpy().astype(np.float64).reshape(len(ids), -1)
+        packed = shard["strings"][0].as_py(), shard["rows"][0].as_py()
+        forest = HashForest(matrix, len(packed[0]) // (4 * len(ids)), seed, packed)
+        found = [pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()]
+        for batch in block.combine_chunks().to_batches(CLIMBING_QUERIES):
+            query_ids = batch["vec_id"].to_numpy()
+            own_rows = np.where(np.isin(query_ids, ids), np.searchsorted(ids, query_ids), -1)
+            for _, queries in _by_length(batch["embedding"]):
+                query, row, score = forest.search(queries, own_rows, batch["floor"].to_numpy(), k, miss_rate)
+                found.append(pa.table({"query_id": query_ids[query], "vec_id": ids[row], "score": score}))
+        tally.add(int(forest.n_scored))
+        return pa.concat_tables(found)
+
+    sizes = stored(visits.groupBy(*SHARD).agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("n_blocks")))
+    blocks = visits.join(broadcast_if_small(sizes), SHARD)
+    blocks = blocks.withColumn("block", F.pmod(F.hash("vec_id"), F.col("n_blocks")))
+    copies = index.shards.join(sizes.hint("shuffle_hash"), SHARD)
+    copies = copies.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))).drop("n_blocks")
+
+    # A block is little data but much work, so the number of tasks is not left to adaptive execution.
+    n_tasks = min(2 * (sizes.agg(F.sum("n_blocks")).first()[0] or 1), 1 << 20)
+    blocks, copies = (side.repartition(n_tasks, *SHARD, "block").groupBy(*SHARD, "block") for side in (blocks, copies))
+    return blocks.cogroup(copies).applyInArrow(search_shard, "query_id long, vec_id long, score double")
+
+
+def _routes_in_reach(asked: DataFrame, index: ForestIndex, miss_rate: float) -> DataFrame:
+    """Each query once for every ``route`` in which a vector that reaches its ``floor`` may well lie."""
+    n_bits = index.route_bits
+
+    @F.arrow_udf("long")
+    def likely_flips(cosines: pa.Array) -> pa.Array:
+        agrees, flips = _bit_agreement(cosines.to_numpy())[:, None], np.arange(n_bits)
+        chances = np.array([math.comb(n_bits, n) for n in flips]) * (1 - agrees) ** flips * agrees ** (n_bits - flips)
+        return pa.array((chances.cumsum(axis=1) < 1 - miss_rate).sum(axis=1))
+
+    # Bit by bit, a route that has flips left is joined by its flipped twin.
+    route = F.col("route")
+    reached = asked.withColumns({"home": route, "flips": likely_flips(F.col("floor") / F.col("length") / index.radius)})
+    has_flips_left = F.bit_count(route.bitwiseXOR(F.col("home"))) < F.col("flips")
+    for bit in range(n_bits):
+        twins = F.when(has_flips_left, F.array(route, route.bitwiseXOR(1 << bit))).otherwise(F.array(route))
+        reached = reached.withColumn("route", F.explode(twins))
+    return reached
+
+
+def search_index(
+    index: ForestIndex, queries: DataFrame, k: int = 20, miss_rate: float = 0.05, tally: Accumulator | None = None
+) -> DataFrame:
+    """What ``search_forest`` returns, from an index built before. ``tally`` counts the candidates that are scored."""
+    if not 1 <= k <= index.max_k:
+        raise ValueError(f"This index serves from 1 to {index.max_k} neighbors.")
+    tally = tally or queries.sparkSession.sparkContext.accumulator(0)
+    asked = _routed_vectors(queries, index.route_bits, index.seed)
+
+    # Half of the allowed misses go to the choice of routes, and half to the trees.
+    homes = asked.join(index.routes, ROUTE).withColumns({"part": _own_part(), "floor": F.lit(-math.inf)})
+    at_home = stored(_search_shards(index, homes, k, miss_rate / 2, tally))
+    floors = at_home.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score"))).toDF("vec_id", "floor")
+    bounded = asked.join(floors.hint("merge"), "vec_id", "left").fillna(-math.inf, ["floor"])
+    others = (
+        _routes_in_reach(bounded, index, miss_rate / 2)
+        .join(index.routes, ROUTE)
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+        .where((F.col("route") != F.col("home")) | (F.col("part") != _own_part()))
+    )
+    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return (
+        _search_shards(index, others, k, miss_rate / 2, tally)
+        .union(at_home)
+        .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
+        .where(F.col("rank") <= k)
+    )
 
 
 def search_forest(
-    vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 128, miss_rate: float = 0.05, seed: int = 0
+    vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 64, miss_rate: float = 0.05, seed: int = 0
 ) -> DataFrame:
     """For each of ``queries``, the ``k`` of ``vectors`` found with the largest inner product.
 
@@ -124,46 +292,7 @@ def search_forest(
     """
     if min(k, trees) < 1:
         raise ValueError("k and trees must be positive.")
-    shards = max(1, math.ceil(vectors.count() / SHARD_VECTORS))
-    blocks = max(1, math.ceil(queries.count() / BLOCK_QUERIES))
-    indexed = (
-        _usable_vectors(vectors)
-        .withColumn("shard", F.pmod(F.hash("vec_id"), F.lit(shards)))
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    )
-    asked = (
-        _usable_vectors(queries)
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-        .withColumn("block", F.pmod(F.hash("vec_id"), F.lit(blocks)))
-    )
-
-    def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not len(shard) or not len(block):
-            return pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()
-        ids, matrix = _as_matrix(shard)
-        query_ids, query_matrix = _as_matrix(block)
-        own_rows = np.where(np.isin(query_ids, ids), np.searchsorted(ids, query_ids), -1)
-        rows, scores = zip(*HashForest(matrix, trees, seed).search(query_matrix, own_rows, k, miss_rate))
-        return pa.table(
-            {
-                "query_id": np.repeat(query_ids, [len(found) for found in rows]),
-                "vec_id": ids[np.concatenate(rows)],
-                "score": np.concatenate(scores),
-            }
-        )
-
-    # A tile is little data but much work, so the number of tasks is fixed here and not left to adaptive execution.
-    tile = ("dimensions", "shard", "block")
-    tasks = min(4 * shards * blocks, 1 << 20)
-    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        indexed.repartition(tasks, *tile)
-        .groupBy(*tile)
-        .cogroup(asked.repartition(tasks, *tile).groupBy(*tile))
-        .applyInArrow(search_shard, "query_id long, vec_id long, score double")
-        .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-    )
+    return search_index(build_index(vectors, k, trees, seed), queries, k, miss_rate)
 
 
 def embedding_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,17 +30,36 @@ def test_recall_over_several_shards_and_blocks(spark, monkeypatch, tmp_path, len
     assert (found["score"] >= np.repeat(twentieth, 20) - 1e-9).mean() >= 0.95
 
 
-def test_a_query_in_a_tight_cluster_stops_long_before_the_root(monkeypatch):
+def test_a_query_in_a_tight_cluster_stops_long_before_the_root():
     rng = np.random.default_rng(1)
     vectors = np.repeat(rng.normal(size=(100, 32)), 40, axis=0) + rng.normal(0, 0.1, (4_000, 32))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    forest, scored = hash_forest.HashForest(vectors, trees=32, seed=0), []
-    monkeypatch.setattr(np, "einsum", lambda _, rows, query: scored.append(len(rows)) or rows @ query)
+    forest = hash_forest.HashForest(vectors, trees=32, seed=0)
 
-    ((rows, _),) = forest.search(vectors[:1], np.array([0]), k=20, miss_rate=0.05)
+    _, rows, _ = forest.search(vectors[:1], np.array([0]), np.array([-np.inf]), k=20, miss_rate=0.05)
 
-    assert set(rows) < set(range(1, 40))
-    assert sum(scored) < 200
+    assert len(rows) == 20 and set(rows) < set(range(1, 40))
+    assert forest.n_scored < 200
+
+
+def test_one_index_serves_several_searches_that_skip_most_routes(spark, monkeypatch):
+    monkeypatch.setattr(hash_forest, "SHARD_VECTORS", 200)
+    rng = np.random.default_rng(2)
+    vectors = np.repeat(rng.normal(size=(50, 32)), 80, axis=0) + rng.normal(0, 0.05, (4_000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    index, tally = hash_forest.build_index(table), spark.sparkContext.accumulator(0)
+
+    for remainder, k in enumerate((5, 20)):
+        queries = table.where(F.col("vec_id") % 40 == remainder)
+        found = hash_forest.search_index(index, queries, k, tally=tally).toPandas()
+        kth = np.sort(vectors[remainder::40] @ vectors.T)[:, -k - 1]
+        assert len(found) == 100 * k and (found["score"] >= kth[found["query_id"] // 40] - 1e-9).mean() >= 0.95
+
+    assert tally.value < 0.03 * 200 * len(vectors)
+    sure = spark.createDataFrame([(6, 0.999, 1.0)], "route long, floor double, length double")
+    reached = hash_forest._routes_in_reach(sure, index, miss_rate=0.025).collect()
+    assert sorted(row.route for row in reached) == [2, 4, 6, 7, 14, 22]
 
 
 def test_ties_odd_vectors_and_few_candidates(spark):
