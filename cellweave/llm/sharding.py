@@ -25,6 +25,32 @@ MAX_BROADCAST_STRETCHES = 2**19
 N_SHARDS = 24
 RECORD_HEADER_BYTES = 8
 
+# What document_shards returns, for DuckDB, which has no CRC-32 function for the remaining column.
+SHARD_MANIFEST_SQL = """
+WITH RECURSIVE jumps(key, state, shard) AS (
+    SELECT DISTINCT COALESCE(doc_id, 0) AS key, (key + (1::HUGEINT << 64)) % (1::HUGEINT << 64), 0::BIGINT
+    FROM documents
+    UNION ALL
+    SELECT
+        key,
+        (state * 2862933555777941757 + 1) % (1::HUGEINT << 64) AS drawn,
+        FLOOR((shard + 1) * (2 ** 31 / ((drawn >> 33) + 1)::DOUBLE))::BIGINT
+    FROM jumps
+    WHERE shard < 25
+),
+homes AS (
+    SELECT key, MAX(shard) FILTER (shard < 24) AS shard, MAX(shard) FILTER (shard < 25) AS grown FROM jumps GROUP BY key
+)
+SELECT
+    doc_id,
+    STRLEN(COALESCE(text, '')) + 8 AS size,
+    'key' AS law,
+    shard::INT AS shard,
+    ROW_NUMBER() OVER (PARTITION BY shard ORDER BY MD5(COALESCE(doc_id::TEXT, '')), size) - 1 AS slot,
+    grown::INT AS grown_shard
+FROM documents JOIN homes ON key = COALESCE(doc_id, 0)
+"""
+
 
 def _jump(walk: Column) -> Column:
     """Move a key to its next shard and draw the one after.
@@ -83,7 +109,7 @@ def assign_shards(
 ) -> DataFrame:
     """Add ``shard``, which only ``key`` and ``n_shards`` decide, and ``slot``, gapless from 0 within the shard.
 
-    Slots follow a hash of ``doc_id``: a fixed shuffle, in which rows keep their order when shards are appended. A
+    Slots follow the MD5 of ``doc_id``: a fixed shuffle, in which rows keep their order when shards are appended. A
     shard is numbered in many stretches of that hash, each from the total of those before it, so neither a large
     shard nor a very common ``key``, such as a source or the text of many copies, is sorted in one task.
 
@@ -98,13 +124,15 @@ def assign_shards(
         F.struct("*").alias("doc"),
         # Knowing that there is no null keeps the optimizer from copying the loop into a filter.
         F.coalesce(shard, F.lit(0)).alias("shard"),
-        F.xxhash64("doc_id").alias("draw"),
-    ).withColumn("stretch", F.shiftright("draw", 64 - stretch_bits))
+        F.md5(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))).alias("draw"),
+    )
+    leading_bits = F.coalesce(F.conv(F.left("draw", F.lit(8)), 16, 10).cast("long"), F.lit(0))
+    placed = placed.withColumn("stretch", F.shiftright(leading_bits, 32 - stretch_bits))
 
     so_far = F.sum("count").over(Window.partitionBy("shard").orderBy("stretch"))
     offsets = placed.groupBy("shard", "stretch").count().withColumn("offset", so_far - F.col("count"))
     is_small = n_shards << stretch_bits <= MAX_BROADCAST_STRETCHES
-    order = ["draw", *(F.col("doc")[name] for name in ("doc_id", *tie_breakers))]
+    order = ["draw", *(F.col("doc")[name] for name in tie_breakers)]
     slot = F.col("offset") + F.row_number().over(Window.partitionBy("shard", "stretch").orderBy(*order)) - 1
     kept = [F.col("doc")[name].alias(name) for name in docs.drop("shard", "slot").columns]
     numbered = placed.join(offsets.hint("broadcast" if is_small else "merge"), ["shard", "stretch"])

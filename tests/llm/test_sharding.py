@@ -5,6 +5,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -99,3 +100,13 @@ def test_the_manifest_needs_no_python_and_shuffles_no_text(spark):
 
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "RDD", "SinglePartition"))
     assert plan.count("ReadSchema: struct<doc_id:bigint>") == 1
+
+
+def test_the_manifest_equals_its_sql(spark):
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    database = duckdb.connect()
+    database.read_parquet(f"{folder}/documents.parquet").create_view("documents")
+
+    found = sharding.document_shards(spark, folder).drop("text_crc32")
+
+    assert sorted(found.collect()) == sorted(database.sql(sharding.SHARD_MANIFEST_SQL).fetchall())
