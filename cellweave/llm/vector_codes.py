@@ -27,6 +27,55 @@ SLICE_VECTORS = 4096
 TOO_FAR = np.iinfo(np.uint64).max
 MAX_ERROR = np.iinfo(np.int64).max
 
+# What compressed_embeddings returns, for DuckDB, where ids are unique and all vectors are equally long.
+PRODUCT_CODES_SQL = """
+WITH RECURSIVE components AS (
+    SELECT
+        vec_id, label, place, place // (LEN(embedding) // 8) AS part,
+        FLOOR(4096 * embedding[place + 1]::DOUBLE)::BIGINT AS x
+    FROM embeddings, UNNEST(RANGE(LEN(embedding))) AS places(place)
+    WHERE LEN(LIST_FILTER(embedding, lambda value: ISFINITE(value))) = LEN(embedding)
+),
+books AS (
+    SELECT 0 AS n_fits, DENSE_RANK() OVER (ORDER BY vec_id) - 1 AS entry, place, x AS center
+    FROM components
+    QUALIFY entry < 16
+    UNION ALL (
+        WITH nearest AS (
+            SELECT vec_id, part, entry FROM components JOIN books USING (place) GROUP BY vec_id, part, entry
+            QUALIFY ROW_NUMBER() OVER (PARTITION BY vec_id, part ORDER BY SUM((x - center) * (x - center)), entry) = 1
+        ),
+        means AS (
+            SELECT entry, place, FLOOR(SUM(x) / COUNT(*))::BIGINT AS mean
+            FROM components JOIN nearest USING (vec_id, part)
+            GROUP BY ALL
+        )
+        SELECT n_fits + 1, entry, place, COALESCE(mean, center) FROM books LEFT JOIN means USING (entry, place)
+        WHERE n_fits < 6
+    )
+),
+fitted AS (
+    SELECT * FROM books WHERE n_fits = 6
+),
+assigned AS (
+    SELECT vec_id, label, part, entry, SUM((x - center) * (x - center)) AS distance
+    FROM components JOIN fitted USING (place)
+    GROUP BY vec_id, label, part, entry
+    QUALIFY ROW_NUMBER() OVER (PARTITION BY vec_id, part ORDER BY distance, entry) = 1
+)
+SELECT
+    vec_id,
+    STRING_AGG(PRINTF('%02x', entry), '' ORDER BY part) AS code,
+    SUM(distance)::BIGINT AS error,
+    (SUM(SUM(distance)) OVER (PARTITION BY label))::BIGINT AS label_error,
+    (
+        SELECT SHA256(STRING_AGG(center::TEXT, ',' ORDER BY part, entry, place))
+        FROM fitted JOIN (SELECT DISTINCT place, part FROM components) USING (place)
+    ) AS codebooks_sha256
+FROM assigned
+GROUP BY vec_id, label
+"""
+
 
 class Codebooks(NamedTuple):
     """The entries of every part position, for vectors of ``dimensions`` components scaled by ``scale``."""

@@ -5,6 +5,7 @@ import math
 import os
 from collections import Counter
 
+import duckdb
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -88,11 +89,15 @@ def test_codes_equal_brute_force(spark, monkeypatch, tmp_path, n_rows, center, s
     assert sorted(found.collect()) == brute_force_codes(rows)
 
 
-def test_the_supplied_embeddings_equal_brute_force(spark):
+def test_the_supplied_embeddings_equal_brute_force_and_sql(spark):
     folder = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
     rows = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding", "label").collect()
+    database = duckdb.connect()
+    database.read_parquet(f"{folder}/embeddings.parquet").create_view("embeddings")
 
-    assert sorted(vector_codes.compressed_embeddings(spark, folder).collect()) == brute_force_codes(rows)
+    found = sorted(vector_codes.compressed_embeddings(spark, folder).collect())
+
+    assert found == brute_force_codes(rows) == sorted(database.sql(vector_codes.PRODUCT_CODES_SQL).fetchall())
 
 
 def test_decoding_leaves_exactly_the_reported_error_and_odd_rows_stay(spark):
