@@ -40,6 +40,16 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(lookup) if n_rows <= max_rows and (n_bytes or 0) <= MAX_BROADCAST_BYTES else lookup
 
 
+def join_crowded(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Join ``rows`` of cells to the ``lookup`` row of their ``key``, which a crowd of equal cells may share.
+
+    The crowd is spread over many salts, and a lookup row is copied to just the salts that its cells use.
+    """
+    salted = rows.withColumn("salt", F.pmod(F.hash("cell_id"), F.lit(SALTS)))
+    copies = salted.select(key, "salt").distinct().join(lookup.hint("merge"), key)
+    return salted.join(copies.hint("merge"), [key, "salt"]).drop("salt")
+
+
 def collect_bounded(catalogue: DataFrame, limit: int) -> list[Row]:
     """Bring a catalogue into memory, sorted. One that outgrew its bound is refused, never cut."""
     rows = catalogue.orderBy(*catalogue.columns).limit(limit + 1).collect()

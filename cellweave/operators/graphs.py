@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellweave.functions.counts import SALTS, broadcast_if_small
+from cellweave.functions.counts import SALTS, broadcast_if_small, join_crowded
 from cellweave.functions.hashed_search import nearest_among
 from cellweave.functions.search import APPROXIMATE_REACH, embedded_cells, nearby_blocks
 from cellweave.functions.storage import UNTRIMMED, ensure_checkpoint_dir, job_folder, stored
@@ -371,7 +371,7 @@ def louvain(graph: CellGraph, resolutions: Sequence[float]) -> DataFrame:
         )
     labels = settle_communities(links, stored(labels), total_weight) if total_weight else labels
 
-    members = graph.members.join(labels, "node")
+    members = join_crowded(graph.members, labels, "node").checkpoint()
     largest_first = Window.partitionBy("resolution").orderBy(F.col("cluster_size").desc(), "first_cell")
     clusters = (
         members.groupBy("resolution", "community")
