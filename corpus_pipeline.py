@@ -18,6 +18,18 @@ from cellweave.llm.language import keep_known_languages, train_language_models
 from cellweave.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from cellweave.llm.packing import pack_documents
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+TEXT_BATCH_BYTES = 4 << 20
+
+
+def _bound_text_batches(spark: SparkSession) -> None:
+    """Send texts to Python in small batches, unless the session has a bound of its own.
+
+    Each task holds several copies of its batch outside the heap, and the operators take a megabyte at a time anyway.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, TEXT_BATCH_BYTES)
+
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that ``lang`` names, and drop the texts that fit none of them or have no letter.
@@ -25,6 +37,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Null and empty texts go, and repeated rows fare alike. A language with a single text keeps it. If no row has a
     ``lang``, there is nothing to compare with, and every text with a letter stays.
     """
+    _bound_text_batches(spark)
     return keep_known_languages(docs, train_language_models(docs), out_of_fold=True)
 
 
@@ -33,6 +46,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null texts are copies of the empty one. A repeated id keeps one row, and rows without an id all stay.
     """
+    _bound_text_batches(spark)
     return drop_near_duplicates(docs, find_near_duplicates(docs))
 
 
@@ -41,6 +55,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Rows without a passage, null and empty texts among them, stay as they are, and repeated rows fare alike.
     """
+    _bound_text_batches(spark)
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     cleaned = remove_benchmark_passages(docs, benchmark)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
@@ -48,12 +63,14 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask credentials and the parts linked to them. No row is dropped, and null or empty texts stay so."""
+    _bound_text_batches(spark)
     masked = redact_credentials(docs)
     return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the texts and cut them into the pieces of sequences of 4,096 tokens, each with its ids."""
+    _bound_text_batches(spark)
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return pack_documents(docs, tokenizer_file, end_id=2).withColumn("ids_crc32", F.crc32("token_bytes"))
 
