@@ -7,6 +7,7 @@ Charikar and Li, 2011). Unlike region borders, neither step needs few dimensions
 """
 
 import logging
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -42,6 +43,8 @@ PLANE_SAMPLE_CELLS = 1024
 # A block of cells fetches the vectors of all their circles: at most so many values, or 256 MB.
 BLOCK_VALUES = 2**25
 CHUNK_VALUES = 2**20
+# Lists are kept this many times as long as asked for, since near misses lead to the neighbors that noise hides.
+LIST_SURPLUS = 1.8
 # The lists have settled when a round improves less than this share of their entries.
 SETTLED_SHARE = 0.01
 
@@ -203,23 +206,26 @@ def hashed_neighbors(points: DataFrame, k: int, metric: Metric = EUCLIDEAN, seed
     if points.isEmpty():
         return HashedNeighbors(closest(spark.createDataFrame([], NEIGHBOR_SCHEMA), k), 0)
 
+    n_listed = math.ceil(LIST_SURPLUS * k)
+
     def best_of(found: DataFrame) -> DataFrame:
         once = found.repartition("scope", "cell_id").groupBy("scope", "cell_id", "neighbor_id")
-        return stored(closest(once.agg(*(F.min(name).alias(name) for name in ("distance", "is_new"))), k))
+        return stored(closest(once.agg(*(F.min(name).alias(name) for name in ("distance", "is_new"))), n_listed))
 
     tally = spark.sparkContext.accumulator(0)
     positions = _bucket_positions(points, metric, seed)
-    buckets = _runs_of(positions, max(BUCKET_CELLS, 2 * (k + 1)))
-    lists = best_of(_search_buckets(points, buckets, k, metric, tally).withColumn("is_new", F.lit(True)))
+    buckets = _runs_of(positions, max(BUCKET_CELLS, 2 * (n_listed + 1)))
+    lists = best_of(_search_buckets(points, buckets, n_listed, metric, tally).withColumn("is_new", F.lit(True)))
 
     width = metric.coordinates(points.limit(1).toArrow()["vector"].combine_chunks()).shape[1]
-    blocks = _runs_of(positions.where(F.col("table") == 0), min(BLOCK_VALUES // (2 * k * width) + 1, BUCKET_CELLS))
+    block_cells = min(BLOCK_VALUES // (2 * n_listed * width) + 1, BUCKET_CELLS)
+    blocks = _runs_of(positions.where(F.col("table") == 0), block_cells).drop("table")
     while (share := lists.agg(F.avg(F.col("is_new").cast("int"))).first()[0] or 0) > SETTLED_SHARE:
         log.info("%.1f%% of the neighbors are new after %d comparisons.", 100 * share, tally.value)
-        better = _neighbors_of_neighbors(points, lists, blocks.drop("table"), k, metric, tally)
+        better = _neighbors_of_neighbors(points, lists, blocks, n_listed, metric, tally)
         stale = lists.drop("neighbor_rank").withColumn("is_new", F.lit(False))
         lists = best_of(stale.unionByName(better.withColumn("is_new", F.lit(True))))
-    return HashedNeighbors(lists.drop("is_new"), tally.value)
+    return HashedNeighbors(lists.where(F.col("neighbor_rank") <= k).drop("is_new"), tally.value)
 
 
 def nearest_among(

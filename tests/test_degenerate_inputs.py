@@ -24,6 +24,8 @@ def folders(tmp_path_factory):
         ("empty", "ingest_sample_folders", 0),
         ("empty", "save_and_load_atlas", 0),
         ("empty", "spectral_layout", 0),
+        ("empty", "integrate_samples", 0),
+        ("one_cell", "shared_trunk_curves", 0),
         ("one_cell", "variable_genes", 0),
         ("one_cell", "gene_dispersions", 0),
         ("one_cell", "graph_communities", 2),
@@ -32,6 +34,9 @@ def folders(tmp_path_factory):
         ("no_counts", "pca_cell_scores", 0),
         ("no_counts", "communication_permutation_test", 0),
         ("no_counts", "copy_number_profile", 0),
+        ("no_counts", "sample_merge_tree", 15),
+        ("no_counts", "tf_target_importance", 0),
+        ("no_counts", "reroot_saved_tree", 0),
     ],
 )
 def test_number_of_rows(spark, folders, atlas, job, n_rows):
