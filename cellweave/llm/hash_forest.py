@@ -12,6 +12,7 @@ vector can differ, so it then visits only those shards, and climbs no higher in
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +28,7 @@ from cellweave.llm.integer_vectors import is_finite_vector
 from cellweave.llm.words import ranges
 
 HASH_BITS = 32
-ASCENT_BITS = 2
+ASCENT_BITS = 4
 MAX_ROUTE_BITS = 22
 # Well under 2^16, so that a row of a shard takes two bytes.
 SHARD_VECTORS = 16_384
@@ -216,9 +217,9 @@ def _search_shards(index: ForestIndex, visits: DataFrame, k: int, miss_rate: flo
         return pa.concat_tables(found)
 
     sizes = stored(visits.groupBy(*SHARD).agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("n_blocks")))
-    blocks = visits.join(broadcast_if_small(sizes), SHARD)
-    blocks = blocks.withColumn("block", F.pmod(F.hash("vec_id"), F.col("n_blocks")))
-    copies = index.shards.join(sizes.hint("shuffle_hash"), SHARD)
+    sizes = broadcast_if_small(sizes)
+    blocks = visits.join(sizes, SHARD).withColumn("block", F.pmod(F.hash("vec_id"), F.col("n_blocks")))
+    copies = index.shards.join(sizes, SHARD)
     copies = copies.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))).drop("n_blocks")
 
     # A block is little data but much work, so the number of tasks is not left to adaptive execution.
@@ -227,15 +228,15 @@ def _search_shards(index: ForestIndex, visits: DataFrame, k: int, miss_rate: flo
     return blocks.cogroup(copies).applyInArrow(search_shard, "query_id long, vec_id long, score double")
 
 
-def _routes_in_reach(asked: DataFrame, index: ForestIndex, miss_rate: float) -> DataFrame:
-    """Each query once for every ``route`` in which a vector that reaches its ``floor`` may well lie."""
+def _routes_in_reach(asked: DataFrame, index: ForestIndex, max_flips: int, miss_rate: float) -> DataFrame:
+    """Each query once for every ``route`` within ``max_flips`` in which a vector above its ``floor`` may well lie."""
     n_bits = index.route_bits
 
     @F.arrow_udf("long")
     def likely_flips(cosines: pa.Array) -> pa.Array:
         agrees, flips = _bit_agreement(cosines.to_numpy())[:, None], np.arange(n_bits)
         chances = np.array([math.comb(n_bits, n) for n in flips]) * (1 - agrees) ** flips * agrees ** (n_bits - flips)
-        return pa.array((chances.cumsum(axis=1) < 1 - miss_rate).sum(axis=1))
+        return pa.array((chances.cumsum(axis=1) < 1 - miss_rate).sum(axis=1).clip(max=max_flips))
 
     # Bit by bit, a route that has flips left is joined by its flipped twin.
     route = F.col("route")
@@ -258,22 +259,25 @@ def search_index(
 
     # Half of the allowed misses go to the choice of routes, and half to the trees.
     homes = asked.join(index.routes, ROUTE).withColumns({"part": _own_part(), "floor": F.lit(-math.inf)})
-    at_home = stored(_search_shards(index, homes, k, miss_rate / 2, tally))
-    floors = at_home.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score"))).toDF("vec_id", "floor")
-    bounded = asked.join(floors.hint("merge"), "vec_id", "left").fillna(-math.inf, ["floor"])
-    others = (
-        _routes_in_reach(bounded, index, miss_rate / 2)
-        .join(index.routes, ROUTE)
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
-        .where((F.col("route") != F.col("home")) | (F.col("part") != _own_part()))
-    )
-    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        _search_shards(index, others, k, miss_rate / 2, tally)
-        .union(at_home)
-        .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-    )
+    best = _search_shards(index, homes, k, miss_rate / 2, tally)
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    flipped = F.bit_count(F.col("route").bitwiseXOR(F.col("home")))
+
+    # The few closest routes come first, since what they add to the k-th score rules out most of the others.
+    rings = [flips for flips in (1, 2) if 2 * flips < index.route_bits]
+    for done, flips in pairwise([-1, *rings, index.route_bits]):
+        best = stored(best.withColumn("rank", rank).where(F.col("rank") <= k))
+        floors = best.where(F.col("rank") == k).select("query_id", "score").toDF("vec_id", "floor")
+        bounded = asked.join(floors.hint("merge"), "vec_id", "left").fillna(-math.inf, ["floor"])
+        visits = (
+            _routes_in_reach(bounded, index, flips, miss_rate / 2)
+            .where(flipped > done)
+            .join(index.routes, ROUTE)
+            .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+            .where((flipped > 0) | (F.col("part") != _own_part()))
+        )
+        best = _search_shards(index, visits, k, miss_rate / 2, tally).union(best.drop("rank"))
+    return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def search_forest(

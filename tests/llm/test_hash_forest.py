@@ -58,7 +58,7 @@ def test_one_index_serves_several_searches_that_skip_most_routes(spark, monkeypa
 
     assert tally.value < 0.03 * 200 * len(vectors)
     sure = spark.createDataFrame([(6, 0.999, 1.0)], "route long, floor double, length double")
-    reached = hash_forest._routes_in_reach(sure, index, miss_rate=0.025).collect()
+    reached = hash_forest._routes_in_reach(sure, index, max_flips=5, miss_rate=0.025).collect()
     assert sorted(row.route for row in reached) == [2, 4, 6, 7, 14, 22]
 
 
