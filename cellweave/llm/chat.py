@@ -5,7 +5,7 @@ becomes ``<\|``, so no text can forge a turn, and dropping the backslashes again
 
 An example repeats all turns before its reply, so a conversation's output grows with the square of its length.
 To keep rows and tasks bounded, a very long conversation is cut between turns into parts, and its later examples
-come as several rows. All other examples are one row. A long conversation is also numbered in stretches of turns,
+come as several rows, which ``whole_examples`` joins. A long conversation is also numbered in stretches of turns,
 each in its own task, from totals that are summed before any text is shuffled.
 """
 
@@ -149,6 +149,20 @@ def expand_prefix_targets(turns: DataFrame, keep_unanswered: bool = False, part_
     return last_rows.unionByName(earlier_rows, allowMissingColumns=True)
 
 
+def whole_examples(examples: DataFrame) -> DataFrame:
+    """One row per example, with the loss offsets in its whole text. Each example must then fit in one row."""
+    is_long, start = F.col("is_long"), F.col("part_start")
+    joined = (
+        examples.where(is_long)
+        .groupBy("conv_id", "n_turns", "is_whole")
+        .agg(
+            F.array_join(F.sort_array(F.collect_list(F.struct(start, "text")))["text"], "").alias("text"),
+            *(F.max(start + F.col(name)).alias(name) for name in ("loss_start", "loss_end")),
+        )
+    )
+    return examples.where(~is_long).drop(is_long, start).unionByName(joined)
+
+
 def parse_turns(text: Column) -> Column:
     """The turns in a row's formatted text, as an array of their original ``role`` and ``text``."""
 

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from cellweave.llm.chat import expand_prefix_targets
+from cellweave.llm.chat import expand_prefix_targets, whole_examples
 from cellweave.llm.chat_audit import audit_examples
 
 
@@ -30,3 +30,12 @@ def test_digests_are_those_of_the_turns_and_every_row_is_measured(spark, surplus
         whole_digest, loss_digest = (hashlib.sha256(joined.encode()).hexdigest() for joined in (whole, loss))
         assert report.pop(conv_id) == (9, whole_digest, len(loss), loss_digest, formatted[conv_id])
     assert report == {} and audit_examples(examples.limit(0)).isEmpty()
+
+
+def test_joined_examples_do_not_depend_on_the_size_of_parts(spark):
+    rows = [(conv_id, turn, ("user", "assistant")[turn % 2], "k" * turn) for conv_id in (1, None) for turn in range(8)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+
+    whole, joined = (Counter(whole_examples(expand_prefix_targets(turns, part_chars=n)).collect()) for n in (10**6, 50))
+
+    assert joined == whole and whole.total() == 8
