@@ -5,8 +5,9 @@ the same loss on the confirmed texts, therefore estimates the loss on the clean
 model that overfits drives this estimate below zero, so training climbs back whenever it is negative. That is the
 non-negative positive-unlabelled risk estimator of Kiryo et al. (2017).
 
-The model is linear in the density of words and word stems. Spark picks its vocabulary from counts over all
-unlabelled text and scores every document; only the fit runs in numpy, on a sample of bounded size.
+The model is linear in the density of words and word stems. Where a text has no spaces, a stem starts at every
+character. Spark picks the vocabulary from counts over all unlabelled text and scores every document; only the fit
+runs in numpy, on a sample that is bounded in rows and bytes.
 """
 
 import math
@@ -16,18 +17,27 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellweave.llm.words import hash_spans, split_words, text_slices
+from cellweave.functions.storage import ensure_checkpoint_dir
+from cellweave.llm.words import hash_spans, ranges, split_words, text_slices
 
 STEM_BYTES = 4
+# The characters of scripts without spaces begin with a byte from this one on, and their stems are pairs of them.
+WIDE_LEAD_BYTE = 0xE0
+WIDE_STEM_BYTES = 6
+# Anything longer than the longest word is a run of words, one for every so many bytes.
+LONGEST_WORD_BYTES = 24
+RUN_BYTES_PER_WORD = 6
 # A density is a count per hundred words. This many words are added to every text, so that one word in a very
 # short text does not weigh like a tirade.
 SMOOTHING_WORDS = 100
 # A term must be this many times as common in toxic texts as in all, with at least this log-likelihood ratio.
 MIN_ENRICHMENT = 1.5
 MIN_EVIDENCE = 4.0
+# The bit set that spares tasks from counting most other terms has this size, however many terms it holds.
+SIEVE_BYTES = 2**20
 
 
 class ToxicityModel(NamedTuple):
@@ -59,12 +69,23 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def _term_occurrences(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row and hash of every word and of every longer word's stem, and each text's number of words."""
+    """The row and hash of every word and stem, and each text's number of words.
+
+    Stems stand at the start of longer words, and at every further character of a run without spaces.
+    """
     words = split_words(texts)
+    data, size = np.frombuffer(words.folded, np.uint8), words.end - words.start
     rows = np.repeat(np.arange(len(texts)), np.diff(words.first))
-    longer = np.flatnonzero(words.end - words.start > STEM_BYTES)
-    stems = ~hash_spans(words.folded, words.start[longer], words.start[longer] + STEM_BYTES)
-    return np.append(rows, rows[longer]), np.append(words.hashes, stems).view(np.int64), np.diff(words.first)
+    longer = np.flatnonzero(size > STEM_BYTES)
+    runs = np.flatnonzero((size > LONGEST_WORD_BYTES) | (data[words.start] >= WIDE_LEAD_BYTE))
+
+    word = np.append(longer, np.repeat(runs, size[runs] - 1))
+    start = np.append(words.start[longer], ranges(words.start[runs] + 1, size[runs] - 1))
+    end = start + np.where(data[start] >= WIDE_LEAD_BYTE, WIDE_STEM_BYTES, STEM_BYTES)
+    is_stem = (data[start] & 0xC0 != 0x80) & (end <= words.end[word])
+    stems = ~hash_spans(words.folded, start[is_stem], end[is_stem])
+    n_words = np.diff(words.first) + np.bincount(rows[runs], size[runs] // RUN_BYTES_PER_WORD, len(texts))
+    return np.append(rows, rows[word[is_stem]]), np.append(words.hashes, stems).view(np.int64), n_words
 
 
 def _densities(texts: list[bytes], vocabulary: pd.Index) -> Densities:
@@ -76,46 +97,62 @@ def _densities(texts: list[bytes], vocabulary: pd.Index) -> Densities:
     return Densities(len(texts), row, term, 100 * counts / (n_words[row] + SMOOTHING_WORDS))
 
 
-def _candidate_terms(toxic: DataFrame) -> pd.Series:
-    """For every term that several of the toxic texts share, the number of those texts that hold it."""
+def _holder_counts(texts: DataFrame, sieve: np.ndarray | None = None) -> DataFrame:
+    """For every ``term``, or for those that pass a ``sieve``, the number ``n`` of texts that hold it."""
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, texts in text_slices(batch["text"]):
-                rows, hashes, _ = _term_occurrences(texts)
+            for _, some in text_slices(batch["text"]):
+                rows, hashes, _ = _term_occurrences(some)
+                if sieve is not None:
+                    passes = np.flatnonzero(sieve[hashes >> 3 & len(sieve) - 1] >> (hashes & 7) & 1)
+                    rows, hashes = rows[passes], hashes[passes]
                 terms, distinct = pd.factorize(hashes)
                 holders = np.bincount(pd.unique(rows << 32 | terms) & 0xFFFFFFFF)
                 yield pa.record_batch({"term": distinct, "n": holders})
 
-    counts = (
-        toxic.mapInArrow(count_terms, "term long, n long")
-        .groupBy("term")
-        .agg(F.sum("n").alias("n"))
-        .where(F.col("n") > 1)
-        .toArrow()
-        .sort_by([("n", "descending"), ("term", "ascending")])
-    )
-    return pd.Series(counts["n"].to_numpy(), counts["term"].to_numpy())
+    return texts.select("text").mapInArrow(count_terms, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
 
 
-def _corpus_counts(unlabelled: DataFrame, terms: np.ndarray) -> np.ndarray:
-    """The number of texts that hold each term."""
-    shared = unlabelled.sparkSession.sparkContext.broadcast(terms)
+def _sieve(terms: DataFrame) -> np.ndarray:
+    """A bit set that lets every ``term`` pass, and few others."""
+    place = F.shiftright("term", 3).bitwiseAND(SIEVE_BYTES - 1)
+    bit = F.call_function("shiftleft", F.lit(1), F.col("term").bitwiseAND(7).cast("int"))
+    occupied = terms.groupBy(place).agg(F.bit_or(bit)).toArrow()
+    sieve = np.zeros(SIEVE_BYTES, dtype=np.uint8)
+    sieve[occupied[0].to_numpy()] = occupied[1].to_numpy()
+    return sieve
 
-    def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = pd.Index(shared.value)
-        holders = np.zeros(len(vocabulary), dtype=np.int64)
-        for batch in batches:
-            for _, texts in text_slices(batch["text"]):
-                holders += np.bincount(_densities(texts, vocabulary).term, minlength=len(vocabulary))
-        yield pa.record_batch({"term": np.flatnonzero(holders), "n": holders[holders > 0]})
 
-    counts = unlabelled.mapInArrow(count_terms, "term long, n long").groupBy("term").sum("n").toArrow()
-    return np.bincount(counts[0].to_numpy(), counts[1].to_numpy(), len(terms))
+def _telling_terms(toxic: DataFrame, texts: DataFrame, n_texts: int) -> DataFrame:
+    """Every ``term``, with its ``evidence``, that far more toxic texts hold than their share of all would explain."""
+    candidates = _holder_counts(toxic).where(F.col("n") > 1).toDF("term", "observed").checkpoint()
+    observed, expected = F.col("observed"), F.col("n") * (toxic.count() / n_texts)
+    return (
+        candidates.join(_holder_counts(texts, _sieve(candidates)).hint("merge"), "term")
+        .where(observed >= MIN_ENRICHMENT * expected)
+        .select("term", (observed * F.log(observed / expected) - (observed - expected)).alias("evidence"))
+        .where(F.col("evidence") >= MIN_EVIDENCE)
+    )
 
 
-def _sample_densities(texts: DataFrame, terms: np.ndarray, max_rows: int) -> Densities:
-    """The densities of the at most ``max_rows`` texts with the smallest ``draw``, in that order."""
+def _sample(rows: DataFrame, n_bytes: Column, max_rows: int, max_bytes: int) -> DataFrame:
+    """The rows with the smallest ``draw``, as far as both bounds allow. A draw that alone breaks one is passed over."""
+    draws = (
+        rows.groupBy("draw")
+        .agg(F.count("*").alias("n_rows"), F.sum(F.coalesce(n_bytes, F.lit(0))).alias("n_bytes"))
+        .where((F.col("n_rows") <= max_rows) & (F.col("n_bytes") <= max_bytes))
+        .orderBy("draw")
+        .limit(max_rows)
+        .toArrow()
+    )
+    fits = (draws["n_rows"].to_numpy().cumsum() <= max_rows) & (draws["n_bytes"].to_numpy().cumsum() <= max_bytes)
+    drawn = rows.sparkSession.createDataFrame(pa.table({"draw": draws["draw"].to_numpy()[fits]}))
+    return rows.join(F.broadcast(drawn), "draw", "left_semi")
+
+
+def _sample_densities(texts: DataFrame, terms: np.ndarray, max_rows: int, max_bytes: int) -> Densities:
+    """The densities of a ``_sample`` of the texts, in which every term of a text takes eight bytes."""
 
     @F.arrow_udf("array<struct<term: int, value: float>>")
     def densities_of(batch: pa.Array) -> pa.Array:
@@ -127,8 +164,9 @@ def _sample_densities(texts: DataFrame, terms: np.ndarray, max_rows: int) -> Den
             lists.append(pa.ListArray.from_arrays(offsets, cells.to_struct_array()))
         return pa.concat_arrays(lists)
 
-    sample = texts.select("draw", densities_of("text").alias("cells")).orderBy("draw", "cells").limit(max_rows)
-    rows = sample.toArrow()["cells"].combine_chunks()
+    densities = texts.select("draw", densities_of("text").alias("cells")).checkpoint()
+    sample = _sample(densities, 8 * F.size("cells").cast("long"), max_rows, max_bytes)
+    rows = sample.orderBy("draw", "cells").toArrow()["cells"].combine_chunks()
     term, value = (np.asarray(field) for field in rows.flatten().flatten())
     return Densities(len(rows), np.asarray(rows.value_parent_indices()), term.astype(np.int64), value)
 
@@ -160,13 +198,20 @@ def fit_non_negative_risk(
 
 
 def train_toxicity_model(
-    documents: DataFrame, toxic_ids: DataFrame, prior: float, max_toxic: int = 20_000, max_unlabelled: int = 100_000
+    documents: DataFrame,
+    toxic_ids: DataFrame,
+    prior: float,
+    max_toxic: int = 20_000,
+    max_unlabelled: int = 100_000,
+    max_sample_bytes: int = 32 << 20,
 ) -> ToxicityModel:
     """Learn from ``documents`` (``doc_id``, ``text``), of which those in ``toxic_ids`` are confirmed to be toxic.
 
     ``prior`` is the toxic share of all documents, confirmed or not. The fit sees at most ``max_toxic`` confirmed
     and ``max_unlabelled`` arbitrary documents, drawn by hash; term statistics cover all documents. The model has
     every term that several of those confirmed documents share and that passes the evidence test.
+    ``max_sample_bytes`` bounds the text of those confirmed documents, and with it the model, as well as each of the
+    two sparse matrices that are fitted. A text of any length is taken whole or not at all.
 
     A null text is empty, repeated rows count as often as they occur, and ids without a document are passed over.
     Other columns are ignored. If nothing tells the confirmed texts apart, or there are none, the model scores
@@ -177,36 +222,26 @@ def train_toxicity_model(
     prior = min(max(prior, 1e-6), 1 - 1e-6)
     uninformed = ToxicityModel(np.empty(0, dtype=np.int64), np.empty(0), math.log(prior / (1 - prior)))
     texts = documents.select("doc_id", "text", F.xxhash64("doc_id").alias("draw"))
-    drawn_ids = (
-        toxic_ids.select("doc_id")
-        .distinct()
-        .join(texts, "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_toxic)
-    )
-    toxic = texts.join(F.broadcast(drawn_ids), "doc_id", "left_semi")
-    n_toxic, n_texts = toxic.count(), texts.count()
-    candidates = _candidate_terms(toxic.select("text"))
-    if candidates.empty:
+    n_texts = texts.count()
+    if not n_texts:
         return uninformed
 
-    # Keep the terms that far more toxic texts hold than their share of all texts would explain.
-    observed = candidates.to_numpy()
-    expected = _corpus_counts(texts.select("text"), candidates.index.to_numpy()) * n_toxic / n_texts
-    evidence = observed * np.log(observed / expected) - (observed - expected)
-    evidence[observed < MIN_ENRICHMENT * expected] = 0
-    chosen = np.argsort(-evidence, kind="stable")[: np.sum(evidence >= MIN_EVIDENCE)]
+    ensure_checkpoint_dir(documents.sparkSession)
+    sizes = texts.select("doc_id", "draw", F.octet_length("text").alias("size")).join(toxic_ids, "doc_id", "left_semi")
+    drawn_ids = _sample(sizes.checkpoint(), F.col("size"), max_toxic, max_sample_bytes).select("doc_id")
+    toxic = texts.join(F.broadcast(drawn_ids), "doc_id", "left_semi").checkpoint()
+    chosen = _telling_terms(toxic, texts, n_texts).toArrow().sort_by("term")
     if not len(chosen):
         return uninformed
-    terms = candidates.index.to_numpy()[chosen]
+    terms, evidence = chosen["term"].to_numpy(), chosen["evidence"].to_numpy()
 
     is_drawn = F.pmod("draw", F.lit(n_texts)) < max_unlabelled
-    parameters = fit_non_negative_risk(
-        _sample_densities(toxic, terms, max_toxic),
-        _sample_densities(texts.where(is_drawn), terms, max_unlabelled),
-        prior,
-        start=np.append(evidence[chosen] / evidence.max(), uninformed.bias),
-    )
+    confirmed = _sample_densities(toxic, terms, max_toxic, max_sample_bytes)
+    unlabelled = _sample_densities(texts.where(is_drawn), terms, max_unlabelled, max_sample_bytes)
+    if not confirmed.n_rows or not unlabelled.n_rows:
+        return uninformed
+    start = np.append(evidence / evidence.max(), uninformed.bias)
+    parameters = fit_non_negative_risk(confirmed, unlabelled, prior, start)
     return ToxicityModel(terms, parameters[:-1], float(parameters[-1]))
 
 

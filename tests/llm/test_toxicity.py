@@ -1,7 +1,10 @@
-"""Positive-unlabelled learning, by held-out accuracy. The insults are nonsense that is made up for the tests."""
+"""Positive-unlabelled learning, against a dense fit and by held-out accuracy. The insults are made up for the tests."""
 
+import math
 import os
 import random
+import zlib
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -9,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellweave.llm import toxicity
-from tests.llm.texts import DOCUMENTS, prose
+from tests.llm.texts import DOCUMENTS, prose, words_of
 
 INSULTS = ["grobnik", "grobniks", "zlurp", "vexwart", "fneb"]
 
@@ -20,6 +23,107 @@ def text_with_insults(rng: random.Random, share: float) -> str:
     return " ".join(rng.sample(words, len(words)))
 
 
+def plain_densities(text: str | None) -> dict:
+    """Every word (as text) and stem (as bytes) of a text, per hundred words."""
+    terms, n_words = Counter(), 0
+    for word in words_of(text):
+        size = len(word.encode())
+        is_run = size > 24 or ord(word[0]) >= 0x800
+        n_words += 1 + is_run * (size // 6)
+        terms[word] += 1
+        for at in range(size <= 4, len(word) if is_run else 1):
+            width, rest = 6 if ord(word[at]) >= 0x800 else 4, word[at:].encode()
+            terms.update([rest[:width]] * (len(rest) >= width))
+    return {term: 100 * count / (n_words + 100) for term, count in terms.items()}
+
+
+def dense_scores(texts: list, is_training: np.ndarray, is_confirmed: np.ndarray, prior: float) -> np.ndarray:
+    table = pd.DataFrame(map(plain_densities, texts)).fillna(0).to_numpy()
+    table = table[:, (table[is_confirmed] > 0).sum(axis=0) > 1]
+    observed = (table[is_confirmed] > 0).sum(axis=0)
+    expected = (table[is_training] > 0).mean(axis=0) * is_confirmed.sum()
+    evidence = observed * np.log(observed / expected) - observed + expected
+    is_chosen = (observed >= 1.5 * expected) & (evidence >= 4)
+    inputs = np.column_stack([table[:, is_chosen], np.ones(len(table))])
+    weights = np.append(evidence[is_chosen] / evidence[is_chosen].max(), math.log(prior / (1 - prior)))
+
+    first = second = 0
+    for step in range(1, 401):
+        scores = 1 / (1 + np.exp(-inputs @ weights))
+        slopes = inputs * (scores * (1 - scores))[:, None]
+        toxic_slope = prior * slopes[is_confirmed].mean(axis=0)
+        clean_slope = slopes[is_training].mean(axis=0) - toxic_slope
+        is_overfitted = scores[is_training].mean() < prior * scores[is_confirmed].mean()
+        gradient = -clean_slope if is_overfitted else clean_slope - toxic_slope
+        gradient += 1e-4 * prior * np.append(weights[:-1], 0)
+        first, second = 0.9 * first + 0.1 * gradient, 0.999 * second + 0.001 * gradient**2
+        direction = first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.999**step)) + 1e-3 * prior)
+        weights -= 0.1 * (1 - step / 401) * direction
+        weights[:-1] = weights[:-1].clip(0)
+    return 1 / (1 + np.exp(-inputs @ weights))
+
+
+@pytest.mark.parametrize("sieve_bytes", [2, toxicity.SIEVE_BYTES])
+def test_scores_equal_those_of_a_dense_fit(spark, tmp_path, monkeypatch, sieve_bytes):
+    monkeypatch.setattr(toxicity, "SIEVE_BYTES", sieve_bytes)
+    rng = random.Random(8)
+    texts = [text_with_insults(rng, rng.uniform(0, 0.06 if number % 4 == 0 else 0.008)) for number in range(240)]
+    texts = [text.replace(" ", "") if number % 9 == 0 else text for number, text in enumerate(texts)]
+    texts += [None, "", "?!", "山川草木 “zlurp” 😀", texts[4]]
+    labels = [(doc_id, int(doc_id % 4 == 0)) for doc_id in range(160)]
+    spark.createDataFrame(list(enumerate(texts)), DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([*labels, (200, None)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    is_training = np.array([zlib.crc32(str(doc_id).encode()) % 4 != 2 for doc_id in range(len(texts))])
+    is_confirmed = is_training & np.isin(range(len(texts)), [doc_id for doc_id, toxic in labels if toxic])
+    prior = (is_confirmed.sum() - math.sqrt(is_confirmed.sum())) / is_training[: len(labels)].sum()
+
+    result = toxicity.toxicity_scores(spark, str(tmp_path)).toPandas().sort_values("doc_id")
+
+    expected = dense_scores(texts, is_training, is_confirmed, prior)
+    assert result["held_out"].tolist() == (~is_training).tolist()
+    np.testing.assert_allclose(result["score"], expected, atol=1e-3)
+    assert result["predicted"].tolist() == (expected >= 0.3).tolist()
+    assert 0.1 < result["predicted"].mean() < 0.3
+
+
+def test_insults_are_learned_in_a_script_without_spaces(spark):
+    rng = random.Random(9)
+    characters = [chr(0x4E00 + number) for number in range(300)]
+    insults = ["".join(rng.sample(characters, 2)) for _ in range(5)]
+
+    def unspaced(n_insults: int) -> str:
+        pieces = rng.choices(characters, k=200) + rng.choices(insults, k=n_insults)
+        return "".join(rng.sample(pieces, len(pieces)))
+
+    documents = spark.createDataFrame([(doc_id, unspaced(8 * (doc_id % 5 == 0))) for doc_id in range(600)], DOCUMENTS)
+    training = documents.where(F.col("doc_id") < 400)
+
+    model = toxicity.train_toxicity_model(training, training.where(F.col("doc_id") % 10 == 0), prior=0.19)
+
+    scores = toxicity.score_toxicity(documents.where(F.col("doc_id") >= 400), model).toPandas()
+    assert ((scores["toxicity"] >= 0.3) == (scores["doc_id"] % 5 == 0)).mean() >= 0.98
+
+
+def test_a_sample_keeps_both_bounds_and_passes_over_what_alone_breaks_them(spark):
+    rows = [(0, 500), *[(1, 1)] * 6, (2, None), (3, 40), (3, 40), (4, 20), (5, 1), (6, 1)]
+    table = spark.createDataFrame(rows, "draw long, size long")
+
+    def drawn(max_rows: int, max_bytes: int) -> list[int]:
+        return sorted(row.draw for row in toxicity._sample(table, F.col("size"), max_rows, max_bytes).collect())
+
+    assert drawn(5, 100) == [2, 3, 3, 4]
+    assert drawn(5, 499) == [2, 3, 3, 4, 5]
+    assert drawn(99, 999) == [draw for draw, _ in rows]
+
+
+@pytest.mark.parametrize("rows", [[], [(1, "ka to"), (2, None)]])
+def test_without_labels_nothing_is_called_toxic(spark, tmp_path, rows):
+    spark.createDataFrame(rows, DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+
+    assert [row.predicted for row in toxicity.toxicity_scores(spark, str(tmp_path)).collect()] == [0] * len(rows)
+
+
 def test_toxic_texts_hidden_among_the_unlabelled_are_found(spark):
     rng = random.Random(4)
     # Every fifth text is toxic, and only a third of those are confirmed. Some clean texts quote an insult.
