@@ -3,8 +3,10 @@
 import base64
 import gzip
 import hashlib
+import os
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,6 +106,19 @@ def test_equal_payloads_revisit_the_smallest_page(spark, tmp_path):
     ]
 
 
+def test_the_report_equals_a_plain_pass_over_the_pages(spark):
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    responses, expected = {}, []
+    for page in pq.read_table(f"{folder}/pages.parquet").sort_by("page_id").to_pylist():
+        payload = (page["html"] or "").encode()
+        kind = ("revisit", responses[payload]) if payload in responses else ("response", None)
+        responses.setdefault(payload, page["page_id"])
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        expected.append((page["page_id"], len(payload), digest, *kind))
+
+    assert [row[:5] for row in warc.archived_pages(spark, folder).orderBy("page_id").collect()] == expected
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     spark.createDataFrame([], "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
 
