@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellweave.functions.counts import broadcast_if_small
@@ -22,6 +22,7 @@ BLOCK_CELLS = 1024
 WHOLE_ATLAS = "atlas"
 
 MODEL_COPIES = 2048
+BLOCKS_PER_TASK = 8
 PARTIAL_SUM_BYTES = 256 * 2**20
 
 
@@ -84,6 +85,14 @@ def dense_blocks(rows: DataFrame) -> DataFrame:
     )
 
 
+def block_tasks(spark: SparkSession, n_blocks: int) -> int:
+    """The number of partitions for blocks that are little data but much work, which adaptive execution would lump.
+
+    Few blocks get more partitions than they can fill, so that hashing seldom makes one wait for another.
+    """
+    return max(4 * min(n_blocks, spark.sparkContext.defaultParallelism), n_blocks // BLOCKS_PER_TASK, 1)
+
+
 def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator:
     """The rows of Arrow batches as named tuples whose arrays are numpy arrays."""
     for batch in batches:

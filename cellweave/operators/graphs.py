@@ -8,9 +8,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cellweave.functions.blocks import block_tasks
 from cellweave.functions.counts import SALTS, broadcast_if_small, join_crowded
 from cellweave.functions.hashed_search import nearest_among
 from cellweave.functions.search import APPROXIMATE_REACH, embedded_cells, nearby_blocks
@@ -32,7 +33,11 @@ MOVE_GROUPS = 16
 N_ORDERS = 4
 # Clusters have settled when all blocks' moves together would add less modularity than this.
 MIN_MODULARITY_GAIN = 1e-7
+
+BLOCK = ["resolution", "block"]
+PACKED_LINK = np.dtype([("source", "<i4"), ("target", "<i4"), ("weight", "<f8")])
 LEADER_SCHEMA = "resolution double, community long, leader long"
+PROPOSAL_SCHEMA = "resolution double, block long, modularity double, gain double, node array<long>, choice array<long>"
 
 
 class CellGraph(NamedTuple):
@@ -61,6 +66,15 @@ class BlockGraph(NamedTuple):
         return inside - self.penalty * ((new - old) @ (new + old))
 
 
+class Standing(NamedTuple):
+    """A clustering between two rounds of moves."""
+
+    labels: DataFrame
+    moves: DataFrame  # what each block would do next
+    modularity: dict[float, float]  # by resolution
+    best: dict[float, Row]  # the block with the highest gain, for each resolution that has not settled
+
+
 def neighbor_sets(points: DataFrame, reach: float = 1.0, hashed: bool = False) -> DataFrame:
     """Each cell's 20 nearest cells, of which it is itself the first."""
     others = nearest_among(points, N_NEIGHBORS - 1, reach=reach, hashed=hashed)
@@ -237,44 +251,59 @@ def _merge_within_blocks(links: DataFrame, total_weight: float) -> DataFrame:
     return links.groupBy("resolution", "block").applyInArrow(merge, LEADER_SCHEMA)
 
 
-def _proposed_moves(ties: DataFrame, volumes: DataFrame, total_weight: float) -> DataFrame:
-    """Each block's best moves among all communities of the graph, were the other blocks to stand still.
+def _packed_blocks(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """A row per block: the sorted ``nodes`` at either end of its ``links``, which name them by position."""
+
+    def pack(block: pa.Table) -> pa.Table:
+        nodes, ends = np.unique(np.concatenate([block["source"], block["target"]]), return_inverse=True)
+        packed = np.rec.fromarrays([*np.split(ends, 2), block["weight"].to_numpy()], dtype=PACKED_LINK)
+        return pa.table({name: block[name][:1] for name in BLOCK} | {"nodes": [nodes], "links": [packed.tobytes()]})
 
-    Returns the moving nodes with their ``choice``, and their block's whole ``gain`` in modularity.
+    in_blocks = links.join(labels.select(*BLOCK, F.col("node").alias("source")), "source").groupBy(*BLOCK)
+    return stored(in_blocks.applyInArrow(pack, "resolution double, block long, nodes array<long>, links binary"))
+
+
+def _proposed_moves(blocks: DataFrame, watched: DataFrame, labels: DataFrame, total_weight: float) -> DataFrame:
+    """Each block's share of the ``modularity``, and its best moves were the other blocks to stand still.
+
+    Those are the lists ``node`` and ``choice``, among all communities of the graph, with their whole ``gain``.
     """
 
-    def propose(own: pa.Table, touched: pa.Table) -> pa.Table:
-        touched = touched.sort_by("touched")
-        names, weight = touched["touched"].to_numpy(), own["weight"].to_numpy()
-        nodes, first_link, source = np.unique(own["source"].to_numpy(), return_index=True, return_inverse=True)
-        home, degree = np.searchsorted(names, own["community"].to_numpy()[first_link]), np.bincount(source, weight)
+    def propose(block: pa.Table, touched: pa.Table) -> pa.Table:
+        nodes, links = block["nodes"][0].values.to_numpy(), np.frombuffer(block["links"][0].as_buffer(), PACKED_LINK)
+        source, target, weight = links["source"].astype(np.int64), links["target"].astype(np.int64), links["weight"]
+        touched = touched.sort_by("community")
+        names, volume = touched["community"].to_numpy(), touched["volume"].to_numpy()
+        members = touched["members"].combine_chunks()
+        home = members.value_parent_indices().to_numpy()[np.argsort(members.flatten().to_numpy())]
+        degree, penalty = np.bincount(source, weight, len(nodes)), block["resolution"][0].as_py() / total_weight
+        modularity = weight @ (home[source] == home[target]) - penalty * (degree @ volume[home])
 
         # Whatever a community has outside the block becomes one more node, which stays where it is.
-        target = np.minimum(np.searchsorted(nodes, own["target"]), len(nodes) - 1)
-        outside = len(nodes) + np.searchsorted(names, own["offered"])
-        target = np.where(nodes[target] == own["target"].to_numpy(), target, outside)
-        degree = np.append(degree, touched["volume"].to_numpy() - np.bincount(home, degree, len(names)))
-        apart, penalty = source != target, own["resolution"][0].as_py() / total_weight
-        graph = BlockGraph(source[apart], target[apart], weight[apart], degree, penalty)
+        is_outside = np.bincount(source, minlength=len(nodes)) == 0
+        stand_in, size = np.where(is_outside, len(nodes) + home, np.arange(len(nodes))), len(nodes) + len(names)
+        pairs, pair_of = np.unique((source * size + stand_in[target])[source != target], return_inverse=True)
+        degree = np.append(degree, volume - np.bincount(home, degree, len(names)))
+        graph = BlockGraph(*np.divmod(pairs, size), np.bincount(pair_of, weight[source != target]), degree, penalty)
 
         before = np.append(home, np.arange(len(names)))
         after = _move_nodes(graph, before, seed=0)
         movers = np.flatnonzero(before != after)
-        columns = {name: own[name].take(first_link[movers]) for name in ("resolution", "block")}
-        gain = np.full(len(movers), graph.gain(before, after) / total_weight)
-        return pa.table({**columns, "node": nodes[movers], "choice": names[after[movers]], "gain": gain})
+        totals = {"modularity": [modularity / total_weight], "gain": [graph.gain(before, after) / total_weight]}
+        moves = {"node": [nodes[movers]], "choice": [names[after[movers]]]}
+        return pa.table({name: block[name] for name in BLOCK} | totals | moves)
 
+    # A community meets its volume once per block, so even a huge one is no hot key.
+    volumes = labels.groupBy("resolution", "community").agg(F.sum("degree").alias("volume"))
     touched = (
-        ties.select("resolution", "block", F.explode(F.array("community", "offered")).alias("community"))
-        .distinct()
+        watched.join(labels.select("resolution", "node", "community"), ["resolution", "node"])
+        .groupBy(*BLOCK, "community")
+        .agg(F.collect_list("node").alias("members"))
         .join(volumes, ["resolution", "community"])
-        .toDF("of_resolution", "touched", "of_block", "volume")
-    )
-    return stored(
-        ties.groupBy("resolution", "block")
-        .cogroup(touched.groupBy("of_resolution", "of_block"))
-        .applyInArrow(propose, "resolution double, block long, node long, choice long, gain double")
+        .withColumnsRenamed({"resolution": "of_resolution", "block": "of_block"})
     )
+    both = blocks.groupBy(*BLOCK).cogroup(touched.groupBy("of_resolution", "of_block"))
+    return stored(both.applyInArrow(propose, PROPOSAL_SCHEMA))
 
 
 def settle_communities(links: DataFrame, labels: DataFrame, total_weight: float) -> DataFrame:
@@ -284,48 +313,43 @@ def settle_communities(links: DataFrame, labels: DataFrame, total_weight: float)
     unaware of each other. All of them move if the graph then really gains. If they spoil each other's gains, only
     those move that share a hash parity with the best block, then two parities, and so on. A block that moves alone
     has no conflict, so every round gains.
-    """
-
-    def ties_of(labels: DataFrame) -> DataFrame:
-        offers = labels.select("resolution", "node", "community").toDF("resolution", "target", "offered")
-        return links.join(labels.withColumnRenamed("node", "source"), "source").join(offers, ["resolution", "target"])
-
-    def measure(labels: DataFrame) -> tuple[DataFrame, dict[float, float]]:
-        """The communities' volumes, and the modularity at each resolution."""
-        inside = F.sum(F.when(F.col("community") == F.col("offered"), F.col("weight")).otherwise(0.0))
-        sums = ties_of(labels).groupBy("resolution", "community").agg(F.sum("weight"), inside)
-        sums = stored(sums.toDF("resolution", "community", "volume", "inside"))
-        expected = F.col("resolution") * F.sum((F.col("volume") / total_weight) ** 2)
-        by_resolution = sums.groupBy("resolution").agg(F.sum("inside") / total_weight - expected)
-        return sums.drop("inside"), dict(by_resolution.collect())
-
-    volumes, modularity = measure(labels)
-    for round_no in count():
-        log.info("Modularity after %d rounds of moves: %s", round_no, modularity)
-        moves = _proposed_moves(ties_of(labels), volumes, total_weight)
-        moves = moves.withColumn("parities", F.xxhash64(F.lit(round_no), "block"))
-        unsettled = (
-            moves.dropDuplicates(["resolution", "block"])
-            .groupBy("resolution")
-            .agg(F.sum("gain").alias("promised"), F.max(F.struct("gain", "parities")).alias("best"))
-            .where(F.col("promised") >= MIN_MODULARITY_GAIN)
-        )
-        best = {row.resolution: row.best for row in unsettled.collect()}
-        if not best:
-            return labels
 
-        leading = F.create_map(*(F.lit(value) for key, block in best.items() for value in (key, block.parities)))
-        differences = F.col("parities").bitwiseXOR(leading[F.col("resolution")])
+    The links are dealt to their blocks once and stay there. A round sends each block just the labels of the nodes
+    that it touches, and one pass both measures the last moves and chooses the next.
+    """
+    packed = _packed_blocks(links, labels)
+    watched = packed.select(*BLOCK, F.explode("nodes").alias("node"))
+    blocks = packed.repartition(block_tasks(links.sparkSession, packed.count()), *BLOCK).persist()
+    degrees = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
+
+    def assess(labels: DataFrame) -> Standing:
+        labels = stored(labels)
+        moves = _proposed_moves(blocks, watched, labels, total_weight)
+        totals = moves.groupBy("resolution").agg(F.sum("modularity"), F.sum("gain"), F.max(F.struct("gain", "block")))
+        totals = totals.toDF("resolution", "modularity", "promised", "best").collect()
+        best = {row.resolution: row.best for row in totals if row.promised >= MIN_MODULARITY_GAIN}
+        return Standing(labels, moves, {row.resolution: row.modularity for row in totals}, best)
+
+    def advance(now: Standing, round_no: int) -> Standing:
+        leading = F.create_map(*(F.lit(value) for key, best in now.best.items() for value in (key, best.block)))
+        leader = leading[F.col("resolution")].cast("long")
+        differences = F.xxhash64(F.lit(round_no), "block").bitwiseXOR(F.xxhash64(F.lit(round_no), leader))
         for n_parities in range(64):
-            allowed = moves.where(differences.bitwiseAND(2**n_parities - 1) == 0).select("resolution", "node", "choice")
-            moved = labels.join(allowed, ["resolution", "node"], "left")
-            moved = stored(moved.withColumn("community", F.coalesce("choice", "community")).drop("choice"))
-            new_volumes, reached = measure(moved)
-            if all(reached[key] - modularity[key] >= block.gain / 2 for key, block in best.items()):
-                break
-        else:
-            raise RuntimeError("Even the moves of a single block did not raise modularity.")
-        labels, volumes, modularity = moved, new_volumes, reached
+            allowed = now.moves.where(leader.isNotNull() & (differences.bitwiseAND(2**n_parities - 1) == 0))
+            choices = allowed.select("resolution", F.inline(F.arrays_zip("node", "choice")))
+            moved = now.labels.join(choices, ["resolution", "node"], "left")
+            then = assess(moved.withColumn("community", F.coalesce("choice", "community")).drop("choice"))
+            if all(then.modularity[key] - now.modularity[key] >= best.gain / 2 for key, best in now.best.items()):
+                return then
+        raise RuntimeError("Even the moves of a single block did not raise modularity.")
+
+    standing = assess(labels.join(degrees, "node", "left"))
+    for round_no in count():
+        log.info("Modularity after %d rounds of moves: %s", round_no, standing.modularity)
+        if not standing.best:
+            blocks.unpersist()
+            return standing.labels.drop("degree")
+        standing = advance(standing, round_no)
 
 
 def louvain(graph: CellGraph, resolutions: Sequence[float]) -> DataFrame:
