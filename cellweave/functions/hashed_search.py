@@ -4,10 +4,14 @@ Random hyperplanes give each cell a string of sign bits, and cells that stand to
 are compared. That finds some true neighbors and many near misses. A neighbor's neighbor is likely a neighbor too,
 so the cells around each cell then meet one another, again and again, until the lists stop improving (Dong,
 Charikar and Li, 2011). Unlike region borders, neither step needs few dimensions, so both also work in gene space.
+
+Cells from outside, such as new ones that are to be labelled, enter that graph at their own place in the order of the
+strings. They walk along its links toward ever nearer cells, in the same way and with the same end.
 """
 
 import logging
 import math
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -25,8 +29,11 @@ from cellweave.functions.search import (
     TIE_MARGIN,
     Metric,
     closest,
+    nearby_blocks,
     nearest_cells,
+    nearest_in_regions,
     nearest_rows,
+    pair_distances,
 )
 from cellweave.functions.storage import ensure_checkpoint_dir, stored
 
@@ -48,6 +55,11 @@ LIST_SURPLUS = 1.8
 # The lists have settled when a round improves less than this share of their entries.
 SETTLED_SHARE = 0.01
 
+# A cell of the graph that is walked leads to so many neighbors, and to as many of the cells that list it.
+GRAPH_NEIGHBORS = 16
+# So many nearby cells walk together, and each is compared with everything that any of them reaches.
+WALKING_CELLS = 256
+
 
 class HashedNeighbors(NamedTuple):
     """The rows of ``nearest_cells``, found by hashing, and the number of distances that it took."""
@@ -57,7 +69,10 @@ class HashedNeighbors(NamedTuple):
 
 
 def _bucket_positions(points: DataFrame, metric: Metric, seed: int) -> DataFrame:
-    """Per ``table``, each cell's ``position`` among the ``n_cells`` of its scope in the order of their sign bits."""
+    """Per ``table``, each cell's ``position`` among the ``n_cells`` of its scope in the order of their sign bits.
+
+    Only a cell that ``is_target`` counts. Any other shares the position of a target next to it.
+    """
     drawn = points.orderBy(F.xxhash64(F.lit(seed), "cell_id"), "scope").limit(PLANE_SAMPLE_CELLS).toArrow()
     sample = metric.coordinates(drawn["vector"].combine_chunks())
     centered = sample - sample.mean(axis=0)
@@ -76,15 +91,16 @@ def _bucket_positions(points: DataFrame, metric: Metric, seed: int) -> DataFrame
 
     # A crowd of equal cells has one code. It is counted under many salts, and its cells share out their positions.
     salt = F.pmod(F.xxhash64("cell_id", "table"), F.lit(SALTS))
-    coded = points.select("scope", "cell_id", F.posexplode(sign_bits("vector")).alias("table", "code"))
+    coded = points.select("scope", "cell_id", "is_target", F.posexplode(sign_bits("vector")).alias("table", "code"))
     coded = coded.withColumn("salt", salt).checkpoint()
     key = ["scope", "table", "code", "salt"]
     prefix = F.shiftright("code", HASH_BITS - SORTED_PREFIX_BITS)
-    runs = running_total(coded.groupBy(*key).count(), key[:2], prefix, key[2:], "count")
-    sizes = broadcast_if_small(points.groupBy("scope").agg(F.count("*").alias("n_cells")))
-    position = F.col("before") + F.pmod(F.hash("cell_id"), F.col("count"))
-    placed = coded.join(runs, key).join(sizes, "scope")
-    return placed.select("scope", "table", "cell_id", position.alias("position"), "n_cells").checkpoint()
+    counts = coded.groupBy(*key).agg(F.count_if("is_target").alias("count"))
+    runs = running_total(counts, key[:2], prefix, key[2:], "count")
+    sizes = broadcast_if_small(points.where(F.col("is_target")).groupBy("scope").agg(F.count("*").alias("n_cells")))
+    position = F.col("before") + F.pmod(F.hash("cell_id"), F.greatest("count", F.lit(1)))
+    placed = coded.join(runs, key).join(sizes, "scope").withColumn("position", F.least(position, F.col("n_cells") - 1))
+    return placed.select("scope", "table", "cell_id", "is_target", "position", "n_cells").checkpoint()
 
 
 def _runs_of(positions: DataFrame, size: int) -> DataFrame:
@@ -194,6 +210,21 @@ def _neighbors_of_neighbors(
     )
 
 
+def _settled_lists(found: DataFrame, k: int, improve: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each cell's ``k`` best neighbors, starting with those ``found`` and taking in what ``improve`` makes of them."""
+
+    def best_of(offers: DataFrame) -> DataFrame:
+        once = offers.repartition("scope", "cell_id").groupBy("scope", "cell_id", "neighbor_id")
+        return stored(closest(once.agg(*(F.min(name).alias(name) for name in ("distance", "is_new"))), k))
+
+    lists = best_of(found.withColumn("is_new", F.lit(True)))
+    while (share := lists.agg(F.avg(F.col("is_new").cast("int"))).first()[0] or 0) > SETTLED_SHARE:
+        log.info("%.1f%% of the neighbors are new.", 100 * share)
+        stale = lists.drop("neighbor_rank").withColumn("is_new", F.lit(False))
+        lists = best_of(stale.unionByName(improve(lists).withColumn("is_new", F.lit(True))))
+    return lists.drop("is_new")
+
+
 def hashed_neighbors(points: DataFrame, k: int, metric: Metric = EUCLIDEAN, seed: int = 0) -> HashedNeighbors:
     """About the ``k`` nearest other cells of every point within its scope, with their true distances.
 
@@ -206,26 +237,97 @@ def hashed_neighbors(points: DataFrame, k: int, metric: Metric = EUCLIDEAN, seed
     if points.isEmpty():
         return HashedNeighbors(closest(spark.createDataFrame([], NEIGHBOR_SCHEMA), k), 0)
 
-    n_listed = math.ceil(LIST_SURPLUS * k)
-
-    def best_of(found: DataFrame) -> DataFrame:
-        once = found.repartition("scope", "cell_id").groupBy("scope", "cell_id", "neighbor_id")
-        return stored(closest(once.agg(*(F.min(name).alias(name) for name in ("distance", "is_new"))), n_listed))
-
-    tally = spark.sparkContext.accumulator(0)
-    positions = _bucket_positions(points, metric, seed)
+    n_listed, tally = math.ceil(LIST_SURPLUS * k), spark.sparkContext.accumulator(0)
+    positions = _bucket_positions(points.withColumn("is_target", F.lit(True)), metric, seed)
     buckets = _runs_of(positions, max(BUCKET_CELLS, 2 * (n_listed + 1)))
-    lists = best_of(_search_buckets(points, buckets, n_listed, metric, tally).withColumn("is_new", F.lit(True)))
 
     width = metric.coordinates(points.limit(1).toArrow()["vector"].combine_chunks()).shape[1]
     block_cells = min(BLOCK_VALUES // (2 * n_listed * width) + 1, BUCKET_CELLS)
     blocks = _runs_of(positions.where(F.col("table") == 0), block_cells).drop("table")
-    while (share := lists.agg(F.avg(F.col("is_new").cast("int"))).first()[0] or 0) > SETTLED_SHARE:
-        log.info("%.1f%% of the neighbors are new after %d comparisons.", 100 * share, tally.value)
-        better = _neighbors_of_neighbors(points, lists, blocks, n_listed, metric, tally)
-        stale = lists.drop("neighbor_rank").withColumn("is_new", F.lit(False))
-        lists = best_of(stale.unionByName(better.withColumn("is_new", F.lit(True))))
-    return HashedNeighbors(lists.where(F.col("neighbor_rank") <= k).drop("is_new"), tally.value)
+    lists = _settled_lists(
+        _search_buckets(points, buckets, n_listed, metric, tally),
+        n_listed,
+        lambda so_far: _neighbors_of_neighbors(points, so_far, blocks, n_listed, metric, tally),
+    )
+    return HashedNeighbors(lists.where(F.col("neighbor_rank") <= k), tally.value)
+
+
+def neighbor_index(targets: DataFrame, metric: Metric = EUCLIDEAN) -> DataFrame:
+    """The graph for ``walk_index``: every target with its ``vector`` and the ``members`` of the circle around it."""
+    targets = targets.select("scope", "cell_id", "vector")
+    lists = hashed_neighbors(targets, GRAPH_NEIGHBORS, metric).neighbors.withColumn("is_new", F.lit(True))
+    circles = _circles(lists, GRAPH_NEIGHBORS).drop("n_new")
+    return stored(targets.join(circles.hint("merge"), ["scope", "cell_id"], "left"))
+
+
+def walk_index(queries: DataFrame, index: DataFrame, k: int, metric: Metric = EUCLIDEAN, seed: int = 0) -> DataFrame:
+    """About the rows of ``nearest_cells`` for ``queries`` among the targets of a ``neighbor_index``.
+
+    Distances are the true ones, and every query gets ``k`` neighbors, or all others of its scope if there are fewer.
+    The work of a query's step is bounded however many targets there are. Queries far from all targets may crowd into
+    one bucket, which is then searched in tiles.
+    """
+    cell = ["scope", "cell_id"]
+    queries, targets = queries.select(*cell, "vector").checkpoint(), index.drop("members").hint("merge")
+    if queries.isEmpty() or index.isEmpty():
+        return closest(index.sparkSession.createDataFrame([], NEIGHBOR_SCHEMA), k)
+
+    n_listed = max(math.ceil(LIST_SURPLUS * k), 2 * GRAPH_NEIGHBORS)
+    everyone = targets.withColumn("is_target", F.lit(True)).unionByName(queries.withColumn("is_target", F.lit(False)))
+    positions = _bucket_positions(everyone, metric, seed)
+
+    def in_buckets(points: DataFrame, is_target: bool) -> DataFrame:
+        runs = _runs_of(positions.where(F.col("is_target") == is_target), max(BUCKET_CELLS, 2 * (n_listed + 1)))
+        return runs.select(*cell, F.xxhash64("table", "block").alias("region")).join(points, cell).checkpoint()
+
+    blocks = nearby_blocks(queries, WALKING_CELLS, metric).withColumnRenamed("block", "region").hint("merge")
+    walkers = queries.join(blocks, cell).checkpoint()
+
+    def step(lists: DataFrame) -> DataFrame:
+        """Compare each block of queries with the circles around its newest neighbors."""
+        reached = (
+            lists.where(F.col("is_new"))
+            .join(blocks, cell)
+            .select("scope", "region", F.col("neighbor_id").alias("cell_id"))
+            .distinct()
+            .join(index.drop("vector").hint("merge"), cell)
+            .select("scope", "region", F.explode("members").alias("cell_id"))
+            .distinct()
+            .join(targets, cell)
+        )
+        bound = F.when(F.count("*") == n_listed, F.max("distance")).otherwise(float("inf"))
+        moving = lists.groupBy(*cell).agg(bound.alias("bound"), F.bool_or("is_new").alias("is_moving"))
+        asking = walkers.join(moving.where(F.col("is_moving")).drop("is_moving").hint("merge"), cell)
+        return nearest_in_regions(asking.checkpoint(), reached.checkpoint(), n_listed, metric)
+
+    entering = in_buckets(queries, False).withColumn("bound", F.lit(float("inf")))
+    lists = _settled_lists(nearest_in_regions(entering, in_buckets(targets, True), n_listed, metric), n_listed, step)
+    return lists.where(F.col("neighbor_rank") <= k)
+
+
+def neighbor_search(
+    targets: DataFrame, k: int, metric: Metric = EUCLIDEAN, reach: float = 1.0
+) -> Callable[[DataFrame], DataFrame]:
+    """A function from queries to their rows of ``nearest_cells``. At a ``reach`` of 0, all its calls walk one index."""
+    if reach == 0:
+        index = neighbor_index(targets, metric)
+        return lambda queries: walk_index(queries, index, k, metric)
+    return lambda queries: nearest_cells(queries, targets, k, metric, reach)
+
+
+def hashed_ranks(pairs: DataFrame, vectors: DataFrame, targets: DataFrame, k: int, metric: Metric) -> DataFrame:
+    """The rows of ``neighbor_ranks``, counting just the ``k`` nearest targets that a walk finds for each cell.
+
+    No rank is thus above the true one, and ``k`` + 1 stands for all that are worse.
+    """
+    cell, vectors = ["scope", "cell_id"], vectors.select("cell_id", "vector").hint("merge")
+    index = neighbor_index(targets.join(vectors, "cell_id"), metric)
+    found = walk_index(pairs.select(*cell).distinct().join(vectors, "cell_id"), index, k, metric)
+    standing = F.struct(F.rint(F.col("distance") * 1e9).alias("distance"), "neighbor_id")
+    rivals = found.groupBy(*cell).agg(F.collect_list(standing).alias("rivals"))
+    rank = F.size(F.filter("rivals", lambda rival: rival < standing)) + 1
+    ranked = pair_distances(pairs, vectors, metric).join(rivals.hint("merge"), cell)
+    return ranked.withColumn("neighbor_rank", rank.cast("long")).drop("rivals")
 
 
 def nearest_among(

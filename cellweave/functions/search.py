@@ -451,6 +451,11 @@ def _over_tiles(queries: DataFrame, targets: DataFrame, compare: Callable, schem
     )
 
 
+def nearest_in_regions(queries: DataFrame, targets: DataFrame, k: int, metric: Metric) -> DataFrame:
+    """For each row of ``queries``, the ``k`` nearest other targets of its scope and ``region`` within its ``bound``."""
+    return _over_tiles(queries, targets, lambda own, tile: _nearest_in_tile(own, tile, k, metric), NEIGHBOR_SCHEMA)
+
+
 def closest(candidates: DataFrame, k: int) -> DataFrame:
     """Each cell's first ``k`` candidates with their ``neighbor_rank``, by distance at 9 decimals and then by id."""
     closest_first = Window.partitionBy("scope", "cell_id").orderBy(F.rint(F.col("distance") * 1e9), "neighbor_id")
@@ -490,7 +495,7 @@ def nearest_cells(
             queries = _descend(queries, centers, metric)
 
     def search(asking: DataFrame) -> DataFrame:
-        return _over_tiles(asking, targets, lambda own, tile: _nearest_in_tile(own, tile, k, metric), NEIGHBOR_SCHEMA)
+        return nearest_in_regions(asking, targets, k, metric)
 
     searched = F.lit(-1)
     if known is None:
@@ -519,13 +524,8 @@ def nearest_cells(
     return closest(found, k).checkpoint()
 
 
-def neighbor_ranks(pairs: DataFrame, vectors: DataFrame, targets: DataFrame, metric: Metric) -> DataFrame:
-    """Add to a few ``pairs`` per cell (scope, cell_id, neighbor_id) their ``distance`` and exact ``neighbor_rank``.
-
-    The rank is the neighbor's place among all ``targets`` of the scope, in the order of ``nearest_cells``. The pairs'
-    own distances bound the search, and a tile only counts the targets that come first, without listing them.
-    ``vectors`` holds every cell's ``vector``.
-    """
+def pair_distances(pairs: DataFrame, vectors: DataFrame, metric: Metric) -> DataFrame:
+    """Add to ``pairs`` (cell_id, neighbor_id) their ``distance``. ``vectors`` holds every cell's ``vector``."""
 
     @F.arrow_udf("double")
     def distance(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -535,6 +535,19 @@ def neighbor_ranks(pairs: DataFrame, vectors: DataFrame, targets: DataFrame, met
             pieces.append(metric.paired(points, others, *np.diag_indices(len(points))))
         return pa.array(np.concatenate(pieces))
 
+    vectors = vectors.select("cell_id", "vector").hint("merge")
+    both = pairs.join(vectors.toDF("neighbor_id", "other"), "neighbor_id").join(vectors, "cell_id")
+    return both.select(*pairs.columns, distance("vector", "other").alias("distance"))
+
+
+def neighbor_ranks(pairs: DataFrame, vectors: DataFrame, targets: DataFrame, metric: Metric) -> DataFrame:
+    """Add to a few ``pairs`` per cell (scope, cell_id, neighbor_id) their ``distance`` and exact ``neighbor_rank``.
+
+    The rank is the neighbor's place among all ``targets`` of the scope, in the order of ``nearest_cells``. The pairs'
+    own distances bound the search, and a tile only counts the targets that come first, without listing them.
+    ``vectors`` holds every cell's ``vector``.
+    """
+
     def count(asking: pa.Table, offered: pa.Table) -> pa.Table:
         points, others = (metric.coordinates(side["vector"].combine_chunks()) for side in (asking, offered))
         rivals = asking["rivals"].combine_chunks()
@@ -547,9 +560,7 @@ def neighbor_ranks(pairs: DataFrame, vectors: DataFrame, targets: DataFrame, met
     vectors = vectors.select("cell_id", "vector").hint("merge")
     listed = F.collect_list(F.struct("neighbor_id", "distance")).cast("array<struct<id long, distance double>>")
     visits = (
-        pairs.join(vectors.toDF("neighbor_id", "other"), "neighbor_id")
-        .join(vectors, "cell_id")
-        .withColumn("distance", distance("vector", "other"))
+        pair_distances(pairs, vectors, metric)
         .groupBy("cell_id", "scope", F.lit(0).cast("long").alias("region"))
         .agg(listed.alias("rivals"), F.max("distance").alias("bound"))
         .join(vectors, "cell_id")

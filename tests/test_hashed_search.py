@@ -5,6 +5,7 @@ import pandas as pd
 import pyarrow as pa
 
 from cellweave.functions import hashed_search, search
+from cellweave.operators import anchors
 from tests import brute_force as brute
 
 
@@ -100,3 +101,51 @@ def test_counted_ranks_are_those_of_a_full_sort(spark, odd, small_blocks):
 
     expected = [(*pair, order[pair[1]].index(pair[2]) + 1) for pair in pairs]
     assert sorted(ranked.drop("distance").collect()) == sorted(expected)
+
+
+def test_cells_from_outside_walk_to_their_nearest_targets(spark, monkeypatch):
+    for name, value in {"BUCKET_CELLS": 70, "N_TABLES": 2, "WALKING_CELLS": 8}.items():
+        monkeypatch.setattr(hashed_search, name, value)
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(0, 2, (6, 12))[np.arange(3_300) % 6] + rng.normal(size=(3_300, 12))
+    # The queries come from a shifted batch, and a third of them are copies.
+    vectors[:300] += 0.7
+    vectors[:300:3] = vectors[0]
+    points = dense_points(spark, vectors)
+    distance = np.linalg.norm(vectors[:300, None] - vectors[300:], axis=2)
+    index = hashed_search.neighbor_index(points.where("cell_id >= 300"))
+
+    def walked_recall() -> float:
+        found = hashed_search.walk_index(points.where("cell_id < 300"), index, 10).toPandas()
+        assert found.groupby("cell_id")["neighbor_id"].nunique().tolist() == [10] * 300
+        np.testing.assert_allclose(found["distance"], distance[found["cell_id"], found["neighbor_id"] - 300])
+        return (found["distance"] <= np.sort(distance, axis=1)[found["cell_id"], 9] + 1e-9).mean()
+
+    assert walked_recall() >= 0.97
+    monkeypatch.setattr(hashed_search, "SETTLED_SHARE", 1)
+    assert walked_recall() < 0.7
+
+
+def test_a_walk_stays_in_its_scope_and_never_returns_the_cell_itself(spark):
+    points = dense_points(spark, np.arange(6.0)[:, None], ["three"] * 4 + ["alone", "no targets"])
+    targets = points.where("cell_id between 1 and 4")
+    nearest = hashed_search.neighbor_search(targets, 5, reach=0)
+
+    found = nearest(points).toPandas().sort_values("neighbor_rank").groupby("cell_id")["neighbor_id"].agg(list)
+
+    assert found.to_dict() == {0: [1, 2, 3], 1: [2, 3], 2: [1, 3], 3: [2, 1]}
+    assert nearest(points.limit(0)).isEmpty()
+    assert hashed_search.neighbor_search(points.limit(0), 5, reach=0)(points).isEmpty()
+
+
+def test_walked_anchors_and_their_check_agree_with_the_exact_ones(spark, thousand_cells, monkeypatch):
+    monkeypatch.setattr(hashed_search, "BUCKET_CELLS", 64)
+
+    exact, walked = (anchors.filter_anchors(spark, thousand_cells.folder, 10, reach).toPandas() for reach in (1, 0))
+
+    both = exact.merge(walked, on=["atlas_cell", "query_cell"], suffixes=("", "_walked"))
+    assert len(both) >= 0.97 * max(len(exact), len(walked))
+    np.testing.assert_allclose(both["similarity_walked"], both["similarity"], atol=1e-9)
+    assert 0 < both["kept"].mean() < 1
+    assert (both["kept_walked"] >= both["kept"]).all()
+    assert (both["kept_walked"] == both["kept"]).mean() >= 0.97
