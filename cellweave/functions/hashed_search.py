@@ -68,6 +68,15 @@ class HashedNeighbors(NamedTuple):
     n_compared: int
 
 
+def _padded(points: DataFrame) -> DataFrame:
+    """The points with zeros after all shorter vectors, so that one set of hyperplanes serves every scope."""
+    if dict(points.dtypes)["vector"] == "binary":
+        return points
+    longest = points.agg(F.max(F.size("vector"))).first()[0]
+    zeros = F.array_repeat(F.lit(0.0), longest - F.size("vector"))
+    return points.withColumn("vector", F.concat(F.col("vector").cast("array<double>"), zeros))
+
+
 def _bucket_positions(points: DataFrame, metric: Metric, seed: int) -> DataFrame:
     """Per ``table``, each cell's ``position`` among the ``n_cells`` of its scope in the order of their sign bits.
 
@@ -228,8 +237,8 @@ def _settled_lists(found: DataFrame, k: int, improve: Callable[[DataFrame], Data
 def hashed_neighbors(points: DataFrame, k: int, metric: Metric = EUCLIDEAN, seed: int = 0) -> HashedNeighbors:
     """About the ``k`` nearest other cells of every point within its scope, with their true distances.
 
-    All vectors must be equally long. Every cell gets ``k`` neighbors, or all others if there are fewer. A bucket's
-    size is bounded whatever the data, and so is a circle's, even around a hub that most cells list.
+    A scope's vectors must be equally long. Every cell gets ``k`` neighbors, or all others if there are fewer. A
+    bucket's size is bounded whatever the data, and so is a circle's, even around a hub that most cells list.
     """
     spark = points.sparkSession
     ensure_checkpoint_dir(spark)
@@ -238,10 +247,11 @@ def hashed_neighbors(points: DataFrame, k: int, metric: Metric = EUCLIDEAN, seed
         return HashedNeighbors(closest(spark.createDataFrame([], NEIGHBOR_SCHEMA), k), 0)
 
     n_listed, tally = math.ceil(LIST_SURPLUS * k), spark.sparkContext.accumulator(0)
-    positions = _bucket_positions(points.withColumn("is_target", F.lit(True)), metric, seed)
+    padded = _padded(points)
+    positions = _bucket_positions(padded.withColumn("is_target", F.lit(True)), metric, seed)
     buckets = _runs_of(positions, max(BUCKET_CELLS, 2 * (n_listed + 1)))
 
-    width = metric.coordinates(points.limit(1).toArrow()["vector"].combine_chunks()).shape[1]
+    width = metric.coordinates(padded.limit(1).toArrow()["vector"].combine_chunks()).shape[1]
     block_cells = min(BLOCK_VALUES // (2 * n_listed * width) + 1, BUCKET_CELLS)
     blocks = _runs_of(positions.where(F.col("table") == 0), block_cells).drop("table")
     lists = _settled_lists(
@@ -274,7 +284,7 @@ def walk_index(queries: DataFrame, index: DataFrame, k: int, metric: Metric = EU
 
     n_listed = max(math.ceil(LIST_SURPLUS * k), 2 * GRAPH_NEIGHBORS)
     everyone = targets.withColumn("is_target", F.lit(True)).unionByName(queries.withColumn("is_target", F.lit(False)))
-    positions = _bucket_positions(everyone, metric, seed)
+    positions = _bucket_positions(_padded(everyone), metric, seed)
 
     def in_buckets(points: DataFrame, is_target: bool) -> DataFrame:
         runs = _runs_of(positions.where(F.col("is_target") == is_target), max(BUCKET_CELLS, 2 * (n_listed + 1)))

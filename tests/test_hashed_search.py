@@ -5,7 +5,7 @@ import pandas as pd
 import pyarrow as pa
 
 from cellweave.functions import hashed_search, search
-from cellweave.operators import anchors
+from cellweave.operators import anchors, integration
 from tests import brute_force as brute
 
 
@@ -149,3 +149,13 @@ def test_walked_anchors_and_their_check_agree_with_the_exact_ones(spark, thousan
     assert 0 < both["kept"].mean() < 1
     assert (both["kept_walked"] >= both["kept"]).all()
     assert (both["kept_walked"] == both["kept"]).mean() >= 0.97
+
+
+def test_walked_reciprocal_anchors_agree_with_the_exact_ones(spark, thousand_cells, monkeypatch):
+    monkeypatch.setattr(hashed_search, "BUCKET_CELLS", 64)
+
+    exact, walked = (
+        set(integration.reciprocal_pca_anchors(spark, thousand_cells.folder, reach=reach).collect()) for reach in (1, 0)
+    )
+
+    assert len(exact & walked) >= 0.97 * len(exact | walked) > 0
