@@ -227,7 +227,7 @@ def _move_nodes(block: BlockGraph, community: np.ndarray, seed: int) -> np.ndarr
     return community
 
 
-def _merge_within_blocks(links: DataFrame, total_weight: float) -> DataFrame:
+def _merge_within_blocks(links: DataFrame, total_weight: float, n_blocks: int) -> DataFrame:
     """For every ``community`` of a level, the ``leader`` that it joins among those of its own block.
 
     The outcome depends on the order in which nodes move, so every block tries a few and keeps the most modular.
@@ -248,7 +248,8 @@ def _merge_within_blocks(links: DataFrame, total_weight: float) -> DataFrame:
         leaders = nodes[first_node][number]
         return pa.table({"resolution": pa.repeat(resolution, len(nodes)), "community": nodes, "leader": leaders})
 
-    return links.groupBy("resolution", "block").applyInArrow(merge, LEADER_SCHEMA)
+    dealt = links.repartition(block_tasks(links.sparkSession, n_blocks), *BLOCK)
+    return dealt.groupBy(*BLOCK).applyInArrow(merge, LEADER_SCHEMA)
 
 
 def _packed_blocks(links: DataFrame, labels: DataFrame) -> DataFrame:
@@ -370,6 +371,7 @@ def louvain(graph: CellGraph, resolutions: Sequence[float]) -> DataFrame:
     contracted = links.select(each_resolution, "source", "target", "weight")
     # A community stands where its leading node does.
     leading = graph.nodes.select(each_resolution, "cell_id", "vector")
+    n_leading = graph.nodes.count() * len(resolutions)
     for level in count():
         places = leading.withColumn("scope", F.col("resolution").cast("string"))
         blocks = nearby_blocks(places, BLOCK_NODES, seed=level).select(
@@ -378,13 +380,15 @@ def louvain(graph: CellGraph, resolutions: Sequence[float]) -> DataFrame:
         if level == 0:
             labels = labels.join(blocks.withColumnRenamed("source", "node"), ["resolution", "node"])
         in_blocks = contracted.join(broadcast_if_small(blocks), ["resolution", "source"])
-        leaders = stored(_merge_within_blocks(in_blocks, total_weight))
-        if leaders.where(F.col("community") != F.col("leader")).isEmpty():
+        leaders = stored(_merge_within_blocks(in_blocks, total_weight, n_leading // BLOCK_NODES + len(resolutions)))
+        stays = F.col("community") == F.col("leader")
+        n_leading, n_merged = leaders.agg(F.count_if(stays), F.count_if(~stays)).first()
+        if not n_merged:
             break
         labels = labels.join(leaders, ["resolution", "community"], "left").select(
             "resolution", "node", "block", F.coalesce("leader", "community").alias("community")
         )
-        stayed = leaders.where(F.col("community") == F.col("leader")).select("resolution", "leader")
+        stayed = leaders.where(stays).select("resolution", "leader")
         leading = graph.nodes.join(stayed.withColumnRenamed("leader", "cell_id"), "cell_id")
         contracted = (
             contracted.join(leaders.toDF("resolution", "source", "new_source"), ["resolution", "source"])
