@@ -246,6 +246,27 @@ def test_build_atlas_resumes_after_a_stop(spark, tables, tmp_path, monkeypatch):
         ).tolist()
 
 
+def test_other_anchor_settings_redo_the_build_from_its_integration(spark, odd, tmp_path, monkeypatch):
+    asked = []
+
+    def stop_integrating(combined, eligible, folder, anchoring):
+        asked.append((anchoring.reach, anchoring.max_anchor_length))
+        stop()
+
+    monkeypatch.setattr(atlas, "_cluster_stage", stop)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(atlas, "_combine_stage", lambda *arguments: None)
+        atlas.build_atlas(spark, odd.folder, str(tmp_path))
+    monkeypatch.setattr(atlas, "ingest_sample_folders", stop)
+    monkeypatch.setattr(atlas, "integrate", stop_integrating)
+
+    for settings in ({}, {"anchor_reach": 0.0, "max_anchor_length": 2.0}):
+        with pytest.raises(InterruptedError):
+            atlas.build_atlas(spark, odd.folder, str(tmp_path), **settings)
+
+    assert asked == [(0.0, 2.0)]
+
+
 def test_a_failed_trajectory_job_leaves_the_others_finished(spark, tables, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(trajectories, "lineage_pseudotime", stop)
