@@ -169,6 +169,35 @@ def train_codebooks(
     return codebooks
 
 
+def save_codebooks(spark: SparkSession, codebooks: Codebooks, folder: str) -> None:
+    """Write codebooks to a new ``folder``, so that later jobs can code more vectors alike and decode stored codes."""
+    row = {
+        "shape": [list(codebooks.entries.shape)],
+        "components": [codebooks.entries.ravel()],
+        "dimensions": [codebooks.dimensions],
+        "scale": [codebooks.scale],
+        "sha256": [codebooks.digest()],
+    }
+    spark.createDataFrame(pa.table(row)).write.parquet(folder)
+
+
+def load_codebooks(spark: SparkSession, folder: str, digest: str | None = None) -> Codebooks:
+    """Read saved codebooks, and refuse them unless they match their own digest and any that the codes name.
+
+    Any codebooks decode any codes of the same length, so a mix-up would otherwise go unnoticed.
+    """
+    saved = spark.read.parquet(folder).limit(2).toArrow()
+    if len(saved) != 1:
+        raise ValueError(f"{folder} does not hold exactly one set of codebooks.")
+    entries = saved["components"].combine_chunks().flatten().to_numpy().reshape(saved["shape"][0].as_py())
+    codebooks = Codebooks(entries, saved["dimensions"][0].as_py(), saved["scale"][0].as_py())
+    found = codebooks.digest()
+    for expected in (saved["sha256"][0].as_py(), digest or found):
+        if found != expected:
+            raise ValueError(f"The codebooks in {folder} have the digest {found}, not {expected}.")
+    return codebooks
+
+
 def encode_vectors(vectors: DataFrame, codebooks: Codebooks) -> DataFrame:
     """Add ``code``, a byte per part with its nearest entry, and ``error``, the summed squared distances to them.
 

@@ -123,3 +123,33 @@ def test_an_empty_table_gives_no_rows(spark, tmp_path):
 
     assert found.collect() == []
     assert [kind for _, kind in found.dtypes] == ["bigint", "string", "bigint", "bigint", "string"]
+
+
+@pytest.mark.parametrize("n_vectors", [0, 40])
+def test_saved_codebooks_code_later_vectors_alike(spark, tmp_path, n_vectors):
+    values = np.random.default_rng(3).normal(size=(60, 10)).tolist()
+    vectors = spark.createDataFrame(list(enumerate(values)), "vec_id long, embedding array<double>")
+    trained = vector_codes.train_codebooks(vectors.where(vectors["vec_id"] < n_vectors), n_parts=4, rounds=1, scale=99)
+
+    vector_codes.save_codebooks(spark, trained, f"{tmp_path}/codebooks")
+    loaded = vector_codes.load_codebooks(spark, f"{tmp_path}/codebooks", trained.digest())
+
+    assert np.array_equal(loaded.entries, trained.entries) and loaded[1:] == trained[1:]
+    before, after = (sorted(vector_codes.encode_vectors(vectors, books).collect()) for books in (trained, loaded))
+    assert before == after
+
+
+def test_other_or_altered_codebooks_are_refused(spark, tmp_path):
+    codebooks = vector_codes.Codebooks(np.arange(12).reshape(2, 3, 2), dimensions=4, scale=10)
+    vector_codes.save_codebooks(spark, codebooks, f"{tmp_path}/saved")
+    saved = spark.read.parquet(f"{tmp_path}/saved")
+    # Corrupted on purpose for the test.
+    saved.withColumn("components", F.reverse("components")).write.parquet(f"{tmp_path}/altered")
+    saved.union(saved).write.parquet(f"{tmp_path}/doubled")
+
+    with pytest.raises(ValueError, match="digest"):
+        vector_codes.load_codebooks(spark, f"{tmp_path}/saved", digest="0" * 64)
+    with pytest.raises(ValueError, match="digest"):
+        vector_codes.load_codebooks(spark, f"{tmp_path}/altered")
+    with pytest.raises(ValueError, match="exactly one"):
+        vector_codes.load_codebooks(spark, f"{tmp_path}/doubled")
