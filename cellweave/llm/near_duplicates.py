@@ -12,9 +12,13 @@ repeated shingles that is the ordinary Jaccard similarity. A class is a connecte
 4. A bucket whose members now lie in different blocks and classes is still open. Its blocks are verified against
    each other, except those that hold only its largest class. So no bucket is capped, and yet a huge group of
    near copies is not compared with itself.
+
+The links that joined something are kept with their similarity. They span every class, so each removal can be
+traced to the text that caused it.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -36,6 +40,18 @@ MAX_BROADCAST_IDS = 2_000_000
 
 _SHINGLE_BITS = np.uint64(52)
 _ROUNDING = 1e-9
+_LINKS = "links array<struct<partner_id: long, similarity: double>>"
+_LINKS_TYPE = pa.list_(pa.struct({"partner_id": pa.int64(), "similarity": pa.float64()}))
+
+
+class NearDuplicates(NamedTuple):
+    """The ``classes`` (``doc_id``, ``class_id``, ``n_rows``) and the ``links`` that hold each of them together.
+
+    A link names a ``doc_id``, a smaller ``partner_id`` and their exact ``similarity``.
+    """
+
+    classes: DataFrame
+    links: DataFrame
 
 
 def weighted_shingles(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -103,9 +119,13 @@ def _table_shingles(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, ...
     return tuple(map(np.concatenate, zip(*((start + rows, *rest) for start, rows, *rest in slices))))
 
 
-def _merge_similar(texts: pa.ChunkedArray, labels: np.ndarray, width: int, threshold: float) -> np.ndarray:
-    """Join the labels of all linked texts. Joined labels take the one that comes first in the rows."""
-    rows, hashes, weights = _table_shingles(texts, width)
+def _merge_similar(block: pa.Table, labels: np.ndarray, width: int, threshold: float) -> tuple[np.ndarray, pa.Array]:
+    """Join the labels of all linked texts. Joined labels take the one that comes first in the rows.
+
+    Also returns, for each row, those of its links to earlier rows that joined two labels.
+    """
+    ids, links = block["doc_id"].to_pylist(), [[] for _ in labels]
+    rows, hashes, weights = _table_shingles(block["text"], width)
     shingles, distinct = pd.factorize(hashes)
     is_shared = np.bincount(shingles)[shingles] > 1
     rows, shingles, weights = rows[is_shared], shingles[is_shared], weights[is_shared]
@@ -131,10 +151,14 @@ def _merge_similar(texts: pa.ChunkedArray, labels: np.ndarray, width: int, thres
         a, b = np.add.reduceat(left, starts), np.add.reduceat(right, starts)
         for other in np.flatnonzero(a * b > (threshold - _ROUNDING) * (a + b - a * b)):
             low, high = sorted((classes[row], classes[others[other]]))
+            if low == high:
+                continue
             common = starts[other] + np.flatnonzero(left[starts[other] : starts[other] + sizes[other]])
-            if low != high and probability_jaccard(left[common], right[common]) >= threshold - _ROUNDING:
+            similarity = probability_jaccard(left[common], right[common])
+            if similarity >= threshold - _ROUNDING:
                 classes[classes == high] = low
-    return names[classes]
+                links[others[other]].append((ids[row], min(similarity, 1.0)))
+    return names[classes], pa.array(links, _LINKS_TYPE)
 
 
 def _sketch(texts: DataFrame, width: int, bands: int, band_rows: int) -> DataFrame:
@@ -210,8 +234,8 @@ def _unmatched_documents(texts: DataFrame, width: int, threshold: float) -> Data
 def _link_within_blocks(members: DataFrame, texts: DataFrame, width: int, threshold: float) -> DataFrame:
     """Verify each document among others of its ``home``, the fullest bucket that it is in.
 
-    Returns ``doc_id``, ``size``, ``home`` and ``block``, with the smallest id (``label``) and the ``class_bytes``
-    of the documents that it is linked to so far.
+    Returns ``doc_id``, ``size``, ``home``, ``block`` and ``links``, with the smallest id (``label``) and the
+    ``class_bytes`` of the documents that it is linked to so far.
     """
     homes = members.groupBy("doc_id", "size").agg(
         F.max(F.struct("members", "bucket")).alias("home"), F.sum("members").alias("contacts")
@@ -226,16 +250,16 @@ def _link_within_blocks(members: DataFrame, texts: DataFrame, width: int, thresh
 
     def verify(block: pa.Table) -> pa.Table:
         block = block.sort_by([("is_center", "descending"), ("doc_id", "ascending")])
-        labels = _merge_similar(block["text"], block["doc_id"].to_numpy(), width, threshold)
-        return block.drop_columns("text").append_column("reached_from", pa.array(labels))
+        labels, links = _merge_similar(block, block["doc_id"].to_numpy(), width, threshold)
+        return block.drop_columns("text").append_column("reached_from", pa.array(labels)).append_column("links", links)
 
     linked = (
         dealt.join(texts, "doc_id")
         .groupBy("bucket", "part")
-        .applyInArrow(verify, f"{dealt.schema.toNullable().toDDL()}, reached_from long")
+        .applyInArrow(verify, f"{dealt.schema.toNullable().toDDL()}, reached_from long, {_LINKS}")
         .where(~F.col("is_center") | (F.col("part") == 0))
         .withColumns({"home": F.struct("members", "bucket"), "block": F.xxhash64("bucket", "part")})
-        .select("doc_id", "size", "home", "block", "reached_from")
+        .select("doc_id", "size", "home", "block", "reached_from", "links")
         .checkpoint()
     )
     totals = {"label": (F.min, "doc_id"), "class_bytes": (F.sum, "size")}
@@ -266,7 +290,10 @@ def _open_buckets(members: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _link_across_blocks(open_members: DataFrame, texts: DataFrame, width: int, threshold: float) -> DataFrame:
-    """Verify the members of open buckets against each other. Returns links between labels, ``high`` and ``low``."""
+    """Verify the members of open buckets against each other.
+
+    Returns the documents whose label, ``high``, was joined to a smaller one, ``low``, with the ``links`` that did so.
+    """
     # Every document again gets one block, so two blocks meet once however many buckets they share. It moves to the
     # fullest home of any bucket mate, which packs the strays around a crowd into few blocks. A class that fills
     # a good part of a block is kept apart from the others.
@@ -298,18 +325,19 @@ def _link_across_blocks(open_members: DataFrame, texts: DataFrame, width: int, t
     )
 
     def verify(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("label")
+        tile = tile.sort_by([("label", "ascending"), ("doc_id", "ascending")])
         before = tile["label"].to_numpy()
-        after = _merge_similar(tile["text"], before, width, threshold)
-        return pa.table({"high": before[after != before], "low": after[after != before]})
+        after, links = _merge_similar(tile, before, width, threshold)
+        outcome = pa.table({"doc_id": tile["doc_id"], "high": before, "low": after, "links": links})
+        # A link's later row has the larger label, so it is always among those that change.
+        return outcome.filter(after != before)
 
     return (
         placed.join(texts, "doc_id")
         .join(tiles, "block")
-        .select("tile", "label", "text")
+        .select("tile", "doc_id", "label", "text")
         .groupBy("tile")
-        .applyInArrow(verify, "high long, low long")
-        .distinct()
+        .applyInArrow(verify, f"doc_id long, high long, low long, {_LINKS}")
     )
 
 
@@ -341,11 +369,14 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
 
 
-def find_near_duplicates(
+def link_near_duplicates(
     documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8, bands: int = 40, band_rows: int = 6
-) -> DataFrame:
+) -> NearDuplicates:
     """Give every ``doc_id`` its ``class_id``, the smallest id that chains of similar ``text`` lead to.
 
+    The links are such chains: their connected components are the classes. An exact copy is linked to the smallest
+    id with its text. Two texts that other links have already joined need not be linked again.
+
     With the default bands, a pair at exactly 0.8 shares no bucket five times in a million, and one at 0.85 six
     times in a billion. A lower threshold needs shorter bands. No pair below the threshold is ever linked.
 
@@ -389,7 +420,8 @@ def find_near_duplicates(
 
     labels = _link_within_blocks(members, candidate_texts, shingle_words, threshold).checkpoint()
     open_members = _open_buckets(members, labels).checkpoint()
-    merged = connected_components(_link_across_blocks(open_members, candidate_texts, shingle_words, threshold))
+    joined = _link_across_blocks(open_members, candidate_texts, shingle_words, threshold).checkpoint()
+    merged = connected_components(joined.select("high", "low").distinct())
 
     # A label's own document learns what it was merged into, and passes that on to all that carry the label.
     # Likewise an original passes its class on to its exact copies.
@@ -399,7 +431,33 @@ def find_near_duplicates(
     )
     copies = folded.select("doc_id", "n_rows", "original").join(linked.checkpoint(), "doc_id", "left")
     classes = with_group_totals(copies, ["original"], "doc_id", class_id=(F.min, F.coalesce("linked_to", "doc_id")))
-    return classes.select("doc_id", "class_id", "n_rows")
+
+    verified = labels.select("doc_id", F.inline("links")).union(joined.select("doc_id", F.inline("links")))
+    near_links = verified.groupBy(
+        F.greatest("doc_id", "partner_id").alias("doc_id"), F.least("doc_id", "partner_id").alias("partner_id")
+    ).agg(F.max("similarity").alias("similarity"))
+    copy_links = folded.where(F.col("doc_id") != F.col("original")).select("doc_id", "original", F.lit(1.0))
+    return NearDuplicates(classes.select("doc_id", "class_id", "n_rows"), near_links.union(copy_links))
+
+
+def find_near_duplicates(documents: DataFrame, **settings: float) -> DataFrame:
+    """Only the classes of ``link_near_duplicates``, which takes the ``settings`` and says what odd rows give."""
+    return link_near_duplicates(documents, **settings).classes
+
+
+def with_partners(found: NearDuplicates) -> DataFrame:
+    """The classes, with the ``partner_id`` and ``similarity`` of each document's strongest link.
+
+    Ties go to the smaller partner. Both are null for a document that is alone in its class.
+    """
+    backwards = F.struct(F.col("partner_id").alias("doc_id"), F.col("doc_id").alias("partner_id"))
+    strongest = (
+        found.links.select(F.inline(F.array(F.struct("doc_id", "partner_id"), backwards)), "similarity")
+        .groupBy("doc_id")
+        .agg(F.min(F.struct(-F.col("similarity"), "partner_id", "similarity")).alias("link"))
+        .select("doc_id", "link.partner_id", "link.similarity")
+    )
+    return found.classes.join(strongest, "doc_id", "left")
 
 
 def drop_near_duplicates(documents: DataFrame, classes: DataFrame) -> DataFrame:
@@ -422,6 +480,9 @@ def drop_near_duplicates(documents: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's ``doc_id`` with the ``class_id`` of its exact and near copies, which is their smallest id."""
+    """Every document's ``doc_id`` with the ``class_id`` of its exact and near copies, which is their smallest id.
+
+    A document that has copies also names one that it was verified against, ``partner_id``, and their ``similarity``.
+    """
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return find_near_duplicates(documents).select("doc_id", "class_id")
+    return with_partners(link_near_duplicates(documents)).drop("n_rows")

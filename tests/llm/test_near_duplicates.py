@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -58,7 +58,7 @@ def test_signatures_agree_as_often_as_the_similarity_says():
 
 
 @pytest.mark.parametrize("block_bytes", [2_500_000, 30_000])
-def test_classes_equal_those_of_all_pairs(spark, monkeypatch, block_bytes):
+def test_classes_equal_those_of_all_pairs_and_true_links_span_them(spark, monkeypatch, block_bytes):
     for name, value in {"BLOCK_BYTES": block_bytes, "CROWDED_BUCKET": 6, "FULLEST_BUCKETS": 30}.items():
         monkeypatch.setattr(near_duplicates, name, value)
     rng = random.Random(5)
@@ -73,10 +73,27 @@ def test_classes_equal_those_of_all_pairs(spark, monkeypatch, block_bytes):
     rows = list(zip(rng.sample(range(-500, 500), len(texts)), texts))
     documents = spark.createDataFrame([*rows, rows[0], (None, texts[0])], DOCUMENTS).withColumn("label", F.lit("x"))
 
-    classes = near_duplicates.find_near_duplicates(documents).collect()
+    found = near_duplicates.link_near_duplicates(documents)
+    classes, links = near_duplicates.with_partners(found).collect(), found.links.collect()
 
+    expected = brute_force_classes(rows)
     assert len(classes) == len(rows)
-    assert {row.doc_id: row.class_id for row in classes} == brute_force_classes(rows)
+    assert {row.doc_id: row.class_id for row in classes} == expected
+
+    text_of, reached, partners = dict(rows), {doc_id: doc_id for doc_id, _ in rows}, defaultdict(list)
+    for a, b, value in links:
+        is_copy = (text_of[a] or "") == (text_of[b] or "")
+        assert value == pytest.approx(1 if is_copy else similarity(*map(shingle_weights, (text_of[a], text_of[b]))))
+        assert a > b and 0.8 - 1e-9 <= value <= 1
+        low, high = sorted((reached[a], reached[b]))
+        reached = {doc_id: low if own == high else own for doc_id, own in reached.items()}
+        partners[a].append((b, value))
+        partners[b].append((a, value))
+    assert reached == expected
+    assert len({link[:2] for link in links}) == len(links) < 2 * len(rows)
+    for row in classes:
+        strongest = min(partners[row.doc_id], key=lambda link: (-link[1], link[0]), default=(None, None))
+        assert (row.partner_id, row.similarity) == strongest
 
 
 def test_one_row_of_each_class_stays_and_whole_texts_count(spark):
