@@ -5,12 +5,16 @@ The key's shard is the last of those below the shard count. So there is no ring
 likely, and appending shards moves rows only into the new ones: one in n + 1 when n shards become n + 1.
 """
 
+import json
 import math
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, StructType
+
+from cellweave.functions.storage import read_status, write_status
 
 # The published generator is state * MULTIPLIER + 1, modulo 2^64.
 MULTIPLIER = 2862933555777941757
@@ -149,9 +153,63 @@ def shard_moves(docs: DataFrame, n_shards: int, new_n_shards: int, key: str = "d
     return both.where(F.col("shard") != F.col("new_shard"))
 
 
+def _write_range(docs: DataFrame, folder: str, shards: range, key: str) -> None:
+    """Write the last ``shards`` of a table, and then the marker that says which they are and that they are whole."""
+    placed = assign_shards(docs, shards.stop, key)
+    placed.sortWithinPartitions("shard", "slot").write.parquet(folder, partitionBy="shard")
+    schema = placed.schema.toNullable().jsonValue()
+    layout = {"key": key, "start": shards.start, "stop": shards.stop, "schema": schema}
+    write_status(docs.sparkSession, folder, json.dumps(layout))
+
+
+def _last_layout(spark: SparkSession, folders: Sequence[str]) -> dict:
+    """The marker of the last folder, if all are finished and each goes on where the one before it ends."""
+    if isinstance(folders, str) or not folders:
+        raise ValueError("Expected a list of at least one folder.")
+    last = None
+    for folder in folders:
+        marker = read_status(spark, folder)
+        if marker is None:
+            raise FileNotFoundError(f"{folder} holds no finished shards.")
+        layout = json.loads(marker)
+        if (layout["start"], layout["key"]) != ((last["stop"], last["key"]) if last else (0, layout["key"])):
+            raise ValueError(f"The shards in {folder} do not continue those before them.")
+        last = layout
+    return last
+
+
 def write_shards(docs: DataFrame, folder: str, n_shards: int, key: str = "doc_id") -> None:
     """Write the rows of ``assign_shards`` to a new ``folder``, as ``shard=<n>`` with Parquet files sorted by slot."""
-    assign_shards(docs, n_shards, key).sortWithinPartitions("shard", "slot").write.parquet(folder, partitionBy="shard")
+    _write_range(docs, folder, range(n_shards), key)
+
+
+def read_shards(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """A sharded table, from the folder of ``write_shards`` and then those of ``append_shards``, in their order.
+
+    Every row comes once, in the shard that its key has at the last folder's count; fewer folders give the table as
+    it was before it grew. A row that has moved on leaves a gap in the slots of its old shard, whose order stays.
+    Nothing is shuffled, and a filter on ``shard`` reads only that shard's files. An empty table keeps its columns.
+    """
+    layout = _last_layout(spark, folders)
+    schema = StructType.fromJson(layout["schema"])
+    # Spark lists a partition column last, unless the folder is empty.
+    rows = reduce(DataFrame.union, (spark.read.schema(schema).parquet(folder).to(schema) for folder in folders))
+    return rows.where(F.col("shard") == jump_hash(_stable_key(rows, layout["key"]), layout["stop"]))
+
+
+def append_shards(spark: SparkSession, folders: Sequence[str], new_folder: str, n_shards: int) -> None:
+    """Grow the table in ``folders`` to ``n_shards`` by writing just the added shards to a ``new_folder``.
+
+    Only the rows that move are shuffled and written, and no old file changes. Readers therefore go on undisturbed,
+    and a run that is stopped halfway costs nothing but its own folder. The added shards equal those of a table
+    that was written with ``n_shards`` at once. Odd rows fare as in ``assign_shards``.
+    """
+    layout = _last_layout(spark, folders)
+    if n_shards <= layout["stop"]:
+        raise ValueError(f"The table already has {layout['stop']} shards.")
+    rows = read_shards(spark, folders)
+    moving = rows.where(jump_hash(_stable_key(rows, layout["key"]), n_shards) >= layout["stop"])
+    _write_range(moving, new_folder, range(layout["stop"], n_shards), layout["key"])
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

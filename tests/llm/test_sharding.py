@@ -110,3 +110,40 @@ def test_the_manifest_equals_its_sql(spark):
     found = sharding.document_shards(spark, folder).drop("text_crc32")
 
     assert sorted(found.collect()) == sorted(database.sql(sharding.SHARD_MANIFEST_SQL).fetchall())
+
+
+def test_a_stored_table_grows_by_writing_only_the_rows_that_move(spark, tmp_path):
+    rows = [(doc_id, f"text {doc_id}") for doc_id in range(-100, 500)] + [(7, "text 7"), (None, None), (900, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    folders = [f"{tmp_path}/{name}" for name in ("first", "second", "third")]
+
+    sharding.write_shards(docs, folders[0], 3)
+    old_files = {file: file.read_bytes() for file in (tmp_path / "first").rglob("*") if file.is_file()}
+    sharding.append_shards(spark, folders[:1], folders[1], 4)
+    sharding.append_shards(spark, folders[:2], folders[2], 6)
+
+    before, grown = (sharding.read_shards(spark, folders[:count]).collect() for count in (1, 3))
+    at_once = sharding.assign_shards(docs, 6).collect()
+    added = Counter(row for row in at_once if row.shard >= 4)
+    assert Counter(row[:2] for row in before) == Counter(rows) and {row.shard for row in before} == {0, 1, 2}
+    assert Counter(row[:3] for row in grown) == Counter(row[:3] for row in at_once)
+    assert Counter(row for row in grown if row.shard >= 4) == added
+    assert spark.read.parquet(folders[2]).count() == added.total() == pytest.approx(len(rows) / 3, rel=0.2)
+    assert {file: file.read_bytes() for file in (tmp_path / "first").rglob("*") if file.is_file()} == old_files
+
+
+def test_an_empty_table_grows_and_folders_that_do_not_fit_are_refused(spark, tmp_path):
+    folders = [f"{tmp_path}/first", f"{tmp_path}/second"]
+    sharding.write_shards(spark.createDataFrame([], "doc_id long, source string"), folders[0], 2, key="source")
+    sharding.append_shards(spark, folders[:1], folders[1], 3)
+
+    grown = sharding.read_shards(spark, folders)
+
+    assert sorted(grown.columns) == ["doc_id", "shard", "slot", "source"] and grown.collect() == []
+    for wrong in (folders[1:], folders[::-1], folders[:1] * 2, folders[0], []):
+        with pytest.raises(ValueError):
+            sharding.read_shards(spark, wrong)
+    with pytest.raises(FileNotFoundError):
+        sharding.read_shards(spark, [folders[0], f"{tmp_path}/unfinished"])
+    with pytest.raises(ValueError, match="already has 3"):
+        sharding.append_shards(spark, folders, f"{tmp_path}/third", 3)
