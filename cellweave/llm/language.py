@@ -386,8 +386,9 @@ def _prediction(
 def train_language_models(labelled: DataFrame, max_grams: int = 4_000_000) -> LanguageModels:
     """Learn a model for every ``lang`` from all its ``text``, and calibrate what its own texts cost.
 
-    The first fold calibrates: the models that leave it out score each of its distinct texts once. No n-gram is
-    dropped. ``max_grams`` bounds how many are broadcast, over all languages and folds; single symbols always are.
+    Every distinct text calibrates once, scored by the models that leave its fold out. An unproven language has no
+    such models, and keeps the default cost. No n-gram is dropped. ``max_grams`` bounds how many are broadcast, over
+    all languages and folds; single symbols always are.
 
     Rows with a null text or language teach nothing, repeated rows count as often as they occur, and other
     columns are ignored. Without any labelled letter the result is one flat model, ``und``, that accepts any text.
@@ -423,7 +424,7 @@ def train_language_models(labelled: DataFrame, max_grams: int = 4_000_000) -> La
     mean_bits, variance = np.full(len(languages), DEFAULT_BITS), np.ones(len(languages))
     trial = LanguageModels(languages, models, mean_bits, variance, is_unproven, common_contexts, all_grams)
     own_costs = (
-        identify_languages(texts.where(F.col("fold") == 0), trial, out_of_fold=True)
+        identify_languages(texts.where(~never_left_out), trial, out_of_fold=True)
         .groupBy("lang", F.xxhash64("text"))
         .agg(F.max(F.when(F.col("language.lang") == F.col("lang"), F.col("language.bits"))).alias("bits"))
         .checkpoint()

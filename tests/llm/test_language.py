@@ -70,6 +70,18 @@ def test_cross_entropy_follows_the_definition(spark, corpus, trained, monkeypatc
         assert (row.language.lang, row.language.bits) == (min(bits, key=bits.get), pytest.approx(min(bits.values())))
 
 
+def test_the_texts_of_every_fold_calibrate(spark):
+    rng = random.Random(16)
+    texts = spark.createDataFrame([("aa", " ".join(prose(rng, 20))) for _ in range(30)], LABELLED)
+    rows = texts.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(language.FOLDS))).collect()
+
+    trained = language.train_language_models(texts)
+
+    bits = [kneser_ney_bits([other.text for other in rows if other.fold != row.fold], row.text) for row in rows]
+    variance = (len(bits) * np.var(bits) + language.PRIOR_TEXTS) / (len(bits) + language.PRIOR_TEXTS)
+    assert [*trained.mean_bits, *trained.variance] == pytest.approx([np.mean(bits), variance], abs=1e-5)
+
+
 def test_known_languages_stay_and_noise_is_rejected(spark, trained):
     rng = random.Random(9)
     sizes = [*range(8, 60), 100_000]
