@@ -533,7 +533,7 @@ def overexpressed_interactions(spark: SparkSession, data_dir: str, group_column:
     lr_pairs = spark.read.parquet(f"{data_dir}/lr_pairs.parquet")
 
     typed = cells.select("cell_id", F.col(group_column).cast("string").alias("group")).dropna()
-    counts = normalized_counts(umi_counts, typed, genes, signaling_genes(lr_pairs, genes)).checkpoint()
+    counts = normalized_counts(umi_counts, typed, genes, signaling_genes(lr_pairs, genes), reused=True)
     members = interaction_members(lr_pairs, genes)
     return overexpressed(counts, typed, members)
 
@@ -561,7 +561,7 @@ def signaling_trimeans(spark: SparkSession, data_dir: str, group_column: str = "
 
     typed = cells.select("cell_id", F.col(group_column).cast("string").alias("group")).dropna()
     signaling = signaling_genes(lr_pairs, genes)
-    counts = normalized_counts(umi_counts, typed, genes, signaling).checkpoint()
+    counts = normalized_counts(umi_counts, typed, genes, signaling, reused=True)
     return type_trimeans(counts, typed, signaling).withColumnRenamed("group", "cell_type")
 
 
@@ -574,7 +574,7 @@ def communication_probability(spark: SparkSession, data_dir: str, group_column:
     lr_pairs = spark.read.parquet(f"{data_dir}/lr_pairs.parquet")
 
     typed = cells.select("cell_id", F.col(group_column).cast("string").alias("group")).dropna()
-    counts = normalized_counts(umi_counts, typed, genes, signaling_genes(lr_pairs, genes)).checkpoint()
+    counts = normalized_counts(umi_counts, typed, genes, signaling_genes(lr_pairs, genes), reused=True)
     members = interaction_members(lr_pairs, genes)
     return link_probabilities(counts, typed, members)
 
@@ -590,7 +590,7 @@ def communication_permutation_test(
     lr_pairs = spark.read.parquet(f"{data_dir}/lr_pairs.parquet")
 
     typed = cells.select("cell_id", F.col(group_column).cast("string").alias("group")).dropna()
-    counts = normalized_counts(umi_counts, typed, genes, signaling_genes(lr_pairs, genes)).checkpoint()
+    counts = normalized_counts(umi_counts, typed, genes, signaling_genes(lr_pairs, genes), reused=True)
     members = interaction_members(lr_pairs, genes)
     return tested_links(counts, typed, members, seed).drop("pathway")
 
@@ -606,7 +606,7 @@ def pathway_communication(
     lr_pairs = spark.read.parquet(f"{data_dir}/lr_pairs.parquet")
 
     typed = cells.select("cell_id", F.col(group_column).cast("string").alias("group")).dropna()
-    counts = normalized_counts(umi_counts, typed, genes, signaling_genes(lr_pairs, genes)).checkpoint()
+    counts = normalized_counts(umi_counts, typed, genes, signaling_genes(lr_pairs, genes), reused=True)
     members = interaction_members(lr_pairs, genes)
     sizes = typed.groupBy("group").count()
     return (
@@ -633,7 +633,7 @@ def communication_by_tissue(
     lr_pairs = spark.read.parquet(f"{data_dir}/lr_pairs.parquet")
 
     typed = cells.select("cell_id", "tissue", F.col(group_column).cast("string").alias("group")).dropna()
-    counts = normalized_counts(umi_counts, typed, genes, signaling_genes(lr_pairs, genes)).checkpoint()
+    counts = normalized_counts(umi_counts, typed, genes, signaling_genes(lr_pairs, genes), reused=True)
     members = interaction_members(lr_pairs, genes)
     is_normal = F.col("tissue") == normal_tissue
     normal = link_probabilities(counts.where(is_normal), typed.where(is_normal), members)
@@ -661,7 +661,7 @@ def interaction_contribution(spark: SparkSession, data_dir: str, group_column: s
     lr_pairs = spark.read.parquet(f"{data_dir}/lr_pairs.parquet")
 
     typed = cells.select("cell_id", F.col(group_column).cast("string").alias("group")).dropna()
-    counts = normalized_counts(umi_counts, typed, genes, signaling_genes(lr_pairs, genes)).checkpoint()
+    counts = normalized_counts(umi_counts, typed, genes, signaling_genes(lr_pairs, genes), reused=True)
     members = interaction_members(lr_pairs, genes)
     return contributions(link_probabilities(counts, typed, members))
 
@@ -675,7 +675,7 @@ def pathway_centrality(spark: SparkSession, data_dir: str, group_column: str = "
     lr_pairs = spark.read.parquet(f"{data_dir}/lr_pairs.parquet")
 
     typed = cells.select("cell_id", F.col(group_column).cast("string").alias("group")).dropna()
-    counts = normalized_counts(umi_counts, typed, genes, signaling_genes(lr_pairs, genes)).checkpoint()
+    counts = normalized_counts(umi_counts, typed, genes, signaling_genes(lr_pairs, genes), reused=True)
     members = interaction_members(lr_pairs, genes)
     return centralities(pathway_networks(link_probabilities(counts, typed, members), typed))
 
@@ -689,7 +689,7 @@ def pathway_mediators(spark: SparkSession, data_dir: str, group_column: str = "c
     lr_pairs = spark.read.parquet(f"{data_dir}/lr_pairs.parquet")
 
     typed = cells.select("cell_id", F.col(group_column).cast("string").alias("group")).dropna()
-    counts = normalized_counts(umi_counts, typed, genes, signaling_genes(lr_pairs, genes)).checkpoint()
+    counts = normalized_counts(umi_counts, typed, genes, signaling_genes(lr_pairs, genes), reused=True)
     members = interaction_members(lr_pairs, genes)
     return mediators(pathway_networks(link_probabilities(counts, typed, members), typed))
 
@@ -738,7 +738,7 @@ def communication_network(
     # From here on only cells of a declared type take part.
     typed = cells.join(levels, "cell_type", "left_semi").select("cell_id", F.col("cell_type").alias("group"))
     signaling = signaling_genes(lr_pairs, genes).checkpoint()
-    counts = normalized_counts(umi_counts, typed, genes, signaling).checkpoint()
+    counts = normalized_counts(umi_counts, typed, genes, signaling, reused=True)
     if protein_links := matching_paths(spark, f"{resource_dir or data_dir}/protein_links.parquet"):
         smoothed = smooth_over_network(counts, typed, signaling, spark.read.parquet(*protein_links))
         smoothed.write.parquet(f"{output_dir}/smoothed_expression", mode="overwrite")
