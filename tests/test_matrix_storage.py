@@ -77,3 +77,14 @@ def test_blocks_leave_out_the_entries_of_other_cells(spark, monkeypatch):
 
 def test_a_reused_matrix_takes_few_bytes(spark, full_atlas):
     assert bytes_kept_per_entry(spark, reduction.integration_genes, full_atlas) < 10
+
+
+def test_a_bundle_is_never_one_row(spark):
+    n_blocks = 4 * spark.sparkContext.defaultParallelism
+    shape = ["'s' AS scope", "id AS block", "1L AS width", "1L AS n_factors", "array(0D) AS low", "array(1D) AS high"]
+    entries = ["array(id) AS cell_id", "array(0) AS row_no", "array(0) AS gene_no", "array(1D) AS value"]
+
+    rows = boosting._bundles(spark.range(n_blocks).selectExpr(*shape, *entries)).rows
+
+    assert rows.select("bundle").distinct().count() < rows.count() == n_blocks
+    rows.unpersist()
