@@ -88,3 +88,7 @@ def test_a_bundle_is_never_one_row(spark):
 
     assert rows.select("bundle").distinct().count() < rows.count() == n_blocks
     rows.unpersist()
+
+
+def test_the_signature_keeps_no_long_matrix(spark, full_atlas):
+    assert bytes_kept_per_entry(spark, differentiation.gene_count_signature, full_atlas) < 10
