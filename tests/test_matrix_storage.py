@@ -92,3 +92,7 @@ def test_a_bundle_is_never_one_row(spark):
 
 def test_the_signature_keeps_no_long_matrix(spark, full_atlas):
     assert bytes_kept_per_entry(spark, differentiation.gene_count_signature, full_atlas) < 10
+
+
+def test_count_models_keep_no_long_matrix(spark, full_atlas):
+    assert bytes_kept_per_entry(spark, count_models.gene_dispersions, full_atlas) < 10
