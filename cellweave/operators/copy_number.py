@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellweave.functions.blocks import WHOLE_ATLAS, dense, each_row, matrix_blocks, spread_models, sum_over_blocks
-from cellweave.functions.counts import broadcast_if_small, count_matrix
+from cellweave.functions.counts import broadcast_if_small, counts_with_totals, join_cells
 from cellweave.functions.ranks import exact_quantiles
 from cellweave.functions.storage import UNTRIMMED, ensure_checkpoint_dir, job_folder, matching_paths
 from cellweave.sources.text_files import LINE_SCHEMA, delivered_lines, newest_lines, read_text_lines
@@ -100,11 +100,14 @@ def profile_blocks(counts: DataFrame, cells: DataFrame, genes: DataFrame) -> Dat
     ``counts`` has cell_id, gene and umis above 0; ``cells`` has scope, cell_id, group and is_reference. Each
     scope is an experiment of its own, and one without reference cells gives no blocks. The dense ratios are
     cheaper to work out from a sparse block than to store, so each step that needs them does that again.
+    Counts that carry their cell's scope and ``n_count`` need no join by cell.
     """
     cells = cells.join(counts.groupBy("cell_id").agg(F.sum("umis").alias("n_count")), "cell_id").checkpoint()
     sizes = cells.groupBy("scope").agg(F.count("*").alias("n_cells"))
     depths = exact_quantiles(cells.withColumnRenamed("n_count", "value"), sizes, ["scope"], {"median_total": 0.5})
-    counts = counts.join(broadcast_if_small(cells.join(depths, "scope").checkpoint()), "cell_id")
+    if not {"scope", "n_count"} <= set(counts.columns):
+        counts = join_cells(counts.select("cell_id", "gene", "umis"), cells.select("cell_id", "scope", "n_count"))
+    counts = counts.join(broadcast_if_small(depths.checkpoint()), "scope")
 
     along_genome = Window.partitionBy("scope").orderBy("chrom", "start_pos", "gene")
     kept = (
@@ -212,7 +215,7 @@ def copy_number_profile(
     genes = spark.read.parquet(f"{data_dir}/genes.parquet")
     positions = spark.read.parquet(gene_models) if gene_models else genes
 
-    counts = count_matrix(umi_counts, cells.select("cell_id"), genes).checkpoint()
+    counts = counts_with_totals(umi_counts, cells.select("cell_id", F.lit(WHOLE_ATLAS).alias("scope")), genes)
     grouped = cells.select(
         F.lit(WHOLE_ATLAS).alias("scope"),
         "cell_id",
@@ -238,7 +241,7 @@ def copy_number_by_type(
     cells = spark.read.parquet(f"{data_dir}/cells.parquet").where(F.isnotnull(group_column))
     genes = spark.read.parquet(f"{data_dir}/genes.parquet")
 
-    counts = count_matrix(umi_counts, cells.select("cell_id"), genes).checkpoint()
+    counts = counts_with_totals(umi_counts, cells.select("cell_id", F.lit(WHOLE_ATLAS).alias("scope")), genes)
     grouped = cells.select(
         F.lit(WHOLE_ATLAS).alias("scope"),
         "cell_id",
