@@ -100,3 +100,7 @@ def test_count_models_keep_no_long_matrix(spark, full_atlas):
 
 def test_copy_number_profiles_keep_little_more_than_their_blocks(spark, full_atlas):
     assert bytes_kept_per_entry(spark, copy_number.copy_number_by_type, full_atlas) < 10
+
+
+def test_saving_an_atlas_keeps_no_long_matrix(spark, full_atlas):
+    assert bytes_kept_per_entry(spark, atlas_store.save_and_load_atlas, full_atlas) < 10
