@@ -56,6 +56,28 @@ def test_search_is_exact_among_zeros_near_copies_and_outliers(spark, kind):
     assert found.groupby("cell_id")["neighbor_id"].agg(list).to_dict() == expected
 
 
+def test_a_cell_is_not_copied_to_the_regions_in_its_reach(spark, monkeypatch):
+    # Evenly spread in 30 dimensions, every cell has nearly all of the 30 regions in its reach.
+    monkeypatch.setattr(search, "REGION_CELLS", 20)
+    monkeypatch.setattr(search, "TILE_QUERIES", 200)
+    points = pd.DataFrame(np.random.default_rng(5).normal(size=(600, 30)))
+    rows = [("all", cell, vector) for cell, vector in enumerate(points.to_numpy().tolist())]
+    cells = spark.createDataFrame(rows, "scope string, cell_id long, vector array<double>")
+    n_sent, over_tiles = [], search._over_tiles
+
+    def counted(queries, *arguments):
+        n_sent.append(queries.count())
+        return over_tiles(queries, *arguments)
+
+    monkeypatch.setattr(search, "_over_tiles", counted)
+
+    found = search.nearest_cells(cells, cells, 5).toPandas().sort_values("neighbor_rank")
+
+    expected = {cell: nearest[1:] for cell, nearest in brute.nearest(brute.distances(points, points), 6).items()}
+    assert found.groupby("cell_id")["neighbor_id"].agg(list).to_dict() == expected
+    assert sum(n_sent) == len(points)
+
+
 def test_a_region_is_skipped_when_its_border_is_in_reach_but_its_cells_are_not():
     # On a line, the border between the centers lies at 5, and the second region's nearest cell at 9.
     centers, searching = np.array([[0.0], [10.0]]), np.full((3, 1), 4.0)
