@@ -104,3 +104,15 @@ def test_copy_number_profiles_keep_little_more_than_their_blocks(spark, full_atl
 
 def test_saving_an_atlas_keeps_no_long_matrix(spark, full_atlas):
     assert bytes_kept_per_entry(spark, atlas_store.save_and_load_atlas, full_atlas) < 10
+
+
+def test_ranking_genes_reads_the_matrix_once(spark, full_atlas):
+    umi_counts, cells = (
+        spark.read.parquet(f"{full_atlas}/{name}.parquet").withColumnRenamed("sample_id", "scope")
+        for name in ("umi_counts", "cells")
+    )
+
+    ranked = reduction.rank_variable_genes(umi_counts, cells, 5)
+
+    assert ranked._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
+    assert sorted(row.gene_rank for row in ranked.collect()) == [1, 2, 3, 4, 5]
