@@ -24,6 +24,8 @@ MAX_DEVIATION = 3.0
 HALF_WINDOW = 50
 NOISE_DEVIATIONS = 1.5
 BATCH_RATIOS = 2**18
+# Every cell repeats the same genes and positions, which compress away in pages that hold many cells.
+RATIO_FILES = {"compression": "zstd", "parquet.page.row.count.limit": 2**19, "parquet.page.size": 4 * 2**20}
 
 EXPERIMENT_FILES = "*/{counts.mat,label.txt,ref.txt}"
 EXPERIMENT_PATH = r"^cnv/[^/]+/(counts\.mat|label\.txt|ref\.txt)\z"
@@ -225,7 +227,7 @@ def copy_number_profile(
     profiles = profile_blocks(counts, grouped, positions)
 
     ratios = gene_ratios(profiles, "cell_id").drop("scope").withColumnRenamed("group", group_column)
-    ratios.write.parquet(f"{output_dir}/ratios", mode="overwrite")
+    ratios.write.options(**RATIO_FILES).parquet(f"{output_dir}/ratios", mode="overwrite")
     return chromosome_summary(profiles, "cell_id").drop("scope").withColumnRenamed("group", group_column)
 
 
@@ -352,7 +354,7 @@ def _profile_experiments(lines: DataFrame, genes: DataFrame, output_dir: str) ->
     profiles = profile_blocks(counts, cells.drop("column").withColumnRenamed("experiment", "scope"), genes)
     names = {"scope": "experiment", "group": "cell_group"}
     ratios = gene_ratios(profiles, "cell_name").withColumnsRenamed(names)
-    ratios.write.parquet(f"{output_dir}/ratios", mode="overwrite", partitionBy="experiment")
+    ratios.write.options(**RATIO_FILES).parquet(f"{output_dir}/ratios", mode="overwrite", partitionBy="experiment")
     return chromosome_summary(profiles, "cell_name").withColumnsRenamed(names)
 
 

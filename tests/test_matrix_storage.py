@@ -116,3 +116,14 @@ def test_ranking_genes_reads_the_matrix_once(spark, full_atlas):
 
     assert ranked._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
     assert sorted(row.gene_rank for row in ranked.collect()) == [1, 2, 3, 4, 5]
+
+
+def test_written_ratios_are_smaller_than_plain_parquet(spark, full_atlas, tmp_path):
+    copy_number.copy_number_profile(spark, full_atlas, str(tmp_path))
+    spark.read.parquet(f"{tmp_path}/ratios").write.parquet(f"{tmp_path}/plain")
+
+    written, plain = (
+        sum(path.stat().st_size for path in (tmp_path / name).glob("*.parquet")) for name in ("ratios", "plain")
+    )
+    assert spark.read.parquet(f"{tmp_path}/ratios").count() == N_CELLS * N_GENES
+    assert written < 0.9 * plain
