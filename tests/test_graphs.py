@@ -78,6 +78,36 @@ def test_a_cell_is_not_copied_to_the_regions_in_its_reach(spark, monkeypatch):
     assert sum(n_sent) == len(points)
 
 
+def test_groups_meet_the_regions_in_their_reach_without_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(search, "REGION_CELLS", 20)
+    monkeypatch.setattr(search, "MAX_CHILDREN", 4)
+    monkeypatch.setattr(search, "MIN_SEARCH_REGIONS", 2)
+    monkeypatch.setattr(search, "GROUP_BYTES", 50_000)
+    monkeypatch.setattr(search, "SHARD_BYTES", 30_000, raising=False)
+    points = pd.DataFrame(np.random.default_rng(6).normal(size=(400, 30)))
+    scopes = np.repeat(["large", "small", "tiny"], [360, 37, 3])
+    rows = list(zip(scopes.tolist(), range(len(points)), points.to_numpy().tolist()))
+    cells = spark.createDataFrame(rows, "scope string, cell_id long, vector array<double>")
+    plans, over_groups = [], search._over_groups
+
+    def explained(*arguments):
+        met = over_groups(*arguments)
+        plans.append(met._jdf.queryExecution().executedPlan().toString())
+        return met
+
+    monkeypatch.setattr(search, "_over_groups", explained)
+
+    found = search.nearest_cells(cells, cells, 5).toPandas().sort_values("neighbor_rank")
+
+    expected = {
+        cell: nearest[1:]
+        for _, own in points.groupby(scopes)
+        for cell, nearest in brute.nearest(brute.distances(own, own), 6).items()
+    }
+    assert found.groupby("cell_id")["neighbor_id"].agg(list).to_dict() == expected
+    assert plans and not any("Exchange" in plan for plan in plans)
+
+
 def test_a_region_is_skipped_when_its_border_is_in_reach_but_its_cells_are_not():
     # On a line, the border between the centers lies at 5, and the second region's nearest cell at 9.
     centers, searching = np.array([[0.0], [10.0]]), np.full((3, 1), 4.0)
