@@ -127,3 +127,25 @@ def test_written_ratios_are_smaller_than_plain_parquet(spark, full_atlas, tmp_pa
     )
     assert spark.read.parquet(f"{tmp_path}/ratios").count() == N_CELLS * N_GENES
     assert written < 0.9 * plain
+
+
+@pytest.mark.parametrize("scopes", [["a"], ["a", "b"]])
+def test_compact_blocks_hold_the_same_entries_in_under_half_the_room(spark, scopes):
+    cells = spark.range(N_CELLS).select(F.explode(F.lit(scopes)).alias("scope"), F.col("id").alias("cell_id"))
+    # The first cell has no entries, and the last entries have no cell.
+    entries = spark.range(2000, (N_CELLS + 5) * 2000).where(F.hash("id") % 8 == 0)
+    entries = entries.selectExpr("id div 2000 AS cell_id", "int(id % 2000) AS gene_no", "1 + xxhash64(id) % 3 AS value")
+    made = {}
+
+    def room(compact: bool) -> float:
+        def job(*_):
+            return made.setdefault(compact, blocks.matrix_blocks(cells, entries, compact))
+
+        return bytes_kept_per_entry(spark, job, "")
+
+    def listed(compact: bool) -> list[tuple]:
+        rows = blocks.each_row(made[compact].toArrow().to_batches())
+        return sorted((row.scope, len(row.cell_id), *one) for row in rows for one in zip(*blocks.block_entries(row)))
+
+    assert room(True) < room(False) / 2
+    assert listed(True) == listed(False)
