@@ -320,3 +320,19 @@ def test_tsne_beats_the_first_two_components(spark, thousand_cells):
     positions = layouts.tsne_layout(spark, thousand_cells.folder).toPandas().set_index("cell_id")
 
     assert brute.trustworthiness(distance, positions) > max(0.9, brute.trustworthiness(distance, scores[[0, 1]]))
+
+
+def test_a_sweep_of_the_layout_does_not_shuffle_the_watched_cells_again(spark, monkeypatch):
+    vectors = np.random.default_rng(7).normal(size=(60, 5)).tolist()
+    rows = [("all", cell, vector) for cell, vector in enumerate(vectors)]
+    cells = spark.createDataFrame(rows, "scope string, cell_id long, vector array<double>")
+    plans = []
+
+    def standing_still(links, watched, positions, extent, pull):
+        plans.append(watched.groupBy("cell_id").count()._jdf.queryExecution().executedPlan().toString())
+        return positions
+
+    monkeypatch.setattr(layouts, "_sweep", standing_still)
+
+    assert layouts.neighbor_embedding(cells).count() == len(rows)
+    assert plans and not any("Exchange" in plan.partition("Scan")[0] for plan in plans)
