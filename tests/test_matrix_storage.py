@@ -149,3 +149,16 @@ def test_compact_blocks_hold_the_same_entries_in_under_half_the_room(spark, scop
 
     assert room(True) < room(False) / 2
     assert listed(True) == listed(False)
+
+
+@pytest.mark.parametrize("can_broadcast", [True, False])
+def test_narrowing_the_matrix_to_some_cells_never_shuffles_its_entries(spark, monkeypatch, can_broadcast):
+    if not can_broadcast:
+        monkeypatch.setattr(counts, "broadcast_if_small", lambda table: table)
+    umi_counts = spark.createDataFrame([(1, "a", 1), (1, "a", 2), (2, "a", 4)], "cell_id long, gene string, umis int")
+    cells, genes = spark.createDataFrame([(1,), (3,)], "cell_id long"), spark.createDataFrame([("a",)], "gene string")
+
+    entries = counts.narrowed(umi_counts, cells)
+
+    assert "Exchange hashpartitioning" not in entries._jdf.queryExecution().executedPlan().toString()
+    assert counts.count_matrix(entries, cells, genes).collect() == [(1, "a", 3)]
