@@ -162,3 +162,16 @@ def test_narrowing_the_matrix_to_some_cells_never_shuffles_its_entries(spark, mo
 
     assert "Exchange hashpartitioning" not in entries._jdf.queryExecution().executedPlan().toString()
     assert counts.count_matrix(entries, cells, genes).collect() == [(1, "a", 3)]
+
+
+def test_groups_too_many_to_broadcast_are_joined_to_the_counts_once(spark, full_atlas, monkeypatch):
+    names = ("umi_counts", "cells", "genes")
+    umi_counts, cells, genes = (spark.read.parquet(f"{full_atlas}/{name}.parquet") for name in names)
+    normalized = counts.normalized_counts(umi_counts, cells.select("cell_id"), genes, reused=True)
+    groups = cells.where("cell_id < 20").selectExpr("cell_id", "cell_id % 3 AS group")
+    monkeypatch.setattr(counts, "broadcast_if_small", lambda table: table if table is groups else F.broadcast(table))
+
+    found, expected = counts.counts_by_group(normalized, groups, genes), normalized.join(groups, "cell_id")
+
+    assert "hashpartitioning(cell_id" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(found.select(expected.columns).collect()) == sorted(expected.collect())
